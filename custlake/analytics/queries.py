@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake.analytics import buyers, countries, products, segment_history, sequences, sketches
 from custlake.analytics.segment_history import month_end_before
+from custlake.config import Environment
 from custlake.engagement.campaigns import typed_contacts
 from custlake.plans import unique
 from custlake.plans.queries import gold_customer_profile
@@ -72,9 +73,12 @@ def daily_segment_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return segment_history.daily_sizes(orders, month_end_before(as_of, 36) + timedelta(1), as_of)
 
 
-def segment_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def segment_backfill(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Publish a year of month-end snapshots of every buyer's totals and segment."""
-    bought, gold = purchases(Extracts(spark, data_dir).orders, as_of), scratch_environment(spark).gold
+    env = env or scratch_environment(spark)
+    bought, gold = purchases(Extracts(spark, data_dir).orders, as_of), env.gold
     written = segment_history.backfill(bought, month_end_before(as_of, 11), as_of, gold, "segment_snapshots")
     return spark.table(gold.table("segment_snapshots")).select(written.schema.names)
 
@@ -102,10 +106,13 @@ def category_tree_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.tree_revenue(data.order_lines, data.products, data.categories)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def approx_distinct_buyers(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Store one sketch of the buyers per month, and estimate the buyers of all longer periods from those."""
+    env = env or scratch_environment(spark)
     monthly = sketches.monthly_buyer_sketches(countable_orders(Extracts(spark, data_dir).orders, as_of))
-    return sketches.buyers_per_period(published(monthly, scratch_environment(spark).gold, "buyer_sketches"))
+    return sketches.buyers_per_period(published(monthly, env.gold, "buyer_sketches"))
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -46,7 +46,7 @@ def erase_accounts(
     same accounts when it is started again. Tables that hold none of them are not rewritten.
     """
     tables = {name: catalog.read_table(spark, layer.table(name)) for name in (change_log, *remove_from, *detach_in)}
-    with staged(spark, closed_accounts(tables[change_log]), "closed-accounts") as closed:
+    with staged(closed_accounts(tables[change_log]), "closed-accounts") as closed:
 
         def erase(name: str) -> Erased:
             return _erase_table(tables[name], closed, layer, name, keep_rows=name in detach_in)

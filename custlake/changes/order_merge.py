@@ -65,7 +65,7 @@ def update_totals(totals: IncrementalTable, orders: IncrementalTable, as_of: dat
         changed = orders.changes(batch).select("order_id", "customer_id")
         replaced = lookup_join(orders.before(batch).select(changed.columns), changed, "order_id", "left_semi")
         customers = stack([changed, replaced]).select("customer_id").dropna().distinct()
-        with staged(customers.sparkSession, customers, "touched-customers") as touched:
+        with staged(customers, "touched-customers") as touched:
             counted = countable_orders(orders.after(batch), as_of).select(*PURCHASE_COLUMNS)
             fresh = order_totals(lookup_join(counted, touched, "customer_id", "left_semi"))
             stored = totals.read().join(touched, "customer_id", "left_semi")

@@ -1,4 +1,4 @@
-"""The change-handling jobs, run over a folder of extracts and change logs, each in a scratch environment."""
+"""The change-handling jobs, run over a folder of extracts and change logs."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from custlake.changes import customer_merge, erasure, history, order_merge
 from custlake.changes.late_orders import OrderGate
+from custlake.config import Environment
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
 from custlake.quality.figures import labelled
@@ -56,10 +57,11 @@ def incremental_customer_totals(spark: SparkSession, data_dir: str, as_of: date
     return totals.changes().select(F.col("batch").try_cast("int").alias("batch_no"), "customer_id", *gold.TOTALS)
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the slowly changing customer dimension, with validity periods."""
+    env = env or scratch_environment(spark)
     versions = history.customer_versions(Extracts(spark, data_dir).customer_revisions)
-    return published(versions, scratch_environment(spark).silver, "customer_history")
+    return published(versions, env.silver, "customer_history")
 
 
 def orders_point_in_time(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -63,6 +63,10 @@ class Environment:
     def quarantine(self) -> Layer:
         return self.layer("quarantine")
 
+    @property
+    def models(self) -> Layer:
+        return self.layer("models")
+
     def silver_job(self, as_of: date, *, atomic: bool = False) -> JobConfig:
         target = self.silver
         return JobConfig(f"silver_{self.name}", self.bronze.database, target.database, target.path, as_of, atomic)

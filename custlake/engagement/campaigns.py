@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions import money
-from custlake.functions.attributes import amount_at, array_at, boolean_at, string_at, time_at
+from custlake.functions.attributes import amount_at, boolean_at, member_texts, string_at, time_at
 from custlake.functions.dates import hours
 from custlake.functions.text import folded
 from custlake.operators.asof import asof_join
@@ -24,14 +24,13 @@ _PLACED_COLUMNS = ("contact_id", "customer_id", "campaign", "channel", "sent_at"
 
 def typed_contacts(docs: DataFrame) -> DataFrame:
     """One row per item. An attribute that is absent or not of its expected kind is null, or false for a flag."""
-    responses = F.transform(array_at(ATTRIBUTES, "$.responses"), lambda response: string_at(response, "$.type"))
 
     def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False))
 
     return (
         parse_documents(docs)
-        .withColumn("responses", responses)
+        .withColumn("responses", member_texts(ATTRIBUTES, "$.responses", "type"))
         .select(
             "contact_id",
             "customer_id",

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlake.config import Environment
 from custlake.engagement import campaigns, profile, support
 from custlake.engagement.publishing import publish_typed
 from custlake.plans.unique import unique_profile
@@ -15,10 +16,11 @@ from custlake.sources.extracts import AS_OF, Extracts
 from custlake.workspace import scratch_environment
 
 
-def support_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def support_tickets(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the support documents as one typed ticket table, and quarantine the unparsable ones."""
+    env = env or scratch_environment(spark)
     docs = Extracts(spark, data_dir).support_docs
-    return publish_typed(support.typed_tickets(docs), docs, "ticket_id", scratch_environment(spark), "support_tickets")
+    return publish_typed(support.typed_tickets(docs), docs, "ticket_id", env, "support_tickets")
 
 
 def support_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,10 @@ def orders_around_tickets(spark: SparkSession, data_dir: str, as_of: date = AS_O
     return support.buying_around(support.typed_tickets(data.support_docs), data.orders, as_of)
 
 
-def campaign_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_contacts(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the campaign documents as one typed contact table, and quarantine the unparsable ones."""
-    docs, env = Extracts(spark, data_dir).campaign_docs, scratch_environment(spark)
+    env = env or scratch_environment(spark)
+    docs = Extracts(spark, data_dir).campaign_docs
     return publish_typed(campaigns.typed_contacts(docs), docs, "contact_id", env, "campaign_contacts")
 
 
@@ -60,18 +63,24 @@ def campaign_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return campaigns.lift(campaigns.typed_contacts(data.campaign_docs), data.orders, as_of)
 
 
-def cross_source_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def cross_source_profile(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Publish the customer profile widened with support and campaign activity."""
+    env = env or scratch_environment(spark)
     widened = _engaged_profiles(Extracts(spark, data_dir), as_of).select(
         "customer_id", "country", "customer_segment", "total_orders", "total_spend", *profile.ENGAGEMENT_COLUMNS
     )
-    return published(widened, scratch_environment(spark).gold, "cross_source_profile")
+    return published(widened, env.gold, "cross_source_profile")
 
 
-def winback_audience(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def winback_audience(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Export the mailing list of churned customers as CSV, and return it as read from there."""
+    env = env or scratch_environment(spark)
     audience = profile.winback_list(_engaged_profiles(Extracts(spark, data_dir), as_of), as_of)
-    export = scratch_environment(spark).layer("exports").folder("winback_audience")
+    export = env.layer("exports").folder("winback_audience")
     return write_files(audience, export, file_format="csv").read()
 
 

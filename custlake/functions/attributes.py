@@ -11,19 +11,6 @@ from pyspark.sql import functions as F
 
 _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 _PLAIN_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
-
-
-def parse_object(text: Column) -> Column:
-    """The variant of a text that is exactly one valid JSON object, otherwise null.
-
-    The parser stops after the first value it meets, so the text is parsed inside nested lists: whatever trails the
-    object is then a syntax error or a second element.
-    """
-    enclosed = F.try_parse_json(F.concat(F.lit("[[["), text, F.lit("]]]")))
-    elements = F.try_variant_get(enclosed, "$[0]", "array<array<variant>>")
-    alone = F.flatten(F.filter(elements, lambda values: F.size(values) == 1))
-    return F.when(text.rlike(_OPENS_OBJECT), F.get(alone, 0))
 
 
 def _type_at(document: Column | str, path: str) -> Column:
@@ -51,6 +38,11 @@ def array_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
+def member_texts(document: Column | str, path: str, member: str) -> Column:
+    """One member of each object in an array: a string as it is, and any other value as its JSON text."""
+    return F.try_variant_get(document, path, f"array<struct<{member}:string>>")[member]
+
+
 def time_at(document: Column | str, path: str) -> Column:
     """A string that holds a valid time in exactly the form 2024-03-01T09:30:00."""
     text = F.try_variant_get(document, path, "string")

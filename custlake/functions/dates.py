@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The moment that a job looks back from: a date, which stands for its 00:00, or a column of dates or times.
+AsOf = date | Column
+
 EPOCH = date(1970, 1, 1)
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 
-def midnight(day: date | Column) -> Column:
-    """00:00 at the start of ``day``."""
+def midnight(day: AsOf) -> Column:
+    """00:00 at the start of ``day``. A column that holds a time of day keeps it."""
     return F.lit(day).cast("timestamp_ntz")
 
 
@@ -30,7 +34,13 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def calendar_days(start: Column | str, end: date | Column) -> Column:
+def is_among(day_column: str, days: Iterable[date]) -> Column:
+    """Like ``isin``, but handed to Spark in one piece, which is much faster for a few years of days."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{day_column} IN ({listed or 'NULL'})")
+
+
+def calendar_days(start: Column | str, end: AsOf) -> Column:
     """The difference between two dates, whatever the time of day."""
     return F.datediff(day_of(F.lit(end)), day_of(start))
 

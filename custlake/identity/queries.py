@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlake.config import Environment
 from custlake.identity import linking, matching
 from custlake.sinks.tables import published
 from custlake.sources.extracts import Extracts
 from custlake.workspace import materialize, scratch_environment
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the person that each customer id belongs to, by shared e-mails and phones."""
-    return published(linking.persons(Extracts(spark, data_dir).customers), scratch_environment(spark).gold, "persons")
+    env = env or scratch_environment(spark)
+    return published(linking.persons(Extracts(spark, data_dir).customers), env.gold, "persons")
 
 
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +22,10 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.similar_accounts(Extracts(spark, data_dir).customers)
 
 
-def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_customer_matching(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Learn and publish the weight of each detail, and score with it every pair of accounts that might be one person."""
+    env = env or scratch_environment(spark)
     accounts = materialize(matching.comparable_accounts(Extracts(spark, data_dir).customers), "accounts")
     pairs = materialize(matching.compared_pairs(accounts), "compared-pairs")
-    weights = published(matching.learn_weights(accounts, pairs), scratch_environment(spark).gold, "match_weights")
+    weights = published(matching.learn_weights(accounts, pairs), env.gold, "match_weights")
     return matching.score_pairs(pairs, weights)

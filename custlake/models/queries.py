@@ -6,25 +6,32 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlake.config import Environment
 from custlake.engagement.support import tickets_with_text
 from custlake.functions.segments import ACTIVE_DAYS
 from custlake.models import churn, clusters, recommendations, spend, topics
 from custlake.plans.silver import countable_orders, purchases
 from custlake.sinks.tables import published
 from custlake.sources.extracts import AS_OF, Extracts
-from custlake.workspace import materialize, scratch_environment, scratch_folder
+from custlake.workspace import materialize, scratch_environment
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Each recent buyer's chance, as seen 90 days ago, of placing no order since; and whether they did."""
+    env = env or scratch_environment(spark)
     bought = purchases(Extracts(spark, data_dir).orders, as_of)
-    return churn.predict_lapses(bought, as_of - timedelta(ACTIVE_DAYS), scratch_folder(spark, "churn-model"))
+    return churn.predict_lapses(bought, as_of - timedelta(ACTIVE_DAYS), env.models.folder("churn"))
 
 
-def future_spend_prediction(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def future_spend_prediction(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Each buyer's spend in the last 180 days, beside the forecast from what was known before them."""
+    env = env or scratch_environment(spark)
     bought = purchases(Extracts(spark, data_dir).orders, as_of)
-    return spend.forecast_spend(bought, as_of - timedelta(spend.HORIZON_DAYS), scratch_folder(spark, "spend-model"))
+    return spend.forecast_spend(bought, as_of - timedelta(spend.HORIZON_DAYS), env.models.folder("future_spend"))
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -32,16 +39,22 @@ def behaviour_clusters(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return clusters.cluster_buyers(purchases(Extracts(spark, data_dir).orders, as_of), as_of)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """Publish ten new products to offer each customer, learned from the purchases until 90 days ago."""
-    data, gold = Extracts(spark, data_dir), scratch_environment(spark).gold
+    env = env or scratch_environment(spark)
+    data, gold = Extracts(spark, data_dir), env.gold
     orders, cutoff = countable_orders(data.orders, as_of), as_of - timedelta(ACTIVE_DAYS)
     bought = materialize(recommendations.bought_products(orders, data.order_lines, data.products, cutoff), "bought")
     affinities = published(recommendations.learn_affinities(bought), gold, "product_affinities")
     return published(recommendations.offers(bought, affinities), gold, "product_offers")
 
 
-def ticket_topic_classifier(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def ticket_topic_classifier(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
     """A topic for this year's tickets and for those without one, learned from the tickets of earlier years."""
+    env = env or scratch_environment(spark)
     tickets = tickets_with_text(Extracts(spark, data_dir).support_docs)
-    return topics.predict_topics(tickets, date(as_of.year, 1, 1), scratch_folder(spark, "topic-model"))
+    return topics.predict_topics(tickets, date(as_of.year, 1, 1), env.models.folder("ticket_topics"))

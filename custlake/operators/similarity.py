@@ -1,89 +1,96 @@
-"""Finding all texts within two edits of each other, without comparing all pairs."""
+"""Finding all texts within a few edits of each other, without comparing all pairs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.operators.ranking import top_per_key
 from custlake.operators.skew import lookup_join
-from custlake.session import shuffle_partitions
+from custlake.operators.stacking import stack
 from custlake.sinks.files import write_files
 from custlake.workspace import scratch_folder
 
-MAX_EDITS = 2
-SEGMENTS = MAX_EDITS + 1
 CROWD = 32
 
 
-def similar_texts(rows: DataFrame, block: str, text: str, crowd: int = CROWD) -> DataFrame:
-    """Every pair ``text_a < text_b`` of one ``block`` that is at most two ``edits`` of single code points apart.
+def similar_texts(rows: DataFrame, block: str, text: str, max_edits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Every pair ``text_a < text_b`` of one ``block`` that is at most ``max_edits`` ``edits`` of code points apart.
 
-    Two edits leave one of a text's three segments intact, so candidates meet on segments (Li et al., "Pass-Join").
-    A segment that more than ``crowd`` texts share, such as a common first name, would pair them all. The texts that
-    run into one meet instead on what is left of them after deleting up to two characters, which only near neighbours
-    share. Both ways are exact: ``crowd`` changes the cost, never the result.
+    If a text is cut into one segment more than there are edits, one of them stays intact, so candidates meet on
+    segments (Li et al., "Pass-Join"). A segment that more than ``crowd`` texts share, such as a common first name,
+    would pair them all. There the search goes on with the rest of each text, which must be just as near, until the
+    crowd has dispersed. No pair is missed: ``crowd`` changes the cost, never the result.
     """
     texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
-    by_segment = write_files(
-        _meet_on_segments(texts, crowd),
-        scratch_folder(rows.sparkSession, "similar"),
-        metrics={"crowded": F.count_if("crowded")},
+    # Each text looks for partners of its own length and of each shorter one that is within reach.
+    seekers = texts.withColumn("excess", F.explode(F.sequence(F.lit(0), F.least(F.length("text"), F.lit(max_edits)))))
+    seekers = seekers.withColumns(
+        {
+            "signature": F.xxhash64("block", F.length("text") - F.col("excess")),
+            "rest": F.col("text"),
+            "is_own": F.col("excess") == 0,
+        }
     )
-    pairs = by_segment.read().where(~F.col("crowded")).drop("crowded")
-    if by_segment.metrics["crowded"]:
-        crowded = by_segment.read().where("crowded").select("block", "text").distinct()
-        pairs = pairs.unionByName(_meet_on_deletions(crowded))
-    return pairs.select(
-        F.col("block").alias(block),
-        F.least("text", "other").alias("text_a"),
-        F.greatest("text", "other").alias("text_b"),
-        F.levenshtein("text", "other", MAX_EDITS).alias("edits"),
-    ).distinct()
 
+    found = []
+    while True:
+        met = write_files(
+            _meet(_cut_segments(seekers, max_edits), max_edits, crowd),
+            scratch_folder(rows.sparkSession, "similar-texts"),
+            metrics={"crowded": F.count_if("crowded")},
+        )
+        found.append(met.read().where(~F.col("crowded")))
+        if not met.metrics["crowded"]:
+            break
+        seekers = met.read().where("crowded").select(seekers.columns)
 
-def _is_near() -> Column:
-    """Signatures are hashes, so the block is compared again. The distance is -1 beyond the limit."""
-    return (F.col("block") == F.col("other_block")) & (F.levenshtein("text", "other", MAX_EDITS) > 0)
+    pairs = stack(found).select("block", F.least("text", "other"), F.greatest("text", "other"), "edits")
+    return pairs.toDF(block, "text_a", "text_b", "edits").distinct()
 
 
-def _segment(number: int, shorter_by: int = 0, shift: int = 0) -> Column:
-    """The signature of a segment of a text that is ``shorter_by`` shorter, as found ``shift`` places on in this one."""
-    length = f"(length(text) - {shorter_by})"
-    start, end = (f"({length} * {boundary} DIV {SEGMENTS})" for boundary in (number, number + 1))
-    return F.expr(f"xxhash64(block, {length}, {number}, substring(text, {start} + {shift} + 1, {end} - {start}))")
+def _cut_segments(seekers: DataFrame, max_edits: int) -> DataFrame:
+    """Move one segment from ``rest`` into ``signature``, in every way in which a partner's segment could lie there.
+
+    A row stays ``is_own`` as long as it cuts the text's own segments, under which others will look for it.
+    """
+    number, shift, excess = F.col("number"), F.col("shift"), F.col("excess")
+    # Some segment stays intact with at most as many edits before it as its number, and the other edits after it.
+    edits_after = max_edits - number
+    shifts = F.sequence(F.greatest(-number, excess - edits_after), F.least(number, excess + edits_after))
+    start, end = (F.floor((F.length("rest") - excess) * edge / (max_edits + 1)) for edge in (number, number + 1))
+    position, length = (start + shift + 1).cast("int"), (end - start).cast("int")
+    return (
+        seekers.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+        .withColumn("shift", F.explode(shifts))
+        .select(
+            "block",
+            "text",
+            "excess",
+            F.xxhash64("signature", number, F.substring("rest", position, length)).alias("signature"),
+            F.overlay("rest", F.lit(""), position, length).alias("rest"),
+            (F.col("is_own") & (shift == 0)).alias("is_own"),
+        )
+    )
 
 
-def _meet_on_segments(texts: DataFrame, crowd: int) -> DataFrame:
-    """The near pairs that share an uncrowded segment, and a ``crowded`` row for each text that meets any other."""
-    own = texts.select(
+def _meet(seekers: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """Each seeker with every ``other`` near text of its signature, or once as ``crowded`` if there are too many."""
+    own = seekers.where("is_own").select(
+        "signature",
         F.col("block").alias("other_block"),
         F.col("text").alias("other"),
-        F.explode(F.array(*map(_segment, range(SEGMENTS)))).alias("signature"),
+        # Texts that share all but so few characters are all near each other, so pairing them wastes nothing.
+        (F.length("rest") > max_edits).alias("can_disperse"),
     )
-    index = (
-        top_per_key(own, ["signature"], ["other"], crowd + 1, "place")
-        .withColumn("crowded", F.count("*").over(Window.partitionBy("signature")) > crowd)
+    too_many = F.count("*").over(Window.partitionBy("signature")) > crowd
+    dispersible = (
+        top_per_key(own.where("can_disperse"), ["signature"], ["other"], crowd + 1, "place")
+        .withColumn("crowded", too_many)
         .where(~F.col("crowded") | (F.col("place") == 1))
     )
-    # The edits before the intact segment bound its shift, and those after it bound what is left of the difference.
-    probes = [
-        _segment(number, shorter_by, shift)
-        for shorter_by in range(MAX_EDITS + 1)
-        for number in range(SEGMENTS)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= MAX_EDITS - number
-    ]
-    met = lookup_join(texts.withColumn("signature", F.explode(F.array(*probes))), index, "signature")
-    return met.where(F.col("crowded") | _is_near()).select("block", "text", "other", "crowded")
-
-
-def _meet_on_deletions(texts: DataFrame) -> DataFrame:
-    """The near pairs among ``texts``. Deleting at a place beyond the end deletes nothing."""
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "block", "text")
-    first = spread.withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    both = first.withColumn("second", F.explode(F.sequence("first", F.greatest(F.length("text"), "first"))))
-    remainder = F.overlay(F.overlay("text", F.lit(""), "first", 1), F.lit(""), "second", 1)
-    signed = both.select("block", "text", F.xxhash64("block", remainder).alias("signature"))
-    met = signed.join(signed.toDF("other_block", "other", "signature").hint("merge"), "signature")
-    return met.where((F.col("text") < F.col("other")) & _is_near()).select("block", "text", "other")
+    index = stack([dispersible, own.where(~F.col("can_disperse")).withColumn("crowded", F.lit(False))])
+    # Signatures are hashes, so the blocks are compared again. The distance is -1 beyond the limit.
+    edits = F.when(F.col("block") == F.col("other_block"), F.levenshtein("text", "other", max_edits))
+    met = lookup_join(seekers, index, "signature").select(*seekers.columns, "other", "crowded", edits.alias("edits"))
+    return met.where(F.col("crowded") | ((F.col("text") != F.col("other")) & (F.col("edits") > 0)))

@@ -14,6 +14,8 @@ SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
 # A key is hot from half the size of an average shuffle partition on, but never below or above these shares.
 MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.01
+# The smallest part into which Spark cuts a file, and the smallest that is worth a task when rows are costly.
+MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 64 << 10
 
 _SALT = "_salt"
 
@@ -44,10 +46,26 @@ def find_hot_keys(key: str, *tables: DataFrame) -> HotKeys:
     return HotKeys(tuple(sorted(hot)), int(max(hot.values(), default=0) / SAMPLE_FRACTION))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. No data is read for it."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for Spark to read on all cores, ahead of work that is costly per row.
+
+    A large input is returned as it is, without a shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 2 * (size // MIN_SPLIT_BYTES) + 1 else rows
 
 
 def lookup_join(

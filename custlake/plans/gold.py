@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.config import JobConfig
 from custlake.functions import money
-from custlake.functions.dates import calendar_days
+from custlake.functions.dates import AsOf, calendar_days
 from custlake.functions.segments import recency_segment
 from custlake.functions.text import full_name
 from custlake.operators.skew import lookup_join
@@ -52,7 +52,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_activity(totals: DataFrame, as_of: date) -> DataFrame:
+def with_activity(totals: DataFrame, as_of: AsOf) -> DataFrame:
     """Complete order totals, which are null for a customer without orders, to the ``ACTIVITY`` columns."""
     days = calendar_days("last_order_date", as_of)
     return totals.withColumns(
@@ -66,7 +66,7 @@ def with_activity(totals: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def customer_profile(customers: DataFrame, orders: DataFrame, as_of: date, *, at: datetime | None = None) -> DataFrame:
+def customer_profile(customers: DataFrame, orders: DataFrame, as_of: AsOf, *, at: datetime | None = None) -> DataFrame:
     """Contact data, spend, recency and segment for each distinct silver record, leaving the address aside.
 
     A profile counts the id's silver orders once for each record that it stands for. The orders are reduced to one

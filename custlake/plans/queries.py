@@ -1,6 +1,7 @@
 """The batch jobs, run over a folder of extracts.
 
-A query that stores tables does so in a scratch environment of its own and returns what it reads back from there.
+A query that stores tables does so in a scratch environment of its own, unless it is given one, and returns what it
+reads back from there.
 """
 
 from __future__ import annotations
@@ -10,15 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.config import Layer
+from custlake.config import Environment, Layer
 from custlake.functions import money
 from custlake.operators.stacking import listing, stack
 from custlake.plans import gold, ingest, sampling, silver, unique
 from custlake.plans.crawl import crawl
 from custlake.plans.refresh import refresh
-from custlake.quality.figures import business_figures, content_figures, labelled
+from custlake.quality.figures import content_figures, labelled, layer_figures
 from custlake.session import run_concurrently
-from custlake.sinks import catalog
 from custlake.sinks.files import WRITE_OPTIONS, write_files
 from custlake.sinks.tables import publish, published
 from custlake.sources.extracts import AS_OF, PRIOR_AS_OF, Extracts
@@ -36,19 +36,6 @@ LANDING_PLACES = {
 }
 
 
-def register_extracts(spark: SparkSession, data_dir: str, bronze: Layer, **extracts: str) -> None:
-    """Make extracts bronze tables where they lie, each under the name of its argument."""
-    data = Extracts(spark, data_dir)
-    for name, extract in extracts.items():
-        catalog.register(spark, bronze, name, data.path(extract), data.read(extract).schema)
-
-
-def layer_figures(spark: SparkSession, layer: Layer) -> DataFrame:
-    """The control figures of every table in a silver or gold database."""
-    names = catalog.table_names(spark, layer.database)
-    return stack(labelled(business_figures(spark.table(layer.table(name))), table_name=name) for name in names)
-
-
 def ingest_relational_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every table of the source databases, and measure the landed files."""
     landed = ingest.ingest_databases(spark, Extracts(spark, data_dir), scratch_environment(spark).bronze)
@@ -142,7 +129,7 @@ def gold_customer_profile(spark: SparkSession, data_dir: str, as_of: date = AS_O
 def silver_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the silver job, and measure the tables that it publishes."""
     env = scratch_environment(spark)
-    register_extracts(spark, data_dir, env.bronze, customers="raw_customers", orders="raw_orders")
+    Extracts(spark, data_dir).register(env.bronze, customers="raw_customers", orders="raw_orders")
     silver.run_silver(spark, env.silver_job(as_of))
     return layer_figures(spark, env.silver).drop("order_count")
 
@@ -150,7 +137,7 @@ def silver_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
 def gold_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the gold job after the silver job, and measure the tables that it publishes."""
     env = scratch_environment(spark)
-    register_extracts(spark, data_dir, env.bronze, customers="raw_customers", orders="raw_orders")
+    Extracts(spark, data_dir).register(env.bronze, customers="raw_customers", orders="raw_orders")
     silver.run_silver(spark, env.silver_job(as_of))
     gold.run_gold(spark, env.gold_job(as_of))
     return layer_figures(spark, env.gold)
@@ -210,9 +197,10 @@ def republish_order_months(
     )
 
 
-def qa_environment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_environment_sample(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish a repeatable sample of customers with all their orders and lines, and count what each brought."""
-    data, target = Extracts(spark, data_dir), scratch_environment(spark, "qa").bronze
+    env = env or scratch_environment(spark, "qa")
+    data, target = Extracts(spark, data_dir), env.bronze
     return sampling.rows_per_customer(*sampling.publish_sample(data.customers, data.orders, data.order_lines, target))
 
 

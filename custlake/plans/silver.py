@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlake import schemas
 from custlake.config import JobConfig, Layer
-from custlake.functions.dates import midnight, month_of
+from custlake.functions.dates import AsOf, midnight, month_of
 from custlake.functions.keys import record_hash, surrogate_key
 from custlake.functions.text import country_code, digits, folded, is_email
 from custlake.operators.skew import lookup_join
@@ -85,7 +85,7 @@ def has_order_keys() -> Column:
     return F.isnotnull("order_id") & F.isnotnull("customer_id")
 
 
-def is_countable_order(as_of: date) -> Column:
+def is_countable_order(as_of: AsOf) -> Column:
     """Whether an order has both ids, a positive amount and a date no later than 00:00 on ``as_of``."""
     return has_order_keys() & (F.col("total_amount") > 0) & (F.col("order_date") <= midnight(as_of))
 
@@ -95,17 +95,17 @@ def keyed_orders(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.where(has_order_keys()).withColumn("status", F.trim("status"))
 
 
-def countable_orders(raw_orders: DataFrame, as_of: date) -> DataFrame:
+def countable_orders(raw_orders: DataFrame, as_of: AsOf) -> DataFrame:
     """The cleaned orders that pass every rule which needs no customer."""
     return keyed_orders(raw_orders).where(is_countable_order(as_of))
 
 
-def purchases(raw_orders: DataFrame, as_of: date) -> DataFrame:
+def purchases(raw_orders: DataFrame, as_of: AsOf) -> DataFrame:
     """Countable orders without their status, each once: the basis of most analyses."""
     return countable_orders(raw_orders, as_of).select(*PURCHASE_COLUMNS).distinct()
 
 
-def validate_orders(raw_orders: DataFrame, customers: DataFrame, as_of: date, *, multiply: bool = True) -> DataFrame:
+def validate_orders(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf, *, multiply: bool = True) -> DataFrame:
     """The countable orders of the given silver customers.
 
     An order comes out once per record of its customer, which is how the silver table is defined. Without
@@ -123,10 +123,8 @@ def run_silver(spark: SparkSession, config: JobConfig, report: Report = log_prev
     against one stored column instead of cleaning the customers again.
     """
     log.info("%s: %s to %s as of %s", config.job_name, config.input_database, config.output_database, config.as_of)
-    raw_customers, raw_orders = (
-        schemas.conform(read_table(spark, config.input_table(name)), schema, config.input_table(name))
-        for name, schema in (("customers", schemas.CUSTOMERS), ("orders", schemas.ORDERS))
-    )
+    raw_customers = read_table(spark, config.input_table("customers"), schemas.CUSTOMERS)
+    raw_orders = read_table(spark, config.input_table("orders"), schemas.ORDERS)
     release = Release(spark, config.output, atomic=config.atomic, report=report)
     customers = release.write("customers", standardise_customers(raw_customers))
     release.write("orders", validate_orders(raw_orders, customers, config.as_of))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.config import quoted
+from custlake.config import Layer, quoted
 from custlake.functions import money
+from custlake.operators.stacking import stack
+from custlake.sinks.catalog import table_names
 
 
 def labelled(figures: DataFrame, **labels: object) -> DataFrame:
@@ -47,3 +49,9 @@ def business_figures(table: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(orders)).alias("order_count"),
         money.total(amount).alias("total_amount"),
     )
+
+
+def layer_figures(spark: SparkSession, layer: Layer) -> DataFrame:
+    """The :func:`business_figures` of every table in a silver or gold database, read through the catalog."""
+    names = table_names(spark, layer.database)
+    return stack(labelled(business_figures(spark.table(layer.table(name))), table_name=name) for name in names)

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from custlake.config import Environment
 from custlake.operators.stacking import stack
-from custlake.plans.queries import register_extracts
 from custlake.plans.refresh import publish_layers
 from custlake.quality import audits, reconciliation, rejects
 from custlake.quality.figures import labelled
@@ -18,15 +18,17 @@ from custlake.workspace import scratch_environment
 FIRST_WATCHED_DAY = date(2021, 8, 1)
 
 
-def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rejects(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Quarantine the customer rows that the silver rules drop, each with its reason."""
-    return rejects.quarantine_customers(Extracts(spark, data_dir).customers, scratch_environment(spark).quarantine).read()
+    env = env or scratch_environment(spark)
+    return rejects.quarantine_customers(Extracts(spark, data_dir).customers, env.quarantine).read()
 
 
-def order_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def order_rejects(spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None) -> DataFrame:
     """Quarantine the order rows that never reach silver, with every rule that they break."""
+    env = env or scratch_environment(spark)
     data = Extracts(spark, data_dir)
-    return rejects.quarantine_orders(data.orders, data.customers, as_of, scratch_environment(spark).quarantine).read()
+    return rejects.quarantine_orders(data.orders, data.customers, as_of, env.quarantine).read()
 
 
 def country_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 def published_layer_check(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish silver and gold, and check each month of the stored tables against what bronze says it must hold."""
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
-    register_extracts(spark, data_dir, env.bronze, customers="raw_customers", orders="raw_orders")
+    data.register(env.bronze, customers="raw_customers", orders="raw_orders")
     publish_layers(spark, env, as_of)
     return reconciliation.check_against_ledger(
         reconciliation.monthly_ledger(data.customers, data.orders, as_of),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.config import Layer
-from custlake.functions.dates import midnight
+from custlake.functions.dates import AsOf, midnight
 from custlake.functions.text import is_email
 from custlake.operators.skew import lookup_join
 from custlake.plans import silver
@@ -25,7 +23,7 @@ def _customer_faults() -> dict[str, Column]:
     }
 
 
-def _order_faults(as_of: date) -> dict[str, Column]:
+def _order_faults(as_of: AsOf) -> dict[str, Column]:
     return {
         "null_order_id": F.isnull("order_id"),
         "null_customer_id": F.isnull("customer_id"),
@@ -55,7 +53,7 @@ def rejected_customers(raw_customers: DataFrame) -> DataFrame:
     return judged.select(*dropped.columns, F.coalesce("accepted", F.lit(False)).alias("id_survives"))
 
 
-def rejected_orders(raw_orders: DataFrame, verdicts: DataFrame, as_of: date) -> DataFrame:
+def rejected_orders(raw_orders: DataFrame, verdicts: DataFrame, as_of: AsOf) -> DataFrame:
     """The dropped rows, unchanged, with all the ``reasons`` that apply, given the :func:`customer_verdicts`."""
     judged = lookup_join(raw_orders, verdicts, "customer_id", "left")
     reasons = F.concat_ws(",", *_named(_order_faults(as_of)))
@@ -68,7 +66,7 @@ def quarantine_customers(raw_customers: DataFrame, quarantine: Layer) -> Written
     return publish(rejected_customers(raw_customers), quarantine, "customers", metrics=counts)
 
 
-def quarantine_orders(raw_orders: DataFrame, raw_customers: DataFrame, as_of: date, quarantine: Layer) -> Written:
+def quarantine_orders(raw_orders: DataFrame, raw_customers: DataFrame, as_of: AsOf, quarantine: Layer) -> Written:
     """Publish the rejected order rows. The metrics of the write are the counts per reason."""
     counts = {reason: F.count_if(F.find_in_set(F.lit(reason), "reasons") > 0) for reason in _order_faults(as_of)}
     rejected = rejected_orders(raw_orders, customer_verdicts(raw_customers), as_of)

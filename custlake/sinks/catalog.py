@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from custlake import storage
 from custlake.config import Layer, quoted
-from custlake.schemas import SchemaError
+from custlake.schemas import SchemaError, conform
 from custlake.sinks.files import READ_OPTIONS
 
 
@@ -47,12 +47,12 @@ def table_names(spark: SparkSession, database: str) -> list[str]:
     return sorted(row.tableName for row in listed if not row.isTemporary)
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """Scan a catalog table, with a fresh list of its files in case another job has rewritten it."""
+def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a catalog table, conformed to ``schema`` if given. Its files are listed anew, in case they were rewritten."""
     if not spark.catalog.tableExists(table):
         raise SchemaError(f"the table {table} does not exist")
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return spark.table(table) if schema is None else conform(spark.table(table), schema, table)
 
 
 def describe(spark: SparkSession, table: str) -> TableEntry | None:

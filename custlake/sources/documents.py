@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,7 +20,8 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from custlake.functions.attributes import parse_object
+from custlake.operators.skew import spread
+from custlake.schemas import SchemaError
 
 DOCUMENT = "doc"
 ATTRIBUTES = "attributes"
@@ -28,6 +29,7 @@ MAX_ATTRIBUTES = 10_000
 
 # Digits from which a whole number no longer fits 64 bits, and is parsed as a decimal without a fraction.
 _WIDE_INTEGER_DIGITS = 19
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
 @dataclass(frozen=True)
@@ -41,24 +43,54 @@ class Attribute:
     data_type: DataType
 
 
+def read_collection(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """A scan of a collection: Parquet with key columns and ``doc``, or text with one JSON object per line."""
+    if file_format == "json":
+        return spark.read.text(path).toDF(DOCUMENT)
+    items = spark.read.load(path, file_format)
+    if (DOCUMENT, "string") not in items.dtypes:
+        raise SchemaError(f"{path} lacks the text column {DOCUMENT}")
+    return items
+
+
 def parse_documents(items: DataFrame) -> DataFrame:
-    """Add the variant column ``attributes``, which is null where the document is no valid JSON object.
+    """Add the variant column ``attributes``: null unless the document is one JSON object that names no member twice.
 
-    It comes out of a generator because Spark moves no filter below one. As a plain column, the parsing would be
-    copied into every condition on a typed attribute and run many times per row.
+    The parser stops after the first value it meets, so the text is parsed inside nested lists: whatever trails the
+    object is then a syntax error or a second element.
     """
-    return items.withColumn(ATTRIBUTES, F.explode(F.array(parse_object(F.col(DOCUMENT)))))
+    text = F.col(DOCUMENT)
+    enclosed = F.try_parse_json(F.concat(F.lit("[[["), text, F.lit("]]]")))
+    values = F.when(text.rlike(_OPENS_OBJECT), F.try_variant_get(enclosed, "$[0][0]", "array<variant>"))
+    alone = F.when(F.size(ATTRIBUTES) == 1, F.get(ATTRIBUTES, 0))
+    return spread(items).withColumn(ATTRIBUTES, _once(values)).withColumn(ATTRIBUTES, _once(alone))
+
+
+def _once(value: Column) -> Column:
+    """Spark copies a plain column's expression into every filter on it, but moves no filter below a generator."""
+    return F.explode(F.array(value))
 
 
 def discover_attributes(items: DataFrame) -> list[Attribute]:
-    """Find every top-level attribute, however rare, in one pass over all documents."""
-    members = F.try_variant_get(ATTRIBUTES, "$", "map<string,variant>")
-    values = parse_documents(items).select(F.explode(members).alias("name", "value"))
+    """Find every top-level attribute, however rare, in one pass over all documents.
+
+    Documents with the same names and types throughout are counted together, and only one of them is taken apart.
+    """
+    shapes = (
+        parse_documents(items)
+        .groupBy(F.md5(F.schema_of_variant(ATTRIBUTES)))
+        .agg(F.count("*").alias("docs"), F.first(ATTRIBUTES).alias(ATTRIBUTES))
+    )
+    members = F.explode(F.try_variant_get(ATTRIBUTES, "$", "map<string,variant>")).alias("name", "value")
     found = (
-        values.withColumn("type", F.schema_of_variant("value"))
-        .withColumn("kind", _kind(F.col("type")))
+        shapes.select("docs", members)
+        .withColumn("kind", _kind(F.schema_of_variant("value")))
         .groupBy("name")
-        .agg(F.count("kind"), F.sort_array(F.collect_set("kind")), F.schema_of_variant_agg("value"))
+        .agg(
+            F.sum(F.when(F.isnotnull("kind"), F.col("docs")).otherwise(0)),
+            F.sort_array(F.collect_set("kind")),
+            F.schema_of_variant_agg("value"),
+        )
         .orderBy("name")
         .take(MAX_ATTRIBUTES + 1)
     )

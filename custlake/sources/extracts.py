@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from custlake import schemas, storage
+from custlake.config import Layer
+from custlake.sinks import catalog
 from custlake.sources.relational import SourceTable
 
 # The days on which the current and the prior extract were taken. The queries default to them.
@@ -78,6 +80,11 @@ class Extracts:
         """The document collections under the names that they have in their store."""
         return {"CustomerSupport": self.support_docs, "EnterpriseCampaigns": self.campaign_docs}
 
+    def register(self, bronze: Layer, **extracts: str) -> None:
+        """Make extracts bronze tables where they lie, each under the name of its argument."""
+        for name, extract in extracts.items():
+            catalog.register(self._spark, bronze, name, self.path(extract), self.read(extract).schema)
+
     def catalog(self) -> DataFrame:
         return self.read("source_catalog", schemas.SOURCE_CATALOG)
 

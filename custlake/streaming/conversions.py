@@ -13,15 +13,20 @@ from custlake.engagement.campaigns import RESPONSE_HOURS, is_addressed, typed_co
 from custlake.functions.dates import HOUR_SECONDS, hours, time_slice
 from custlake.operators.skew import find_hot_keys, lookup_join
 from custlake.operators.stacking import stack
-from custlake.plans import silver
 from custlake.sinks.incremental import IncrementalTable
+from custlake.streaming.orders import countable_arrivals
 from custlake.streaming.runner import Inbox, StreamJob, start
 
 CONTACT_COLUMNS = ("contact_id", "customer_id", "campaign", "sent_at")
 
 
 def track_conversions(
-    spark: SparkSession, contact_inbox: Inbox, order_inbox: Inbox, layer: Layer, as_of: date, every: str | None = None
+    spark: SparkSession,
+    contact_inbox: Inbox,
+    order_inbox: Inbox,
+    layer: Layer,
+    as_of: date | None = None,
+    every: str | None = None,
 ) -> StreamJob:
     """Keep each contact that led to an order within a week, with the first such order, in the table ``conversions``.
 
@@ -32,14 +37,11 @@ def track_conversions(
     events = IncrementalTable(spark, layer, "conversion_events")
     conversions = IncrementalTable(spark, layer, "conversions", key="contact_id")
     contacts = typed_contacts(contact_inbox.stream(spark, schemas.CAMPAIGN_DOCS))
-    orders = silver.countable_orders(order_inbox.stream(spark, schemas.ORDERS), as_of)
+    sent = contacts.where(is_addressed() & ~F.col("holdout")).select(*CONTACT_COLUMNS)
     at = F.coalesce("sent_at", "order_date")
-    arriving = stack(
-        [
-            contacts.where(is_addressed() & ~F.col("holdout")).select(*CONTACT_COLUMNS),
-            orders.select(*silver.PURCHASE_COLUMNS),
-        ]
-    ).withColumns({"at": at, "week": time_slice(at, RESPONSE_HOURS * HOUR_SECONDS)})
+    arriving = stack([sent, countable_arrivals(spark, order_inbox, as_of)]).withColumns(
+        {"at": at, "week": time_slice(at, RESPONSE_HOURS * HOUR_SECONDS)}
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events.apply(batch_id, batch.sortWithinPartitions("week"))

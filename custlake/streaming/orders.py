@@ -1,4 +1,8 @@
-"""Tables kept from the stream of orders."""
+"""Tables kept from the stream of orders.
+
+Given an ``as_of`` date, the jobs count what a batch run for that date would. Without one they run live: an order
+counts unless it is dated after the moment at which it is processed.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +14,18 @@ from pyspark.sql import functions as F
 from custlake import schemas
 from custlake.config import Environment, Layer
 from custlake.functions import money
-from custlake.functions.dates import calendar_days, day_of
+from custlake.functions.dates import AsOf, calendar_days, day_of, is_among
 from custlake.functions.segments import ACTIVE_DAYS
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
 from custlake.quality.rejects import rejected_orders
 from custlake.sinks.catalog import read_table
 from custlake.sinks.incremental import IncrementalTable
-from custlake.streaming.runner import Inbox, StreamJob, first_arrivals, start
-from custlake.workspace import staged
+from custlake.streaming.runner import Inbox, StreamJob, horizon, start
 
 
 def enrich_arriving_orders(
-    spark: SparkSession, inbox: Inbox, env: Environment, as_of: date, every: str | None = None
+    spark: SparkSession, inbox: Inbox, env: Environment, as_of: date | None = None, every: str | None = None
 ) -> StreamJob:
     """Append valid orders to the gold table ``live_order_fact``, and the others to ``live_orders`` in quarantine.
 
@@ -32,23 +35,24 @@ def enrich_arriving_orders(
     quarantine = IncrementalTable(spark, env.quarantine, "live_orders")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        customers = read_table(spark, env.silver.table("customers"))
+        customers, until = read_table(spark, env.silver.table("customers")), F.col("horizon")
         verdicts = customers.select("customer_id", F.lit(True).alias("accepted")).distinct()
-        quarantine.apply(batch_id, rejected_orders(batch, verdicts, as_of))
-        fact.apply(batch_id, gold.order_fact(silver.validate_orders(batch, customers, as_of), customers))
+        quarantine.apply(batch_id, rejected_orders(batch, verdicts, until))
+        fact.apply(batch_id, gold.order_fact(silver.validate_orders(batch, customers, until), customers))
 
-    return start(inbox.stream(spark, schemas.ORDERS), fact, store, every)
+    return start(inbox.stream(spark, schemas.ORDERS).withColumn("horizon", horizon(as_of)), fact, store, every)
 
 
 def track_daily_revenue(
-    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date, every: str | None = None
+    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date | None = None, every: str | None = None
 ) -> StreamJob:
     """Add each new purchase to its day in the table ``daily_revenue``. Only the days that change are written."""
     table = IncrementalTable(spark, layer, "daily_revenue", key="order_day")
+    counted = IncrementalTable(spark, layer, "daily_revenue_purchases")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        added = batch.select(
-            day_of("order_date").alias("order_day"),
+        added = _new_purchases(counted, batch, batch_id).select(
+            "order_day",
             F.lit(1).alias("order_count"),
             F.col("total_amount").alias("revenue"),
             F.col("total_amount").alias("max_amount"),
@@ -66,38 +70,49 @@ def track_daily_revenue(
         )
         table.apply(batch_id, days.where("changed").drop("changed"))
 
-    return start(_new_purchases(spark, inbox, as_of), table, store, every)
+    return start(countable_arrivals(spark, inbox, as_of), table, store, every)
 
 
 def track_customer_totals(
-    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date, every: str | None = None
+    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date | None = None, every: str | None = None
 ) -> StreamJob:
-    """Upsert the totals, recency and segment of each batch's buyers into the table ``live_customer_totals``."""
+    """Upsert the totals, recency and segment of each batch's buyers into the table ``live_customer_totals``.
+
+    In a live run a row's recency dates from its last change; :func:`custlake.plans.gold.with_activity` renews it.
+    """
     table = IncrementalTable(spark, layer, "live_customer_totals", key="customer_id")
-    totals = gold.order_totals(silver.countable_orders(inbox.stream(spark, schemas.ORDERS), as_of))
+    totals = gold.with_activity(gold.order_totals(countable_arrivals(spark, inbox, as_of)), horizon(as_of))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, batch)
 
-    return start(gold.with_activity(totals, as_of).select("customer_id", *gold.ACTIVITY), table, store, every)
+    return start(totals.select("customer_id", *gold.ACTIVITY), table, store, every)
 
 
 def track_activity_spells(
-    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date, every: str | None = None
+    spark: SparkSession, inbox: Inbox, layer: Layer, as_of: date | None = None, every: str | None = None
 ) -> StreamJob:
     """Keep each customer's unbroken spells of buying in the table ``activity_spells``.
 
     A batch merges its new purchases with the stored spells of their customers and replaces those, which withdraws
-    any spell that a late purchase has moved or united with another. No earlier purchase is read again.
+    any spell that a late purchase has moved or united with another.
     """
     table = IncrementalTable(spark, layer, "activity_spells", key="customer_id")
+    counted = IncrementalTable(spark, layer, "activity_spell_purchases")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with staged(spark, buying_days(batch), "buying-days") as days:
-            earlier = [table.read().join(days, "customer_id", "left_semi")] if table.exists else []
-            table.apply(batch_id, merge_spells(stack([days, *earlier]), as_of))
+        new = _new_purchases(counted, batch, batch_id)
+        buyers = new.select("customer_id").distinct()
+        earlier = [table.read().join(buyers, "customer_id", "left_semi")] if table.exists else []
+        table.apply(batch_id, merge_spells(stack([buying_days(new), *earlier]), horizon(as_of)))
+
+    return start(countable_arrivals(spark, inbox, as_of), table, store, every)
 
-    return start(_new_purchases(spark, inbox, as_of), table, store, every)
+
+def countable_arrivals(spark: SparkSession, inbox: Inbox, as_of: date | None) -> DataFrame:
+    """The stream of countable orders, without their status and with their repeats."""
+    orders = inbox.stream(spark, schemas.ORDERS)
+    return silver.countable_orders(orders, horizon(as_of)).select(*silver.PURCHASE_COLUMNS)
 
 
 def buying_days(purchases: DataFrame) -> DataFrame:
@@ -114,7 +129,7 @@ def buying_days(purchases: DataFrame) -> DataFrame:
     )
 
 
-def merge_spells(spells: DataFrame, as_of: date) -> DataFrame:
+def merge_spells(spells: DataFrame, as_of: AsOf) -> DataFrame:
     """Unite spells that overlap or are at most 90 days apart. A customer's window is bounded by the calendar."""
     in_order = Window.partitionBy("customer_id").orderBy("started_at")
     covered_until = F.max("last_order_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -134,6 +149,16 @@ def merge_spells(spells: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _new_purchases(spark: SparkSession, inbox: Inbox, as_of: date) -> DataFrame:
-    orders = silver.countable_orders(inbox.stream(spark, schemas.ORDERS), as_of)
-    return first_arrivals(orders.select(*silver.PURCHASE_COLUMNS))
+def _new_purchases(counted: IncrementalTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Record in ``counted`` the purchases of a batch that no earlier one brought, and return them.
+
+    Purchases must be remembered for good. As Parquet they take a fraction of the space and time that a state store
+    would, and a batch looks only at the days that it touches, which the calendar keeps few enough to list.
+    """
+    new = batch.distinct().withColumn("order_day", day_of("order_date"))
+    if counted.exists and not counted.has(batch_id):
+        days = [day for (day,) in batch.select(day_of("order_date")).distinct().collect()]
+        same_days = counted.read().where(is_among("order_day", days))
+        new = new.join(same_days, list(silver.PURCHASE_COLUMNS), "left_anti")
+    counted.apply(batch_id, new)
+    return counted.changes(batch_id)

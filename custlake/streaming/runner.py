@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from custlake.functions.dates import midnight
 from custlake.sinks.incremental import IncrementalTable
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
@@ -18,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,6 +49,11 @@ class StreamJob:
         return self.table.read()
 
 
+def horizon(as_of: date | None) -> Column:
+    """The latest time that an order may bear: 00:00 on ``as_of``, or else the time of the batch that brings it."""
+    return F.localtimestamp() if as_of is None else midnight(as_of)
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it, with that batch's time as ``arrived_at``.
 

@@ -57,8 +57,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the copy is read in ``spark`` and removed when the block ends."""
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed when the block ends."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     try:
         rows.write.parquet(folder)
