@@ -26,6 +26,8 @@ class OrderGate:
         Each table records the load's ``name``. A load that is repeated therefore releases nothing twice, and one that
         stopped between the two tables is completed by repeating it.
         """
+        if self.held.has(name):
+            return
         unfinished = set(self.accepted.batches) - set(self.held.batches) - {str(name)}
         if unfinished:
             raise RuntimeError(f"repeat the stopped load {unfinished.pop()} first")
@@ -33,13 +35,15 @@ class OrderGate:
         if not waiting:
             raise ValueError("the first load needs orders")
 
-        orders, known = stack(waiting).select(*ORDER_COLUMNS), accepted_ids(raw_customers)
-        passed, kept = (
-            lookup_join(orders, known, "customer_id", how).select(*ORDER_COLUMNS) for how in ("left_semi", "left_anti")
-        )
-        self.accepted.apply(name, passed)
+        orders = stack(waiting).select(*ORDER_COLUMNS)
+        passing = lookup_join(orders, accepted_ids(raw_customers), "customer_id", "left_semi")
+        self.accepted.apply(name, passing.select(*ORDER_COLUMNS))
+
+        # What stays held follows from what was stored, so no order is lost if the load is repeated with a newer extract.
+        passed = self.accepted.changes(name).select("customer_id").distinct()
+        kept = lookup_join(orders, passed, "customer_id", "left_anti").select(*ORDER_COLUMNS)
         if self.held.exists:
             # A row without an order takes a released customer out of the held table.
-            released = self.held.read().select("customer_id").distinct().join(known, "customer_id", "left_semi")
+            released = self.held.read().select("customer_id").distinct().join(passed, "customer_id", "left_semi")
             kept = stack([kept, released])
         self.held.apply(name, kept, removed=F.isnull("order_id"))

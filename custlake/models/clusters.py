@@ -26,5 +26,6 @@ def cluster_buyers(purchases: DataFrame, as_of: date, clusters: int = 5, seed: i
 
     coordinates = [(F.log1p(name) - mean) / (deviation or 1) for name, (mean, deviation) in stored.metrics.items()]
     points = buyers.select("*", vector(coordinates))
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_no").fit(points)
+    # The block solver fails where there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")

@@ -114,5 +114,5 @@ def assert_matches_sql(result, statement, data_dir):
     for field in actual.schema:
         wanted = expected[field.name].to_pylist()
         if field.type == pa.float64():
-            wanted = pytest.approx(wanted, rel=1e-12)
+            wanted = [None if value is None else pytest.approx(value, rel=1e-12) for value in wanted]
         assert actual[field.name].to_pylist() == wanted, field.name

@@ -1,5 +1,6 @@
 """The command line, run inside the test session."""
 
+import logging
 import shutil
 from uuid import uuid4
 
@@ -16,6 +17,13 @@ from tests.helpers import assert_matches_sql
 DATE = ("--as-of", "2025-06-30")
 
 
+@pytest.fixture(autouse=True)
+def restored_log_level():
+    """The command line turns previews on for its whole process."""
+    yield
+    logging.getLogger("custlake").setLevel(logging.NOTSET)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Environment("prod", str(tmp_path / "lake"), f"shop_{uuid4().hex}")

@@ -39,7 +39,7 @@ def test_lapse_scores_beat_recency_and_are_calibrated(spark, data_dir):
     result = queries.churn_prediction(spark, data_dir)
     truth = frame(
         data_dir,
-        f"""SELECT customer_id, max(order_date) >= '{APRIL}' AS lapsed,
+        f"""SELECT customer_id, max(order_date) < '{APRIL}' AS lapsed,
                    DATE '{APRIL}' - (max(order_date) FILTER (order_date < '{APRIL}'))::DATE AS days
             FROM ({definition("purchases")}) GROUP BY customer_id HAVING days <= 365""",
     )
