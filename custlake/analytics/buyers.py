@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from custlake.functions import money
 from custlake.functions.dates import calendar_days, month_of
-from custlake.operators.ranking import histogram, percentile, running_overall, with_places
-from custlake.operators.running import Frame, Running
+from custlake.operators.ranking import histogram, percentile, with_places
+from custlake.operators.running import Frame, Running, running_overall
 from custlake.workspace import materialize
 
 TOP_SCORE = 5

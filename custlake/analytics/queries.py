@@ -64,7 +64,7 @@ def customer_order_sequence(spark: SparkSession, data_dir: str, as_of: date = AS
 
 def double_submitted_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Orders that were probably submitted twice."""
-    return sequences.double_submissions(purchases(Extracts(spark, data_dir).orders, as_of))
+    return sequences.double_submissions(Extracts(spark, data_dir).orders, as_of)
 
 
 def daily_segment_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

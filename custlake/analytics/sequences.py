@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions import money
-from custlake.functions.dates import HOUR_SECONDS, calendar_days, day_of, midnight, time_slice, whole_seconds
-from custlake.operators.running import Blocks, Frame, Running, running
+from custlake.functions.dates import calendar_days, day_of, midnight, whole_seconds
+from custlake.operators.running import Frame, Running, running_per_key
 from custlake.operators.skew import find_hot_keys
 from custlake.plans import silver
 
 TRAILING_DAYS = 90
 RESUBMIT_SECONDS = 600
-RESUBMIT_SLICE_SECONDS = 4 * HOUR_SECONDS
 
 
 def purchase_sequence(raw_orders: DataFrame, as_of: date) -> DataFrame:
@@ -32,11 +31,11 @@ def purchase_sequence(raw_orders: DataFrame, as_of: date) -> DataFrame:
         .withColumn("order_date", F.when(is_purchase, placed).otherwise(expires))
         .where(placed <= midnight(as_of))
     )
-    summed = running(
+    summed = running_per_key(
         timeline,
-        ["customer_id"],
+        "customer_id",
         ["order_date", "is_purchase", "order_id", "total_amount"],
-        Blocks.of_time("customer_id", "order_date", find_hot_keys("customer_id", raw_orders)),
+        find_hot_keys("customer_id", raw_orders),
         order_no=Running(F.sum, is_purchase.cast("long")),
         previous=Running(F.max, F.when(is_purchase, placed), Frame.BEFORE),
         spend=Running(F.sum, F.when(is_purchase, amount)),
@@ -51,21 +50,27 @@ def purchase_sequence(raw_orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def double_submissions(purchases: DataFrame) -> DataFrame:
+def double_submissions(raw_orders: DataFrame, as_of: date) -> DataFrame:
     """Purchases that follow one of the same customer and amount, under another id, within ten minutes.
 
-    The window runs per slice of time, so not even a customer who always pays the same fills one task. A purchase
-    near the end of a slice is also shown to the next one, where it can only be a predecessor.
+    A customer's purchases are sorted by amount and then by time, so each need only look at the one before it.
     """
-    placed, limit = F.col("order_date"), F.make_dt_interval(secs=F.lit(RESUBMIT_SECONDS))
-    own_slice, reached_slice = (time_slice(time, RESUBMIT_SLICE_SECONDS) for time in (placed, placed + limit))
-    alike = Window.partitionBy("customer_id", "total_amount", "slice").orderBy(placed, "order_id")
-    previous_id, previous_date = F.col("previous_order_id"), F.col("previous_date")
-    return (
-        purchases.withColumn("slice", F.explode(F.sequence(own_slice, reached_slice)))
-        .withColumns({"previous_order_id": F.lag("order_id").over(alike), "previous_date": F.lag(placed).over(alike)})
-        .where((F.col("slice") == own_slice) & (previous_id != F.col("order_id")) & (placed - previous_date <= limit))
-        .select(
-            *silver.PURCHASE_COLUMNS, previous_id, whole_seconds(previous_date, placed).cast("int").alias("seconds_apart")
-        )
+    order = ["total_amount", "order_date", "order_id"]
+    compared = running_per_key(
+        silver.purchases(raw_orders, as_of),
+        "customer_id",
+        order,
+        find_hot_keys("customer_id", raw_orders),
+        previous=Running(F.max, F.struct(*order), Frame.BEFORE),
+    )
+    placed, previous = F.col("order_date"), F.col("previous")
+    repeats_previous = (
+        (previous.total_amount == F.col("total_amount"))
+        & (previous.order_id != F.col("order_id"))
+        & (placed - previous.order_date <= F.make_dt_interval(secs=F.lit(RESUBMIT_SECONDS)))
+    )
+    return compared.where(repeats_previous).select(
+        *silver.PURCHASE_COLUMNS,
+        previous.order_id.alias("previous_order_id"),
+        whole_seconds(previous.order_date, placed).cast("int").alias("seconds_apart"),
     )

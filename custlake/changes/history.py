@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from custlake.functions.keys import record_hash
 from custlake.operators.asof import asof_join
 from custlake.operators.ranking import first_per_key
-from custlake.operators.running import Blocks, Frame, Running, running
+from custlake.operators.running import Frame, Running, running_per_key
 from custlake.operators.skew import find_hot_keys
 from custlake.plans.silver import PURCHASE_COLUMNS, clean_details, purchases
 from custlake.schemas import CUSTOMER_DETAILS
@@ -25,23 +25,21 @@ def customer_versions(revisions: DataFrame) -> DataFrame:
 
     Of entries with equal time only the last in the log counts, and an entry that changes nothing starts no version.
     """
-    customer, time = ["customer_id"], ["changed_at"]
-    blocks = Blocks.of_time("customer_id", "changed_at", find_hot_keys("customer_id", revisions))
-    entries = first_per_key(revisions.where(F.isnotnull("customer_id")), customer + time, [F.desc("revision_id")])
-    states = clean_details(entries).select(
-        *customer, *time, F.when(~is_delete(), F.struct(*CUSTOMER_DETAILS)).alias("details")
-    )
+    hot_keys = find_hot_keys("customer_id", revisions)
+    moment = ["customer_id", "changed_at"]
+    entries = first_per_key(revisions.where(F.isnotnull("customer_id")), moment, [F.desc("revision_id")])
+    states = clean_details(entries).select(*moment, F.when(~is_delete(), F.struct(*CUSTOMER_DETAILS)).alias("details"))
 
     previous = Running(F.max, F.struct("changed_at", "details"), Frame.BEFORE)
-    compared = running(states, customer, time, blocks, previous=previous)
+    compared = running_per_key(states, "customer_id", ["changed_at"], hot_keys, previous=previous)
     turns = compared.where(~F.col("details").eqNullSafe(F.col("previous.details"))).drop("previous")
 
     starts_version = F.isnotnull("details")
-    versions = running(
+    versions = running_per_key(
         turns,
-        customer,
-        time,
-        blocks,
+        "customer_id",
+        ["changed_at"],
+        hot_keys,
         version_no=Running(F.sum, starts_version.cast("long")),
         valid_to=Running(F.min, F.col("changed_at"), Frame.AFTER),
     )
@@ -70,6 +68,6 @@ def purchases_with_details(raw_orders: DataFrame, revisions: DataFrame, as_of: d
         row_time="order_date",
         event_time="changed_at",
         take=[*details, "is_open"],
-        hot=find_hot_keys("customer_id", raw_orders, revisions),
+        hot_keys=find_hot_keys("customer_id", raw_orders, revisions),
     )
     return matched.select(*PURCHASE_COLUMNS, *[F.when(F.col("is_open"), F.col(name)).alias(name) for name in details])

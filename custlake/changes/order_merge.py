@@ -45,8 +45,9 @@ def merge_updates(orders: IncrementalTable, updates: DataFrame) -> None:
 def _winning_entries(orders: IncrementalTable, batch: DataFrame) -> DataFrame:
     """Each order's latest entry, unless a later change has been applied before. That includes a later delete."""
     entries = batch.where(F.isnotnull("order_id"))
-    applied = orders.read(with_removed=True).where(F.isnotnull("update_id")).select("order_id", "changed_at", "update_id")
-    rivals = applied.join(entries, "order_id", "left_semi")
+    applied = orders.read(with_removed=True).where(F.isnotnull("update_id"))
+    touched = entries.select("order_id").distinct()
+    rivals = applied.select("order_id", "changed_at", "update_id").join(touched, "order_id")
     latest = [F.desc("changed_at"), F.desc("update_id"), F.asc_nulls_first("batch_no")]
     return first_per_key(stack([entries, rivals]), ["order_id"], latest).where(F.isnotnull("batch_no"))
 

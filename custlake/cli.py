@@ -23,7 +23,8 @@ from custlake.queries import named_queries
 from custlake.session import build_session
 from custlake.sinks.catalog import read_table
 from custlake.sinks.files import WRITE_OPTIONS, write_files
-from custlake.sources.documents import read_collection
+from custlake.sources.documents import CONFLICT_RULES
+from custlake.sources.exports import COLLECTION_FORMATS, read_collection
 from custlake.sources.extracts import Extracts
 from custlake.sources.jdbc import CREDENTIAL_VARIABLES, JdbcSource
 from custlake.sources.relational import RelationalSource
@@ -146,7 +147,8 @@ def _collection_options(options: ArgumentParser) -> None:
         metavar="NAME=PATH",
         help="a scan of a document collection; may be repeated",
     )
-    options.add_argument("--collection-format", choices=("parquet", "json"), default="parquet")
+    options.add_argument("--collection-format", choices=COLLECTION_FORMATS, default="parquet")
+    options.add_argument("--on-conflict", choices=CONFLICT_RULES, default="string", help="how mixed attributes land")
 
 
 def _job_options(options: ArgumentParser) -> None:
@@ -186,8 +188,16 @@ def _bronze(spark: SparkSession, args: Namespace, name: str, schema: StructType)
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Land all sources, register bronze, and publish silver and gold."""
-    sources = _source(spark, args), _collections(spark, args)
-    refresh(spark, _environment(args), *sources, args.as_of, args.databases, count_tolerance=args.count_tolerance)
+    refresh(
+        spark,
+        _environment(args),
+        _source(spark, args),
+        _collections(spark, args),
+        args.as_of,
+        args.databases,
+        count_tolerance=args.count_tolerance,
+        on_conflict=args.on_conflict,
+    )
 
 
 def _ingest_databases(spark: SparkSession, args: Namespace) -> None:
@@ -200,7 +210,7 @@ def _ingest_collections(spark: SparkSession, args: Namespace) -> None:
     """Land document collections as Parquet, with a column per attribute."""
     if not args.collection:
         raise SystemExit("name at least one --collection")
-    ingest.ingest_collections(spark, _collections(spark, args), _environment(args).bronze)
+    ingest.ingest_collections(spark, _collections(spark, args), _environment(args).bronze, on_conflict=args.on_conflict)
 
 
 def _crawl(spark: SparkSession, args: Namespace) -> None:

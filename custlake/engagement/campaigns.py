@@ -9,43 +9,41 @@ from pyspark.sql import functions as F
 
 from custlake.functions import money
 from custlake.functions.attributes import amount_at, boolean_at, member_texts, string_at, time_at
-from custlake.functions.dates import hours
+from custlake.functions.dates import HOUR_SECONDS, hours, time_slice
 from custlake.functions.text import folded
 from custlake.operators.asof import asof_join
 from custlake.operators.ranking import first_per_key
-from custlake.operators.skew import HotKeys, find_hot_keys
+from custlake.operators.skew import find_hot_keys
 from custlake.plans.silver import countable_orders, purchases
-from custlake.sources.documents import ATTRIBUTES, parse_documents
-from custlake.workspace import materialize
+from custlake.sources.documents import ATTRIBUTES, read_attributes
 
 RESPONSE_HOURS = 168
-_PLACED_COLUMNS = ("contact_id", "customer_id", "campaign", "channel", "sent_at", "holdout")
 
 
-def typed_contacts(docs: DataFrame) -> DataFrame:
-    """One row per item. An attribute that is absent or not of its expected kind is null, or false for a flag."""
+def contact_columns() -> dict[str, Column]:
+    """The typed columns of a contact. An attribute that is absent or of another kind is null, or false for a flag."""
 
     def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False))
 
-    return (
-        parse_documents(docs)
-        .withColumn("responses", member_texts(ATTRIBUTES, "$.responses", "type"))
-        .select(
-            "contact_id",
-            "customer_id",
-            F.isnotnull(ATTRIBUTES).alias("parsed"),
-            string_at(ATTRIBUTES, "$.campaign").alias("campaign"),
-            folded(string_at(ATTRIBUTES, "$.channel")).alias("channel"),
-            time_at(ATTRIBUTES, "$.sent_at").alias("sent_at"),
-            amount_at(ATTRIBUTES, "$.cost").alias("cost"),
-            string_at(ATTRIBUTES, "$.offer.code").alias("offer_code"),
-            flag(boolean_at(ATTRIBUTES, "$.holdout")).alias("holdout"),
-            flag(F.array_contains("responses", "open")).alias("opened"),
-            flag(F.array_contains("responses", "click")).alias("clicked"),
-            flag(F.array_contains("responses", "unsubscribe")).alias("unsubscribed"),
-        )
-    )
+    responses = member_texts(ATTRIBUTES, "$.responses", "type")
+    return {
+        "parsed": F.isnotnull(ATTRIBUTES),
+        "campaign": string_at(ATTRIBUTES, "$.campaign"),
+        "channel": folded(string_at(ATTRIBUTES, "$.channel")),
+        "sent_at": time_at(ATTRIBUTES, "$.sent_at"),
+        "cost": amount_at(ATTRIBUTES, "$.cost"),
+        "offer_code": string_at(ATTRIBUTES, "$.offer.code"),
+        "holdout": flag(boolean_at(ATTRIBUTES, "$.holdout")),
+        "opened": flag(F.array_contains(responses, "open")),
+        "clicked": flag(F.array_contains(responses, "click")),
+        "unsubscribed": flag(F.array_contains(responses, "unsubscribe")),
+    }
+
+
+def typed_contacts(docs: DataFrame) -> DataFrame:
+    """One row per item, with its keys and the :func:`contact_columns`."""
+    return read_attributes(docs, contact_columns())
 
 
 def is_addressed() -> Column:
@@ -70,9 +68,9 @@ def funnel(contacts: DataFrame) -> DataFrame:
     )
 
 
-def attribution(contacts: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
+def attribution(docs: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
     """Revenue by the last contact in the week before each purchase. Uncredited purchases have a null campaign."""
-    sent = _stored(contacts).where(~F.col("holdout"))
+    sent = typed_contacts(docs).where(is_addressed() & ~F.col("holdout"))
     credited = asof_join(
         purchases(raw_orders, as_of).drop("order_id"),
         sent,
@@ -81,7 +79,7 @@ def attribution(contacts: DataFrame, raw_orders: DataFrame, as_of: date) -> Data
         event_time="sent_at",
         take=["contact_id", "campaign", "channel"],
         within=hours(RESPONSE_HOURS),
-        hot=find_hot_keys("customer_id", raw_orders, sent),
+        hot_keys=find_hot_keys("customer_id", raw_orders, docs),
     )
     return credited.groupBy("campaign", "channel").agg(
         F.count("*").alias("order_count"),
@@ -90,47 +88,44 @@ def attribution(contacts: DataFrame, raw_orders: DataFrame, as_of: date) -> Data
     )
 
 
-def with_next_order(contacts: DataFrame, orders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Add to each contact the date, id and amount of its customer's first order in the following week, if any."""
-    return asof_join(
-        contacts,
-        orders,
-        "customer_id",
-        row_time="sent_at",
-        event_time="order_date",
-        take=["order_id", "total_amount"],
-        forward=True,
-        within=hours(RESPONSE_HOURS),
-        hot=hot,
-    )
+def response_week(time: Column) -> Column:
+    """Numbers stretches of time so that a response to a contact falls into the contact's own or into the next."""
+    return time_slice(time, RESPONSE_HOURS * HOUR_SECONDS)
 
 
 def lift(contacts: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
     """Per campaign, the share of contacted customers who bought within a week against that of the control group.
 
-    A customer's first contact in a campaign decides their group.
+    A customer's first contact in a campaign decides their group. They bought if the last order of the contact's week
+    is not too early, or the first order of the next week not too late. So the orders are reduced to those two per
+    customer and week before they are shuffled, and a busy customer costs no more than any other.
     """
-    addressed = _stored(contacts)
-    firsts = first_per_key(addressed, ["campaign", "customer_id"], ["sent_at", "contact_id"])
-    hot = find_hot_keys("customer_id", raw_orders, addressed)
-    control, bought = F.col("holdout"), F.isnotnull("order_date")
-    groups = (
-        with_next_order(firsts, countable_orders(raw_orders, as_of), hot)
-        .groupBy("campaign")
-        .agg(
-            F.count_if(~control).alias("treated"),
-            F.count_if(control).alias("controls"),
-            F.count_if(~control & bought).alias("treated_buyers"),
-            F.count_if(control & bought).alias("control_buyers"),
-        )
+    sent, member = F.col("sent_at"), ["campaign", "customer_id"]
+    firsts = first_per_key(contacts.where(is_addressed()), member, [sent, "contact_id"])
+    weekly_orders = (
+        countable_orders(raw_orders, as_of)
+        .groupBy("customer_id", response_week(F.col("order_date")).alias("week"))
+        .agg(F.min("order_date").alias("earliest"), F.max("order_date").alias("latest"))
+    )
+
+    def responds(order_date: str) -> Column:
+        return F.col(order_date).between(sent, sent + hours(RESPONSE_HOURS))
+
+    members = (
+        firsts.withColumn("week", F.explode(F.array(response_week(sent), response_week(sent) + 1)))
+        .join(weekly_orders, ["customer_id", "week"], "left")
+        .groupBy(*member, "holdout")
+        .agg((F.count_if(responds("earliest") | responds("latest")) > 0).alias("bought"))
+    )
+    control, bought = F.col("holdout"), F.col("bought")
+    groups = members.groupBy("campaign").agg(
+        F.count_if(~control).alias("treated"),
+        F.count_if(control).alias("controls"),
+        F.count_if(~control & bought).alias("treated_buyers"),
+        F.count_if(control & bought).alias("control_buyers"),
     )
     treated_rate = money.ratio(F.col("treated_buyers"), F.col("treated"))
     control_rate = money.ratio(F.col("control_buyers"), F.col("controls"))
     return groups.withColumns(
         {"treated_rate": treated_rate, "control_rate": control_rate, "lift": money.ratio(treated_rate, control_rate)}
     )
-
-
-def _stored(contacts: DataFrame) -> DataFrame:
-    """The addressed contacts, stored so that their documents are parsed only once."""
-    return materialize(contacts.select(*_PLACED_COLUMNS), "contacts").where(is_addressed())

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.config import Environment
-from custlake.sinks.tables import publish, published
+from custlake.session import run_concurrently
+from custlake.sinks.tables import publish
+from custlake.sources.documents import ATTRIBUTES, DOCUMENT, read_attributes
+from custlake.workspace import staged
 
 
-def publish_typed(typed: DataFrame, items: DataFrame, key: str, env: Environment, name: str) -> DataFrame:
-    """Publish ``typed`` in silver, and the unparsable ``items`` unchanged under the same name in quarantine.
+def publish_typed(items: DataFrame, columns: Mapping[str, Column], env: Environment, name: str) -> DataFrame:
+    """Publish the typed ``columns`` in silver, and the unparsable items unchanged under the same name in quarantine.
 
-    The stored table tells which those are, so no document is parsed a second time.
+    One pass over the documents keeps the typed columns and the text of the unparsable ones. Both tables are cut from
+    that much smaller result, so no document is read twice or shuffled.
     """
-    table = published(typed, env.silver, name)
-    publish(items.join(table.where(~F.col("parsed")), key, "left_semi"), env.quarantine, name)
-    return table
+    unparsable = {DOCUMENT: F.when(F.isnull(ATTRIBUTES), F.col(DOCUMENT))}
+    with staged(read_attributes(items, {**columns, **unparsable}), name) as typed:
+        tables = {env.silver: typed.drop(DOCUMENT), env.quarantine: typed.where(~F.col("parsed")).select(items.columns)}
+        run_concurrently(items.sparkSession, lambda layer: publish(tables[layer], layer, name), tables)
+    return items.sparkSession.table(env.silver.table(name))

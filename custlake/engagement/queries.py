@@ -19,8 +19,7 @@ from custlake.workspace import scratch_environment
 def support_tickets(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the support documents as one typed ticket table, and quarantine the unparsable ones."""
     env = env or scratch_environment(spark)
-    docs = Extracts(spark, data_dir).support_docs
-    return publish_typed(support.typed_tickets(docs), docs, "ticket_id", env, "support_tickets")
+    return publish_typed(Extracts(spark, data_dir).support_docs, support.ticket_columns(), env, "support_tickets")
 
 
 def support_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,14 +35,13 @@ def support_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_around_tickets(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each ticket with the order before it, and the customer's buying in the 30 days before and after."""
     data = Extracts(spark, data_dir)
-    return support.buying_around(support.typed_tickets(data.support_docs), data.orders, as_of)
+    return support.buying_around(data.support_docs, data.orders, as_of)
 
 
 def campaign_contacts(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the campaign documents as one typed contact table, and quarantine the unparsable ones."""
     env = env or scratch_environment(spark)
-    docs = Extracts(spark, data_dir).campaign_docs
-    return publish_typed(campaigns.typed_contacts(docs), docs, "contact_id", env, "campaign_contacts")
+    return publish_typed(Extracts(spark, data_dir).campaign_docs, campaigns.contact_columns(), env, "campaign_contacts")
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_attribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Revenue per campaign and channel, crediting each purchase to the last contact in the week before it."""
     data = Extracts(spark, data_dir)
-    return campaigns.attribution(campaigns.typed_contacts(data.campaign_docs), data.orders, as_of)
+    return campaigns.attribution(data.campaign_docs, data.orders, as_of)
 
 
 def campaign_lift(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

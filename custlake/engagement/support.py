@@ -12,18 +12,19 @@ from custlake.functions.attributes import array_at, boolean_at, number_at, strin
 from custlake.functions.dates import hours, month_of, whole_seconds
 from custlake.functions.text import folded
 from custlake.operators.ranking import histogram, percentile, with_places
-from custlake.operators.running import Blocks, Running, running
+from custlake.operators.running import Running, running_per_key
 from custlake.operators.skew import find_hot_keys
 from custlake.operators.stacking import stack
 from custlake.plans.silver import purchases
-from custlake.sources.documents import ATTRIBUTES, parse_documents
+from custlake.sources.documents import ATTRIBUTES, read_attributes
 from custlake.workspace import materialize
 
 PRIORITIES = {"high": 1, "normal": 2, "low": 3}
 HOURS_AROUND_TICKET = 720
 
 
-def _ticket_columns() -> dict[str, Column]:
+def ticket_columns() -> dict[str, Column]:
+    """The typed columns of a ticket. An attribute that is absent or not of its expected kind is null."""
     number, word = number_at(ATTRIBUTES, "$.priority"), string_at(ATTRIBUTES, "$.priority")
     listed_tags = F.transform(array_at(ATTRIBUTES, "$.tags"), lambda tag: string_at(tag, "$"))
     return {
@@ -49,26 +50,21 @@ def _messages_of(sender: str) -> Column:
     return F.filter(_messages(), lambda message: string_at(message, "$.sender") == sender)
 
 
-def _tickets_with(docs: DataFrame, **further: Column) -> DataFrame:
-    columns = [column.alias(name) for name, column in {**_ticket_columns(), **further}.items()]
-    return parse_documents(docs).select("ticket_id", "customer_id", *columns)
-
-
-def typed_tickets(docs: DataFrame) -> DataFrame:
-    """One row per item. An attribute that is absent or not of its expected kind is null."""
-    return _tickets_with(docs)
+def typed_tickets(docs: DataFrame, **further: Column) -> DataFrame:
+    """One row per item, with its keys, the :func:`ticket_columns` and any ``further`` ones."""
+    return read_attributes(docs, {**ticket_columns(), **further})
 
 
 def tickets_with_text(docs: DataFrame) -> DataFrame:
     """The typed tickets with all that the customer wrote as ``text``, read from the same document without a join."""
     bodies = F.transform(_messages_of("customer"), lambda message: string_at(message, "$.text"))
-    return _tickets_with(docs, text=F.concat_ws("\n", bodies))
+    return typed_tickets(docs, text=F.concat_ws("\n", bodies))
 
 
 def typed_messages(docs: DataFrame) -> DataFrame:
     """One row per element of each ticket's message list, numbered by its place in the list."""
-    elements = parse_documents(docs).select("ticket_id", "customer_id", F.posexplode(_messages()).alias("place", "message"))
-    return elements.select(
+    lists = read_attributes(docs, {"messages": _messages()})
+    return lists.select("ticket_id", "customer_id", F.posexplode("messages").alias("place", "message")).select(
         "ticket_id",
         "customer_id",
         (F.col("place") + 1).alias("message_no"),
@@ -85,7 +81,7 @@ def service_levels(docs: DataFrame) -> DataFrame:
     def wait_until(time: Column) -> Column:
         return F.when(time >= opened, whole_seconds(opened, time))
 
-    answered = _tickets_with(docs, replies=F.transform(_messages_of("agent"), lambda message: time_at(message, "$.at")))
+    answered = typed_tickets(docs, replies=F.transform(_messages_of("agent"), lambda message: time_at(message, "$.at")))
     waits = answered.select(
         month_of(opened).alias("opened_month"),
         "channel",
@@ -113,14 +109,14 @@ def service_levels(docs: DataFrame) -> DataFrame:
     )
 
 
-def buying_around(tickets: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
+def buying_around(docs: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
     """For each ticket, the order before it and the customer's purchases in the 30 days on either side.
 
     Tickets are never paired with purchases. Each takes three readings of its customer's running count and spend, at
     the start, middle and end of its span, and the differences between them are the answer.
     """
     ticket = ["ticket_id", "customer_id", "opened_at"]
-    tickets = materialize(tickets.select(ticket), "tickets").dropna()
+    tickets = typed_tickets(docs).select(ticket).dropna()
     opened, span = F.col("opened_at"), hours(HOURS_AROUND_TICKET)
 
     # At equal times the start is read before the purchases and the other readings after them.
@@ -129,11 +125,11 @@ def buying_around(tickets: DataFrame, raw_orders: DataFrame, as_of: date) -> Dat
     readings = F.array(*[F.struct(at.alias("at"), F.lit(step).alias("step")) for step, at in moments.items()])
     bought = purchases(raw_orders, as_of).withColumnRenamed("order_date", "at").withColumn("step", F.lit(purchase))
     is_purchase = F.col("step") == purchase
-    timeline = running(
+    timeline = running_per_key(
         stack([bought, tickets.select(*ticket, F.inline(readings))]),
-        ["customer_id"],
+        "customer_id",
         ["at", "step"],
-        Blocks.of_time("customer_id", "at", find_hot_keys("customer_id", raw_orders, tickets)),
+        find_hot_keys("customer_id", raw_orders, docs),
         orders=Running(F.sum, is_purchase.cast("long")),
         spend=Running(F.sum, F.zeroifnull("total_amount")),
         latest=Running(F.max, F.when(is_purchase, F.struct("at", "order_id"))),

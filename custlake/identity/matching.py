@@ -1,121 +1,92 @@
 """Learning without labels how much each agreeing detail shows that two accounts are one person.
 
 This is the Fellegi-Sunter model: a detail agrees with chance ``m`` between two accounts of one person and with chance
-``u`` between those of two people. Both are fitted by expectation maximisation. Spark compares the accounts and
-counts the patterns of agreement; the fit then needs only those counts, of which there are at most 3 ** 6.
+``u`` between those of two people. Spark counts the patterns of agreement over all pairs of accounts, and expectation
+maximisation fits both chances to those few counts. No pair is left out, in learning or in matching.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from custlake.functions.text import folded, non_empty
-from custlake.identity.linking import sharing_groups, usable_email, usable_phone
+from custlake.identity.agreement import ALL_SETS, BITS, DETAILS, Pattern, group_summaries, includes, memberships
 from custlake.operators.ranking import first_per_key
-from custlake.operators.stacking import listing
-
-DETAILS = ("first_name", "last_name", "address", "zip_code", "email", "phone")
-# Two accounts are compared if they agree in all details of one of these, unless the value is a placeholder.
-MEETING_POINTS = (
-    ("email",),
-    ("phone",),
-    ("address",),
-    ("first_name", "last_name"),
-    ("first_name", "zip_code"),
-    ("last_name", "zip_code"),
-)
+from custlake.operators.skew import lookup_join
+
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 WEIGHTS_SCHEMA = "detail string, m double, u double, agree_weight double, differ_weight double, prior_weight double"
 
 
-def comparable_accounts(raw_customers: DataFrame) -> DataFrame:
-    """The most complete record of each id, with its details normalised and null where they are unusable."""
-    records = raw_customers.where(F.isnotnull("customer_id")).select(
-        "customer_id",
-        *[non_empty(folded(F.regexp_replace(name, r"[\s ]+", " "))).alias(name) for name in DETAILS[:3]],
-        F.nullif(F.col("zip_code").cast("string"), F.lit("0")).alias("zip_code"),
-        usable_email().alias("email"),
-        usable_phone().alias("phone"),
-    )
-    gaps = sum(F.isnull(name).cast("int") for name in DETAILS)
-    return first_per_key(records, ["customer_id"], [gaps, *DETAILS])
-
-
-def compared_pairs(accounts: DataFrame) -> DataFrame:
-    """The pairs of accounts that meet, with whether each detail agrees; null where either account lacks it."""
-    points = [F.concat(*[F.concat(name, F.lit("\n")) for name in names]) for names in MEETING_POINTS]
-    pairs = (
-        sharing_groups(accounts, points)
-        .select("ids", F.posexplode("ids").alias("place", "customer_a"))
-        .select("customer_a", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))).alias("customer_b"))
-        .distinct()
-    )
-    for side in "ab":
-        pairs = pairs.join(accounts.select("customer_id", F.struct(*DETAILS)).toDF(f"customer_{side}", side), f"customer_{side}")
-    agreements = [(F.col(f"a.{name}") == F.col(f"b.{name}")).alias(_agrees(name)) for name in DETAILS]
-    return pairs.select("customer_a", "customer_b", *agreements)
+class Weight(NamedTuple):
+    """The bits of evidence that a detail gives, and the log odds that two accounts drawn at random are one person."""
 
+    detail: str
+    m: float
+    u: float
+    agree_weight: float
+    differ_weight: float
+    prior_weight: float
 
-def learn_weights(accounts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per detail: ``m``, ``u``, and the bits of evidence that its agreeing or differing gives.
 
-    ``prior_weight`` is the log odds, in bits, that two accounts drawn at random are one person.
-    """
-    patterns = pairs.groupBy(*map(_agrees, DETAILS)).count().collect()
-    comparable, agreeing, all_pairs = _pair_totals(accounts)
-    agree, differ = (
-        np.array([[value is outcome for value in row[:-1]] for row in patterns], float).reshape(-1, len(DETAILS))
-        for outcome in (True, False)
-    )
-    counts = np.array([row[-1] for row in patterns], float)
+def learn_weights(patterns: Mapping[Pattern, int]) -> list[Weight]:
+    """Fit the model to the result of :func:`custlake.identity.agreement.pattern_counts`."""
+    masks, bits = np.array(list(patterns), int).reshape(-1, 2), np.array(list(BITS.values()))
+    agree, compared = (masks[:, [0]] & bits) > 0, (masks[:, [1]] & bits) > 0
+    differ, pairs = compared & ~agree, np.array(list(patterns.values()), float)
 
-    # Pairs that never meet are taken to be two people, so they count towards u without being listed.
-    same_person = (agree.sum(axis=1) > np.maximum(differ.sum(axis=1) - 1, 1)).astype(float)
+    # The first guess at one person: at least two details agree, and no more differ than agree.
+    same_person = (agree.sum(axis=1) >= np.maximum(differ.sum(axis=1), 2)).astype(float)
     for _ in range(MAX_ITERATIONS):
-        matched = counts * same_person
-        m = (matched @ agree + 0.9) / (matched @ (agree + differ) + 1)
-        u = (agreeing - matched @ agree + 0.5) / (comparable - matched @ (agree + differ) + 1)
+        matched, unmatched = pairs * same_person, pairs * (1 - same_person)
+        # One imagined pair on each side keeps the chances off 0 and 1, and agreement may never speak against a match.
+        u = (unmatched @ agree + 0.5) / (unmatched @ compared + 1)
+        m = np.maximum((matched @ agree + 0.9) / (matched @ compared + 1), u)
         agree_weight, differ_weight = np.log2(m / u), np.log2((1 - m) / (1 - u))
-        prior_weight = np.log2((matched.sum() + 0.5) / (all_pairs - matched.sum() + 0.5))
-        previous, same_person = same_person, 1 / (1 + 2 ** -(prior_weight + agree @ agree_weight + differ @ differ_weight))
-        if np.allclose(previous, same_person, rtol=0, atol=TOLERANCE):
-            break
-    entries = [(name, *map(float, values), float(prior_weight)) for name, *values in zip(DETAILS, m, u, agree_weight, differ_weight)]
-    return listing(accounts.sparkSession, entries, WEIGHTS_SCHEMA)
-
+        prior_weight = np.log2((matched.sum() + 0.5) / (unmatched.sum() + 0.5))
 
-def score_pairs(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add each pair's ``match_weight``, its log odds in bits, and the ``match_probability`` that follows."""
-    learned = sorted(weights.collect())
-    evidence = [
-        F.when(F.col(_agrees(row.detail)), row.agree_weight).when(~F.col(_agrees(row.detail)), row.differ_weight)
-        for row in learned
-    ]
-    weighed = pairs.withColumn("match_weight", sum(map(F.zeroifnull, evidence), F.lit(learned[0].prior_weight)))
-    return weighed.withColumn("match_probability", 1 / (1 + F.pow(2.0, -F.col("match_weight"))))
+        previous = same_person
+        same_person = 1 / (1 + 2 ** -(prior_weight + agree @ agree_weight + differ @ differ_weight))
+        if np.allclose(previous, same_person, rtol=TOLERANCE, atol=0):
+            break
+    figures = np.column_stack([m, u, agree_weight, differ_weight]).tolist()
+    return [Weight(name, *own, float(prior_weight)) for name, own in zip(DETAILS, figures)]
 
 
-def _agrees(detail: str) -> str:
-    return f"same_{detail}"
+def best_matches(prints: DataFrame, weights: Sequence[Weight], min_probability: float = 0.5) -> DataFrame:
+    """Each account that probably repeats one with a lower id, and the ``matched_id`` that it most likely repeats.
 
+    Accounts that agree with it in the same details, and know the same ones, weigh the same. So it is enough to weigh
+    the lowest id of each part of each of its groups, however large the groups are. Ties go to the lowest id.
+    """
+    prior, min_weight = weights[0].prior_weight, float(np.log2(min_probability / (1 - min_probability)))
 
-def _pairs_among(count: Column) -> Column:
-    return count.cast("double") * (count - 1) / 2
+    def can_match(details: int) -> bool:
+        return prior + sum(weight.agree_weight for weight in weights if details & BITS[weight.detail]) >= min_weight
 
+    members = memberships(prints, [details for details in ALL_SETS if details and can_match(details)])
+    candidates = (
+        lookup_join(members, group_summaries(members).select("group", "parts"), "group")
+        .withColumn("part", F.explode("parts"))
+        .withColumn("matched_id", F.col("part.lowest_id"))
+        .where(F.col("matched_id") < F.col("customer_id"))
+    )
 
-def _pair_totals(accounts: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Over all pairs of accounts, from value counts alone: those that have each detail, agree in it, and all."""
-    values = accounts.select(F.posexplode(F.array(*DETAILS, F.lit("any"))).alias("position", "value")).dropna()
-    found = (
-        values.groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(_pairs_among(F.sum("count")), F.sum(_pairs_among(F.col("count"))))
+    compared = F.col("known").bitwiseAND(F.col("part.known"))
+    outcomes, evidence = {}, F.lit(prior)
+    for weight in weights:
+        bit = BITS[weight.detail]
+        agrees = outcomes[f"same_{weight.detail}"] = F.when(includes(compared, bit), includes("agree", bit))
+        evidence += F.when(agrees, weight.agree_weight).when(~agrees, weight.differ_weight).otherwise(0)
+
+    weighed = candidates.withColumn("match_weight", evidence).where(F.col("match_weight") >= min_weight)
+    best = first_per_key(weighed, ["customer_id"], [F.desc("match_weight"), "matched_id", F.desc("agree")])
+    probability = 1 / (1 + F.pow(2.0, -F.col("match_weight")))
+    return best.withColumns(outcomes).select(
+        "customer_id", "matched_id", *outcomes, "match_weight", probability.alias("match_probability")
     )
-    totals = np.zeros((len(DETAILS) + 1, 2))
-    for position, *figures in found.collect():
-        totals[position] = figures
-    return totals[:-1, 0], totals[:-1, 1], totals[-1, 0]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custlake.config import Environment
-from custlake.identity import linking, matching
-from custlake.sinks.tables import published
+from custlake.identity import agreement, linking, matching
+from custlake.operators.stacking import listing
+from custlake.sinks.tables import publish, published
 from custlake.sources.extracts import Extracts
-from custlake.workspace import materialize, scratch_environment
+from custlake.workspace import scratch_environment
 
 
 def identity_clusters(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
@@ -22,10 +23,20 @@ def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.similar_accounts(Extracts(spark, data_dir).customers)
 
 
+def customer_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much agreement in each detail shows that two accounts are one person, learned from all pairs of accounts."""
+    weights = matching.learn_weights(agreement.pattern_counts(_fingerprints(spark, data_dir)))
+    return listing(spark, weights, matching.WEIGHTS_SCHEMA)
+
+
 def learned_customer_matching(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
-    """Learn and publish the weight of each detail, and score with it every pair of accounts that might be one person."""
+    """Learn and publish the weight of each detail, and name for each probable second account the one it repeats."""
     env = env or scratch_environment(spark)
-    accounts = materialize(matching.comparable_accounts(Extracts(spark, data_dir).customers), "accounts")
-    pairs = materialize(matching.compared_pairs(accounts), "compared-pairs")
-    weights = published(matching.learn_weights(accounts, pairs), env.gold, "match_weights")
-    return matching.score_pairs(pairs, weights)
+    prints = _fingerprints(spark, data_dir)
+    weights = matching.learn_weights(agreement.pattern_counts(prints))
+    publish(listing(spark, weights, matching.WEIGHTS_SCHEMA), env.gold, "match_weights")
+    return matching.best_matches(prints, weights)
+
+
+def _fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.fingerprints(agreement.normalised_accounts(Extracts(spark, data_dir).customers))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from custlake.functions.segments import ACTIVE_DAYS, CHURNED_DAYS
 from custlake.models.features import buyer_histories
+from custlake.models.store import latest_version, save_version
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ class LapseQuality(NamedTuple):
     lapsed_share: float | None
 
 
-def predict_lapses(purchases: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_lapses(purchases: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Train on the time before ``cutoff``, save the model, and score with it everyone who bought in the last year."""
     training, current = (
         rows.where(F.col("recency_days") <= CHURNED_DAYS).withColumn("lapsed", F.col("later_orders") == 0)
@@ -38,15 +39,16 @@ def predict_lapses(purchases: DataFrame, cutoff: date, model_path: str) -> DataF
         scored = current.withColumn("lapse_score", F.lit(0.5))
     else:
         learner = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-5)
-        learner.fit(training.withColumn("label", F.col("lapsed").cast("double"))).write().overwrite().save(model_path)
-        scored = score_lapses(current, model_path)
+        model = learner.fit(training.withColumn("label", F.col("lapsed").cast("double")))
+        save_version(purchases.sparkSession, model, model_folder)
+        scored = score_lapses(current, model_folder)
     log.info("lapse scores at %s: %s", cutoff, lapse_quality(scored))
     return scored.select("customer_id", "lapsed", "lapse_score")
 
 
-def score_lapses(histories: DataFrame, model_path: str) -> DataFrame:
+def score_lapses(histories: DataFrame, model_folder: str) -> DataFrame:
     """Add the saved model's ``lapse_score`` to rows of :func:`custlake.models.features.buyer_histories`."""
-    scored = LogisticRegressionModel.load(model_path).transform(histories)
+    scored = LogisticRegressionModel.load(latest_version(histories.sparkSession, model_folder)).transform(histories)
     return scored.select(*histories.columns, vector_to_array("probability")[1].alias("lapse_score"))
 
 

@@ -47,8 +47,8 @@ def product_recommendations(
     data, gold = Extracts(spark, data_dir), env.gold
     orders, cutoff = countable_orders(data.orders, as_of), as_of - timedelta(ACTIVE_DAYS)
     bought = materialize(recommendations.bought_products(orders, data.order_lines, data.products, cutoff), "bought")
-    affinities = published(recommendations.learn_affinities(bought), gold, "product_affinities")
-    return published(recommendations.offers(bought, affinities), gold, "product_offers")
+    popularity = published(recommendations.learn_popularity(bought), gold, "product_popularity")
+    return published(recommendations.offers(bought, popularity), gold, "product_offers")
 
 
 def ticket_topic_classifier(

@@ -1,93 +1,97 @@
 """Learning which products to offer each customer.
 
-The model is a table of what customers buy shortly before or after buying in a category. A customer's offers mix the
-rows of their own categories with overall popularity. Neither learning nor scoring pairs every product of a customer
-with every other, or every customer with every product.
+A customer's next product is taken to come about in two steps: they choose a category by their own taste, and a
+product in it by its popularity. Their taste is their own count per category plus a Dirichlet prior that follows the
+whole shop, so a newcomer gets the best sellers and a regular their own categories.
+
+The best offers under this model are found exactly, without scoring every product for every customer. Within a
+category scores fall with popularity, and so they do across all the categories that a customer has not bought from.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.analytics.products import sold_lines
 from custlake.functions.dates import midnight
-from custlake.operators.ranking import running_overall, top_per_key
-from custlake.operators.running import Frame, Running
-from custlake.operators.skew import lookup_join
+from custlake.operators.ranking import top_per_key
+from custlake.operators.running import Frame, Running, running_overall, running_per_key
+from custlake.operators.skew import find_hot_keys, lookup_join
 from custlake.operators.stacking import stack
-from custlake.workspace import materialize
 
-NEIGHBOURS = 3
-PRODUCTS_PER_CATEGORY = 30
-# Overall popularity counts as much as this many products of the customer's own.
-POPULARITY_WEIGHT = 1.0
+# The taste of the whole shop weighs as much as this many products of the customer's own.
+PRIOR_PRODUCTS = 10
 
 
 def bought_products(orders: DataFrame, order_lines: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """The known products that each customer bought before ``cutoff``, with their category and when ``first_bought``."""
+    """The known products that each customer bought before ``cutoff``, each once, with its category."""
     lines = sold_lines(order_lines).select("order_id", "product_id")
     contents = lookup_join(lines, products.select("product_id", "category_id"), "product_id").distinct()
     earlier = orders.where(F.col("order_date") < midnight(cutoff))
-    placed = earlier.groupBy("order_id", "customer_id").agg(F.min("order_date").alias("order_date"))
-    return (
-        lookup_join(placed, contents, "order_id", keys_like=earlier)
-        .groupBy("customer_id", "product_id", "category_id")
-        .agg(F.min("order_date").alias("first_bought"))
-    )
+    buyers = earlier.select("order_id", "customer_id").distinct()
+    bought = lookup_join(buyers, contents, "order_id", keys_like=earlier)
+    return bought.select("customer_id", "product_id", "category_id").distinct()
 
 
-def learn_affinities(bought: DataFrame) -> DataFrame:
-    """Per category, the products most often bought next to it, each with its ``share`` of those neighbours.
+def learn_popularity(bought: DataFrame) -> DataFrame:
+    """Each product's place by its number of buyers and its share of all buys, in its category and in the shop."""
+    buyers, order = F.col("buyers"), ["most_first", "product_id"]
+    standing = {
+        "place": Running(F.sum, F.lit(1)),
+        "so_far": Running(F.sum, buyers),
+        "rest": Running(F.sum, buyers, Frame.AFTER),
+    }
 
-    Both windows hold at most one row per product of the catalog.
-    """
-    history = Window.partitionBy("customer_id").orderBy("first_bought", F.xxhash64("customer_id", "product_id"))
-    nearby = [F.lag("category_id", step).over(history) for step in range(-NEIGHBOURS, NEIGHBOURS + 1)]
-    counts = (
-        bought.select("product_id", F.array(*nearby).alias("categories"))
-        .select(F.explode(F.array_compact("categories")).alias("category_id"), "product_id")
-        .groupBy("category_id", "product_id")
-        .count()
-    )
-    shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("category_id")))
-    best = top_per_key(shares, ["category_id"], [F.desc("count"), "product_id"], PRODUCTS_PER_CATEGORY, "place")
-    return best.select("category_id", "product_id", "share")
+    def named(ranked: DataFrame, scope: str) -> DataFrame:
+        share = buyers / (F.col("so_far") + F.zeroifnull("rest"))
+        return ranked.withColumns({f"{scope}_place": F.col("place"), f"{scope}_share": share}).drop(*standing)
+
+    products = bought.groupBy("product_id", "category_id").agg(F.count("*").alias("buyers"))
+    large_categories = find_hot_keys("category_id", products)
+    products = products.withColumn("most_first", -buyers)
+    products = named(running_per_key(products, "category_id", order, large_categories, **standing), "category")
+    return named(running_overall(products, order, **standing), "shop").drop("most_first")
 
 
-def offers(bought: DataFrame, affinities: DataFrame, count: int = 10) -> DataFrame:
+def offers(bought: DataFrame, popularity: DataFrame, count: int = 10) -> DataFrame:
     """Each customer's best ``count`` products among those that others have bought and they have not.
 
-    A customer who owns n products is also shown the n + ``count`` most popular ones, so the list is only short when
-    there is nothing left to offer.
+    The ``score`` is proportional to the chance that the customer buys the product next.
     """
-    buyers = F.col("count")
-    popularity = running_overall(
-        bought.groupBy("product_id").count().withColumn("most_first", -buyers),
-        ["most_first", "product_id"],
-        place=Running(F.sum, F.lit(1)),
-        so_far=Running(F.sum, buyers),
-        rest=Running(F.sum, buyers, Frame.AFTER),
-    ).select("place", "product_id", (buyers / (F.col("so_far") + F.zeroifnull("rest"))).alias("share"))
-    places = bought.groupBy("customer_id").count().select(
-        "customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    )
-    interests = bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("weight"))
-
-    evidence = stack(
-        [
-            lookup_join(interests, affinities, "category_id", keys_like=bought),
-            lookup_join(places, materialize(popularity, "popularity"), "place").withColumn("weight", F.lit(POPULARITY_WEIGHT)),
-            bought.select("customer_id", "product_id", F.lit(True).alias("owned")),
-        ]
+    weight = F.col("weight")
+    tastes = bought.dropna(subset="category_id").groupBy("customer_id", "category_id").agg(F.count("*").alias("weight"))
+    # A customer who owns n products of a ranking finds its best new ones within the first n + count places.
+    in_own_categories = tastes.select("customer_id", "category_id", "weight", _places_until(weight + count))
+    in_shop = bought.groupBy("customer_id").count().select("customer_id", _places_until(F.col("count") + count))
+    wanted = stack([in_own_categories, in_shop]).select("customer_id", "weight", _slot("category_id", "place"))
+
+    shop_score = (F.col("shop_share") * PRIOR_PRODUCTS).alias("shop_score")
+    category_rankings = popularity.dropna(subset="category_id").select(
+        _slot("category_id", "category_place"), "product_id", shop_score, "category_share"
     )
-    # Rounding keeps the order in which the terms are added from deciding between equal scores.
-    scored = (
-        evidence.groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum(F.col("weight") * F.col("share")), 12).alias("score"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+    shop_ranking = popularity.select(_slot(F.lit(None), "shop_place"), "product_id", shop_score)
+    ranked = stack([category_rankings, shop_ranking])
+    score = F.col("shop_score") + F.zeroifnull(weight * F.col("category_share"))
+    candidates = lookup_join(wanted, ranked, "slot").select("customer_id", "product_id", score.alias("score"))
+
+    # A product that the customer owns comes as a row without a score.
+    new_products = (
+        stack([candidates, bought.select("customer_id", "product_id")])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
+        .where(~F.col("owned"))
     )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
+    best = top_per_key(new_products, ["customer_id"], [F.desc("score"), "product_id"], count, "offer_rank")
     return best.select("customer_id", "offer_rank", "product_id", "score")
+
+
+def _places_until(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(1), last)).alias("place")
+
+
+def _slot(category: Column | str, place: str) -> Column:
+    """One key for a place in the ranking of a category or, where that is null, of the whole shop."""
+    return F.concat_ws(" in ", place, category).alias("slot")

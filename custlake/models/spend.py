@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.models.features import buyer_histories
+from custlake.models.store import latest_version, save_version
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ class ForecastErrors(NamedTuple):
     constant: float | None
 
 
-def forecast_spend(purchases: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def forecast_spend(purchases: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Train on the time before ``cutoff``, save the model, and forecast with it for everyone who had bought by then.
 
     The model is linear in logarithms. It is solved from the normal equations, which takes one pass over the rows.
@@ -37,8 +38,9 @@ def forecast_spend(purchases: DataFrame, cutoff: date, model_path: str) -> DataF
         forecast = current.withColumn("predicted_spend", F.col("recent_spend").cast("double"))
     else:
         learner = LinearRegression(solver="normal", regParam=0.001)
-        learner.fit(training.withColumn("label", F.log1p("later_spend"))).write().overwrite().save(model_path)
-        forecast = score_spend(current, model_path)
+        model = learner.fit(training.withColumn("label", F.log1p("later_spend")))
+        save_version(purchases.sparkSession, model, model_folder)
+        forecast = score_spend(current, model_folder)
     result = forecast.select(
         "customer_id",
         F.col("recent_spend").alias("past_spend"),
@@ -49,9 +51,9 @@ def forecast_spend(purchases: DataFrame, cutoff: date, model_path: str) -> DataF
     return result
 
 
-def score_spend(histories: DataFrame, model_path: str) -> DataFrame:
+def score_spend(histories: DataFrame, model_folder: str) -> DataFrame:
     """Add the saved model's ``predicted_spend`` to rows of :func:`custlake.models.features.buyer_histories`."""
-    scored = LinearRegressionModel.load(model_path).transform(histories)
+    scored = LinearRegressionModel.load(latest_version(histories.sparkSession, model_folder)).transform(histories)
     return scored.select(*histories.columns, F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_spend"))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions.dates import midnight
+from custlake.models.store import latest_version, save_version
 from custlake.workspace import materialize
 
 HASHED_WORDS = 2**15
@@ -23,7 +24,7 @@ def with_words(tickets: DataFrame) -> DataFrame:
     return tickets.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def predict_topics(tickets: DataFrame, cutoff: date, model_path: str) -> DataFrame:
+def predict_topics(tickets: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
     """Train on the tickets with a topic that were opened before ``cutoff``, save the model, and classify all others.
 
     Naive Bayes needs only sums of word counts per topic, and is hardly disturbed by the topics that agents set wrongly.
@@ -33,8 +34,8 @@ def predict_topics(tickets: DataFrame, cutoff: date, model_path: str) -> DataFra
     training, others = stored.where("training"), stored.where(F.col("parsed") & ~F.col("training"))
     if training.isEmpty():
         return others.select("ticket_id", "topic", F.lit(None).cast("string").alias("predicted_topic"))
-    train_topics(training).write().overwrite().save(model_path)
-    return classify(others, model_path).select("ticket_id", "topic", "predicted_topic")
+    save_version(tickets.sparkSession, train_topics(training), model_folder)
+    return classify(others, model_folder).select("ticket_id", "topic", "predicted_topic")
 
 
 def train_topics(training: DataFrame) -> PipelineModel:
@@ -47,6 +48,7 @@ def train_topics(training: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(with_words(topics.transform(training)))
 
 
-def classify(tickets: DataFrame, model_path: str) -> DataFrame:
+def classify(tickets: DataFrame, model_folder: str) -> DataFrame:
     """Add the saved model's ``predicted_topic``. A ticket without text gets the most frequent topic."""
-    return PipelineModel.load(model_path).transform(with_words(tickets)).select(*tickets.columns, "predicted_topic")
+    model = PipelineModel.load(latest_version(tickets.sparkSession, model_folder))
+    return model.transform(with_words(tickets)).select(*tickets.columns, "predicted_topic")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlake.operators.running import Blocks, Frame, Running, running
-from custlake.operators.skew import HotKeys, find_hot_keys
+from custlake.operators.running import Frame, Running, running_per_key
+from custlake.operators.skew import find_hot_keys
 from custlake.operators.stacking import stack
 
 
@@ -22,7 +22,7 @@ def asof_join(
     take: Sequence[str],
     forward: bool = False,
     within: Column | None = None,
-    hot: HotKeys | None = None,
+    hot_keys: Sequence | None = None,
 ) -> DataFrame:
     """Add to every row ``event_time`` and the ``take`` columns of its key's latest event at or before ``row_time``.
 
@@ -30,21 +30,24 @@ def asof_join(
     With ``forward`` the earliest event at or after the row is taken, and the smallest values win. The added columns
     are null where there is no event, or none ``within`` the given interval. Rows need a key and a time.
 
-    The events are reduced to one per key and time and then merged with the rows into one timeline per key. The
-    timelines of ``hot`` keys, which are looked for unless given, are cut into blocks of time.
+    Rows and events are merged into one timeline per key, along which the nearest event is carried. The timelines of
+    the ``hot_keys``, which are looked for unless given, are cut into blocks.
     """
-    event = F.col("_event")
-    nearest = Running(F.min, event, Frame.AFTER) if forward else Running(F.max, event, Frame.BEFORE)
-    winners = (
-        events.where(F.isnotnull(key) & F.isnotnull(event_time))
-        .groupBy(key, F.col(event_time).alias("_at"))
-        .agg(nearest.combine(F.struct(event_time, *take)).alias("_event"))
-        .withColumn("_rank", F.lit(1 if forward else -1))
+    if hot_keys is None:
+        hot_keys = find_hot_keys(key, rows, events)
+    # At equal times the rank puts an event on the side of the row that is searched.
+    placed_rows = rows.withColumns({"_at": F.col(row_time), "_rank": F.lit(0)})
+    placed_events = events.where(F.isnotnull(key) & F.isnotnull(event_time)).select(
+        key,
+        F.col(event_time).alias("_at"),
+        F.lit(1 if forward else -1).alias("_rank"),
+        F.struct(event_time, *take).alias("_event"),
     )
-    timeline = stack([rows.withColumns({"_at": F.col(row_time), "_rank": F.lit(0)}), winners])
-    blocks = Blocks.of_time(key, "_at", find_hot_keys(key, rows, events) if hot is None else hot)
-    matched = running(timeline, [key], ["_at", "_rank"], blocks, _event=nearest).where(F.col("_rank") == 0)
+    event, nearest = F.col("_event"), F.col("_nearest")
+    carried = Running(F.min, event, Frame.AFTER) if forward else Running(F.max, event, Frame.BEFORE)
+    timeline = running_per_key(stack([placed_rows, placed_events]), key, ["_at", "_rank"], hot_keys, _nearest=carried)
 
     if within is not None:
-        event = F.when(F.abs(event[event_time] - F.col("_at")) <= within, event)
-    return matched.select(*rows.columns, *[event[name].alias(name) for name in (event_time, *take)])
+        nearest = F.when(F.abs(nearest[event_time] - F.col("_at")) <= within, nearest)
+    added = [nearest[name].alias(name) for name in (event_time, *take)]
+    return timeline.where(F.col("_rank") == 0).select(*rows.columns, *added)

@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlake.operators.running import Blocks, Frame, Running, running
-from custlake.workspace import materialize
+from custlake.operators.running import Frame, Running, running_in_blocks
 
+BLOCKS_PER_DOUBLING = 64
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
     Spark applies such a limit inside every input partition before it shuffles, so a hot key sends only ``count``
@@ -32,33 +35,24 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def with_places(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add to a histogram of numbers how many of its key's values are ``smaller``, and how many there are in ``size``."""
+    """Add to a histogram of numbers how many of its key's values are ``smaller``, and how many there are in ``size``.
+
+    A histogram has each value once, so it can be cut into blocks on a fixed logarithmic scale, without a sample.
+    """
     occurrences = F.col("occurrences")
-    placed = running(
+    placed = running_in_blocks(
         counts,
         keys,
         [value],
-        Blocks.of_magnitude(value),
+        F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BLOCKS_PER_DOUBLING),
         smaller=Running(F.sum, occurrences, Frame.BEFORE),
         _larger=Running(F.sum, occurrences, Frame.AFTER),
     )
-    smaller = F.zeroifnull("smaller")
-    return placed.withColumns({"smaller": smaller, "size": smaller + occurrences + F.zeroifnull("_larger")}).drop(
-        "_larger"
-    )
+    smaller, larger = F.zeroifnull("smaller"), F.zeroifnull("_larger")
+    return placed.withColumns({"smaller": smaller, "size": smaller + occurrences + larger}).drop("_larger")
 
 
 def percentile(value: Column, percent: int) -> Column:
     """Aggregate over :func:`with_places`: the value at place ``ceil(size * percent / 100)``, never interpolated."""
     reaches = (F.col("smaller") + F.col("occurrences")) * 100 >= F.col("size") * percent
     return F.min(F.when(reaches, value))
-
-
-def running_overall(rows: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
-    """Running aggregates along one order of all rows.
-
-    Spark's range partitioner chooses blocks of even size however the values are distributed. It samples to do so,
-    so its choice is stored before anything depends on it.
-    """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    return running(ranged, [], order, Blocks.everywhere(F.col("_range")), **aggregates).drop("_range")

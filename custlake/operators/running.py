@@ -2,7 +2,8 @@
 
 A plain window sorts a whole group in one task. Here a large group is cut into blocks along its order. Each block
 is first reduced to one row; a small window over those rows gives every block an opening row that sums up the
-other blocks; and the real window then runs per block, starting from that row.
+other blocks; and the real window then runs per block, starting from that row. The result equals that of the plain
+window, including the null for a frame without values.
 """
 
 from __future__ import annotations
@@ -14,15 +15,12 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from custlake.functions.dates import DAY_SECONDS, time_slice
-from custlake.operators.skew import HotKeys
-
-ROWS_PER_BLOCK = 4_000_000
-SHORTEST_BLOCK_SECONDS = 60
-BLOCKS_PER_DOUBLING = 64
+from custlake.operators.skew import is_hot, scatter
+from custlake.workspace import materialize
 
 _BLOCK = "_block"
 _OPENING = "_opening"
+_TIE_BREAKER = "_tie_breaker"
 
 
 class Frame(Enum):
@@ -41,61 +39,65 @@ class Running:
     value: Column
     frame: Frame = Frame.THROUGH
 
+    def sorting(self, order: Sequence[str]) -> list[Column]:
+        """The order in which the frame grows. Spark needs linear time for that, but quadratic for one that shrinks."""
+        return [F.desc(name) if self.frame is Frame.AFTER else F.asc(name) for name in order]
 
-@dataclass(frozen=True)
-class Blocks:
-    """How to cut groups: a ``number`` that never falls along the order, for the groups where ``split`` holds."""
+    def so_far(self, value: Column | str, keys: Sequence[str], sorting: Sequence[Column], with_own: bool) -> Column:
+        """The aggregate of ``value`` over the rows of the group that come earlier in ``sorting``."""
+        window = Window.partitionBy(*keys).orderBy(*sorting)
+        return self.combine(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if with_own else -1))
 
-    number: Column
-    split: Column
 
-    @classmethod
-    def everywhere(cls, number: Column) -> Blocks:
-        return cls(number, F.lit(True))
+def running_per_key(
+    rows: DataFrame, key: str, order: Sequence[str], hot_keys: Sequence, **aggregates: Running
+) -> DataFrame:
+    """Add one column per aggregate, computed for each ``key`` along the ascending ``order``.
 
-    @classmethod
-    def of_time(cls, key: str, time: str, hot: HotKeys) -> Blocks:
-        """Cut only the hot keys: into days, or finer if a year of days could not hold the largest."""
-        seconds = 365 * DAY_SECONDS * ROWS_PER_BLOCK // max(hot.largest, 1)
-        return cls(time_slice(F.col(time), min(max(seconds, SHORTEST_BLOCK_SECONDS), DAY_SECONDS)), hot.contain(key))
+    Ordinary keys take a plain window. The rows of ``hot_keys`` are cut into blocks of even size.
+    """
+    hot = is_hot(key, hot_keys)
+    plain_windows = {
+        name: spec.so_far(spec.value, [key], spec.sorting(order), with_own=spec.frame is Frame.THROUGH)
+        for name, spec in aggregates.items()
+    }
+    ordinary = rows.where(~hot).withColumns(plain_windows)
+    if not hot_keys:
+        return ordinary
+    blocks = _in_even_blocks(rows.where(hot), [key, *order])
+    return ordinary.unionByName(running_in_blocks(blocks, [key], order, F.col(_BLOCK), **aggregates))
 
-    @classmethod
-    def of_magnitude(cls, value: str) -> Blocks:
-        """Cut every group on a logarithmic scale. Equal values share a block, so count them up first."""
-        return cls.everywhere(F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BLOCKS_PER_DOUBLING))
 
+def running_overall(rows: DataFrame, order: Sequence[str], **aggregates: Running) -> DataFrame:
+    """Add one column per aggregate, computed along one ascending ``order`` of all rows."""
+    return running_in_blocks(_in_even_blocks(rows, order), [], order, F.col(_BLOCK), **aggregates)
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks, **aggregates: Running
-) -> DataFrame:
-    """Add one column per aggregate, computed per group of ``keys`` along the ascending ``order``.
 
-    The result equals that of a plain window, including the null for a frame without values.
-    """
-    inputs = rows.withColumns(
-        {_BLOCK: F.when(blocks.split, blocks.number), **{name: spec.value for name, spec in aggregates.items()}}
-    )
-    block_totals = (
-        inputs.where(blocks.split)
-        .groupBy(*keys, _BLOCK)
-        .agg(*[spec.combine(name).alias(name) for name, spec in aggregates.items()])
-    )
-
-    across_blocks, within_block = {}, {}
+def running_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **aggregates: Running
+) -> DataFrame:
+    """Running aggregates per group of ``keys``, cut by a ``block`` number that never falls along the ``order``."""
+    inputs = rows.withColumns({_BLOCK: block, **{name: spec.value for name, spec in aggregates.items()}})
+    totals, across_blocks, within_block = [], {}, {}
     for name, spec in aggregates.items():
-        # Spark evaluates a frame that grows in linear time but one that shrinks in quadratic time, so "after" is
-        # computed as "before" in the reverse order.
-        direction = F.desc if spec.frame is Frame.AFTER else F.asc
-        last_row = Window.currentRow if spec.frame is Frame.THROUGH else -1
-        other_blocks = Window.partitionBy(*keys).orderBy(direction(_BLOCK))
-        own_block = Window.partitionBy(*keys, _BLOCK).orderBy(F.desc(_OPENING), *map(direction, order))
-        across_blocks[name] = spec.combine(name).over(other_blocks.rowsBetween(Window.unboundedPreceding, -1))
-        within_block[name] = spec.combine(name).over(own_block.rowsBetween(Window.unboundedPreceding, last_row))
-
-    openings = block_totals.withColumns({**across_blocks, _OPENING: F.lit(True)})
+        totals.append(spec.combine(name).alias(name))
+        across_blocks[name] = spec.so_far(name, keys, spec.sorting([_BLOCK]), with_own=False)
+        opening_first = [F.desc(_OPENING), *spec.sorting(order)]
+        within_block[name] = spec.so_far(name, [*keys, _BLOCK], opening_first, with_own=spec.frame is Frame.THROUGH)
+
+    openings = inputs.groupBy(*keys, _BLOCK).agg(*totals).withColumns({**across_blocks, _OPENING: F.lit(True)})
     return (
         inputs.unionByName(openings, allowMissingColumns=True)
         .withColumns(within_block)
         .where(F.isnull(_OPENING))
         .drop(_BLOCK, _OPENING)
     )
+
+
+def _in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number the blocks that Spark's range partitioner cuts, which are even however the values are distributed.
+
+    The partitioner samples to choose them, so its choice is stored before anything depends on it.
+    """
+    ranged = rows.withColumn(_TIE_BREAKER, scatter()).repartitionByRange(*order, _TIE_BREAKER)
+    return materialize(ranged.drop(_TIE_BREAKER).withColumn(_BLOCK, F.spark_partition_id()), "blocks")

@@ -2,70 +2,54 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlake.operators.sizing import fits_broadcast
 from custlake.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
-MIN_HOT_ROWS = 2_000
 # A key is hot from half the size of an average shuffle partition on, but never below or above these shares.
 MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.01
-# The smallest part into which Spark cuts a file, and the smallest that is worth a task when rows are costly.
-MIN_SPLIT_BYTES, MIN_TASK_BYTES = 4 << 20, 64 << 10
+# Fewer rows than this are quicker to handle in one task than to spread. The session setting overrides the number.
+MIN_HOT_ROWS = 50_000
+MIN_HOT_ROWS_SETTING = "spark.custlake.minHotKeyRows"
+SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys that are too large for one task, and roughly how many rows the largest has."""
-
-    values: tuple = ()
-    largest: int = 0
-
-    def contain(self, key: str) -> Column:
-        return F.col(key).isin(*self.values) if self.values else F.lit(False)
-
-
-def find_hot_keys(key: str, *tables: DataFrame) -> HotKeys:
-    """Count a sample of the key column. At most ``1 / MIN_HOT_SHARE`` keys come back.
+def find_hot_keys(key: str, *tables: DataFrame) -> list:
+    """The values of ``key`` that are too frequent for one task, from a sample. At most ``1 / MIN_HOT_SHARE`` come back.
 
     The answer only decides how work is divided, never what a job returns. Pass the stored tables that the rows
     derive from where possible: then a single column is scanned and nothing is computed twice.
     """
-    share = min(max(0.5 / shuffle_partitions(tables[0].sparkSession), MIN_HOT_SHARE), MAX_HOT_SHARE)
+    spark = tables[0].sparkSession
+    share = min(max(0.5 / shuffle_partitions(spark), MIN_HOT_SHARE), MAX_HOT_SHARE)
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
     sample = reduce(DataFrame.union, [table.select(key) for table in tables]).dropna().sample(SAMPLE_FRACTION, seed=1)
     # The rollup adds the size of the whole sample under the null key.
     counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-    threshold = max(counts.pop(None, 0) * share, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    hot = {value: count for value, count in counts.items() if count >= threshold}
-    return HotKeys(tuple(sorted(hot)), int(max(hot.values(), default=0) / SAMPLE_FRACTION))
+    threshold = max(counts.pop(None, 0) * share, min_rows * SAMPLE_FRACTION)
+    return sorted(value for value, count in counts.items() if count >= threshold)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. No data is read for it."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def is_hot(key: str, hot_keys: Sequence) -> Column:
+    """Whether a row's key is one of ``hot_keys``; never null."""
+    return F.isnotnull(key) & F.col(key).isin(*hot_keys) if hot_keys else F.lit(False)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def scatter() -> Column:
+    """A number that spreads the rows of one key: a hash of the row and of the input partition that it lies in.
 
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input that is too small for Spark to read on all cores, ahead of work that is costly per row.
-
-    A large input is returned as it is, without a shuffle.
+    Exact copies spread too. Unlike a random number, it is the same when a lost task is run again.
     """
-    if rows.isStreaming:
-        return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // MIN_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 2 * (size // MIN_SPLIT_BYTES) + 1 else rows
+    return F.hash(F.spark_partition_id(), "*")
 
 
 def lookup_join(
@@ -85,15 +69,10 @@ def lookup_join(
     return salted_join(facts, dimension, key, how, find_hot_keys(key, keys_like))
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: HotKeys) -> DataFrame:
-    """Spread the facts of hot and null keys over all partitions, and copy only the hot dimension rows to each.
-
-    The salt mixes a row's values with the number of its input partition. Exact copies therefore spread too, and a
-    task that is run again after a failure sends every row where it sent it before.
-    """
-    salts = 4 * shuffle_partitions(facts.sparkSession)
-    is_hot = hot.contain(key)
-    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
-    salted_facts = facts.withColumn(_SALT, F.when(is_hot | F.isnull(key), spread).otherwise(0))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot_keys: Sequence) -> DataFrame:
+    """Spread the facts of hot and null keys over all partitions, and copy only the hot dimension rows to each."""
+    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    hot = is_hot(key, hot_keys)
+    salted_facts = facts.withColumn(_SALT, F.when(hot | F.isnull(key), F.pmod(scatter(), F.lit(salts))).otherwise(0))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return salted_facts.join(copies, [key, _SALT], how).drop(_SALT)

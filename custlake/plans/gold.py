@@ -13,8 +13,10 @@ from custlake.functions import money
 from custlake.functions.dates import AsOf, calendar_days
 from custlake.functions.segments import recency_segment
 from custlake.functions.text import full_name
+from custlake.operators.sizing import spread
 from custlake.operators.skew import lookup_join
-from custlake.plans.silver import run_time
+from custlake.plans.silver import countable_orders, record_counts, run_time
+from custlake.session import run_concurrently
 from custlake.sinks.catalog import read_table
 from custlake.sinks.files import Report, Written, log_preview
 from custlake.sinks.release import Release, require_one_release
@@ -37,7 +39,8 @@ ACTIVITY = (
 
 def order_fact(orders: DataFrame, customers: DataFrame, *, at: datetime | None = None) -> DataFrame:
     """Every silver order with the key, name, e-mail and country of each record of its customer."""
-    enriched = lookup_join(orders, customers.select("customer_id", *FACT_DETAILS), "customer_id")
+    details = customers.select("customer_id", *FACT_DETAILS)
+    enriched = lookup_join(spread(orders), details, "customer_id", keys_like=orders)
     stamp = run_time(at).alias("ingestion_date")
     return enriched.select("order_id", "customer_id", *FACT_DETAILS, "order_date", "status", "total_amount", stamp)
 
@@ -66,20 +69,16 @@ def with_activity(totals: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
-def customer_profile(customers: DataFrame, orders: DataFrame, as_of: AsOf, *, at: datetime | None = None) -> DataFrame:
+def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at: datetime | None = None) -> DataFrame:
     """Contact data, spend, recency and segment for each distinct silver record, leaving the address aside.
 
-    A profile counts the id's silver orders once for each record that it stands for. The orders are reduced to one
-    row per customer before the join and weighted afterwards, so no order row is shuffled and a hot customer costs
-    no more than any other.
+    ``totals`` are the :func:`order_totals` of the silver orders. A profile counts them once for each record that it
+    stands for. Since the orders are summed before the join and weighted afterwards, no order row is shuffled and a
+    hot customer costs no more than any other.
     """
     identity = ("customer_id", "customer_sk", "first_name", "last_name", *CONTACT_DETAILS, "source_system")
     profiles = customers.groupBy(*identity).agg(F.count("*").alias("records"))
-    joined = lookup_join(profiles, order_totals(orders), "customer_id", "left", keys_like=customers)
-    records = F.col("records")
-    weighted = joined.withColumns(
-        {"total_orders": F.col("total_orders") * records, "total_spend": money.as_total(F.col("total_spend") * records)}
-    )
+    weighted = _once_per_record(lookup_join(profiles, totals, "customer_id", "left", keys_like=customers))
     return with_activity(weighted, as_of).select(
         "customer_id",
         "customer_sk",
@@ -91,8 +90,30 @@ def customer_profile(customers: DataFrame, orders: DataFrame, as_of: AsOf, *, at
     )
 
 
+def order_fact_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
+    """The order fact for orders that have not been through silver, joining them once instead of twice.
+
+    Silver would copy each order once per record of its customer. Copying the records instead gives the same rows.
+    """
+    counted = lookup_join(customers, record_counts(customers), "customer_id")
+    copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records")))
+    return order_fact(countable_orders(raw_orders, as_of), copies)
+
+
+def profile_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
+    """The customer profile for orders that have not been through silver. Their copies are counted, not produced."""
+    totals = order_totals(countable_orders(raw_orders, as_of)).join(record_counts(customers), "customer_id")
+    return customer_profile(customers, _once_per_record(totals), as_of)
+
+
+def _once_per_record(totals: DataFrame) -> DataFrame:
+    """Order totals as they would be if every order came once for each of the row's ``records``."""
+    orders, spend = (F.col(name) * F.col("records") for name in ("total_orders", "total_spend"))
+    return totals.withColumns({"total_orders": orders, "total_spend": money.as_total(spend)}).drop("records")
+
+
 def run_gold(spark: SparkSession, config: JobConfig, report: Report = log_preview) -> dict[str, Written]:
-    """Publish the gold tables from the silver ones, with one Spark action for each."""
+    """Publish the gold tables from the silver ones, side by side and with one write for each."""
     log.info("%s: %s to %s as of %s", config.job_name, config.input_database, config.output_database, config.as_of)
     inputs = [config.input_table("customers"), config.input_table("orders")]
     customers, orders = (read_table(spark, table) for table in inputs)
@@ -100,9 +121,8 @@ def run_gold(spark: SparkSession, config: JobConfig, report: Report = log_previe
 
     tables = {
         "order_fact": order_fact(orders, customers),
-        "customer_profile": customer_profile(customers, orders, config.as_of),
+        "customer_profile": customer_profile(customers, order_totals(orders), config.as_of),
     }
     release = Release(spark, config.output, atomic=config.atomic, report=report)
-    for name, rows in tables.items():
-        release.write(name, rows)
+    run_concurrently(spark, lambda name: release.write(name, tables[name]), tables)
     return release.commit()

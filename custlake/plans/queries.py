@@ -114,16 +114,14 @@ def gold_order_fact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     """Publish every silver order with its customer's key, name, e-mail and country."""
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
     customers = published(silver.standardise_customers(data.customers), env.silver, "customers")
-    orders = silver.validate_orders(data.orders, customers, as_of)
-    return published(gold.order_fact(orders, customers), env.gold, "order_fact")
+    return published(gold.order_fact_from_bronze(data.orders, customers, as_of), env.gold, "order_fact")
 
 
 def gold_customer_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish each customer's contact data, spend, recency and activity segment."""
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
     customers = published(silver.standardise_customers(data.customers), env.silver, "customers")
-    orders = silver.validate_orders(data.orders, customers, as_of)
-    return published(gold.customer_profile(customers, orders, as_of), env.gold, "customer_profile")
+    return published(gold.profile_from_bronze(data.orders, customers, as_of), env.gold, "customer_profile")
 
 
 def silver_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from custlake.plans import ingest
 from custlake.plans.crawl import crawl
 from custlake.plans.gold import run_gold
 from custlake.plans.silver import run_silver
+from custlake.session import run_concurrently
 from custlake.sinks.files import Report, log_preview
 from custlake.sources.relational import RelationalSource
 
@@ -34,12 +36,16 @@ def refresh(
     databases: Sequence[str] = ingest.SOURCE_DATABASES,
     *,
     count_tolerance: float = 0.0,
+    on_conflict: str = "string",
 ) -> None:
-    """Land all sources, register bronze, and publish silver and gold.
+    """Land all sources side by side, register bronze, and publish silver and gold.
 
     Each stage reads only what the one before it stored, and none starts after another has failed.
     """
-    ingest.ingest_databases(spark, source, env.bronze, databases, count_tolerance=count_tolerance)
-    ingest.ingest_collections(spark, collections, env.bronze)
+    landings = [
+        partial(ingest.ingest_databases, spark, source, env.bronze, databases, count_tolerance=count_tolerance),
+        partial(ingest.ingest_collections, spark, collections, env.bronze, on_conflict=on_conflict),
+    ]
+    run_concurrently(spark, lambda land: land(), landings)
     crawl(spark, ingest.landing_folders(env.bronze, databases, list(collections)), env.bronze)
     publish_layers(spark, env, as_of)

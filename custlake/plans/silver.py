@@ -81,6 +81,11 @@ def standardise_customers(
     return with_audit_columns(cleaned_customers(raw_customers, email_policy).distinct(), at)
 
 
+def record_counts(customers: DataFrame) -> DataFrame:
+    """The number of silver ``records`` of each id, which is how often a join on it copies an order."""
+    return customers.groupBy("customer_id").agg(F.count("*").alias("records"))
+
+
 def has_order_keys() -> Column:
     return F.isnotnull("order_id") & F.isnotnull("customer_id")
 

@@ -42,9 +42,7 @@ def fanout_by_customer(raw_customers: DataFrame, raw_orders: DataFrame, as_of: d
 
 def monthly_ledger(raw_customers: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
     """Per order month: what bronze holds, what is rejected or copied, and what silver and gold must hold therefore."""
-    records = (
-        silver.cleaned_customers(raw_customers).distinct().groupBy("customer_id").agg(F.count("*").alias("records"))
-    )
+    records = silver.record_counts(silver.standardise_customers(raw_customers))
     # An order that is rejected whoever its customer is loses the id here, and so meets no record.
     summed = raw_orders.groupBy(
         month_of("order_date").alias("order_month"),

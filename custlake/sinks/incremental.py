@@ -132,8 +132,10 @@ class IncrementalTable:
         if self._key and last > first:
             key = quoted(self._key)
             source += f"""
-                ANTI JOIN (SELECT {key}, version FROM {self._stored} WHERE version BETWEEN {first + 1} AND {last}) newer
-                ON newer.{key} = stored.{key} AND newer.version > stored.version"""
+                ANTI JOIN (
+                    SELECT {key}, max(version) AS version FROM {self._stored}
+                    WHERE version BETWEEN {first + 1} AND {last} GROUP BY {key}
+                ) newer ON newer.{key} = stored.{key} AND newer.version > stored.version"""
         live = "" if with_removed else f"AND NOT {REMOVED}"
         return f"SELECT {columns} FROM {source} WHERE stored.version BETWEEN {first} AND {last} {live}"
 

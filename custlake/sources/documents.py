@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -20,12 +21,14 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from custlake.operators.skew import spread
-from custlake.schemas import SchemaError
+from custlake.operators.sizing import spread
 
 DOCUMENT = "doc"
 ATTRIBUTES = "attributes"
 MAX_ATTRIBUTES = 10_000
+KINDS = ("array", "boolean", "double", "long", "string", "struct")
+# How an attribute with values of different kinds can land.
+CONFLICT_RULES = ("string", "struct")
 
 # Digits from which a whole number no longer fits 64 bits, and is parsed as a decimal without a fraction.
 _WIDE_INTEGER_DIGITS = 19
@@ -34,30 +37,38 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 @dataclass(frozen=True)
 class Attribute:
-    """A top-level attribute: in how many documents it has a value, of which kinds, and the type that holds them all."""
+    """A top-level attribute: in how many documents it has a value, and for each kind of value the type that holds it."""
 
     name: str
     doc_count: int
-    kinds: tuple[str, ...]
-    landed_kind: str
-    data_type: DataType
+    types: Mapping[str, DataType]
 
+    @property
+    def kinds(self) -> list[str]:
+        return sorted(self.types)
 
-def read_collection(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A scan of a collection: Parquet with key columns and ``doc``, or text with one JSON object per line."""
-    if file_format == "json":
-        return spark.read.text(path).toDF(DOCUMENT)
-    items = spark.read.load(path, file_format)
-    if (DOCUMENT, "string") not in items.dtypes:
-        raise SchemaError(f"{path} lacks the text column {DOCUMENT}")
-    return items
+    @property
+    def landed_kind(self) -> str:
+        """The only kind; double for numbers with and without a fraction; otherwise string."""
+        if len(self.kinds) == 1:
+            return self.kinds[0]
+        return "double" if self.kinds == ["double", "long"] else "string"
+
+    @property
+    def has_conflict(self) -> bool:
+        return len(self.kinds) > 1 and self.landed_kind == "string"
+
+    @property
+    def data_type(self) -> DataType:
+        return self.types.get(self.landed_kind, StringType())
 
 
 def parse_documents(items: DataFrame) -> DataFrame:
-    """Add the variant column ``attributes``: null unless the document is one JSON object that names no member twice.
+    """Add the variant column ``attributes``, which is null unless the document is one JSON object.
 
     The parser stops after the first value it meets, so the text is parsed inside nested lists: whatever trails the
-    object is then a syntax error or a second element.
+    object is then a syntax error or a second element. Whether an object may name a member twice is decided by
+    ``spark.sql.variant.allowDuplicateKeys``.
     """
     text = F.col(DOCUMENT)
     enclosed = F.try_parse_json(F.concat(F.lit("[[["), text, F.lit("]]]")))
@@ -71,6 +82,11 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def read_attributes(items: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """The key columns of each item, and ``columns`` that are computed from its ``attributes``."""
+    return parse_documents(items).select(*_keys(items), *[column.alias(name) for name, column in columns.items()])
+
+
 def discover_attributes(items: DataFrame) -> list[Attribute]:
     """Find every top-level attribute, however rare, in one pass over all documents.
 
@@ -79,38 +95,56 @@ def discover_attributes(items: DataFrame) -> list[Attribute]:
     shapes = (
         parse_documents(items)
         .groupBy(F.md5(F.schema_of_variant(ATTRIBUTES)))
-        .agg(F.count("*").alias("docs"), F.first(ATTRIBUTES).alias(ATTRIBUTES))
+        .agg(F.count("*").alias("docs"), F.any_value(ATTRIBUTES).alias(ATTRIBUTES))
     )
     members = F.explode(F.try_variant_get(ATTRIBUTES, "$", "map<string,variant>")).alias("name", "value")
     found = (
         shapes.select("docs", members)
-        .withColumn("kind", _kind(F.schema_of_variant("value")))
-        .groupBy("name")
-        .agg(
-            F.sum(F.when(F.isnotnull("kind"), F.col("docs")).otherwise(0)),
-            F.sort_array(F.collect_set("kind")),
-            F.schema_of_variant_agg("value"),
-        )
+        .groupBy("name", _kind(F.schema_of_variant("value")).alias("kind"))
+        .agg(F.sum("docs").alias("docs"), F.schema_of_variant_agg("value").alias("merged_type"))
         .orderBy("name")
-        .take(MAX_ATTRIBUTES + 1)
+        .take(MAX_ATTRIBUTES * (len(KINDS) + 1) + 1)
     )
-    if len(found) > MAX_ATTRIBUTES:
+    if len({row.name for row in found}) > MAX_ATTRIBUTES:
         raise ValueError(f"the documents have more than {MAX_ATTRIBUTES} attribute names, too many to become columns")
-    return [_attribute(*row) for row in found]
+    return [_attribute(name, [row for row in rows if row.kind]) for name, rows in groupby(found, lambda row: row.name)]
 
 
-def to_columns(items: DataFrame, attributes: Sequence[Attribute]) -> DataFrame:
+def to_columns(items: DataFrame, attributes: Sequence[Attribute], on_conflict: str = "string") -> DataFrame:
     """One row per item, with its key columns and a column per attribute. Objects and lists stay nested.
 
-    Where values of different kinds meet, at any depth, the column is a string and holds their JSON text. A name that
-    differs from an earlier one only in case gets a numbered suffix, since a table could not tell them apart.
+    Where values of different kinds meet, at any depth, the column is a string and holds their JSON text. With
+    ``on_conflict="struct"`` such a top-level attribute gets one field per kind instead, of which each row fills one.
+    A name that differs from an earlier one only in case gets a numbered suffix, since a table could not tell them apart.
     """
-    keys = [name for name in items.columns if name != DOCUMENT]
+    if on_conflict not in CONFLICT_RULES:
+        raise ValueError(f"unknown conflict rule {on_conflict!r}; expected one of {', '.join(CONFLICT_RULES)}")
+    keys = _keys(items)
     if not attributes:
         return items.select(*keys)
-    exact = StructType([StructField(attribute.name, attribute.data_type) for attribute in attributes])
-    typed = F.col(ATTRIBUTES).cast(exact).cast(_with_distinct_names(exact, keys))
-    return parse_documents(items).select(*keys, typed.alias(ATTRIBUTES)).select(*keys, f"{ATTRIBUTES}.*")
+
+    split = {found.name for found in attributes if found.has_conflict and on_conflict == "struct"}
+    exact = StructType(
+        [StructField(found.name, VariantType() if found.name in split else found.data_type) for found in attributes]
+    )
+    renamed = _with_distinct_names(exact, keys)
+    columns = []
+    for found, name in zip(attributes, renamed.names):
+        value = F.col(ATTRIBUTES)[name]
+        columns.append((_field_per_kind(value, found) if found.name in split else value).alias(name))
+    return read_attributes(items, {ATTRIBUTES: F.col(ATTRIBUTES).cast(exact).cast(renamed)}).select(*keys, *columns)
+
+
+def _keys(items: DataFrame) -> list[str]:
+    return [name for name in items.columns if name != DOCUMENT]
+
+
+def _field_per_kind(value: Column, attribute: Attribute) -> Column:
+    own_kind, fields = _kind(F.schema_of_variant(value)), []
+    for kind in attribute.kinds:
+        data_type = attribute.types[kind]
+        fields.append(F.when(own_kind == kind, value.cast(data_type).cast(_with_distinct_names(data_type))).alias(kind))
+    return F.when(own_kind.isNotNull(), F.struct(*fields))
 
 
 def _kind(variant_type: Column) -> Column:
@@ -125,14 +159,11 @@ def _kind(variant_type: Column) -> Column:
     )
 
 
-def _attribute(name: str, doc_count: int, kinds: list[str], merged_type: str) -> Attribute:
-    if len(kinds) == 1:
-        landed_kind = kinds[0]
-    else:
-        landed_kind = "double" if kinds == ["double", "long"] else "string"
-    data_type = _parse_type(merged_type)
+def _attribute(name: str, per_kind: Sequence[Row]) -> Attribute:
+    types = {row.kind: _parse_type(row.merged_type) for row in per_kind}
     # Whole numbers beyond 64 bits keep their decimal type, and so all their digits.
-    return Attribute(name, doc_count, tuple(kinds), landed_kind, data_type if kinds == ["long"] else _storable(data_type))
+    storable = {kind: data_type if kind == "long" else _storable(data_type) for kind, data_type in types.items()}
+    return Attribute(name, sum(row.docs for row in per_kind), storable)
 
 
 def _parse_type(variant_type: str) -> DataType:

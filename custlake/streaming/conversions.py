@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from custlake import schemas
 from custlake.config import Layer
-from custlake.engagement.campaigns import RESPONSE_HOURS, is_addressed, typed_contacts, with_next_order
-from custlake.functions.dates import HOUR_SECONDS, hours, time_slice
+from custlake.engagement.campaigns import RESPONSE_HOURS, is_addressed, response_week, typed_contacts
+from custlake.functions.dates import hours
+from custlake.operators.asof import asof_join
 from custlake.operators.skew import find_hot_keys, lookup_join
 from custlake.operators.stacking import stack
 from custlake.sinks.incremental import IncrementalTable
@@ -39,9 +40,8 @@ def track_conversions(
     contacts = typed_contacts(contact_inbox.stream(spark, schemas.CAMPAIGN_DOCS))
     sent = contacts.where(is_addressed() & ~F.col("holdout")).select(*CONTACT_COLUMNS)
     at = F.coalesce("sent_at", "order_date")
-    arriving = stack([sent, countable_arrivals(spark, order_inbox, as_of)]).withColumns(
-        {"at": at, "week": time_slice(at, RESPONSE_HOURS * HOUR_SECONDS)}
-    )
+    orders = countable_arrivals(spark, order_inbox, as_of)
+    arriving = stack([sent, orders]).withColumns({"at": at, "week": response_week(at)})
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events.apply(batch_id, batch.sortWithinPartitions("week"))
@@ -61,5 +61,15 @@ def _affected_conversions(new_events: DataFrame, all_events: DataFrame) -> DataF
     nearby = lookup_join(recent, spans, "customer_id").where(at >= F.col("first_new") - week)
     contacts = nearby.where(F.isnotnull("contact_id") & (at <= F.col("last_new"))).select(*CONTACT_COLUMNS)
     orders = nearby.where(F.isnotnull("order_id") & (at <= F.col("last_new") + week))
-    matched = with_next_order(contacts, orders, find_hot_keys("customer_id", recent))
+    matched = asof_join(
+        contacts,
+        orders,
+        "customer_id",
+        row_time="sent_at",
+        event_time="order_date",
+        take=["order_id", "total_amount"],
+        forward=True,
+        within=week,
+        hot_keys=find_hot_keys("customer_id", recent),
+    )
     return matched.where(F.isnotnull("order_id")).select(*CONTACT_COLUMNS, "order_id", "order_date", "total_amount")

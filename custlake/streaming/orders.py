@@ -38,7 +38,7 @@ def enrich_arriving_orders(
         customers, until = read_table(spark, env.silver.table("customers")), F.col("horizon")
         verdicts = customers.select("customer_id", F.lit(True).alias("accepted")).distinct()
         quarantine.apply(batch_id, rejected_orders(batch, verdicts, until))
-        fact.apply(batch_id, gold.order_fact(silver.validate_orders(batch, customers, until), customers))
+        fact.apply(batch_id, gold.order_fact_from_bronze(batch, customers, until))
 
     return start(inbox.stream(spark, schemas.ORDERS).withColumn("horizon", horizon(as_of)), fact, store, every)
 
