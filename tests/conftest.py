@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from custlake import build_session
+from custlake.operators.skew import MIN_HOT_ROWS_SETTING
 from custlake.workspace import scratch_environment
 from tests import odd_shop
 from tests.helpers import setting
@@ -41,6 +42,13 @@ def env(spark):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Makes small tables take the paths that large ones do."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    """Makes small tables take the paths that large ones do: shuffled joins, salted on their hot keys."""
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, MIN_HOT_ROWS_SETTING, "1000"):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging the partitions of a small shuffle into one."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield

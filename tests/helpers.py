@@ -70,12 +70,15 @@ def file_states(folder):
 
 @contextmanager
 def setting(spark, name, value):
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 @contextmanager

@@ -6,19 +6,19 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import functions as F
 
-from custlake import schemas
+from custlake import schemas, storage
 from custlake.definitions import definition
 from custlake.engagement.support import tickets_with_text
-from custlake.identity import matching
-from custlake.identity.queries import learned_customer_matching
-from custlake.models import churn, clusters, queries, recommendations, spend, topics
+from custlake.models import churn, clusters, queries, recommendations, spend, store, topics
 from custlake.plans.silver import purchases
 from custlake.sources.extracts import Extracts
-from tests.helpers import AS_OF, bag, customer, duckdb_over, moment, order, table, values
+from tests.helpers import AS_OF, bag, duckdb_over, order, stopping, table, values
 
 APRIL, JANUARY = date(2025, 4, 1), date(2025, 1, 1)
+BOUGHT = "customer_id long, product_id long, category_id long"
 
 
 @pytest.fixture(scope="module")
@@ -121,12 +121,30 @@ def test_offers_are_new_to_the_customer_and_beat_popularity(spark, data_dir):
 
 def test_offers_run_short_only_when_nothing_is_left(spark):
     owned = {1: range(12), 2: range(9), 3: [11]}
-    entries = [(id_, product, product % 3 or None, moment("2025-01-01")) for id_ in owned for product in owned[id_]]
-    bought = table(spark, "customer_id long, product_id long, category_id long, first_bought timestamp_ntz", entries)
-    offers = recommendations.offers(bought, recommendations.learn_affinities(bought))
+    bought = table(spark, BOUGHT, [(id_, product, product % 3 or None) for id_ in owned for product in owned[id_]])
+    offers = recommendations.offers(bought, recommendations.learn_popularity(bought))
     assert bag(offers, "customer_id") == {(2,): 3, (3,): 10}
 
 
+def test_offers_equal_those_from_scoring_every_product(spark, no_broadcasts):
+    generator = random.Random(7)
+    category = {product: generator.choice([1, 1, 2, 3, 4, None]) for product in range(60)}
+    owned = {id_: set(generator.choices(range(60), range(60, 0, -1), k=1 + id_ % 40)) for id_ in range(80)}
+    buyers = Counter(product for products in owned.values() for product in products)
+    sold_in = Counter(category[product] for product in buyers.elements())
+
+    def score(id_, product):
+        taste = category[product] is not None and sum(category[own] == category[product] for own in owned[id_])
+        return buyers[product] * (recommendations.PRIOR_PRODUCTS / buyers.total() + taste / sold_in[category[product]])
+
+    bought = table(spark, BOUGHT, [(id_, product, category[product]) for id_ in owned for product in owned[id_]])
+    offers = recommendations.offers(bought, recommendations.learn_popularity(bought)).orderBy("offer_rank").collect()
+    assert [offer.score for offer in offers] == pytest.approx([score(o.customer_id, o.product_id) for o in offers])
+    for id_, products in owned.items():
+        best = sorted((score(id_, product) for product in buyers.keys() - products), reverse=True)[:10]
+        assert [offer.score for offer in offers if offer.customer_id == id_] == pytest.approx(best)
+
+
 def test_topics_are_predicted_far_better_than_by_the_most_frequent_one(spark, data_dir):
     tickets = frame(data_dir, f"SELECT * FROM ({definition('support_tickets')}) WHERE parsed")
     is_training = tickets.topic.notna() & (tickets.opened_at < str(JANUARY))
@@ -156,34 +174,17 @@ def test_topics_come_from_the_customers_words_alone(spark, tmp_path):
     assert predictions(shouting) == {4: None}
 
 
-def test_matching_finds_second_accounts_but_not_namesakes(spark):
-    # Made-up people. One in ten opens a second account, on which each detail has changed with its own chance.
-    generator = random.Random(8)
-    variety = {"first_name": 60, "last_name": 300, "address": 10**5, "zip_code": 400, "email": 10**9, "phone": 10**9}
-    change = {"first_name": 0.1, "last_name": 0.1, "address": 0.3, "zip_code": 0.2, "email": 0.6, "phone": 0.4}
-
-    def drawn(detail):
-        number = generator.randrange(variety[detail]) + 1
-        forms = {"zip_code": number, "email": f"{number}@shop.example", "phone": f"{number:010}"}
-        return "none@shop.example" if detail == "email" and number % 9 == 0 else forms.get(detail, f"{number * 7919:x}")
-
-    people = [{detail: drawn(detail) for detail in variety} for _ in range(3_000)]
-    rows = [customer(n, **person) for n, person in enumerate(people)]
-    for n, person in enumerate(people[:300]):
-        changed = {detail: drawn(detail) for detail in person if generator.random() < change[detail]}
-        rows.append(customer(10_000 + n, **{**person, **changed}))
-
-    accounts = matching.comparable_accounts(table(spark, schemas.CUSTOMERS, rows))
-    pairs = matching.compared_pairs(accounts)
-    weights = matching.learn_weights(accounts, pairs)
-    found = set(bag(matching.score_pairs(pairs, weights).where("match_probability > 0.5"), "customer_a", "customer_b"))
-    right = found & {(n, 10_000 + n) for n in range(300)}
-    assert len(right) >= 0.95 * len(found) and len(right) >= 0.95 * 300
-    assert {row.detail: 1 - row.m for row in weights.collect()} == pytest.approx(change, abs=0.08)
-
-
-def test_the_other_models_on_odd_rows(spark, odd_data):
-    pairs = learned_customer_matching(spark, odd_data).collect()
-    assert pairs and all(pair.customer_a < pair.customer_b and 0 <= pair.match_probability <= 1 for pair in pairs)
+def test_offers_and_topics_on_odd_rows(spark, odd_data):
     assert max(bag(queries.product_recommendations(spark, odd_data), "customer_id", "product_id").values()) == 1
     assert None not in values(queries.ticket_topic_classifier(spark, odd_data), "predicted_topic")
+
+
+def test_a_stopped_save_leaves_the_earlier_model_in_use(spark, tmp_path):
+    folder = str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError):
+        store.latest_version(spark, folder)
+    store.save_version(spark, Binarizer(threshold=1), folder)
+    store.save_version(spark, Binarizer(threshold=2), folder)
+    with stopping(storage, "touch", lambda spark, path: True):
+        store.save_version(spark, Binarizer(threshold=3), folder)
+    assert Binarizer.load(store.latest_version(spark, folder)).getThreshold() == 2

@@ -10,13 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from custlake.functions.dates import hours
-from custlake.operators import ranking, skew
+from custlake.operators import ranking, sizing, skew
 from custlake.operators.asof import asof_join
 from custlake.operators.baskets import frequent_pairs
 from custlake.operators.graphs import ancestors, connected_components
-from custlake.operators.running import Blocks, Frame, Running, running
+from custlake.operators.running import Frame, Running, running_overall, running_per_key
 from custlake.operators.similarity import similar_texts
-from custlake.operators.skew import HotKeys
 from tests.helpers import bag, setting, table
 
 START = datetime(1969, 12, 25)
@@ -33,21 +32,26 @@ def largest_share(rows):
 def skewed(spark):
     """Half of the rows have the key 1 and a tenth have none."""
     key = "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 10 <> 1 THEN id END AS key"
-    return spark.range(60_000).selectExpr("id", key, "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS at")
+    return spark.range(200_000).selectExpr("id", key, "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS at")
 
 
-def test_hot_keys_are_found_and_sized(spark, skewed):
-    hot = skew.find_hot_keys("key", skewed)
-    assert hot.values == (1,)
-    assert hot.largest == pytest.approx(30_000, rel=0.25)
-    assert skew.find_hot_keys("id", skewed) == skew.find_hot_keys("id", spark.range(0)) == HotKeys()
+def test_hot_keys_are_found(spark, skewed):
+    assert skew.find_hot_keys("key", skewed) == [1]
+    assert skew.find_hot_keys("id", skewed) == skew.find_hot_keys("id", spark.range(0)) == []
+
+
+def test_a_key_is_hot_only_with_enough_rows(spark, skewed):
+    few_rows = skewed.where("id < 20000")
+    assert skew.find_hot_keys("key", few_rows) == []
+    with setting(spark, skew.MIN_HOT_ROWS_SETTING, "1000"):
+        assert skew.find_hot_keys("key", few_rows) == [1]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
     facts = table(spark, "key int, n int", [(key, n % 7) for key in (1, 2, 3, 4, None) for n in range(20)])
     dimension = table(spark, "key int, name string", [(1, "a"), (1, "a"), (1, "b"), (3, "c"), (5, "d"), (None, "e")])
-    assert bag(skew.salted_join(facts, dimension, "key", how, HotKeys((1, 2)))) == bag(facts.join(dimension, "key", how))
+    assert bag(skew.salted_join(facts, dimension, "key", how, [1, 2])) == bag(facts.join(dimension, "key", how))
 
 
 def test_a_lookup_spreads_hot_and_null_keys(spark, no_broadcasts, skewed):
@@ -57,34 +61,33 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, no_broadcasts, skewed):
 
 
 def test_only_small_inputs_are_dealt_out(spark):
-    assert skew.spread(spark.range(100_000, numPartitions=1)).rdd.getNumPartitions() > 1
+    assert sizing.spread(spark.range(100_000, numPartitions=1)).rdd.getNumPartitions() > 1
     large = spark.range(10**10)
-    assert skew.spread(large) is large
+    assert sizing.spread(large) is large
 
 
-@pytest.mark.parametrize("hot", [HotKeys(), HotKeys((1, 3), 10_000), HotKeys((1,), 10**13)])
-def test_running_aggregates_equal_plain_windows(spark, hot):
+@pytest.mark.parametrize("hot", [[], [1], [1, 3, 9]])
+def test_running_aggregates_equal_plain_windows(spark, many_tasks, hot):
     pick = random.Random(1).choice
-    entries = [(pick([1, 1, 2, 3]), START + timedelta(hours=pick(range(400))), n, pick([None, -3, 5, n])) for n in range(500)]
+    entries = [(pick([1, 1, 2, 3, None]), START + timedelta(hours=pick(range(400))), n, pick([None, -3, 5, n])) for n in range(500)]
     rows = table(spark, "key int, at timestamp_ntz, n int, v int", entries)
     frames = {Frame.BEFORE: (-500, -1), Frame.THROUGH: (-500, 0), Frame.AFTER: (1, 500)}
     specs = {f"{f.__name__}_{frame.name}": Running(f, F.col("v"), frame) for f in (F.sum, F.min, F.max) for frame in frames}
     window = Window.partitionBy("key").orderBy("at", "n")
     plain = {name: spec.combine("v").over(window.rowsBetween(*frames[spec.frame])) for name, spec in specs.items()}
-    blocks = Blocks.of_time("key", "at", hot)
-    assert bag(running(rows, ["key"], ["at", "n"], blocks, **specs)) == bag(rows.withColumns(plain))
+    assert bag(running_per_key(rows, "key", ["at", "n"], hot, **specs)) == bag(rows.withColumns(plain))
 
 
-def test_running_aggregates_spread_a_hot_key(skewed):
-    rows = skewed.dropna()
-    blocks = Blocks.of_time("key", "at", skew.find_hot_keys("key", rows))
-    numbered = running(rows, ["key"], ["at"], blocks, number=Running(F.sum, F.lit(1)))
+@pytest.mark.parametrize("at", ["at", "timestamp_ntz'2024-01-01'"], ids=["spread in time", "all at one moment"])
+def test_running_aggregates_spread_a_hot_key(skewed, many_tasks, at):
+    rows = skewed.dropna().withColumn("at", F.expr(at))
+    numbered = running_per_key(rows, "key", ["at"], skew.find_hot_keys("key", rows), number=Running(F.sum, F.lit(1)))
     assert largest_share(numbered.where("number > 0")) < 0.3
 
 
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("limit", [None, 30])
-def test_asof_join_takes_the_nearest_event(spark, forward, limit):
+def test_asof_join_takes_the_nearest_event(spark, many_tasks, forward, limit):
     pick = random.Random(2).choice
     probes = [(pick([1, 1, 2, 9]), START + timedelta(hours=6 * pick(range(90))), n) for n in range(200)]
     events = [(pick([1, 1, 2, None]), START + timedelta(hours=6 * pick(range(5, 85))), n) for n in range(60)]
@@ -103,7 +106,7 @@ def test_asof_join_takes_the_nearest_event(spark, forward, limit):
         take=["event"],
         forward=forward,
         within=limit and hours(limit),
-        hot=HotKeys((1,)),
+        hot_keys=[1],
     )
     assert bag(joined) == Counter((*probe, *nearest(*probe[:2])) for probe in probes)
 
@@ -119,10 +122,9 @@ def test_percentiles_are_exact(spark):
         assert results == [ordered[-(-len(ordered) * percent // 100) - 1] for percent in percents]
 
 
-def test_one_order_of_all_rows_is_numbered_in_many_tasks(spark):
+def test_one_order_of_all_rows_is_numbered_in_many_tasks(spark, many_tasks):
     rows = spark.range(20_000).selectExpr("id", "least(id % 9, 3) AS tied")
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        numbered = ranking.running_overall(rows, ["tied", "id"], place=Running(F.sum, F.lit(1)))
+    numbered = running_overall(rows, ["tied", "id"], place=Running(F.sum, F.lit(1)))
     expected = sorted(range(20_000), key=lambda n: (min(n % 9, 3), n))
     assert dict(numbered.select("place", "id").collect()) == dict(enumerate(expected, start=1))
     assert largest_share(numbered.where("place > 0")) < 0.5
