@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlake.analytics import buyers, countries, products, segment_history, sequences, sketches
+from custlake.analytics import buyers, countries, pauses, products, segment_history, sequences, sketches
 from custlake.analytics.segment_history import month_end_before
 from custlake.config import Environment
 from custlake.engagement.campaigns import typed_contacts
@@ -89,6 +89,11 @@ def segment_transitions(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return segment_history.transitions(orders, month_end_before(as_of, 11), as_of)
 
 
+def repurchase_curves(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The share of first-time, returning and regular buyers who are still away so many days after a purchase."""
+    return pauses.return_curves(countable_orders(Extracts(spark, data_dir).orders, as_of), as_of)
+
+
 def favourite_categories(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The three categories on which each customer spends most."""
     data = Extracts(spark, data_dir)

@@ -102,7 +102,8 @@ def backfill(purchases: DataFrame, first: date, last: date, layer: Layer, name:
 
 def transitions(orders: DataFrame, first: date, last: date) -> DataFrame:
     """How many customers went from one segment to another by each month end. Repeated orders make no difference."""
-    before = F.lag("customer_segment", default=NO_SEGMENT).over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
+    in_order = Window.partitionBy("customer_id").orderBy("snapshot_date")
+    before = F.lag("customer_segment", default=NO_SEGMENT).over(in_order)
     counts = (
         month_end_snapshots(orders, month_end_before(first), last)
         .select("snapshot_date", before, "customer_segment")

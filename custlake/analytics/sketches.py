@@ -6,12 +6,13 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.analytics.buyers import buyer_values
 from custlake.functions.dates import month_of
 from custlake.functions.segments import recency_segment
+from custlake.operators.running import Running, running_overall
 from custlake.workspace import materialize
 
 # Sizes as powers of two. They give a standard error of about 0.8% for distinct counts and 0.4% for audiences.
@@ -93,13 +94,13 @@ def audience_overlap(contacts: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("customer_id", size).alias("sketch"))
         .groupBy("campaign")
         .agg(F.theta_union_agg("sketch", size).alias("sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("campaign")))
     )
-    audiences = materialize(audiences, "audiences")
+    numbered = running_overall(audiences, ["campaign"], number=Running(F.sum, F.lit(1)))
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    seconds = audiences.where(F.col("number") > 1).select("campaign", "sketch", earlier).toDF("campaign_b", "b", "number")
+    firsts = numbered.toDF("campaign_a", "a", "number")
+    seconds = numbered.where(F.col("number") > 1).withColumn("number", earlier).toDF("campaign_b", "b", "number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", size))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return seconds.join(audiences.toDF("campaign_a", "a", "number"), "number").select(
+    return seconds.join(firsts, "number").select(
         "campaign_a", "campaign_b", either.alias("reached_either"), F.least(both, either).alias("reached_both")
     )

@@ -53,11 +53,10 @@ def changed_ids(prior: DataFrame, current: DataFrame) -> DataFrame:
         .when(F.bool_or((before == 0) | (after == 0)), "hash_changed")
         .when(F.bool_or("differs"), "details_changed")
     )
-    return (
-        hashes.groupBy("customer_id")
-        .agg(change_kind.alias("change_kind"), F.sum(before).alias("prior_records"), F.sum(after).alias("current_records"))
-        .where(F.isnotnull("change_kind"))
+    ids = hashes.groupBy("customer_id").agg(
+        change_kind.alias("change_kind"), F.sum(before).alias("prior_records"), F.sum(after).alias("current_records")
     )
+    return ids.where(F.isnotnull("change_kind"))
 
 
 def customer_table(spark: SparkSession, layer: Layer, name: str = "merged_customers") -> IncrementalTable:
@@ -78,11 +77,9 @@ def merge_extract(table: IncrementalTable, raw_customers: DataFrame, loaded_on:
     spark = raw_customers.sparkSession
     current, live = cleaned_customers(raw_customers), table.read().where(~F.col("is_deleted"))
     added, removed = F.col("change_kind") == "added", F.col("change_kind") == "removed"
-    changes = write_files(
-        changed_ids(live, current),
-        scratch_folder(spark, "changed-ids"),
-        metrics={"inserted": F.count_if(added), "replaced": F.count_if(~added & ~removed), "deleted": F.count_if(removed)},
-    )
+    outcomes = {"inserted": added, "replaced": ~added & ~removed, "deleted": removed}
+    metrics = {name: F.count_if(applies) for name, applies in outcomes.items()}
+    changes = write_files(changed_ids(live, current), scratch_folder(spark, "changed-ids"), metrics=metrics)
     if changes.rows:
         incoming = lookup_join(current, changes.read().where(~removed), "customer_id", "left_semi")
         vanished = lookup_join(live, changes.read().where(removed), "customer_id", "left_semi")

@@ -58,7 +58,10 @@ def _erase_table(rows: DataFrame, closed: DataFrame, layer: Layer, name: str, ke
     marked = lookup_join(rows, closed.withColumn("_closed", F.lit(True)), "customer_id", "left")
     erased = Erased(name, *marked.agg(F.count("*"), F.count("_closed")).first())
     is_open = F.isnull("_closed")
-    kept = marked.withColumn("customer_id", F.when(is_open, F.col("customer_id"))) if keep_rows else marked.where(is_open)
+    if keep_rows:
+        kept = marked.withColumn("customer_id", F.when(is_open, F.col("customer_id")))
+    else:
+        kept = marked.where(is_open)
 
     entry = catalog.describe(rows.sparkSession, layer.table(name))
     if erased.rows_affected or entry.properties.get(HOME_PROPERTY):

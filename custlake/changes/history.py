@@ -59,7 +59,7 @@ def customer_versions(revisions: DataFrame) -> DataFrame:
 
 
 def purchases_with_details(raw_orders: DataFrame, revisions: DataFrame, as_of: date) -> DataFrame:
-    """Each purchase with the revision, e-mail, city and state in force when it was placed; null for a closed account."""
+    """Each purchase with the revision, e-mail, city and state in force at its time; null for a closed account."""
     details = ["revision_id", "email", "city", "state"]
     matched = asof_join(
         purchases(raw_orders, as_of),

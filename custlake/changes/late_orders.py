@@ -39,7 +39,7 @@ class OrderGate:
         passing = lookup_join(orders, accepted_ids(raw_customers), "customer_id", "left_semi")
         self.accepted.apply(name, passing.select(*ORDER_COLUMNS))
 
-        # What stays held follows from what was stored, so no order is lost if the load is repeated with a newer extract.
+        # What stays held follows from what was stored, so a repeat with a newer extract loses no order.
         passed = self.accepted.changes(name).select("customer_id").distinct()
         kept = lookup_join(orders, passed, "customer_id", "left_anti").select(*ORDER_COLUMNS)
         if self.held.exists:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from custlake.changes import customer_merge, erasure, history, order_merge
 from custlake.changes.late_orders import OrderGate
+from custlake.changes.profile import publish_merged_profile
 from custlake.config import Environment
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
 from custlake.quality.figures import labelled
 from custlake.schemas import ORDER_COLUMNS
 from custlake.session import run_concurrently
+from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish, published
 from custlake.sources.extracts import AS_OF, PRIOR_AS_OF, Extracts
 from custlake.workspace import scratch_environment
@@ -33,10 +35,7 @@ def merge_customer_extract(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, prior_as_of: date = PRIOR_AS_OF
 ) -> DataFrame:
     """Publish the prior extract, merge the current one into it, and return the table."""
-    data, table = Extracts(spark, data_dir), customer_merge.customer_table(spark, scratch_environment(spark).silver)
-    customer_merge.start_customers(table, data.prior_customers, prior_as_of)
-    customer_merge.merge_extract(table, data.customers, as_of)
-    return table.read()
+    return _merged_customers(spark, Extracts(spark, data_dir), scratch_environment(spark), prior_as_of, as_of).read()
 
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +48,18 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_customer_totals(spark: SparkSession, data_dir: str, as_of: date = UPDATES_AS_OF) -> DataFrame:
     """Keep the customer totals current under the order change log, and return the totals that each batch changed."""
-    data, env = Extracts(spark, data_dir), scratch_environment(spark)
-    orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
-    order_merge.start_orders(orders, data.orders)
-    order_merge.merge_updates(orders, data.order_updates)
-    order_merge.update_totals(totals, orders, as_of)
+    totals = _kept_totals(spark, Extracts(spark, data_dir), scratch_environment(spark), as_of)
     return totals.changes().select(F.col("batch").try_cast("int").alias("batch_no"), "customer_id", *gold.TOTALS)
 
 
+def incremental_customer_profile(spark: SparkSession, data_dir: str, as_of: date = UPDATES_AS_OF) -> DataFrame:
+    """Merge the customer extracts and the order change log, and publish the profile without a full refresh."""
+    data, env = Extracts(spark, data_dir), scratch_environment(spark)
+    _merged_customers(spark, data, env, PRIOR_AS_OF, AS_OF)
+    _kept_totals(spark, data, env, as_of)
+    return publish_merged_profile(spark, env, as_of).read()
+
+
 def customer_history(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish the slowly changing customer dimension, with validity periods."""
     env = env or scratch_environment(spark)
@@ -97,3 +100,20 @@ def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables = erasure.erase_accounts(spark, bronze, change_log=change_log, remove_from=personal, detach_in=books)
     return stack(map(measured, tables))
+
+
+def _merged_customers(
+    spark: SparkSession, data: Extracts, env: Environment, prior_as_of: date, as_of: date
+) -> IncrementalTable:
+    table = customer_merge.customer_table(spark, env.silver)
+    customer_merge.start_customers(table, data.prior_customers, prior_as_of)
+    customer_merge.merge_extract(table, data.customers, as_of)
+    return table
+
+
+def _kept_totals(spark: SparkSession, data: Extracts, env: Environment, as_of: date) -> IncrementalTable:
+    orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
+    order_merge.start_orders(orders, data.orders)
+    order_merge.merge_updates(orders, data.order_updates)
+    order_merge.update_totals(totals, orders, as_of)
+    return totals

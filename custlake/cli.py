@@ -12,13 +12,16 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from custlake import schemas
+from custlake import config, schemas
 from custlake.changes import customer_merge, erasure, order_merge
 from custlake.changes.late_orders import OrderGate
-from custlake.config import DEFAULT_PREFIX, ENVIRONMENTS, Environment, JobConfig
+from custlake.changes.profile import publish_merged_profile
+from custlake.config import Environment, JobConfig
+from custlake.functions.text import EMAIL_PATTERNS
 from custlake.plans import gold, ingest, silver
 from custlake.plans.crawl import crawl
 from custlake.plans.refresh import refresh
+from custlake.quality.reconciliation import check_layers
 from custlake.queries import named_queries
 from custlake.session import build_session
 from custlake.sinks.catalog import read_table
@@ -63,12 +66,21 @@ def build_parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    command("refresh", _refresh, _source_options, _collection_options, _date_option)
-    command("ingest-databases", _ingest_databases, _source_options)
+    command("refresh", _refresh, _source_options, _collection_options, _date_option, _shrink_option)
+
+    options = command("ingest-databases", _ingest_databases, _source_options)
+    options.add_argument("--table-types", nargs="+", help='such as "BASE TABLE"; default: tables and views alike')
+
     command("ingest-collections", _ingest_collections, _collection_options)
-    command("crawl", _crawl).add_argument("--folders", nargs="+", help="default: the whole landing zone")
-    command("silver", _silver, _job_options, _date_option)
-    command("gold", _gold, _job_options, _date_option)
+
+    options = command("crawl", _crawl)
+    options.add_argument("--folders", nargs="+", help="default: the whole landing zone")
+
+    options = command("silver", _silver, _job_options, _date_option, _shrink_option)
+    options.add_argument("--email-policy", choices=EMAIL_PATTERNS, default="lenient")
+
+    command("gold", _gold, _job_options, _date_option, _shrink_option)
+    command("verify", _verify, _date_option)
 
     options = command("order-months", _order_months, _date_option)
     options.add_argument("--since", type=date.fromisoformat, default=date.min, help="default: all months")
@@ -82,6 +94,8 @@ def build_parser() -> ArgumentParser:
         "--totals-until", type=date.fromisoformat, help="also keep customer totals of the orders up to this fixed date"
     )
 
+    command("merged-profile", _merged_profile, _date_option)
+
     options = command("gate-orders", _gate_orders, _date_option)
     options.add_argument("--load", required=True, help="a name for this load; repeating it changes nothing")
     options.add_argument("--new-orders", help="orders that no earlier load has seen, as Parquet")
@@ -99,8 +113,8 @@ def build_parser() -> ArgumentParser:
 
     options = command("query", _query)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
-    options.add_argument("--extracts", required=True, help="a folder with one <table>.parquet per source table")
-    options.add_argument("--as-of", type=date.fromisoformat, help="default: the query's own date")
+    options.add_argument("--extracts", help="a folder with one <table>.parquet per table; default: the landing zone")
+    options.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
     options.add_argument("--output", help="a new folder for the result; default: show its first rows")
     options.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
 
@@ -116,26 +130,33 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _common_options(options: ArgumentParser) -> None:
-    options.add_argument("--env", choices=ENVIRONMENTS, default="dev")
-    options.add_argument("--prefix", default=DEFAULT_PREFIX, help="databases are named <prefix>_<layer>_<env>")
+    options.add_argument("--env", choices=config.ENVIRONMENTS, default="dev")
+    options.add_argument("--prefix", default=config.DEFAULT_PREFIX, help="databases are named <prefix>_<layer>_<env>")
     options.add_argument("--conf", type=_assignment, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     options.add_argument("--log-level", choices=("INFO", "WARNING"), default="INFO", help="INFO shows row previews")
 
 
+def _today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def _date_option(options: ArgumentParser) -> None:
-    today = datetime.now(timezone.utc).date()
-    options.add_argument("--as-of", type=date.fromisoformat, default=today, help="default: today in UTC")
+    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), help="default: today in UTC")
+
+
+def _shrink_option(options: ArgumentParser) -> None:
+    options.add_argument("--max-shrink", type=float, help="fail and keep the earlier tables if one loses this share")
 
 
 def _source_options(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--jdbc-url", help=f"credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}")
     source.add_argument("--extracts", help="a folder with source_catalog.parquet and a raw_<table>.parquet per table")
-    options.add_argument("--databases", nargs="+", default=ingest.SOURCE_DATABASES)
+    options.add_argument("--databases", nargs="+", default=config.SOURCE_DATABASES)
     options.add_argument("--catalog-table", default=JdbcSource.catalog_table, help="the source's list of its tables")
     options.add_argument("--ranges", type=int, default=JdbcSource.ranges, help="connections per table")
     options.add_argument("--split", type=_assignment, action="append", default=[], metavar="TABLE=COLUMN")
-    options.add_argument("--count-tolerance", type=float, default=0.0, help="the share by which a landed count may be off")
+    options.add_argument("--count-tolerance", type=float, default=0.0, help="the share by which counts may differ")
 
 
 def _collection_options(options: ArgumentParser) -> None:
@@ -202,8 +223,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest_databases(spark: SparkSession, args: Namespace) -> None:
     """Land every table of the source databases as Parquet."""
-    zone = _environment(args).bronze
-    ingest.ingest_databases(spark, _source(spark, args), zone, args.databases, count_tolerance=args.count_tolerance)
+    source, zone = _source(spark, args), _environment(args).bronze
+    ingest.ingest_databases(
+        spark, source, zone, args.databases, table_types=args.table_types, count_tolerance=args.count_tolerance
+    )
 
 
 def _ingest_collections(spark: SparkSession, args: Namespace) -> None:
@@ -216,13 +239,14 @@ def _ingest_collections(spark: SparkSession, args: Namespace) -> None:
 def _crawl(spark: SparkSession, args: Namespace) -> None:
     """Register the landed folders as bronze tables."""
     bronze = _environment(args).bronze
-    landing_zone = [bronze.folder(ingest.RELATIONAL_FOLDER), bronze.folder(ingest.DOCUMENT_FOLDER)]
+    landing_zone = [bronze.folder(config.RELATIONAL_FOLDER), bronze.folder(config.DOCUMENT_FOLDER)]
     crawl(spark, args.folders or landing_zone, bronze)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Publish the cleaned customers and the valid orders."""
-    silver.run_silver(spark, _job_config(_environment(args).silver_job(args.as_of), args))
+    job = _job_config(_environment(args).silver_job(args.as_of), args)
+    silver.run_silver(spark, job, email_policy=args.email_policy)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -230,6 +254,13 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     gold.run_gold(spark, _job_config(_environment(args).gold_job(args.as_of), args))
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless the published silver and gold orders add up to bronze in every month."""
+    wrong = check_layers(spark, _environment(args), args.as_of).where("NOT agrees").drop("agrees").collect()
+    if wrong:
+        raise SystemExit("\n".join(["these months do not add up:", *map(str, wrong)]))
+
+
 def _order_months(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the recent months of the month-partitioned silver orders."""
     layer = _environment(args).silver
@@ -255,6 +286,11 @@ def _merge_orders(spark: SparkSession, args: Namespace) -> None:
         order_merge.update_totals(order_merge.totals_table(spark, env.gold), merged, args.totals_until)
 
 
+def _merged_profile(spark: SparkSession, args: Namespace) -> None:
+    """Publish the customer profile from the merged customers and the kept totals, without reading an order."""
+    publish_merged_profile(spark, _environment(args), args.as_of)
+
+
 def _gate_orders(spark: SparkSession, args: Namespace) -> None:
     """Accept the orders of known customers, hold back the others, and release those whose customer has come."""
     arrived = None
@@ -296,14 +332,20 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of extracts. With --root, its tables are published in that environment."""
-    query, given = named_queries()[args.name], {}
-    for parameter, option, value in (("as_of", "--as-of", args.as_of), ("env", "--root", args.root and _environment(args))):
-        if value and parameter not in inspect.signature(query).parameters:
-            raise SystemExit(f"{args.name} does not take {option}")
-        if value:
-            given[parameter] = value
-    result = query(spark, args.extracts, **given)
+    """Run a named query. With --root, it reads that environment's landing zone and publishes its tables there."""
+    query = named_queries()[args.name]
+    parameters = inspect.signature(query).parameters
+    if not (args.extracts or args.root):
+        raise SystemExit("give --extracts or --root")
+    if args.as_of and "as_of" not in parameters:
+        raise SystemExit(f"{args.name} does not take --as-of")
+    if args.extracts and args.root and "env" not in parameters:
+        raise SystemExit(f"{args.name} publishes nothing under --root")
+
+    env = _environment(args) if args.root else None
+    offered = {"as_of": args.as_of or _today(), "env": env}
+    taken = {name: value for name, value in offered.items() if name in parameters}
+    result = query(spark, args.extracts or env.bronze.path, **taken)
     if args.output:
         write_files(result, args.output, file_format=args.format, mode="error")
     else:

@@ -8,6 +8,11 @@ from datetime import date
 ENVIRONMENTS = ("dev", "qa", "prod")
 DEFAULT_PREFIX = "customer_analytics"
 
+# The source databases, and the folders of the landing zone for each kind of source.
+SOURCE_DATABASES = ("UserService", "OrderService", "ProductService")
+RELATIONAL_FOLDER = "mysql-data"
+DOCUMENT_FOLDER = "dynamodb-data"
+
 
 def quoted(identifier: str) -> str:
     """Quote one database, table or column name for Spark."""
@@ -67,13 +72,13 @@ class Environment:
     def models(self) -> Layer:
         return self.layer("models")
 
-    def silver_job(self, as_of: date, *, atomic: bool = False) -> JobConfig:
-        target = self.silver
-        return JobConfig(f"silver_{self.name}", self.bronze.database, target.database, target.path, as_of, atomic)
+    def silver_job(self, as_of: date, *, atomic: bool = False, max_shrink: float | None = None) -> JobConfig:
+        source, target = self.bronze.database, self.silver
+        return JobConfig(f"silver_{self.name}", source, target.database, target.path, as_of, atomic, max_shrink)
 
-    def gold_job(self, as_of: date, *, atomic: bool = False) -> JobConfig:
-        target = self.gold
-        return JobConfig(f"gold_{self.name}", self.silver.database, target.database, target.path, as_of, atomic)
+    def gold_job(self, as_of: date, *, atomic: bool = False, max_shrink: float | None = None) -> JobConfig:
+        source, target = self.silver.database, self.gold
+        return JobConfig(f"gold_{self.name}", source, target.database, target.path, as_of, atomic, max_shrink)
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,8 @@ class JobConfig:
     """Parameters of the silver or the gold job.
 
     ``as_of`` takes the place of the wall clock, so that a run can be repeated. With ``atomic`` the earlier tables
-    stay readable until all new ones are written; see :class:`custlake.sinks.release.Release`.
+    stay readable until all new ones are written, and with ``max_shrink`` they also stay if a new one has lost more
+    than that share of its rows; see :class:`custlake.sinks.release.Release`.
     """
 
     job_name: str
@@ -90,6 +96,7 @@ class JobConfig:
     target_path: str
     as_of: date
     atomic: bool = False
+    max_shrink: float | None = None
 
     @property
     def output(self) -> Layer:

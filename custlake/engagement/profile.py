@@ -61,7 +61,7 @@ def winback_list(engaged_profiles: DataFrame, as_of: date) -> DataFrame:
     """
     just_contacted = F.col("last_contact_at") >= midnight(as_of - timedelta(QUIET_DAYS))
     blocks = F.col("unsubscribed") | (F.col("open_tickets") > 0) | F.coalesce(just_contacted, F.lit(False))
-    relevant = engaged_profiles.withColumn("blocks", blocks).where(F.col("blocks") | (F.col("customer_segment") == CHURNED))
+    relevant = engaged_profiles.where(blocks | (F.col("customer_segment") == CHURNED)).withColumn("blocks", blocks)
     return (
         first_per_key(relevant, ["email"], [F.desc("blocks"), F.desc("total_spend"), "customer_id"])
         .where(~F.col("blocks"))

@@ -93,9 +93,8 @@ def service_levels(docs: DataFrame) -> DataFrame:
 
     kinds = ["reply", "resolution"]
     counted = histogram(tickets.unpivot(group, kinds, "kind", "seconds"), [*group, "kind"], "seconds")
-    medians = [
-        percentile(F.when(F.col("kind") == kind, F.col("seconds")), 50).alias(f"median_{kind}_seconds") for kind in kinds
-    ]
+    seconds = F.col("seconds")
+    medians = [percentile(F.when(F.col("kind") == kind, seconds), 50).alias(f"median_{kind}_seconds") for kind in kinds]
     return (
         stack([tickets, with_places(counted, [*group, "kind"], "seconds")])
         .groupBy(group)

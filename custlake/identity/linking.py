@@ -41,7 +41,7 @@ def sharing_groups(rows: DataFrame, values: list[Column]) -> DataFrame:
 
 
 def persons(raw_customers: DataFrame) -> DataFrame:
-    """Each id's ``person_id`` and ``person_size``. Ids that a chain of shared e-mails or phones joins are one person."""
+    """Each id's ``person_id`` and ``person_size``. Ids chained by shared e-mails or phones are one person."""
     groups = sharing_groups(raw_customers, [usable_email(), usable_phone()])
     roots = connected_components(groups.select(F.get("ids", 0).alias("lowest"), F.explode("ids").alias("id")))
     ids = raw_customers.select("customer_id").dropna().distinct()
@@ -69,7 +69,8 @@ def similar_accounts(raw_customers: DataFrame) -> DataFrame:
     near = similar_texts(accounts, "zip_code", "name").select(label("text_a"), label("text_b"), "edits")
     same = bearers.groupBy("label").count().where(F.col("count") > 1).select("label", "label", F.lit(0))
     matches = near.union(same).toDF("label", "other_label", "edits")
-    pairs = lookup_join(lookup_join(bearers, matches, "label"), bearers.toDF("other_label", "other_id"), "other_label")
+    matched = materialize(lookup_join(bearers, matches, "label"), "matched-accounts")
+    pairs = lookup_join(matched, bearers.toDF("other_label", "other_id"), "other_label")
     return (
         pairs.where(F.col("customer_id") != F.col("other_id"))
         .groupBy(

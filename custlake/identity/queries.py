@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from custlake.config import Environment
 from custlake.identity import agreement, linking, matching
+from custlake.identity.profile import person_profiles
 from custlake.operators.stacking import listing
+from custlake.plans.silver import purchases
 from custlake.sinks.tables import publish, published
-from custlake.sources.extracts import Extracts
+from custlake.sources.extracts import AS_OF, Extracts
 from custlake.workspace import scratch_environment
 
 
@@ -18,6 +22,16 @@ def identity_clusters(spark: SparkSession, data_dir: str, env: Environment | Non
     return published(linking.persons(Extracts(spark, data_dir).customers), env.gold, "persons")
 
 
+def person_profile(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
+    """Publish spend, recency and segment per person, over all the accounts that they hold."""
+    env = env or scratch_environment(spark)
+    data = Extracts(spark, data_dir)
+    profiles = person_profiles(linking.persons(data.customers), purchases(data.orders, as_of), as_of)
+    return published(profiles, env.gold, "person_profile")
+
+
 def similar_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that are probably one person despite typing errors in the name."""
     return linking.similar_accounts(Extracts(spark, data_dir).customers)

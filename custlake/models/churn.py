@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from custlake.functions.segments import ACTIVE_DAYS, CHURNED_DAYS
 from custlake.models.features import buyer_histories
-from custlake.models.store import latest_version, save_version
+from custlake.models.store import latest_version, report_quality, save_version
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def predict_lapses(purchases: DataFrame, cutoff: date, model_folder: str) -> Dat
         model = learner.fit(training.withColumn("label", F.col("lapsed").cast("double")))
         save_version(purchases.sparkSession, model, model_folder)
         scored = score_lapses(current, model_folder)
-    log.info("lapse scores at %s: %s", cutoff, lapse_quality(scored))
+    report_quality(purchases.sparkSession, model_folder, cutoff, lapse_quality(scored)._asdict())
     return scored.select("customer_id", "lapsed", "lapse_score")
 
 

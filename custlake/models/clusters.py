@@ -19,7 +19,8 @@ MEASURES = ("recency_days", "frequency", "monetary")
 def cluster_buyers(purchases: DataFrame, as_of: date, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Give each buyer a ``cluster_no`` by k-means on the standardised logarithms of recency, frequency and spend."""
     scales = {name: F.array(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES}
-    stored = write_files(buyer_values(purchases, as_of), scratch_folder(purchases.sparkSession, "buyers"), metrics=scales)
+    folder = scratch_folder(purchases.sparkSession, "buyers")
+    stored = write_files(buyer_values(purchases, as_of), folder, metrics=scales)
     buyers = stored.read()
     if not stored.rows:
         return buyers.withColumn("cluster_no", F.lit(0))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custlake.functions import money
-from custlake.functions.dates import calendar_days, midnight
+from custlake.functions.dates import day_of
 from custlake.workspace import materialize
 
 RECENT_DAYS = (30, 90, 180, 365)
@@ -22,27 +22,38 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int, perio
     The rows to score stand at ``cutoff``; their ``later_orders`` and ``later_spend`` cover everything from then on.
     The rows to learn from stand at earlier cutoffs, one horizon apart, and look just one horizon ahead. Nothing in
     them depends on a purchase at or after ``cutoff``.
+
+    Purchases are first summed per customer and day. The calendar then bounds every customer's rows, so they can be
+    brought together once, and their copies for each cutoff are never shuffled.
     """
     cutoffs = [cutoff - timedelta(horizon_days * period) for period in range(periods + 1)]
-    stands_at, age, amount = F.col("cutoff"), F.col("age"), F.col("total_amount")
+    buying_days = (
+        purchases.groupBy("customer_id", day_of("order_date").alias("day"))
+        .agg(F.count("*").alias("day_orders"), F.sum("total_amount").alias("day_spend"))
+        .repartition("customer_id")
+    )
+    stands_at, age = F.col("cutoff"), F.col("age")
     is_known = age > 0
 
+    def orders_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("day_orders")).otherwise(0))
+
     def spend_where(condition: Column) -> Column:
-        return money.total(F.when(condition, amount))
+        return money.total(F.when(condition, F.col("day_spend")))
 
     histories = (
-        purchases.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .where((stands_at == cutoff) | (F.col("order_date") < midnight(F.date_add(stands_at, horizon_days))))
-        .withColumn("age", calendar_days("order_date", stands_at))
+        buying_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
+        .withColumn("age", F.datediff(stands_at, "day"))
+        .where((stands_at == cutoff) | (age > -horizon_days))
         .groupBy("cutoff", "customer_id")
         .agg(
             F.min(F.when(is_known, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
-            F.count_if(is_known).alias("orders"),
+            orders_where(is_known).alias("orders"),
             spend_where(is_known).alias("spend"),
-            *[F.count_if(age.between(1, days)).alias(f"orders_{days}") for days in RECENT_DAYS],
+            *[orders_where(age.between(1, days)).alias(f"orders_{days}") for days in RECENT_DAYS],
             spend_where(age.between(1, horizon_days)).alias("recent_spend"),
-            F.count_if(~is_known).alias("later_orders"),
+            orders_where(~is_known).alias("later_orders"),
             spend_where(~is_known).alias("later_spend"),
         )
         .where(F.col("orders") > 0)
@@ -56,9 +67,9 @@ def _features() -> list[Column]:
     orders, recency, tenure = F.col("orders"), F.col("recency_days"), F.col("tenure_days")
     orders_per_quarter = orders * 90 / (tenure - recency + 90)
     orders_missed = orders_per_quarter * recency / 90
-    recent_orders = [F.col(f"orders_{days}") for days in RECENT_DAYS]
-    amounts = [F.col("spend") / orders, F.col("recent_spend")]
-    return [F.log1p(value) for value in (recency, tenure, orders, orders_per_quarter, orders_missed, *recent_orders, *amounts)]
+    counts = [orders, orders_per_quarter, orders_missed, *[F.col(f"orders_{days}") for days in RECENT_DAYS]]
+    amounts = [money.ratio(F.col("spend"), orders), F.col("recent_spend")]
+    return [F.log1p(value) for value in (recency, tenure, *counts, *amounts)]
 
 
 def vector(values: Sequence[Column]) -> Column:

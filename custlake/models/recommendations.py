@@ -77,9 +77,11 @@ def offers(bought: DataFrame, popularity: DataFrame, count: int = 10) -> DataFra
     score = F.col("shop_score") + F.zeroifnull(weight * F.col("category_share"))
     candidates = lookup_join(wanted, ranked, "slot").select("customer_id", "product_id", score.alias("score"))
 
-    # A product that the customer owns comes as a row without a score.
+    # A product that the customer owns comes as a row without a score. The catalog bounds a customer's rows however
+    # much they order, so one shuffle by customer serves both the grouping and the ranking.
     new_products = (
         stack([candidates, bought.select("customer_id", "product_id")])
+        .repartition("customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("owned"))
         .where(~F.col("owned"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.models.features import buyer_histories
-from custlake.models.store import latest_version, save_version
+from custlake.models.store import latest_version, report_quality, save_version
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def forecast_spend(purchases: DataFrame, cutoff: date, model_folder: str) -> Dat
         F.col("later_spend").alias("actual_spend"),
         "predicted_spend",
     )
-    log.info("spend forecast at %s: %s", cutoff, forecast_errors(result))
+    report_quality(purchases.sparkSession, model_folder, cutoff, forecast_errors(result)._asdict())
     return result
 
 

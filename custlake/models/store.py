@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import logging
+from collections.abc import Mapping
+from datetime import date, datetime, timezone
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from custlake import storage
+from custlake.operators.stacking import listing
+from custlake.sinks.files import write_files
+
+log = logging.getLogger(__name__)
 
 _MARKER = "_COMPLETE"
 
@@ -26,3 +33,10 @@ def latest_version(spark: SparkSession, folder: str) -> str:
     if not markers:
         raise FileNotFoundError(f"no model has been saved in {folder}")
     return max(markers).removesuffix(f"/{_MARKER}")
+
+
+def report_quality(spark: SparkSession, folder: str, cutoff: date, measures: Mapping[str, float | None]) -> None:
+    """Log how a model did after ``cutoff``, and add that to the history in ``<folder>/quality``, where decay shows."""
+    log.info("quality of %s after %s: %s", folder, cutoff, measures)
+    rows = listing(spark, [(cutoff, *item) for item in measures.items()], "cutoff date, measure string, value double")
+    write_files(rows.withColumn("measured_at", F.current_timestamp()), f"{folder}/quality", mode="append")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ def asof_join(
     take: Sequence[str],
     forward: bool = False,
     within: Column | None = None,
-    hot_keys: Sequence | None = None,
+    hot_keys: Collection | None = None,
 ) -> DataFrame:
     """Add to every row ``event_time`` and the ``take`` columns of its key's latest event at or before ``row_time``.
 

@@ -35,8 +35,10 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE) -> Da
     found = materialize(_counted(_pairs_in_lists(narrow).union(_pairs_in_tiles(recurring, tile))), "pairs")
 
     # What is still missing are the wide baskets in which a pair has a rare item, and a rare item has only a few.
-    looked_up = _shared(found, "item_a", rare, "item_b", wide).union(_shared(found, "item_b", rare, "item_a", recurring))
-    totals = found.union(_counted(looked_up)).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
+    with_rare_a = _shared(found, "item_a", rare, "item_b", wide)
+    with_only_rare_b = _shared(found, "item_b", rare, "item_a", recurring)
+    missing = _counted(with_rare_a.union(with_only_rare_b))
+    totals = found.union(missing).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
     return totals.where(F.col("baskets") >= min_baskets)
 
 
@@ -61,8 +63,8 @@ def _pairs_in_tiles(members: DataFrame, tile: int) -> DataFrame:
         .agg(F.collect_list("item").alias("items"))
         .select("basket", "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "items")
     )
-    cell = ["basket", "tile_a", "tile_b"]
-    firsts = tiles.toDF("basket", "tile_a", "tile_b", "firsts").repartition(shuffle_partitions(tiles.sparkSession), *cell)
+    cell, tasks = ["basket", "tile_a", "tile_b"], shuffle_partitions(members.sparkSession)
+    firsts = tiles.toDF("basket", "tile_a", "tile_b", "firsts").repartition(tasks, *cell)
     seconds = tiles.toDF("basket", "tile_b", "tile_a", "seconds")
     return _ascending_pairs(firsts.join(seconds.hint("merge"), cell), "firsts", "seconds")
 

@@ -8,7 +8,7 @@ window, including the null for a frame without values.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -50,7 +50,7 @@ class Running:
 
 
 def running_per_key(
-    rows: DataFrame, key: str, order: Sequence[str], hot_keys: Sequence, **aggregates: Running
+    rows: DataFrame, key: str, order: Sequence[str], hot_keys: Collection, **aggregates: Running
 ) -> DataFrame:
     """Add one column per aggregate, computed for each ``key`` along the ascending ``order``.
 

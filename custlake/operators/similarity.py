@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.operators.ranking import top_per_key
+from custlake.operators.sizing import spread
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
 from custlake.sinks.files import write_files
-from custlake.workspace import scratch_folder
+from custlake.workspace import materialize, scratch_folder
 
 CROWD = 32
 
@@ -22,7 +23,7 @@ def similar_texts(rows: DataFrame, block: str, text: str, max_edits: int = 2, cr
     would pair them all. There the search goes on with the rest of each text, which must be just as near, until the
     crowd has dispersed. No pair is missed: ``crowd`` changes the cost, never the result.
     """
-    texts = rows.select(F.col(block).alias("block"), F.col(text).alias("text")).dropna().distinct()
+    texts = spread(materialize(rows.select(block, text).toDF("block", "text").dropna().distinct(), "texts"))
     # Each text looks for partners of its own length and of each shorter one that is within reach.
     seekers = texts.withColumn("excess", F.explode(F.sequence(F.lit(0), F.least(F.length("text"), F.lit(max_edits)))))
     seekers = seekers.withColumns(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +19,39 @@ MIN_HOT_SHARE, MAX_HOT_SHARE = 0.0001, 0.01
 # Fewer rows than this are quicker to handle in one task than to spread. The session setting overrides the number.
 MIN_HOT_ROWS = 50_000
 MIN_HOT_ROWS_SETTING = "spark.custlake.minHotKeyRows"
-SALTS_PER_PARTITION = 4
+# A hot key is cut into pieces so small that it takes at least this many to fill an average shuffle partition.
+PIECES_PER_PARTITION = 16
 
 _SALT = "_salt"
 
 
-def find_hot_keys(key: str, *tables: DataFrame) -> list:
-    """The values of ``key`` that are too frequent for one task, from a sample. At most ``1 / MIN_HOT_SHARE`` come back.
+def find_hot_keys(key: str, *tables: DataFrame) -> dict[Any, float]:
+    """The values of ``key`` that are too frequent for one task, null included, with their shares of all rows.
 
-    The answer only decides how work is divided, never what a job returns. Pass the stored tables that the rows
-    derive from where possible: then a single column is scanned and nothing is computed twice.
+    They are estimated from a sample, and at most ``1 / MIN_HOT_SHARE`` come back. The answer only decides how work
+    is divided, never what a job returns. Pass the stored tables that the rows derive from where possible: then a
+    single column is scanned and nothing is computed twice.
     """
     spark = tables[0].sparkSession
-    share = min(max(0.5 / shuffle_partitions(spark), MIN_HOT_SHARE), MAX_HOT_SHARE)
+    min_share = min(max(0.5 / shuffle_partitions(spark), MIN_HOT_SHARE), MAX_HOT_SHARE)
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
-    sample = reduce(DataFrame.union, [table.select(key) for table in tables]).dropna().sample(SAMPLE_FRACTION, seed=1)
-    # The rollup adds the size of the whole sample under the null key.
-    counts = dict(sample.rollup(key).count().orderBy(F.desc("count")).limit(int(1 / share) + 1).collect())
-    threshold = max(counts.pop(None, 0) * share, min_rows * SAMPLE_FRACTION)
-    return sorted(value for value, count in counts.items() if count >= threshold)
+    sample = reduce(DataFrame.union, [table.select(key) for table in tables]).sample(SAMPLE_FRACTION, seed=1)
+    # The rollup adds a row for the whole sample, which sorts first.
+    counted = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    largest = counted.orderBy(F.desc("is_total"), F.desc("rows")).take(int(1 / min_share) + 1)
+    if not largest:
+        return {}
+    total, *frequent = largest
+    threshold = max(total.rows * min_share, min_rows * SAMPLE_FRACTION)
+    return {value: rows / total.rows for value, rows, _ in frequent if rows >= threshold}
 
 
-def is_hot(key: str, hot_keys: Sequence) -> Column:
+def is_hot(key: str, hot_keys: Collection) -> Column:
     """Whether a row's key is one of ``hot_keys``; never null."""
-    return F.isnotnull(key) & F.col(key).isin(*hot_keys) if hot_keys else F.lit(False)
+    values = [value for value in hot_keys if value is not None]
+    listed = F.isnotnull(key) & F.col(key).isin(values) if values else F.lit(False)
+    return listed | F.isnull(key) if None in hot_keys else listed
 
 
 def scatter() -> Column:
@@ -53,26 +63,53 @@ def scatter() -> Column:
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, keys_like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    also_on: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many facts to the few dimension rows of their key: an inner, left, left_semi or left_anti join.
 
     No broadcast is forced. A dimension within the session's limit is left for Spark to broadcast, and facts that
     small need no spreading. Beyond that the join is salted on the hot keys, which are looked for in ``keys_like``
-    if that is cheaper to read than ``facts``.
+    if that is cheaper to read than ``facts``. The columns ``also_on`` must be equal too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys_like = facts if keys_like is None else keys_like
-    if fits_broadcast(dimension) or fits_broadcast(keys_like):
-        return facts.join(dimension, key, how)
-    return salted_join(facts, dimension, key, how, find_hot_keys(key, keys_like))
-
-
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot_keys: Sequence) -> DataFrame:
-    """Spread the facts of hot and null keys over all partitions, and copy only the hot dimension rows to each."""
-    salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    hot = is_hot(key, hot_keys)
-    salted_facts = facts.withColumn(_SALT, F.when(hot | F.isnull(key), F.pmod(scatter(), F.lit(salts))).otherwise(0))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted_facts.join(copies, [key, _SALT], how).drop(_SALT)
+    hot_keys = {} if fits_broadcast(dimension) or fits_broadcast(keys_like) else find_hot_keys(key, keys_like)
+    if how in ("inner", "left_semi"):
+        # Spark drops facts without a key before it shuffles them.
+        hot_keys.pop(None, None)
+    return salted_join(facts, dimension, key, how, hot_keys, also_on)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    hot_keys: Mapping[Any, float],
+    also_on: Sequence[str] = (),
+) -> DataFrame:
+    """Cut the facts of each hot key into as many pieces as its share calls for, and copy its dimension rows to each.
+
+    Without hot keys this is a plain join, which can reuse the partitioning of the steps before and after it.
+    """
+    if not hot_keys:
+        return facts.join(dimension, [key, *also_on], how)
+    pieces = _pieces(key, hot_keys, shuffle_partitions(facts.sparkSession))
+    salted = facts.withColumn(_SALT, F.when(is_hot(key, hot_keys), F.pmod(scatter(), pieces)).otherwise(0))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, *also_on, _SALT], how).drop(_SALT)
+
+
+def _pieces(key: str, hot_keys: Mapping[Any, float], partitions: int) -> Column:
+    """The number of pieces for a row's key. It is a power of two, so that a row is tested against only a few sets."""
+    keys_by_pieces = defaultdict(list)
+    for value, share in hot_keys.items():
+        keys_by_pieces[2 ** int(share * partitions * PIECES_PER_PARTITION).bit_length()].append(value)
+    return F.coalesce(*[F.when(is_hot(key, values), pieces) for pieces, values in keys_by_pieces.items()], F.lit(1))

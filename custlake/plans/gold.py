@@ -40,7 +40,10 @@ ACTIVITY = (
 def order_fact(orders: DataFrame, customers: DataFrame, *, at: datetime | None = None) -> DataFrame:
     """Every silver order with the key, name, e-mail and country of each record of its customer."""
     details = customers.select("customer_id", *FACT_DETAILS)
-    enriched = lookup_join(spread(orders), details, "customer_id", keys_like=orders)
+    return _as_fact(lookup_join(spread(orders), details, "customer_id", keys_like=orders), at)
+
+
+def _as_fact(enriched: DataFrame, at: datetime | None = None) -> DataFrame:
     stamp = run_time(at).alias("ingestion_date")
     return enriched.select("order_id", "customer_id", *FACT_DETAILS, "order_date", "status", "total_amount", stamp)
 
@@ -74,12 +77,15 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
 
     ``totals`` are the :func:`order_totals` of the silver orders. A profile counts them once for each record that it
     stands for. Since the orders are summed before the join and weighted afterwards, no order row is shuffled and a
-    hot customer costs no more than any other.
+    hot customer costs no more than any other. The records are grouped where the join has put them.
     """
     identity = ("customer_id", "customer_sk", "first_name", "last_name", *CONTACT_DETAILS, "source_system")
-    profiles = customers.groupBy(*identity).agg(F.count("*").alias("records"))
-    weighted = _once_per_record(lookup_join(profiles, totals, "customer_id", "left", keys_like=customers))
-    return with_activity(weighted, as_of).select(
+    profiles = (
+        lookup_join(customers.select(*identity), totals, "customer_id", "left")
+        .groupBy(*identity, *TOTALS)
+        .agg(F.count("*").alias("records"))
+    )
+    return with_activity(_once_per_record(profiles), as_of).select(
         "customer_id",
         "customer_sk",
         full_name().alias("full_name"),
@@ -93,17 +99,20 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
 def order_fact_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
     """The order fact for orders that have not been through silver, joining them once instead of twice.
 
-    Silver would copy each order once per record of its customer. Copying the records instead gives the same rows.
+    Silver would copy each order once per record of its customer. Here those copies are made after the join.
     """
-    counted = lookup_join(customers, record_counts(customers), "customer_id")
-    copies = counted.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records")))
-    return order_fact(countable_orders(raw_orders, as_of), copies)
+    details = lookup_join(customers.select("customer_id", *FACT_DETAILS), record_counts(customers), "customer_id")
+    orders = spread(countable_orders(raw_orders, as_of))
+    enriched = lookup_join(orders, details, "customer_id", keys_like=raw_orders)
+    return _as_fact(enriched.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records"))))
 
 
-def profile_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
-    """The customer profile for orders that have not been through silver. Their copies are counted, not produced."""
-    totals = order_totals(countable_orders(raw_orders, as_of)).join(record_counts(customers), "customer_id")
-    return customer_profile(customers, _once_per_record(totals), as_of)
+def profile_from_totals(totals: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
+    """The customer profile from the :func:`order_totals` of countable orders that have not been through silver.
+
+    The copies that silver would make of them are counted, not produced.
+    """
+    return customer_profile(customers, _once_per_record(totals.join(record_counts(customers), "customer_id")), as_of)
 
 
 def _once_per_record(totals: DataFrame) -> DataFrame:
@@ -123,6 +132,6 @@ def run_gold(spark: SparkSession, config: JobConfig, report: Report = log_previe
         "order_fact": order_fact(orders, customers),
         "customer_profile": customer_profile(customers, order_totals(orders), config.as_of),
     }
-    release = Release(spark, config.output, atomic=config.atomic, report=report)
+    release = Release(spark, config.output, atomic=config.atomic, max_shrink=config.max_shrink, report=report)
     run_concurrently(spark, lambda name: release.write(name, tables[name]), tables)
     return release.commit()

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.config import Environment, Layer
+from custlake.config import RELATIONAL_FOLDER, Environment
 from custlake.functions import money
 from custlake.operators.stacking import listing, stack
 from custlake.plans import gold, ingest, sampling, silver, unique
@@ -21,20 +21,9 @@ from custlake.quality.figures import content_figures, labelled, layer_figures
 from custlake.session import run_concurrently
 from custlake.sinks.files import WRITE_OPTIONS, write_files
 from custlake.sinks.tables import publish, published
-from custlake.sources.extracts import AS_OF, PRIOR_AS_OF, Extracts
+from custlake.sources.extracts import AS_OF, LANDING_PLACES, PRIOR_AS_OF, Extracts
 from custlake.workspace import scratch_environment
 
-# Where each extract belongs in the landing zone.
-LANDING_PLACES = {
-    "raw_customers": (ingest.RELATIONAL_FOLDER, "UserService", "customers"),
-    "raw_orders": (ingest.RELATIONAL_FOLDER, "OrderService", "orders"),
-    "raw_order_lines": (ingest.RELATIONAL_FOLDER, "OrderService", "order_lines"),
-    "raw_products": (ingest.RELATIONAL_FOLDER, "ProductService", "products"),
-    "raw_categories": (ingest.RELATIONAL_FOLDER, "ProductService", "categories"),
-    "support_docs": (ingest.DOCUMENT_FOLDER, "CustomerSupport"),
-    "campaign_docs": (ingest.DOCUMENT_FOLDER, "EnterpriseCampaigns"),
-}
-
 
 def ingest_relational_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every table of the source databases, and measure the landed files."""
@@ -46,7 +35,7 @@ def ingest_relational_databases(spark: SparkSession, data_dir: str) -> DataFrame
             content_figures(written.read()).drop("text_length"),
             source_database=database,
             table_name=name,
-            folder=f"{ingest.RELATIONAL_FOLDER}/{database}/{name}",
+            folder=f"{RELATIONAL_FOLDER}/{database}/{name}",
             column_names=",".join(written.schema.names),
         )
         for database, name, written in landed
@@ -56,7 +45,8 @@ def ingest_relational_databases(spark: SparkSession, data_dir: str) -> DataFrame
 
 def ingest_document_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both document collections, and list the attributes found in them."""
-    landed = ingest.ingest_collections(spark, Extracts(spark, data_dir).collections(), scratch_environment(spark).bronze)
+    collections = Extracts(spark, data_dir).collections()
+    landed = ingest.ingest_collections(spark, collections, scratch_environment(spark).bronze)
     entries = [
         (collection.name, found.name, found.doc_count, ",".join(found.kinds), found.landed_kind)
         for collection in landed
@@ -121,7 +111,8 @@ def gold_customer_profile(spark: SparkSession, data_dir: str, as_of: date = AS_O
     """Publish each customer's contact data, spend, recency and activity segment."""
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
     customers = published(silver.standardise_customers(data.customers), env.silver, "customers")
-    return published(gold.profile_from_bronze(data.orders, customers, as_of), env.gold, "customer_profile")
+    totals = gold.order_totals(silver.countable_orders(data.orders, as_of))
+    return published(gold.profile_from_totals(totals, customers, as_of), env.gold, "customer_profile")
 
 
 def silver_job(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -198,8 +189,8 @@ def republish_order_months(
 def qa_environment_sample(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:
     """Publish a repeatable sample of customers with all their orders and lines, and count what each brought."""
     env = env or scratch_environment(spark, "qa")
-    data, target = Extracts(spark, data_dir), env.bronze
-    return sampling.rows_per_customer(*sampling.publish_sample(data.customers, data.orders, data.order_lines, target))
+    data = Extracts(spark, data_dir)
+    return sampling.rows_per_customer(*sampling.publish_sample(data.customers, data.orders, data.order_lines, env))
 
 
 def unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from custlake.config import Environment
+from custlake.config import SOURCE_DATABASES, Environment
 from custlake.plans import ingest
 from custlake.plans.crawl import crawl
 from custlake.plans.gold import run_gold
@@ -18,13 +18,15 @@ from custlake.sinks.files import Report, log_preview
 from custlake.sources.relational import RelationalSource
 
 
-def publish_layers(spark: SparkSession, env: Environment, as_of: date, report: Report = log_preview) -> None:
+def publish_layers(
+    spark: SparkSession, env: Environment, as_of: date, report: Report = log_preview, *, max_shrink: float | None = None
+) -> None:
     """Publish silver from bronze and then gold from silver, each as an atomic release.
 
     If it stops at any point, the earlier tables stay readable and calling it again completes the refresh.
     """
-    run_silver(spark, env.silver_job(as_of, atomic=True), report)
-    run_gold(spark, env.gold_job(as_of, atomic=True), report)
+    run_silver(spark, env.silver_job(as_of, atomic=True, max_shrink=max_shrink), report)
+    run_gold(spark, env.gold_job(as_of, atomic=True, max_shrink=max_shrink), report)
 
 
 def refresh(
@@ -33,10 +35,11 @@ def refresh(
     source: RelationalSource,
     collections: Mapping[str, DataFrame],
     as_of: date,
-    databases: Sequence[str] = ingest.SOURCE_DATABASES,
+    databases: Sequence[str] = SOURCE_DATABASES,
     *,
     count_tolerance: float = 0.0,
     on_conflict: str = "string",
+    max_shrink: float | None = None,
 ) -> None:
     """Land all sources side by side, register bronze, and publish silver and gold.
 
@@ -48,4 +51,4 @@ def refresh(
     ]
     run_concurrently(spark, lambda land: land(), landings)
     crawl(spark, ingest.landing_folders(env.bronze, databases, list(collections)), env.bronze)
-    publish_layers(spark, env, as_of)
+    publish_layers(spark, env, as_of, max_shrink=max_shrink)

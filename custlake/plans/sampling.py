@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custlake.config import Layer
+from custlake.config import Environment
 from custlake.functions.keys import surrogate_key
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
@@ -20,14 +20,16 @@ def is_sampled(key_start: str = SAMPLED_KEYS) -> Column:
 
 
 def publish_sample(
-    customers: DataFrame, orders: DataFrame, order_lines: DataFrame, target: Layer, key_start: str = SAMPLED_KEYS
+    customers: DataFrame, orders: DataFrame, order_lines: DataFrame, env: Environment, key_start: str = SAMPLED_KEYS
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Copy all rows of the sampled customers unchanged, dirt included, and return the three published tables.
+    """Copy all rows of the sampled customers unchanged, dirt included, and return the three bronze tables.
 
     The choice follows from the id alone, so the same customers are drawn in every run, and the orders can be thinned
     out before they are joined.
     """
-    chosen = is_sampled(key_start)
+    if env.name == "prod":
+        raise ValueError("a sample would replace the bronze tables of prod")
+    chosen, target = is_sampled(key_start), env.bronze
     customers = published(customers.where(chosen), target, "customers")
     orders = published(_belonging_to(orders.where(chosen), customers, "customer_id"), target, "orders")
     order_lines = published(_belonging_to(order_lines, orders, "order_id"), target, "order_lines")

@@ -116,13 +116,15 @@ def validate_orders(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf, *,
     An order comes out once per record of its customer, which is how the silver table is defined. Without
     ``multiply`` the customers only decide whether it comes out at all.
     """
-    known = customers.select("customer_id")
+    orders, known = countable_orders(raw_orders, as_of), customers.select("customer_id")
     how = "inner" if multiply else "left_semi"
-    return lookup_join(countable_orders(raw_orders, as_of), known, "customer_id", how).select(*ORDER_COLUMNS)
+    return lookup_join(orders, known, "customer_id", how, keys_like=raw_orders).select(*ORDER_COLUMNS)
 
 
-def run_silver(spark: SparkSession, config: JobConfig, report: Report = log_preview) -> dict[str, Written]:
-    """Publish the silver tables from the bronze ones, with one Spark action for each.
+def run_silver(
+    spark: SparkSession, config: JobConfig, report: Report = log_preview, *, email_policy: str = "lenient"
+) -> dict[str, Written]:
+    """Publish the silver tables from the bronze ones, with one write for each.
 
     Both inputs are checked before anything is written. The customers go first, so that the orders are validated
     against one stored column instead of cleaning the customers again.
@@ -130,8 +132,8 @@ def run_silver(spark: SparkSession, config: JobConfig, report: Report = log_prev
     log.info("%s: %s to %s as of %s", config.job_name, config.input_database, config.output_database, config.as_of)
     raw_customers = read_table(spark, config.input_table("customers"), schemas.CUSTOMERS)
     raw_orders = read_table(spark, config.input_table("orders"), schemas.ORDERS)
-    release = Release(spark, config.output, atomic=config.atomic, report=report)
-    customers = release.write("customers", standardise_customers(raw_customers))
+    release = Release(spark, config.output, atomic=config.atomic, max_shrink=config.max_shrink, report=report)
+    customers = release.write("customers", standardise_customers(raw_customers, email_policy=email_policy))
     release.write("orders", validate_orders(raw_orders, customers, config.as_of))
     return release.commit()
 

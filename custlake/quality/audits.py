@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from custlake.config import quoted
 from custlake.functions.dates import day_of, midnight
 from custlake.functions.text import country_code, folded, listed_country_code
+from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import calendar, listing, stack
 
 USUAL_DAYS = 28
@@ -27,7 +28,7 @@ def audit_columns(table: DataFrame) -> DataFrame:
     cells = table.select(F.posexplode(F.array(*[F.col(quoted(name)).cast("string") for name in names])))
     counted = cells.toDF("position", "value").groupBy("position", "value").agg(F.count("*").alias("rows"))
     # A value without rows gives every column its line, even in an empty table.
-    no_rows = listing(table.sparkSession, [(position, 0) for position in range(len(names))], "position int, rows bigint")
+    no_rows = listing(table.sparkSession, [(no, 0) for no in range(len(names))], "position int, rows bigint")
 
     value, rows = F.col("value"), F.col("rows")
     is_text = F.get(F.lit([kind == "string" for _, kind in table.dtypes]), "position")
@@ -53,21 +54,22 @@ def audit_columns(table: DataFrame) -> DataFrame:
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """The key values on more than one row, and the columns in which those rows disagree; null equals only null."""
-    variants = table.where(F.isnotnull(key)).groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
+    """The key values on more than one row, and the columns in which those rows disagree; null equals only null.
+
+    The key column alone tells which values repeat, so only their rows are compared.
+    """
+    repeated = table.groupBy(key).count().where(F.col("count") > 1).select(key)
+    rows = lookup_join(table, repeated, key, "left_semi")
+    variants = rows.groupBy(*map(quoted, table.columns)).agg(F.count("*").alias("_copies"))
 
     def disagrees(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = [F.when(disagrees(quoted(name)), name) for name in table.columns if name != key]
-    return (
-        variants.groupBy(F.col(key).alias("key_value"))
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where(F.col("row_count") > 1)
+    return variants.groupBy(F.col(key).alias("key_value")).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )
 
 

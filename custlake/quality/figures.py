@@ -35,7 +35,7 @@ def content_figures(table: DataFrame) -> DataFrame:
 
 
 def business_figures(table: DataFrame) -> DataFrame:
-    """``column_names``, ``row_count``, ``customer_ids``, ``order_count`` and ``total_amount`` of a silver or gold table."""
+    """The columns, rows, distinct customers, orders and summed amount of a silver or gold table."""
     if "total_spend" in table.columns:
         orders, amount = F.col("total_orders"), F.col("total_spend")
     elif "total_amount" in table.columns:

@@ -79,11 +79,7 @@ def published_layer_check(spark: SparkSession, data_dir: str, as_of: date = AS_O
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
     data.register(env.bronze, customers="raw_customers", orders="raw_orders")
     publish_layers(spark, env, as_of)
-    return reconciliation.check_against_ledger(
-        reconciliation.monthly_ledger(data.customers, data.orders, as_of),
-        spark.table(env.silver.table("orders")),
-        spark.table(env.gold.table("order_fact")),
-    )
+    return reconciliation.check_layers(spark, env, as_of)
 
 
 def order_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

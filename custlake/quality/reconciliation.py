@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlake import schemas
+from custlake.config import Environment
 from custlake.functions import money
 from custlake.functions.dates import month_of
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
+from custlake.sinks.catalog import read_table
 
 
 def fanout_by_customer(raw_customers: DataFrame, raw_orders: DataFrame, as_of: date) -> DataFrame:
@@ -98,6 +101,17 @@ def check_against_ledger(ledger: DataFrame, silver_orders: DataFrame, order_fact
     return compared.withColumn("agrees", agrees)
 
 
+def check_layers(spark: SparkSession, env: Environment, as_of: date) -> DataFrame:
+    """Hold an environment's published orders to its bronze tables. ``as_of`` is the date that they were built for."""
+    raw_customers = read_table(spark, env.bronze.table("customers"), schemas.CUSTOMERS)
+    raw_orders = read_table(spark, env.bronze.table("orders"), schemas.ORDERS)
+    return check_against_ledger(
+        monthly_ledger(raw_customers, raw_orders, as_of),
+        read_table(spark, env.silver.table("orders")),
+        read_table(spark, env.gold.table("order_fact")),
+    )
+
+
 def unbalanced_orders(raw_orders: DataFrame, raw_order_lines: DataFrame) -> DataFrame:
     """Orders whose lines do not add up to their total, or whose header is missing or ambiguous."""
     lines = (

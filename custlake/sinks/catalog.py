@@ -48,7 +48,7 @@ def table_names(spark: SparkSession, database: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
-    """Scan a catalog table, conformed to ``schema`` if given. Its files are listed anew, in case they were rewritten."""
+    """Scan a catalog table, conformed to ``schema`` if given. Its files are listed anew, in case they changed."""
     if not spark.catalog.tableExists(table):
         raise SchemaError(f"the table {table} does not exist")
     spark.catalog.refreshTable(table)

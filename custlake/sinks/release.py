@@ -13,6 +13,7 @@ from custlake.sinks import catalog
 from custlake.sinks.files import Report, Written, log_preview, write_files
 
 RELEASE_PROPERTY = "custlake.release"
+ROWS_PROPERTY = "custlake.rows"
 SLOTS = ("blue", "green")
 
 
@@ -20,6 +21,10 @@ class MixedReleaseError(RuntimeError):
     """Tables that belong together come from different runs."""
 
 
+class ShrunkTableError(RuntimeError):
+    """A table has lost more rows since its last release than the job allows."""
+
+
 class Release:
     """Write several tables first and register them all afterwards.
 
@@ -27,12 +32,24 @@ class Release:
     two subfolders there and always writes the one that the catalog does not point at. A run that stops then leaves
     the earlier tables whole, and the next run simply overwrites what it left behind. No file is copied or renamed,
     which matters on object stores. A table that has been released atomically once stays that way.
+
+    A source that arrives empty or cut short would wipe out every table after it. Given ``max_shrink``, the release is
+    atomic and fails, with the earlier tables still in place, if a table has lost more than that share of its rows.
     """
 
-    def __init__(self, spark: SparkSession, layer: Layer, *, atomic: bool = False, report: Report = log_preview):
+    def __init__(
+        self,
+        spark: SparkSession,
+        layer: Layer,
+        *,
+        atomic: bool = False,
+        max_shrink: float | None = None,
+        report: Report = log_preview,
+    ):
         self._spark = spark
         self._layer = layer
-        self._atomic = atomic
+        self._atomic = atomic or max_shrink is not None
+        self._max_shrink = max_shrink
         self._report = report
         self._id = uuid4().hex
         self._written: dict[str, Written] = {}
@@ -50,14 +67,18 @@ class Release:
             path = home
             if entry and entry.is_external:
                 catalog.set_properties(self._spark, table, {RELEASE_PROPERTY: f"{name} is being overwritten"})
-        written = self._written[name] = write_files(rows, path)
+        written = write_files(rows, path)
+        earlier_rows = int(entry.properties.get(ROWS_PROPERTY, 0)) if entry else 0
+        if self._max_shrink is not None and earlier_rows - written.rows > earlier_rows * self._max_shrink:
+            raise ShrunkTableError(f"{table} would go from {earlier_rows} to {written.rows} rows")
+        self._written[name] = written
         self._report(written)
         return written.read()
 
     def commit(self) -> dict[str, Written]:
         """Point the catalog at everything written. This changes metadata only."""
         for name, written in self._written.items():
-            properties = {RELEASE_PROPERTY: self._id}
+            properties = {RELEASE_PROPERTY: self._id, ROWS_PROPERTY: str(written.rows)}
             catalog.register(self._spark, self._layer, name, written.path, written.schema, properties=properties)
         return dict(self._written)
 

@@ -37,7 +37,7 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 @dataclass(frozen=True)
 class Attribute:
-    """A top-level attribute: in how many documents it has a value, and for each kind of value the type that holds it."""
+    """A top-level attribute: in how many documents it has a value, and the type that holds each kind of value."""
 
     name: str
     doc_count: int
@@ -115,7 +115,7 @@ def to_columns(items: DataFrame, attributes: Sequence[Attribute], on_conflict: s
 
     Where values of different kinds meet, at any depth, the column is a string and holds their JSON text. With
     ``on_conflict="struct"`` such a top-level attribute gets one field per kind instead, of which each row fills one.
-    A name that differs from an earlier one only in case gets a numbered suffix, since a table could not tell them apart.
+    A name that differs from an earlier one only in case gets a numbered suffix, since tables ignore case.
     """
     if on_conflict not in CONFLICT_RULES:
         raise ValueError(f"unknown conflict rule {on_conflict!r}; expected one of {', '.join(CONFLICT_RULES)}")

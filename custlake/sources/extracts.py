@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from custlake import schemas, storage
-from custlake.config import Layer
+from custlake.config import DOCUMENT_FOLDER, RELATIONAL_FOLDER, Layer
 from custlake.sinks import catalog
 from custlake.sources.relational import SourceTable
 
@@ -17,18 +17,34 @@ from custlake.sources.relational import SourceTable
 AS_OF = date(2025, 6, 30)
 PRIOR_AS_OF = date(2025, 5, 31)
 
+# Where each extract belongs in the landing zone.
+LANDING_PLACES = {
+    "raw_customers": (RELATIONAL_FOLDER, "UserService", "customers"),
+    "raw_orders": (RELATIONAL_FOLDER, "OrderService", "orders"),
+    "raw_order_lines": (RELATIONAL_FOLDER, "OrderService", "order_lines"),
+    "raw_products": (RELATIONAL_FOLDER, "ProductService", "products"),
+    "raw_categories": (RELATIONAL_FOLDER, "ProductService", "categories"),
+    "support_docs": (DOCUMENT_FOLDER, "CustomerSupport"),
+    "campaign_docs": (DOCUMENT_FOLDER, "EnterpriseCampaigns"),
+}
+
 
 class Extracts:
     """The tables in the folder, checked against their declared schemas.
 
-    It also serves as a relational source: ``source_catalog`` lists the tables, and table T is exported as ``raw_T``.
+    The folder may also be an environment's landing zone, so that reports run on what the last refresh has landed.
+    A folder of extracts can serve as a relational source too: ``source_catalog`` lists the tables, and table T is
+    exported as ``raw_T``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = str(folder).rstrip("/")
+        self._is_landing_zone = storage.exists(spark, f"{self._folder}/{RELATIONAL_FOLDER}")
 
     def path(self, name: str) -> str:
+        if self._is_landing_zone and name in LANDING_PLACES:
+            return "/".join([self._folder, *LANDING_PLACES[name]])
         return f"{self._folder}/{name}.parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:

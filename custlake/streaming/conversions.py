@@ -12,11 +12,13 @@ from custlake.config import Layer
 from custlake.engagement.campaigns import RESPONSE_HOURS, is_addressed, response_week, typed_contacts
 from custlake.functions.dates import hours
 from custlake.operators.asof import asof_join
-from custlake.operators.skew import find_hot_keys, lookup_join
+from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
+from custlake.plans.silver import PURCHASE_COLUMNS
 from custlake.sinks.incremental import IncrementalTable
 from custlake.streaming.orders import countable_arrivals
 from custlake.streaming.runner import Inbox, StreamJob, start
+from custlake.workspace import staged
 
 CONTACT_COLUMNS = ("contact_id", "customer_id", "campaign", "sent_at")
 
@@ -45,22 +47,42 @@ def track_conversions(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         events.apply(batch_id, batch.sortWithinPartitions("week"))
-        conversions.apply(batch_id, _affected_conversions(events.changes(batch_id), events.read()))
+        new = events.changes(batch_id)
+        nearby = _within_a_week(events.read(), new)
+        with (
+            staged(_affected_contacts(nearby, new), "affected-contacts") as affected,
+            staged(_possible_responses(nearby, affected), "possible-responses") as responses,
+        ):
+            conversions.apply(batch_id, _first_responses(affected, responses))
 
     return start(arriving, conversions, store, every)
 
 
-def _affected_conversions(new_events: DataFrame, all_events: DataFrame) -> DataFrame:
-    """The conversions of the contacts from a week before a customer's first new event up to their last."""
+def _within_a_week(events: DataFrame, new_events: DataFrame) -> DataFrame:
     # The calendar bounds this list. As a filter it lets the scan skip the row groups of all other weeks.
     weeks = {week + step for (week,) in new_events.select("week").distinct().collect() for step in (-1, 0, 1)}
-    recent = all_events.where(F.col("week").isin(sorted(weeks)))
+    return events.where(F.col("week").isin(sorted(weeks)))
 
-    at, week = F.col("at"), hours(RESPONSE_HOURS)
-    spans = new_events.groupBy("customer_id").agg(F.min(at).alias("first_new"), F.max(at).alias("last_new"))
-    nearby = lookup_join(recent, spans, "customer_id").where(at >= F.col("first_new") - week)
-    contacts = nearby.where(F.isnotnull("contact_id") & (at <= F.col("last_new"))).select(*CONTACT_COLUMNS)
-    orders = nearby.where(F.isnotnull("order_id") & (at <= F.col("last_new") + week))
+
+def _affected_contacts(events: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The contacts whose customer has a new event in the contact's own week or in the next."""
+    contacts = events.where(F.isnotnull("contact_id")).select(*CONTACT_COLUMNS, "week")
+    return _in_weeks_of(contacts, new_events, offsets=[-1, 0])
+
+
+def _possible_responses(events: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The orders whose customer was contacted in the order's own week or in the one before."""
+    orders = events.where(F.isnotnull("order_id")).select(*PURCHASE_COLUMNS, "week")
+    return _in_weeks_of(orders, contacts, offsets=[0, 1])
+
+
+def _in_weeks_of(rows: DataFrame, others: DataFrame, offsets: list[int]) -> DataFrame:
+    weeks = F.explode(F.array(*[F.col("week") + offset for offset in offsets])).alias("week")
+    wanted = others.select("customer_id", weeks).distinct()
+    return lookup_join(rows, wanted, "customer_id", "left_semi", also_on=["week"])
+
+
+def _first_responses(contacts: DataFrame, orders: DataFrame) -> DataFrame:
     matched = asof_join(
         contacts,
         orders,
@@ -69,7 +91,6 @@ def _affected_conversions(new_events: DataFrame, all_events: DataFrame) -> DataF
         event_time="order_date",
         take=["order_id", "total_amount"],
         forward=True,
-        within=week,
-        hot_keys=find_hot_keys("customer_id", recent),
+        within=hours(RESPONSE_HOURS),
     )
     return matched.where(F.isnotnull("order_id")).select(*CONTACT_COLUMNS, "order_id", "order_date", "total_amount")

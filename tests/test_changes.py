@@ -46,7 +46,8 @@ def test_order_changes_and_totals_resume_after_stops(spark, env):
     def update(update_id, batch_no, kind, day, row):
         return (update_id, batch_no, kind, moment(f"2025-07-0{day}"), *row)
 
-    raw = table(spark, schemas.ORDERS, [order(1, 1), order(1, 1), order(2, 1, "2025-01-01"), order(3, 2), order(None, 3)])
+    extract = [order(1, 1), order(1, 1), order(2, 1, "2025-01-01"), order(3, 2), order(None, 3)]
+    raw = table(spark, schemas.ORDERS, extract)
     entries = [
         update(1, 1, "delete", 5, order(2, None, None, None, None)),
         update(2, 1, "update", 5, order(1, 1, amount="7.00")),
@@ -78,7 +79,8 @@ def test_order_changes_and_totals_resume_after_stops(spark, env):
 def test_held_orders_are_released_exactly_once(spark, env):
     def load(name, known_ids, new_orders=None):
         gate = OrderGate(spark, env.silver)
-        gate.load(name, customers(spark, *map(customer, known_ids)), new_orders and table(spark, schemas.ORDERS, new_orders))
+        arrived = new_orders and table(spark, schemas.ORDERS, new_orders)
+        gate.load(name, customers(spark, *map(customer, known_ids)), arrived)
         return values(gate.accepted.read(), "order_id"), values(gate.held.read(), "order_id")
 
     assert load("may", [1], [order(1, 1), order(2, 2), order(2, 2), order(3, 3)]) == ([1], [2, 2, 3])

@@ -6,13 +6,14 @@ from uuid import uuid4
 
 import pytest
 
-from custlake import Environment
+from custlake import Environment, schemas
 from custlake.cli import main
 from custlake.definitions import definition
 from custlake.queries import named_queries
 from custlake.schemas import ORDER_COLUMNS
 from custlake.sinks import catalog
-from tests.helpers import assert_matches_sql
+from custlake.sinks.tables import publish
+from tests.helpers import assert_matches_sql, customer, order, revision, table, values
 
 DATE = ("--as-of", "2025-06-30")
 
@@ -40,7 +41,9 @@ def test_the_jobs_one_by_one(spark, lake, odd_data, tmp_path):
     run(lake, "silver", *DATE)
     run(lake, "gold", *DATE, "--output-database", f"{lake.prefix}_marts", "--target-path", str(tmp_path / "marts"))
     run(lake, "order-months", *DATE)
-    run(lake, "merge-orders", "--updates", f"{odd_data}/order_updates.parquet")
+    run(lake, "merge-orders", "--updates", f"{odd_data}/order_updates.parquet", "--totals-until", "2025-07-31")
+    run(lake, "merge-customers", "--extract", f"{odd_data}/raw_customers.parquet", *DATE)
+    run(lake, "merged-profile", "--as-of", "2025-07-31")
 
     assert catalog.table_names(spark, lake.bronze.database)[:2] == ["customers", "merged_orders"]
     results = {
@@ -48,11 +51,36 @@ def test_the_jobs_one_by_one(spark, lake, odd_data, tmp_path):
         "gold_order_fact": spark.read.parquet(str(tmp_path / "marts/order_fact")),
         "silver_orders": spark.table(lake.silver.table("monthly_orders")).drop("order_month"),
         "merge_order_updates": spark.table(lake.bronze.table("merged_orders")).select(*ORDER_COLUMNS),
+        "incremental_customer_profile": spark.table(lake.gold.table("merged_profile")),
     }
     for name, rows in results.items():
         assert_matches_sql(rows, definition(name), odd_data)
 
 
+def test_a_refreshed_environment_can_be_verified_and_queried(spark, lake, odd_data, tmp_path):
+    run(lake, "refresh", "--extracts", odd_data, "--max-shrink", "0.1", *DATE)
+    run(lake, "verify", *DATE)
+    with pytest.raises(SystemExit, match="do not add up"):
+        run(lake, "verify", "--as-of", "2025-06-01")
+
+    run(lake, "query", "cohort_retention", *DATE, "--output", str(tmp_path / "cohorts"))
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "cohorts")), definition("cohort_retention"), odd_data)
+    with pytest.raises(ValueError, match="bronze tables of prod"):
+        run(lake, "query", "qa_environment_sample", "--extracts", odd_data)
+
+
+def test_gating_orders_and_erasing_accounts(spark, lake):
+    publish(table(spark, schemas.CUSTOMERS, [customer(1)]), lake.bronze, "customers")
+    publish(table(spark, schemas.CUSTOMER_REVISIONS, [revision(1, 1, "delete", "2025-06-02")]), lake.bronze, "log")
+    orders = publish(table(spark, schemas.ORDERS, [order(1, 1), order(2, 2)]), lake.bronze, "orders")
+
+    run(lake, "gate-orders", "--load", "june", "--new-orders", orders.path, *DATE)
+    assert values(spark.table(lake.silver.table("held_orders")), "order_id") == [2]
+    run(lake, "erase", "--change-log", "log", "--remove-from", "customers", "--detach-in", "orders")
+    assert values(spark.table(lake.bronze.table("orders")), "customer_id") == [2, None]
+    assert spark.table(lake.bronze.table("customers")).isEmpty()
+
+
 def test_merging_customer_extracts(spark, lake, odd_data):
     run(lake, "merge-customers", "--extract", f"{odd_data}/prior_customers.parquet", "--as-of", "2025-05-31")
     run(lake, "merge-customers", "--extract", f"{odd_data}/raw_customers.parquet", *DATE)
@@ -68,7 +96,7 @@ def test_a_stream(spark, lake, odd_data, tmp_path):
 
 
 def test_a_query_is_saved_or_published(spark, lake, odd_data, tmp_path):
-    main(["query", "rfm_scores", "--extracts", odd_data, "--output", str(tmp_path / "scores")])
+    main(["query", "rfm_scores", *DATE, "--extracts", odd_data, "--output", str(tmp_path / "scores")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "scores")), definition("rfm_scores"), odd_data)
     run(lake, "query", "customer_rejects", "--extracts", odd_data)
     assert_matches_sql(spark.table(lake.quarantine.table("customers")), definition("customer_rejects"), odd_data)

@@ -74,4 +74,5 @@ def test_partitions_inherit_the_schema_of_all_files(spark, zone):
 
     assert catalog.describe(spark, zone.table("t")).partition_by == ("year", "region")
     assert spark.sql(f"SHOW PARTITIONS {zone.table('t')}").count() == 3
-    assert set(bag(spark.table(zone.table("t")))) == {(1, None, 2023, "n"), (2, "paid", 2024, "n"), (3, None, 2025, "s")}
+    expected = {(1, None, 2023, "n"), (2, "paid", 2024, "n"), (3, None, 2025, "s")}
+    assert set(bag(spark.table(zone.table("t")))) == expected

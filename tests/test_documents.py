@@ -1,5 +1,7 @@
 """Finding schemas in, and reading typed values from, documents. All documents are made up, some broken on purpose."""
 
+import gzip
+import json
 from decimal import Decimal
 
 import pytest
@@ -7,9 +9,10 @@ import pytest
 from custlake import schemas
 from custlake.engagement.campaigns import typed_contacts
 from custlake.engagement.publishing import publish_typed
-from custlake.engagement.support import typed_tickets
+from custlake.engagement.support import ticket_columns, typed_tickets
 from custlake.plans.ingest import ingest_collections
 from custlake.sources import documents
+from custlake.sources.exports import read_collection
 from tests.helpers import bag, moment, table, values
 
 
@@ -38,7 +41,8 @@ def test_kinds_are_merged_over_all_documents(spark, env):
         '{"cut": "sho',
     ]
     collection, rows = landed(spark, env, docs)
-    assert {found.name: (found.doc_count, ",".join(found.kinds), found.landed_kind) for found in collection.attributes} == {
+    found = {each.name: (each.doc_count, ",".join(each.kinds), each.landed_kind) for each in collection.attributes}
+    assert found == {
         "whole": (2, "long", "long"),
         "number": (3, "double,long", "double"),
         "mixed": (3, "array,long,string", "string"),
@@ -81,19 +85,53 @@ def test_values_used_as_attribute_names_are_refused(spark, monkeypatch):
 
 def test_json_lines_can_be_landed(spark, env, tmp_path):
     (tmp_path / "scan.json").write_text('{"id": 1, "tags": ["a"]}\n{"id": 2}\n')
-    collection = documents.read_collection(spark, str(tmp_path), "json")
+    collection = read_collection(spark, str(tmp_path), "json")
     [(_, _, written)] = ingest_collections(spark, {"Things": collection}, env.bronze)
     assert sorted(map(tuple, written.read().collect())) == [(1, ["a"]), (2, None)]
 
 
+def test_a_tagged_export_lands_as_plain_values(spark, env, tmp_path):
+    item = {
+        "id": {"N": "12345678901234567890123"},
+        "text": {"S": 'a "quoted" {"N": "1"} 😕'},
+        "M": {"M": {"S": {"BOOL": True}, "gone": {"NULL": True}}},
+        "lines": {"L": [{"M": {"price": {"N": "0.5"}}}]},
+        "sizes": {"NS": ["1", "2"]},
+        "tags": {"SS": ["a"]},
+    }
+    (tmp_path / "part.json.gz").write_bytes(gzip.compress(json.dumps({"Item": item}).encode()))
+    collection = read_collection(spark, str(tmp_path), "dynamodb-json")
+    [(_, _, written)] = ingest_collections(spark, {"Things": collection}, env.bronze)
+    assert written.read().first().asDict(True) == {
+        "id": Decimal(12345678901234567890123),
+        "text": item["text"]["S"],
+        "M": {"S": True, "gone": None},
+        "lines": [{"price": 0.5}],
+        "sizes": [1, 2],
+        "tags": ["a"],
+    }
+
+
+def test_mixed_kinds_can_land_in_a_field_each(spark, env):
+    docs = items(spark, ['{"mixed": 1}', '{"mixed": "1"}', '{"mixed": ["a"]}', '{"mixed": null}', "{}"])
+    [(_, _, written)] = ingest_collections(spark, {"Things": docs}, env.bronze, on_conflict="struct")
+    rows = written.read().orderBy("ticket_id")
+    assert dict(rows.dtypes)["mixed"] == "struct<array:array<string>,long:bigint,string:string>"
+    expected = [(None, 1, None), (None, None, "1"), (["a"], None, None), None, None]
+    assert [row.mixed for row in rows.collect()] == expected
+
+
 def test_times_must_have_the_exact_form(spark):
-    wrong = ["2023-02-29T00:00:00", "2024-03-01T24:00:00", "2024-03-01T09:30:60", "2024-3-1T09:30:00", "2024-03-01T09:30:00\\n"]
+    wrong = ["2023-02-29T00:00:00", "2024-03-01T24:00:00", "2024-03-01T09:30:60"]
+    wrong += ["2024-3-1T09:30:00", "2024-03-01T09:30:00\\n"]
     docs = [f'{{"opened_at": "{text}"}}' for text in ["2024-02-29T23:59:59", *wrong]]
-    assert values(typed_tickets(items(spark, docs)), "opened_at") == [moment("2024-02-29T23:59:59"), *[None] * len(wrong)]
+    times = values(typed_tickets(items(spark, docs)), "opened_at")
+    assert times == [moment("2024-02-29T23:59:59"), *[None] * len(wrong)]
 
 
 def test_costs_are_rounded_half_up_or_null(spark):
-    expected = {"1.005": "1.01", '"1.005"': "1.01", "25e-3": "0.03", "1e-9": "0.00", "9999999999.995": None, '"1e2"': None}
+    expected = {"1.005": "1.01", '"1.005"': "1.01", "25e-3": "0.03", "1e-9": "0.00"}
+    expected |= {"9999999999.995": None, '"1e2"': None}
     docs = [f'{{"cost": {cost}}}' for cost in expected]
     contacts = typed_contacts(items(spark, docs, schemas.CAMPAIGN_DOCS)).orderBy("contact_id").collect()
     assert [contact.cost for contact in contacts] == [cost and Decimal(cost) for cost in expected.values()]
@@ -101,7 +139,7 @@ def test_costs_are_rounded_half_up_or_null(spark):
 
 def test_unparsable_documents_go_to_quarantine(spark, env):
     docs = items(spark, ['{"topic": "x"}', '{"topic": "cu', None])
-    tickets = publish_typed(typed_tickets(docs), docs, "ticket_id", env, "tickets")
+    tickets = publish_typed(docs, ticket_columns(), env, "tickets")
     assert set(bag(tickets, "ticket_id", "parsed")) == {(0, True), (1, False), (2, False)}
     assert set(bag(spark.table(env.quarantine.table("tickets")))) == {(1, 1, '{"topic": "cu'), (2, 1, None)}
 

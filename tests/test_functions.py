@@ -35,7 +35,8 @@ def test_phones_keep_only_ascii_digits(spark):
 
 
 def test_countries_are_mapped_or_upper_cased(spark):
-    expected = {" u.S.a. ": "US", "Great Britain": "UK", "gb": "GB", "usa\t": "USA\t", " ": "", "weiß": "WEISS", None: None}
+    expected = {" u.S.a. ": "US", "Great Britain": "UK"}
+    expected |= {"gb": "GB", "usa\t": "USA\t", " ": "", "weiß": "WEISS", None: None}
     assert outcomes(spark, "string", expected, text.country_code("x")) == expected
 
 

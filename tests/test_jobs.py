@@ -124,6 +124,25 @@ def test_gold_refuses_half_a_silver_layer(spark, env, atomic):
     assert gold.run_gold(spark, env.gold_job(AS_OF))["order_fact"].rows == 10
 
 
+def test_a_source_cut_short_does_not_replace_the_published_tables(spark, env):
+    load_bronze(spark, env)
+    refresh.publish_layers(spark, env, AS_OF, max_shrink=0.2)
+    earlier = customer_ids(spark, env)
+
+    load_bronze(spark, env, orders=ORDERS[:2])
+    with pytest.raises(release.ShrunkTableError, match="`orders` would go from 6 to 3 rows"):
+        refresh.publish_layers(spark, env, AS_OF, max_shrink=0.2)
+    assert customer_ids(spark, env) == earlier
+    assert silver.run_silver(spark, env.silver_job(AS_OF, max_shrink=0.5))["orders"].rows == 3
+
+
+def test_an_id_with_very_many_records_but_no_orders_is_not_squared(spark, no_broadcasts):
+    guests = table(spark, schemas.CUSTOMERS, [customer(99)]).withColumn("city", F.expr("explode(sequence(1, 100000))"))
+    raw_customers = table(spark, schemas.CUSTOMERS, CUSTOMERS).union(guests.to(schemas.CUSTOMERS))
+    customers = silver.standardise_customers(raw_customers)
+    assert gold.order_fact_from_bronze(table(spark, schemas.ORDERS, ORDERS), customers, AS_OF).count() == 10
+
+
 def test_a_refresh_stops_at_a_failed_stage_and_keeps_to_its_environment(spark, env, odd_data):
     data, qa = Extracts(spark, odd_data), replace(env, name="qa")
     load_bronze(spark, env)

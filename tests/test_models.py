@@ -35,8 +35,8 @@ def area_under_roc(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * (~outcomes).sum())
 
 
-def test_lapse_scores_beat_recency_and_are_calibrated(spark, data_dir):
-    result = queries.churn_prediction(spark, data_dir)
+def test_lapse_scores_beat_recency_and_are_calibrated(spark, data_dir, env):
+    result = queries.churn_prediction(spark, data_dir, env=env)
     truth = frame(
         data_dir,
         f"""SELECT customer_id, max(order_date) < '{APRIL}' AS lapsed,
@@ -48,20 +48,22 @@ def test_lapse_scores_beat_recency_and_are_calibrated(spark, data_dir):
     area = area_under_roc(scored.lapse_score, scored.lapsed)
     assert area > area_under_roc(scored.days, scored.lapsed)
     assert scored.lapse_score.mean() == pytest.approx(scored.lapsed.mean(), abs=0.05)
-    assert churn.lapse_quality(result).area_under_roc == pytest.approx(area, abs=0.002)
+    reported = dict(spark.read.parquet(env.models.folder("churn", "quality")).select("measure", "value").collect())
+    assert reported["area_under_roc"] == pytest.approx(area, abs=0.002)
 
 
 def test_the_spend_forecast_beats_the_past_and_any_constant(spark, data_dir):
     result = queries.future_spend_prediction(spark, data_dir)
     truth = f"""
         SELECT customer_id,
-               coalesce(sum(total_amount) FILTER (order_date >= DATE '{JANUARY}' - 180 AND order_date < '{JANUARY}'), 0),
+               coalesce(sum(total_amount) FILTER (DATE '{JANUARY}' - order_date::DATE BETWEEN 1 AND 180), 0),
                coalesce(sum(total_amount) FILTER (order_date >= '{JANUARY}'), 0)
         FROM ({definition("purchases")}) GROUP BY customer_id HAVING min(order_date) < '{JANUARY}'"""
     assert bag(result.drop("predicted_spend")) == Counter(duckdb_over(data_dir).sql(truth).fetchall())
 
     logs = np.log1p(result.drop("customer_id").toPandas().astype(float))
-    error, naive = (np.sqrt(((logs[name] - logs.actual_spend) ** 2).mean()) for name in ("predicted_spend", "past_spend"))
+    misses = logs[["predicted_spend", "past_spend"]].sub(logs.actual_spend, axis=0)
+    error, naive = np.sqrt((misses**2).mean())
     assert (logs.predicted_spend >= 0).all()
     assert error < min(0.95 * naive, logs.actual_spend.std(ddof=0))
     assert spend.forecast_errors(result)[:2] == pytest.approx((error, naive))

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 from pyspark.sql import Window
@@ -16,7 +16,7 @@ from custlake.operators.baskets import frequent_pairs
 from custlake.operators.graphs import ancestors, connected_components
 from custlake.operators.running import Frame, Running, running_overall, running_per_key
 from custlake.operators.similarity import similar_texts
-from tests.helpers import bag, setting, table
+from tests.helpers import bag, setting, table, values
 
 START = datetime(1969, 12, 25)
 
@@ -24,7 +24,7 @@ START = datetime(1969, 12, 25)
 def largest_share(rows):
     """The share of the rows that the busiest task of the last stage handles."""
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        sizes = [size for _, size in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+        sizes = values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     return max(sizes) / sum(sizes)
 
 
@@ -35,23 +35,31 @@ def skewed(spark):
     return spark.range(200_000).selectExpr("id", key, "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id) AS at")
 
 
-def test_hot_keys_are_found(spark, skewed):
-    assert skew.find_hot_keys("key", skewed) == [1]
-    assert skew.find_hot_keys("id", skewed) == skew.find_hot_keys("id", spark.range(0)) == []
+def test_hot_keys_are_found_and_sized(spark, skewed):
+    assert skew.find_hot_keys("key", skewed) == pytest.approx({1: 0.5}, rel=0.25)
+    assert skew.find_hot_keys("id", skewed) == skew.find_hot_keys("id", spark.range(0)) == {}
 
 
 def test_a_key_is_hot_only_with_enough_rows(spark, skewed):
-    few_rows = skewed.where("id < 20000")
-    assert skew.find_hot_keys("key", few_rows) == []
+    few_rows = skewed.where("id < 60000")
+    assert skew.find_hot_keys("key", few_rows) == {}
     with setting(spark, skew.MIN_HOT_ROWS_SETTING, "1000"):
-        assert skew.find_hot_keys("key", few_rows) == [1]
+        assert skew.find_hot_keys("key", few_rows).keys() == {1, None}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
+@pytest.mark.parametrize("also_on", [[], ["n"]])
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how, also_on):
     facts = table(spark, "key int, n int", [(key, n % 7) for key in (1, 2, 3, 4, None) for n in range(20)])
-    dimension = table(spark, "key int, name string", [(1, "a"), (1, "a"), (1, "b"), (3, "c"), (5, "d"), (None, "e")])
-    assert bag(skew.salted_join(facts, dimension, "key", how, [1, 2])) == bag(facts.join(dimension, "key", how))
+    dimension = table(spark, "key int, n int", [(1, 0), (1, 0), (1, 1), (3, 2), (5, 3), (None, 4)])
+    salted = skew.salted_join(facts, dimension, "key", how, {1: 0.3, 2: 0.02, None: 0.3}, also_on)
+    assert bag(salted) == bag(facts.join(dimension, ["key", *also_on], how))
+
+
+def test_a_lookup_without_hot_keys_shuffles_each_side_once(spark, no_broadcasts, skewed, capsys):
+    sizes = skewed.groupBy("id").agg(F.count("key").alias("size"))
+    skew.lookup_join(skewed, sizes, "id").groupBy("id", "size").count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
 
 
 def test_a_lookup_spreads_hot_and_null_keys(spark, no_broadcasts, skewed):
@@ -66,13 +74,15 @@ def test_only_small_inputs_are_dealt_out(spark):
     assert sizing.spread(large) is large
 
 
-@pytest.mark.parametrize("hot", [[], [1], [1, 3, 9]])
+@pytest.mark.parametrize("hot", [[], [1], [1, 3, 9, None]])
 def test_running_aggregates_equal_plain_windows(spark, many_tasks, hot):
     pick = random.Random(1).choice
-    entries = [(pick([1, 1, 2, 3, None]), START + timedelta(hours=pick(range(400))), n, pick([None, -3, 5, n])) for n in range(500)]
+    times = [START + timedelta(hours=hour) for hour in range(400)]
+    entries = [(pick([1, 1, 2, 3, None]), pick(times), n, pick([None, -3, 5, n])) for n in range(500)]
     rows = table(spark, "key int, at timestamp_ntz, n int, v int", entries)
     frames = {Frame.BEFORE: (-500, -1), Frame.THROUGH: (-500, 0), Frame.AFTER: (1, 500)}
-    specs = {f"{f.__name__}_{frame.name}": Running(f, F.col("v"), frame) for f in (F.sum, F.min, F.max) for frame in frames}
+    kinds = product((F.sum, F.min, F.max), frames)
+    specs = {f"{combine.__name__}_{frame.name}": Running(combine, F.col("v"), frame) for combine, frame in kinds}
     window = Window.partitionBy("key").orderBy("at", "n")
     plain = {name: spec.combine("v").over(window.rowsBetween(*frames[spec.frame])) for name, spec in specs.items()}
     assert bag(running_per_key(rows, "key", ["at", "n"], hot, **specs)) == bag(rows.withColumns(plain))
@@ -113,7 +123,8 @@ def test_asof_join_takes_the_nearest_event(spark, many_tasks, forward, limit):
 
 def test_percentiles_are_exact(spark):
     pick = random.Random(3).choice
-    entries = [(pick(["a", None]), pick([0, 7, 7, None, pick(range(-(10**6), 10**6))])) for _ in range(700)] + [("b", 1)]
+    entries = [(pick(["a", None]), pick([0, 7, 7, None, pick(range(-(10**6), 10**6))])) for _ in range(700)]
+    entries.append(("b", 1))
     counts = ranking.histogram(table(spark, "key string, v int", entries), ["key"], "v")
     percents = (1, 25, 50, 99, 100)
     found = ranking.with_places(counts, ["key"], "v").groupBy("key")

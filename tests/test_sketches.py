@@ -23,7 +23,8 @@ def test_buyers_of_longer_periods_count_once(spark):
             exact[period, first_day] = counts
     assert len(estimates) == len(exact) == 10
     for period, first_day, order_rows, buyers in estimates:
-        assert [order_rows, buyers] == [exact[period, first_day][0], pytest.approx(exact[period, first_day][1], rel=0.05)]
+        assert order_rows == exact[period, first_day][0]
+        assert buyers == pytest.approx(exact[period, first_day][1], rel=0.05)
 
 
 def test_spend_quantiles_are_real_spends_near_their_place(spark):
@@ -89,5 +90,6 @@ def test_the_estimating_queries_on_odd_rows(spark, odd_data):
 
     sent = "WHERE NOT holdout AND campaign IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL"
     reached = {name: set(ids) for name, ids in exact("campaign, list(customer_id)", "campaign_contacts", sent)}
-    overlaps = {(a, b, len(reached[a] | reached[b]), len(reached[a] & reached[b])) for a, b in combinations(sorted(reached), 2)}
+    pairs = combinations(sorted(reached), 2)
+    overlaps = {(a, b, len(reached[a] | reached[b]), len(reached[a] & reached[b])) for a, b in pairs}
     assert set(map(tuple, queries.approx_campaign_overlap(spark, odd_data).collect())) == overlaps

@@ -63,7 +63,10 @@ def test_every_order_reaches_the_fact_or_the_quarantine(spark, env, odd_data, or
     data = Extracts(spark, odd_data)
     publish(silver.standardise_customers(data.customers), env.silver, "customers")
     fact = in_three_deliveries(
-        data.orders, order_files, lambda: orders.enrich_arriving_orders(spark, order_files.inbox, env, AS_OF), "live_order_fact"
+        data.orders,
+        order_files,
+        lambda: orders.enrich_arriving_orders(spark, order_files.inbox, env, AS_OF),
+        "live_order_fact",
     )
     assert_matches_sql(fact, definition("gold_order_fact"), odd_data)
     rejected = spark.table(env.quarantine.table("live_orders")).drop("reasons")
@@ -87,7 +90,10 @@ def test_daily_revenue_counts_each_purchase_once(spark, env, odd_data, order_fil
 def test_customer_totals_equal_the_batch_totals(spark, env, odd_data, order_files):
     raw = Extracts(spark, odd_data).orders
     totals = in_three_deliveries(
-        raw, order_files, lambda: orders.track_customer_totals(spark, order_files.inbox, env.gold, AS_OF), "live_customer_totals"
+        raw,
+        order_files,
+        lambda: orders.track_customer_totals(spark, order_files.inbox, env.gold, AS_OF),
+        "live_customer_totals",
     )
     expected = gold.with_activity(gold.order_totals(silver.countable_orders(raw, AS_OF)), AS_OF)
     assert bag(totals) == bag(expected, *totals.columns)
@@ -132,13 +138,15 @@ def test_conversions_whichever_side_comes_first(spark, env, tmp_path, order_file
     contact_files = Deliveries(tmp_path / "contacts", schemas.CAMPAIGN_DOCS)
 
     def contact(contact_id, customer_id, holdout="false"):
-        return (contact_id, customer_id, f'{{"campaign": "spring", "sent_at": "2025-03-01T09:00:00", "holdout": {holdout}}}')
+        doc = f'{{"campaign": "spring", "sent_at": "2025-03-01T09:00:00", "holdout": {holdout}}}'
+        return (contact_id, customer_id, doc)
 
     def start():
         return conversions.track_conversions(spark, contact_files.inbox, order_files.inbox, env.gold, AS_OF)
 
     contact_files.add(contact(1, 1), contact(2, 1, "true"))
-    order_files.add(order(1, 1, "2025-03-08 09:00"), order(2, 2, "2025-03-08 09:00"), order(3, 3, "2025-03-08 09:00:01"))
+    week_later = "2025-03-08 09:00"
+    order_files.add(order(1, 1, week_later), order(2, 2, week_later), order(3, 3, f"{week_later}:01"))
     assert list(bag(start().finish(), "contact_id", "order_date")) == [(1, moment("2025-03-08 09:00"))]
     contact_files.add(contact(3, 2), contact(4, 3))
     order_files.add(order(4, 1, "2025-03-01 09:00"), order(5, 1, "2025-03-01 08:59"))
