@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from custlake import schemas
 from custlake.config import Layer
 from custlake.functions import money
+from custlake.functions.dates import midnight
 from custlake.operators.ranking import first_per_key
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
@@ -18,6 +19,9 @@ from custlake.plans.silver import PURCHASE_COLUMNS, countable_orders
 from custlake.sinks.incremental import IncrementalTable
 from custlake.workspace import staged
 
+# Batches of the totals that are named with this and a date record the as-of date.
+_UNTIL = "until-"
+
 
 def order_table(spark: SparkSession, layer: Layer, name: str = "merged_orders") -> IncrementalTable:
     """The orders, each with the ``changed_at`` and ``update_id`` of the change that it stems from, if any."""
@@ -52,25 +56,45 @@ def _winning_entries(orders: IncrementalTable, batch: DataFrame) -> DataFrame:
     return first_per_key(stack([entries, rivals]), ["order_id"], latest).where(F.isnotnull("batch_no"))
 
 
+def counted_until(totals: IncrementalTable) -> date:
+    """The as-of date that the stored totals stand at."""
+    return max(date.fromisoformat(batch.removeprefix(_UNTIL)) for batch in totals.batches if batch.startswith(_UNTIL))
+
+
 def update_totals(totals: IncrementalTable, orders: IncrementalTable, as_of: date) -> None:
-    """Bring the totals up to the orders, one batch at a time. ``totals.changes()`` then tells what each batch changed.
+    """Bring the totals forward to ``as_of``, and then up to the orders, one batch at a time.
 
     A removed order can move a first or last date, which no running figure could undo. The totals of the customers
-    that a batch touches are therefore counted afresh; all other customers are neither grouped nor written.
+    that a step touches are therefore counted afresh; all other customers are neither grouped nor written.
     """
+    pending = [batch for batch in orders.batches if not totals.has(batch)]
+    settled = orders.before(pending[0]) if pending else orders.read()
     if not totals.exists:
-        first_orders = orders.before(orders.batches[0]) if orders.batches else orders.read()
-        totals.start(order_totals(countable_orders(first_orders, as_of)))
-
-    for batch in [batch for batch in orders.batches if not totals.has(batch)]:
+        totals.apply(f"{_UNTIL}{as_of}", order_totals(countable_orders(settled, as_of)))
+    elif as_of < counted_until(totals):
+        raise ValueError(f"{totals.view} already counts the orders until {counted_until(totals)}")
+    elif as_of > counted_until(totals):
+        now_due = countable_orders(settled, as_of).where(F.col("order_date") > midnight(counted_until(totals)))
+        _recount(totals, f"{_UNTIL}{as_of}", now_due, countable_orders(settled, as_of))
+
+    for batch in pending:
         changed = orders.changes(batch).select("order_id", "customer_id")
         replaced = lookup_join(orders.before(batch).select(changed.columns), changed, "order_id", "left_semi")
-        customers = stack([changed, replaced]).select("customer_id").dropna().distinct()
-        with staged(customers, "touched-customers") as touched:
-            counted = countable_orders(orders.after(batch), as_of).select(*PURCHASE_COLUMNS)
-            fresh = order_totals(lookup_join(counted, touched, "customer_id", "left_semi"))
-            stored = totals.read().join(touched, "customer_id", "left_semi")
-            totals.apply(batch, _differing(fresh, stored), removed=F.col("total_orders") == 0)
+        _recount(totals, batch, stack([changed, replaced]), countable_orders(orders.after(batch), as_of))
+
+
+def totals_per_batch(totals: IncrementalTable) -> DataFrame:
+    """The totals that each batch of order changes has altered, as it left them."""
+    altered = totals.changes().where(~F.col("batch").startswith(_UNTIL))
+    return altered.select(F.col("batch").try_cast("int").alias("batch_no"), "customer_id", *TOTALS)
+
+
+def _recount(totals: IncrementalTable, batch: str, touching: DataFrame, countable: DataFrame) -> None:
+    """Store, as ``batch``, the changed totals of the customers that the ``touching`` rows name."""
+    with staged(touching.select("customer_id").dropna().distinct(), "touched-customers") as touched:
+        fresh = order_totals(lookup_join(countable.select(*PURCHASE_COLUMNS), touched, "customer_id", "left_semi"))
+        stored = totals.read().join(touched, "customer_id", "left_semi")
+        totals.apply(batch, _differing(fresh, stored), removed=F.col("total_orders") == 0)
 
 
 def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,27 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from custlake.changes.customer_merge import customer_table
-from custlake.changes.order_merge import totals_table
+from custlake.changes.order_merge import counted_until, totals_table
 from custlake.config import Environment
 from custlake.plans import gold, silver
 from custlake.sinks.files import Written
 from custlake.sinks.release import Release
 
 
-def publish_merged_profile(spark: SparkSession, env: Environment, as_of: date, name: str = "merged_profile") -> Written:
-    """Publish the rows that the gold job would give for the merged customers and orders.
+def publish_merged_profile(spark: SparkSession, env: Environment, name: str = "merged_profile") -> Written:
+    """Publish the rows that the gold job would give for the merged tables, as of the date of the totals.
 
     The kept totals stand in for the orders, so the work grows with the customers alone. Recency is counted anew on
     every run, since it changes for customers whom no batch has touched.
     """
     live = customer_table(spark, env.silver).read().where(~F.col("is_deleted"))
-    totals = totals_table(spark, env.gold).read()
+    totals = totals_table(spark, env.gold)
     release = Release(spark, env.gold, atomic=True)
-    release.write(name, gold.profile_from_totals(totals, silver.with_audit_columns(live), as_of))
+    release.write(name, gold.profile_from_totals(totals.read(), silver.with_audit_columns(live), counted_until(totals)))
     return release.commit()[name]

@@ -12,7 +12,7 @@ from custlake.changes.late_orders import OrderGate
 from custlake.changes.profile import publish_merged_profile
 from custlake.config import Environment
 from custlake.operators.stacking import stack
-from custlake.plans import gold, silver
+from custlake.plans import silver
 from custlake.quality.figures import labelled
 from custlake.schemas import ORDER_COLUMNS
 from custlake.session import run_concurrently
@@ -49,7 +49,7 @@ def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_customer_totals(spark: SparkSession, data_dir: str, as_of: date = UPDATES_AS_OF) -> DataFrame:
     """Keep the customer totals current under the order change log, and return the totals that each batch changed."""
     totals = _kept_totals(spark, Extracts(spark, data_dir), scratch_environment(spark), as_of)
-    return totals.changes().select(F.col("batch").try_cast("int").alias("batch_no"), "customer_id", *gold.TOTALS)
+    return order_merge.totals_per_batch(totals)
 
 
 def incremental_customer_profile(spark: SparkSession, data_dir: str, as_of: date = UPDATES_AS_OF) -> DataFrame:
@@ -57,7 +57,7 @@ def incremental_customer_profile(spark: SparkSession, data_dir: str, as_of: date
     data, env = Extracts(spark, data_dir), scratch_environment(spark)
     _merged_customers(spark, data, env, PRIOR_AS_OF, AS_OF)
     _kept_totals(spark, data, env, as_of)
-    return publish_merged_profile(spark, env, as_of).read()
+    return publish_merged_profile(spark, env).read()
 
 
 def customer_history(spark: SparkSession, data_dir: str, env: Environment | None = None) -> DataFrame:

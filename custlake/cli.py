@@ -2,37 +2,20 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from custlake import config, schemas
-from custlake.changes import customer_merge, erasure, order_merge
-from custlake.changes.late_orders import OrderGate
-from custlake.changes.profile import publish_merged_profile
-from custlake.config import Environment, JobConfig
+from custlake import commands, config
+from custlake.functions.dates import today
 from custlake.functions.text import EMAIL_PATTERNS
-from custlake.plans import gold, ingest, silver
-from custlake.plans.crawl import crawl
-from custlake.plans.refresh import refresh
-from custlake.quality.reconciliation import check_layers
 from custlake.queries import named_queries
 from custlake.session import build_session
-from custlake.sinks.catalog import read_table
-from custlake.sinks.files import WRITE_OPTIONS, write_files
+from custlake.sinks.files import WRITE_OPTIONS
 from custlake.sources.documents import CONFLICT_RULES
-from custlake.sources.exports import COLLECTION_FORMATS, read_collection
-from custlake.sources.extracts import Extracts
+from custlake.sources.exports import COLLECTION_FORMATS
 from custlake.sources.jdbc import CREDENTIAL_VARIABLES, JdbcSource
-from custlake.sources.relational import RelationalSource
-from custlake.streaming import conversions, customers, orders
-from custlake.streaming.runner import Inbox
 from custlake.workspace import discard_scratch
 
 STREAMS = ("customers", "change-log", "order-fact", "daily-revenue", "customer-totals", "spells", "conversions")
@@ -56,69 +39,68 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="custlake", description="Run a job of the customer analytics lakehouse.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("--root", required=name != "query", help="the folder that holds all environments")
+        needs_root = name not in ("silver", "gold", "query")
+        options.add_argument("--root", required=needs_root, help="the folder that holds all environments")
         for add_options in (_common_options, *option_groups):
             add_options(options)
         return options
 
-    command("refresh", _refresh, _source_options, _collection_options, _date_option, _shrink_option)
+    command("refresh", commands.refresh_environment, _source_options, _collection_options, _date_option, _shrink_option)
 
-    options = command("ingest-databases", _ingest_databases, _source_options)
+    options = command("ingest-databases", commands.ingest_databases, _source_options)
     options.add_argument("--table-types", nargs="+", help='such as "BASE TABLE"; default: tables and views alike')
 
-    command("ingest-collections", _ingest_collections, _collection_options)
+    command("ingest-collections", commands.ingest_collections, _collection_options)
 
-    options = command("crawl", _crawl)
+    options = command("crawl", commands.crawl_folders)
     options.add_argument("--folders", nargs="+", help="default: the whole landing zone")
 
-    options = command("silver", _silver, _job_options, _date_option, _shrink_option)
+    options = command("silver", commands.publish_silver, _job_options, _date_option, _shrink_option)
     options.add_argument("--email-policy", choices=EMAIL_PATTERNS, default="lenient")
 
-    command("gold", _gold, _job_options, _date_option, _shrink_option)
-    command("verify", _verify, _date_option)
+    command("gold", commands.publish_gold, _job_options, _date_option, _shrink_option)
+    command("verify", commands.verify_layers, _date_option)
 
-    options = command("order-months", _order_months, _date_option)
+    options = command("order-months", commands.publish_order_months, _date_option)
     options.add_argument("--since", type=date.fromisoformat, default=date.min, help="default: all months")
 
-    options = command("merge-customers", _merge_customers, _date_option)
+    options = command("merge-customers", commands.merge_customers, _date_option)
     options.add_argument("--extract", required=True, help="a full customer extract as Parquet")
 
-    options = command("merge-orders", _merge_orders)
+    options = command("merge-orders", commands.merge_orders, _date_option)
     options.add_argument("--updates", required=True, help="the order change log as Parquet")
-    options.add_argument(
-        "--totals-until", type=date.fromisoformat, help="also keep customer totals of the orders up to this fixed date"
-    )
 
-    command("merged-profile", _merged_profile, _date_option)
+    command("merged-profile", commands.publish_profile)
 
-    options = command("gate-orders", _gate_orders, _date_option)
+    options = command("gate-orders", commands.gate_orders, _date_option)
     options.add_argument("--load", required=True, help="a name for this load; repeating it changes nothing")
     options.add_argument("--new-orders", help="orders that no earlier load has seen, as Parquet")
 
-    options = command("erase", _erase)
+    options = command("erase", commands.erase_accounts)
     options.add_argument("--change-log", required=True, help="the bronze table that tells which accounts are closed")
     options.add_argument("--remove-from", nargs="+", default=[], help="bronze tables that lose those accounts' rows")
     options.add_argument("--detach-in", nargs="+", default=[], help="bronze tables that keep them without the id")
 
-    options = command("stream", _stream, _date_option)
+    options = command("stream", commands.run_stream)
     options.add_argument("name", choices=STREAMS)
+    options.add_argument("--as-of", type=date.fromisoformat, help="replay as of this date; default: run live")
     options.add_argument("--inbox", required=True, help="the folder into which Parquet files are delivered")
     options.add_argument("--contact-inbox", help="the folder of campaign documents, for conversions")
     options.add_argument("--every", help='keep running at this interval, such as "5 minutes"; default: run once')
 
-    options = command("query", _query)
+    options = command("query", commands.run_query)
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     options.add_argument("--extracts", help="a folder with one <table>.parquet per table; default: the landing zone")
     options.add_argument("--as-of", type=date.fromisoformat, help="default: today in UTC")
     options.add_argument("--output", help="a new folder for the result; default: show its first rows")
     options.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
 
-    commands.add_parser("list", help="List the named queries.")
+    subparsers.add_parser("list", help="List the named queries.")
     return parser
 
 
@@ -136,12 +118,8 @@ def _common_options(options: ArgumentParser) -> None:
     options.add_argument("--log-level", choices=("INFO", "WARNING"), default="INFO", help="INFO shows row previews")
 
 
-def _today() -> date:
-    return datetime.now(timezone.utc).date()
-
-
 def _date_option(options: ArgumentParser) -> None:
-    options.add_argument("--as-of", type=date.fromisoformat, default=_today(), help="default: today in UTC")
+    options.add_argument("--as-of", type=date.fromisoformat, default=today(), help="default: today in UTC")
 
 
 def _shrink_option(options: ArgumentParser) -> None:
@@ -152,6 +130,7 @@ def _source_options(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--jdbc-url", help=f"credentials are read from {' and '.join(CREDENTIAL_VARIABLES.values())}")
     source.add_argument("--extracts", help="a folder with source_catalog.parquet and a raw_<table>.parquet per table")
+    options.add_argument("--jdbc-property", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
     options.add_argument("--databases", nargs="+", default=config.SOURCE_DATABASES)
     options.add_argument("--catalog-table", default=JdbcSource.catalog_table, help="the source's list of its tables")
     options.add_argument("--ranges", type=int, default=JdbcSource.ranges, help="connections per table")
@@ -176,177 +155,3 @@ def _job_options(options: ArgumentParser) -> None:
     for name in ("--job-name", "--input-database", "--output-database", "--target-path"):
         options.add_argument(name, help="default: that of the environment")
     options.add_argument("--atomic", action="store_true", help="keep the earlier tables readable until all are written")
-
-
-def _environment(args: Namespace) -> Environment:
-    return Environment(args.env, args.root, args.prefix)
-
-
-def _source(spark: SparkSession, args: Namespace) -> RelationalSource:
-    if args.extracts:
-        return Extracts(spark, args.extracts)
-    return JdbcSource(
-        spark, args.jdbc_url, ranges=args.ranges, split_columns=dict(args.split), catalog_table=args.catalog_table
-    )
-
-
-def _collections(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:
-    return {name: read_collection(spark, path, args.collection_format) for name, path in args.collection}
-
-
-def _job_config(defaults: JobConfig, args: Namespace) -> JobConfig:
-    given = {name: getattr(args, name) for name in vars(defaults) if getattr(args, name) is not None}
-    return replace(defaults, **given)
-
-
-def _parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return schemas.conform(spark.read.parquet(path), schema, path)
-
-
-def _bronze(spark: SparkSession, args: Namespace, name: str, schema: StructType) -> DataFrame:
-    return read_table(spark, _environment(args).bronze.table(name), schema)
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Land all sources, register bronze, and publish silver and gold."""
-    refresh(
-        spark,
-        _environment(args),
-        _source(spark, args),
-        _collections(spark, args),
-        args.as_of,
-        args.databases,
-        count_tolerance=args.count_tolerance,
-        on_conflict=args.on_conflict,
-    )
-
-
-def _ingest_databases(spark: SparkSession, args: Namespace) -> None:
-    """Land every table of the source databases as Parquet."""
-    source, zone = _source(spark, args), _environment(args).bronze
-    ingest.ingest_databases(
-        spark, source, zone, args.databases, table_types=args.table_types, count_tolerance=args.count_tolerance
-    )
-
-
-def _ingest_collections(spark: SparkSession, args: Namespace) -> None:
-    """Land document collections as Parquet, with a column per attribute."""
-    if not args.collection:
-        raise SystemExit("name at least one --collection")
-    ingest.ingest_collections(spark, _collections(spark, args), _environment(args).bronze, on_conflict=args.on_conflict)
-
-
-def _crawl(spark: SparkSession, args: Namespace) -> None:
-    """Register the landed folders as bronze tables."""
-    bronze = _environment(args).bronze
-    landing_zone = [bronze.folder(config.RELATIONAL_FOLDER), bronze.folder(config.DOCUMENT_FOLDER)]
-    crawl(spark, args.folders or landing_zone, bronze)
-
-
-def _silver(spark: SparkSession, args: Namespace) -> None:
-    """Publish the cleaned customers and the valid orders."""
-    job = _job_config(_environment(args).silver_job(args.as_of), args)
-    silver.run_silver(spark, job, email_policy=args.email_policy)
-
-
-def _gold(spark: SparkSession, args: Namespace) -> None:
-    """Publish the order fact and the customer profile."""
-    gold.run_gold(spark, _job_config(_environment(args).gold_job(args.as_of), args))
-
-
-def _verify(spark: SparkSession, args: Namespace) -> None:
-    """Fail unless the published silver and gold orders add up to bronze in every month."""
-    wrong = check_layers(spark, _environment(args), args.as_of).where("NOT agrees").drop("agrees").collect()
-    if wrong:
-        raise SystemExit("\n".join(["these months do not add up:", *map(str, wrong)]))
-
-
-def _order_months(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the recent months of the month-partitioned silver orders."""
-    layer = _environment(args).silver
-    accepted = read_table(spark, layer.table("customers"))
-    valid = silver.validate_orders(_bronze(spark, args, "orders", schemas.ORDERS), accepted, args.as_of)
-    silver.publish_order_months(valid, layer, "monthly_orders", args.since)
-
-
-def _merge_customers(spark: SparkSession, args: Namespace) -> None:
-    """Merge a full customer extract into the stored table, writing only what changed."""
-    table = customer_merge.customer_table(spark, _environment(args).silver)
-    merge = customer_merge.merge_extract if table.exists else customer_merge.start_customers
-    merge(table, _parquet(spark, args.extract, schemas.CUSTOMERS), args.as_of)
-
-
-def _merge_orders(spark: SparkSession, args: Namespace) -> None:
-    """Apply the new batches of the order change log, and keep the customer totals in step."""
-    env = _environment(args)
-    merged = order_merge.order_table(spark, env.bronze)
-    order_merge.start_orders(merged, _bronze(spark, args, "orders", schemas.ORDERS))
-    order_merge.merge_updates(merged, _parquet(spark, args.updates, schemas.ORDER_UPDATES))
-    if args.totals_until:
-        order_merge.update_totals(order_merge.totals_table(spark, env.gold), merged, args.totals_until)
-
-
-def _merged_profile(spark: SparkSession, args: Namespace) -> None:
-    """Publish the customer profile from the merged customers and the kept totals, without reading an order."""
-    publish_merged_profile(spark, _environment(args), args.as_of)
-
-
-def _gate_orders(spark: SparkSession, args: Namespace) -> None:
-    """Accept the orders of known customers, hold back the others, and release those whose customer has come."""
-    arrived = None
-    if args.new_orders:
-        arrived = silver.countable_orders(_parquet(spark, args.new_orders, schemas.ORDERS), args.as_of)
-    gate = OrderGate(spark, _environment(args).silver)
-    gate.load(args.load, _bronze(spark, args, "customers", schemas.CUSTOMERS), arrived)
-
-
-def _erase(spark: SparkSession, args: Namespace) -> None:
-    """Erase closed accounts from landed tables."""
-    bronze = _environment(args).bronze
-    erasure.erase_accounts(
-        spark, bronze, change_log=args.change_log, remove_from=args.remove_from, detach_in=args.detach_in
-    )
-
-
-def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a table current from arriving files. It resumes where the last run stopped."""
-    env, inbox, timing = _environment(args), Inbox(args.inbox), (args.as_of, args.every)
-    match args.name:
-        case "customers":
-            job = customers.clean_arriving_customers(spark, inbox, env.silver, args.every)
-        case "change-log":
-            job = customers.follow_change_log(spark, inbox, env.silver, args.every)
-        case "order-fact":
-            job = orders.enrich_arriving_orders(spark, inbox, env, *timing)
-        case "daily-revenue":
-            job = orders.track_daily_revenue(spark, inbox, env.gold, *timing)
-        case "customer-totals":
-            job = orders.track_customer_totals(spark, inbox, env.gold, *timing)
-        case "spells":
-            job = orders.track_activity_spells(spark, inbox, env.gold, *timing)
-        case "conversions" if args.contact_inbox:
-            job = conversions.track_conversions(spark, Inbox(args.contact_inbox), inbox, env.gold, *timing)
-        case _:
-            raise SystemExit("conversions needs --contact-inbox")
-    job.query.awaitTermination()
-
-
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query. With --root, it reads that environment's landing zone and publishes its tables there."""
-    query = named_queries()[args.name]
-    parameters = inspect.signature(query).parameters
-    if not (args.extracts or args.root):
-        raise SystemExit("give --extracts or --root")
-    if args.as_of and "as_of" not in parameters:
-        raise SystemExit(f"{args.name} does not take --as-of")
-    if args.extracts and args.root and "env" not in parameters:
-        raise SystemExit(f"{args.name} publishes nothing under --root")
-
-    env = _environment(args) if args.root else None
-    offered = {"as_of": args.as_of or _today(), "env": env}
-    taken = {name: value for name, value in offered.items() if name in parameters}
-    result = query(spark, args.extracts or env.bronze.path, **taken)
-    if args.output:
-        write_files(result, args.output, file_format=args.format, mode="error")
-    else:
-        result.show(truncate=40)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,11 @@ AsOf = date | Column
 
 EPOCH = date(1970, 1, 1)
 HOUR_SECONDS = 3600
-DAY_SECONDS = 24 * HOUR_SECONDS
+
+
+def today() -> date:
+    """The date in UTC."""
+    return datetime.now(timezone.utc).date()
 
 
 def midnight(day: AsOf) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -58,14 +58,17 @@ def crawl(spark: SparkSession, folders: Sequence[str], layer: Layer) -> list[Cra
 
     A table has the columns of all its files, whose footers Spark merges in parallel, and every partition is read with
     that schema. Changed schemas are updated. A table whose folder has vanished keeps its last schema and is marked
-    as deprecated until the folder comes back. Tables that lie outside ``folders`` are left alone.
+    as deprecated until the folder comes back. Tables that lie outside ``folders`` are left alone, unless a folder
+    is found that has their name.
     """
     catalog.ensure_database(spark, layer)
     roots = [storage.qualified(spark, folder) for folder in folders]
-    found = _named([table for root in roots for table in _table_folders(spark, root)])
+    known = catalog.table_names(spark, layer.database)
+    entries = dict(zip(known, run_concurrently(spark, lambda name: catalog.describe(spark, layer.table(name)), known)))
+    found = _named([table for root in roots for table in _table_folders(spark, root)], entries)
 
     def update(name: str) -> CrawledTable | None:
-        entry = catalog.describe(spark, layer.table(name))
+        entry = entries.get(name)
         old_types = dict(entry.columns) if entry else {}
         if name in found:
             path, partition_by = found[name]
@@ -78,8 +81,7 @@ def crawl(spark: SparkSession, folders: Sequence[str], layer: Layer) -> list[Cra
             return CrawledTable(name, old_types, old_types, deprecated=True)
         return None
 
-    names = sorted({*found, *catalog.table_names(spark, layer.database)})
-    crawled = [table for table in run_concurrently(spark, update, names) if table]
+    crawled = [table for table in run_concurrently(spark, update, sorted({*found, *known})) if table]
     for table in crawled:
         changes = [f"{drift.column} {drift.kind}" for drift in table.drift() if drift.kind != "same"]
         log.info("%s: %s", table.name, "deprecated" if table.deprecated else ", ".join(changes) or "unchanged")
@@ -108,11 +110,15 @@ def _partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...] | No
     return None
 
 
-def _named(folders: Sequence[TableFolder]) -> dict[str, TableFolder]:
-    """Name each table after its folder. Where that name is taken, its parent folders go in front."""
-    named: dict[str, TableFolder] = {}
-    for folder in dict.fromkeys(folders):
-        *parents, name = [re.sub("[^a-z0-9]", "_", part) for part in folder.path.lower().split("/")]
+def _named(folders: Sequence[TableFolder], entries: Mapping[str, catalog.TableEntry]) -> dict[str, TableFolder]:
+    """Name each table after its folder. Where that name is taken, its parent folders go in front.
+
+    A registered folder keeps its name, so a namesake that appears in another database does not take over its readers.
+    """
+    unnamed = {folder.path: folder for folder in folders}
+    named = {name: unnamed.pop(entry.location) for name, entry in entries.items() if entry.location in unnamed}
+    for path, folder in unnamed.items():
+        *parents, name = [re.sub("[^a-z0-9]", "_", part) for part in path.lower().split("/")]
         while name in named:
             name = f"{parents.pop()}_{name}"
         named[name] = folder

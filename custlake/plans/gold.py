@@ -20,6 +20,7 @@ from custlake.session import run_concurrently
 from custlake.sinks.catalog import read_table
 from custlake.sinks.files import Report, Written, log_preview
 from custlake.sinks.release import Release, require_one_release
+from custlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +104,7 @@ def order_fact_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: A
     """
     details = lookup_join(customers.select("customer_id", *FACT_DETAILS), record_counts(customers), "customer_id")
     orders = spread(countable_orders(raw_orders, as_of))
-    enriched = lookup_join(orders, details, "customer_id", keys_like=raw_orders)
+    enriched = lookup_join(orders, materialize(details, "fact-details"), "customer_id", keys_like=raw_orders)
     return _as_fact(enriched.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records"))))
 
 

@@ -102,9 +102,9 @@ def silver_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 def gold_order_fact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every silver order with its customer's key, name, e-mail and country."""
-    data, env = Extracts(spark, data_dir), scratch_environment(spark)
-    customers = published(silver.standardise_customers(data.customers), env.silver, "customers")
-    return published(gold.order_fact_from_bronze(data.orders, customers, as_of), env.gold, "order_fact")
+    data = Extracts(spark, data_dir)
+    fact = gold.order_fact_from_bronze(data.orders, silver.standardise_customers(data.customers), as_of)
+    return published(fact, scratch_environment(spark).gold, "order_fact")
 
 
 def gold_customer_profile(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -18,7 +18,7 @@ from custlake.plans.silver import PURCHASE_COLUMNS
 from custlake.sinks.incremental import IncrementalTable
 from custlake.streaming.orders import countable_arrivals
 from custlake.streaming.runner import Inbox, StreamJob, start
-from custlake.workspace import staged
+from custlake.workspace import materialize
 
 CONTACT_COLUMNS = ("contact_id", "customer_id", "campaign", "sent_at")
 
@@ -49,11 +49,9 @@ def track_conversions(
         events.apply(batch_id, batch.sortWithinPartitions("week"))
         new = events.changes(batch_id)
         nearby = _within_a_week(events.read(), new)
-        with (
-            staged(_affected_contacts(nearby, new), "affected-contacts") as affected,
-            staged(_possible_responses(nearby, affected), "possible-responses") as responses,
-        ):
-            conversions.apply(batch_id, _first_responses(affected, responses))
+        affected = materialize(_affected_contacts(nearby, new), "affected-contacts")
+        responses = materialize(_possible_responses(nearby, affected), "possible-responses")
+        conversions.apply(batch_id, _first_responses(affected, responses))
 
     return start(arriving, conversions, store, every)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from custlake.functions.dates import midnight
 from custlake.sinks.incremental import IncrementalTable
+from custlake.workspace import scratch_scope
 
 # State without a watermark outgrows the heap, so it is kept in RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
@@ -81,7 +82,8 @@ def start(
         if table.has(batch_id):
             # The state only moves on if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
-        else:
+            return
+        with scratch_scope(changes.sparkSession):
             store(batch, batch_id)
 
     writer = changes.writeStream.outputMode("update").foreachBatch(store_once)

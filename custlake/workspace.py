@@ -10,6 +10,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from custlake import storage
 from custlake.config import Environment
 
 _own_folders: set[str] = set()
+_scope: ContextVar[set[str]] = ContextVar("scratch folders of the innermost scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,23 @@ def new_folder(parent: str, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    return new_folder(f"{shared_folder(spark)}/custlake", label)
+    """Name a folder that lasts until the enclosing :func:`scratch_scope` ends, or until :func:`discard_scratch`."""
+    folder = new_folder(f"{shared_folder(spark)}/custlake", label)
+    _scope.get(set()).add(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, so that a long-running job leaves none."""
+    made: set[str] = set()
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made & _own_folders:
+            discard(spark, folder)
 
 
 def scratch_environment(spark: SparkSession, name: str = "dev") -> Environment:

@@ -73,7 +73,21 @@ def test_order_changes_and_totals_resume_after_stops(spark, env):
     assert file_states(env.root) == files
     assert set(bag(orders.read(), *schemas.ORDER_COLUMNS)) == {order(1, 1, amount="7.00"), order(3, 4), order(None, 3)}
     assert bag(totals.read()) == bag(gold.order_totals(silver.countable_orders(orders.read(), JULY_END)))
-    assert set(bag(totals.changes(), "batch", "customer_id", "total_orders")) == {("1", 1, 1), ("2", 2, 0), ("2", 4, 1)}
+    altered = bag(order_merge.totals_per_batch(totals), "batch_no", "customer_id", "total_orders")
+    assert set(altered) == {(1, 1, 1), (2, 2, 0), (2, 4, 1)}
+
+
+def test_totals_take_in_the_orders_that_a_later_date_makes_due(spark, env):
+    orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
+    extract = [order(1, 1), order(2, 1, "2025-06-30 10:00"), order(3, 2, "2025-06-30"), order(4, 3, "2025-07-31")]
+    order_merge.start_orders(orders, table(spark, schemas.ORDERS, [*extract, order(5, 4, "2025-08-01")]))
+    for as_of in (AS_OF, JULY_END, JULY_END):
+        order_merge.update_totals(totals, orders, as_of)
+        assert bag(totals.read()) == bag(gold.order_totals(silver.countable_orders(orders.read(), as_of)))
+
+    assert values(totals.changes(totals.batches[-1]), "customer_id") == [1, 3]
+    with pytest.raises(ValueError, match="until 2025-07-31"):
+        order_merge.update_totals(totals, orders, AS_OF)
 
 
 def test_held_orders_are_released_exactly_once(spark, env):

@@ -5,6 +5,7 @@ import shutil
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlake import Environment, schemas
 from custlake.cli import main
@@ -12,6 +13,7 @@ from custlake.definitions import definition
 from custlake.queries import named_queries
 from custlake.schemas import ORDER_COLUMNS
 from custlake.sinks import catalog
+from custlake.sinks.release import ShrunkTableError
 from custlake.sinks.tables import publish
 from tests.helpers import assert_matches_sql, customer, order, revision, table, values
 
@@ -39,11 +41,12 @@ def test_the_jobs_one_by_one(spark, lake, odd_data, tmp_path):
     run(lake, "ingest-collections", "--collection", f"Support={odd_data}/support_docs.parquet")
     run(lake, "crawl")
     run(lake, "silver", *DATE)
-    run(lake, "gold", *DATE, "--output-database", f"{lake.prefix}_marts", "--target-path", str(tmp_path / "marts"))
+    databases = ["--input-database", lake.silver.database, "--output-database", f"{lake.prefix}_marts"]
+    main(["gold", "--job-name", "marts", *databases, "--target-path", str(tmp_path / "marts"), *DATE])
     run(lake, "order-months", *DATE)
-    run(lake, "merge-orders", "--updates", f"{odd_data}/order_updates.parquet", "--totals-until", "2025-07-31")
+    run(lake, "merge-orders", "--updates", f"{odd_data}/order_updates.parquet", "--as-of", "2025-07-31")
     run(lake, "merge-customers", "--extract", f"{odd_data}/raw_customers.parquet", *DATE)
-    run(lake, "merged-profile", "--as-of", "2025-07-31")
+    run(lake, "merged-profile")
 
     assert catalog.table_names(spark, lake.bronze.database)[:2] == ["customers", "merged_orders"]
     results = {
@@ -67,6 +70,8 @@ def test_a_refreshed_environment_can_be_verified_and_queried(spark, lake, odd_da
     assert_matches_sql(spark.read.parquet(str(tmp_path / "cohorts")), definition("cohort_retention"), odd_data)
     with pytest.raises(ValueError, match="bronze tables of prod"):
         run(lake, "query", "qa_environment_sample", "--extracts", odd_data)
+    with pytest.raises(ShrunkTableError):
+        run(lake, "refresh", "--extracts", odd_data, "--max-shrink", "0.1", "--as-of", "2023-01-01")
 
 
 def test_gating_orders_and_erasing_accounts(spark, lake):
@@ -95,6 +100,13 @@ def test_a_stream(spark, lake, odd_data, tmp_path):
     assert_matches_sql(spark.table(lake.silver.table("customer_records")), definition("silver_customers"), odd_data)
 
 
+def test_a_stream_without_a_date_counts_the_orders_of_today(spark, lake, tmp_path):
+    orders = table(spark, schemas.ORDERS, [order()]).withColumn("order_date", F.localtimestamp())
+    orders.write.parquet(str(tmp_path / "inbox"))
+    run(lake, "stream", "daily-revenue", "--inbox", str(tmp_path / "inbox"))
+    assert values(spark.table(lake.gold.table("daily_revenue")), "order_count") == [1]
+
+
 def test_a_query_is_saved_or_published(spark, lake, odd_data, tmp_path):
     main(["query", "rfm_scores", *DATE, "--extracts", odd_data, "--output", str(tmp_path / "scores")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "scores")), definition("rfm_scores"), odd_data)

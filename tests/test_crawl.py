@@ -33,6 +33,14 @@ def test_each_folder_of_data_files_becomes_a_table(spark, zone, tmp_path):
     assert file_states(tmp_path) == files
 
 
+def test_a_new_namesake_does_not_take_over_a_table(spark, zone):
+    land(spark, zone, "B/people")
+    crawl(spark, [zone.path], zone)
+    land(spark, zone, "A/people", rows=[(2,)])
+    assert [found.name for found in crawl(spark, [zone.path], zone)] == ["a_people", "people"]
+    assert values(spark.table(zone.table("people")), "id") == [1]
+
+
 def test_changed_files_and_schemas_are_picked_up(spark, zone):
     land(spark, zone, "t", "id int, zip int, phone string", [(1, 2, "x")])
     crawl(spark, [zone.path], zone)

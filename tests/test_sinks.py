@@ -13,7 +13,7 @@ from custlake.sinks import catalog
 from custlake.sinks.files import WRITE_OPTIONS, log_preview, write_files
 from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish, replace_partitions
-from tests.helpers import bag, file_states, local, moment, stopping, table, values
+from tests.helpers import bag, file_states, moment, stopping, table, values
 
 # Made up to break naive writers.
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "#", "\t🌿"]

@@ -11,6 +11,7 @@ from custlake.sinks.tables import publish
 from custlake.sources.extracts import Extracts
 from custlake.streaming import conversions, customers, orders
 from custlake.streaming.runner import STATE_SETTINGS, Inbox
+from custlake.workspace import shared_folder
 from tests.helpers import AS_OF, arrow_table, assert_matches_sql, bag, moment, order, revision, stopping, values
 
 
@@ -153,3 +154,4 @@ def test_conversions_whichever_side_comes_first(spark, env, tmp_path, order_file
     order_files.add(order(6, 1, "2025-03-07"))
     order_files.add(order(None))
     assert bag(stop_and_resume(start, "conversions"), "contact_id", "order_id") == {(1, 4): 1, (3, 2): 1}
+    assert not storage.glob(spark, f"{shared_folder(spark)}/custlake/affected-contacts-*")
