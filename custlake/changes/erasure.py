@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 # While a table is served from a stand-in folder, this property holds the folder that it is to return to.
 HOME_PROPERTY = "custlake.erasure.home"
 
+_CLOSED = "_closed"
+
 
 class Erased(NamedTuple):
     table: str
@@ -55,21 +57,27 @@ def erase_accounts(
 
 
 def _erase_table(rows: DataFrame, closed: DataFrame, layer: Layer, name: str, keep_rows: bool) -> Erased:
-    marked = lookup_join(rows, closed.withColumn("_closed", F.lit(True)), "customer_id", "left")
-    erased = Erased(name, *marked.agg(F.count("*"), F.count("_closed")).first())
-    is_open = F.isnull("_closed")
-    if keep_rows:
-        kept = marked.withColumn("customer_id", F.when(is_open, F.col("customer_id")))
-    else:
-        kept = marked.where(is_open)
+    closed = closed.withColumn(_CLOSED, F.lit(True))
+    per_account = rows.groupBy("customer_id").count().join(closed, "customer_id", "left")
+    counts = per_account.agg(F.sum("count"), F.sum(F.when(F.col(_CLOSED), F.col("count")))).first()
+    erased = Erased(name, *[count or 0 for count in counts])
 
     entry = catalog.describe(rows.sparkSession, layer.table(name))
     if erased.rows_affected or entry.properties.get(HOME_PROPERTY):
-        _rewrite(kept.select(*map(quoted, rows.columns)), layer, name, entry)
+        _rewrite(_without_accounts(rows, closed, keep_rows), layer, name, entry)
     log.info("%s: %d of %d rows belonged to closed accounts", name, erased.rows_affected, erased.rows_before)
     return erased
 
 
+def _without_accounts(rows: DataFrame, closed: DataFrame, keep_rows: bool) -> DataFrame:
+    marked, is_open = lookup_join(rows, closed, "customer_id", "left"), F.isnull(_CLOSED)
+    if keep_rows:
+        kept = marked.withColumn("customer_id", F.when(is_open, F.col("customer_id")))
+    else:
+        kept = marked.where(is_open)
+    return kept.select(*map(quoted, rows.columns))
+
+
 def _rewrite(rows: DataFrame, layer: Layer, name: str, entry: catalog.TableEntry) -> None:
     """Overwrite a table's own folder with ``rows`` that are read from it.
 

@@ -49,7 +49,7 @@ def merge_updates(orders: IncrementalTable, updates: DataFrame) -> None:
 def _winning_entries(orders: IncrementalTable, batch: DataFrame) -> DataFrame:
     """Each order's latest entry, unless a later change has been applied before. That includes a later delete."""
     entries = batch.where(F.isnotnull("order_id"))
-    applied = orders.read(with_removed=True).where(F.isnotnull("update_id"))
+    applied = orders.unmerged().where(F.isnotnull("update_id"))
     touched = entries.select("order_id").distinct()
     rivals = applied.select("order_id", "changed_at", "update_id").join(touched, "order_id")
     latest = [F.desc("changed_at"), F.desc("update_id"), F.asc_nulls_first("batch_no")]
@@ -62,25 +62,16 @@ def counted_until(totals: IncrementalTable) -> date:
 
 
 def update_totals(totals: IncrementalTable, orders: IncrementalTable, as_of: date) -> None:
-    """Bring the totals forward to ``as_of``, and then up to the orders, one batch at a time.
-
-    A removed order can move a first or last date, which no running figure could undo. The totals of the customers
-    that a step touches are therefore counted afresh; all other customers are neither grouped nor written.
-    """
+    """Bring the totals forward to ``as_of``, and then up to the orders, one batch at a time."""
     pending = [batch for batch in orders.batches if not totals.has(batch)]
-    settled = orders.before(pending[0]) if pending else orders.read()
-    if not totals.exists:
-        totals.apply(f"{_UNTIL}{as_of}", order_totals(countable_orders(settled, as_of)))
-    elif as_of < counted_until(totals):
-        raise ValueError(f"{totals.view} already counts the orders until {counted_until(totals)}")
-    elif as_of > counted_until(totals):
-        now_due = countable_orders(settled, as_of).where(F.col("order_date") > midnight(counted_until(totals)))
-        _recount(totals, f"{_UNTIL}{as_of}", now_due, countable_orders(settled, as_of))
+    if not totals.exists or as_of != counted_until(totals):
+        _move_to(as_of, totals, orders.before(pending[0]) if pending else orders.read())
 
     for batch in pending:
-        changed = orders.changes(batch).select("order_id", "customer_id")
-        replaced = lookup_join(orders.before(batch).select(changed.columns), changed, "order_id", "left_semi")
-        _recount(totals, batch, stack([changed, replaced]), countable_orders(orders.after(batch), as_of))
+        # Earlier forms of a changed order count too, since it may have left a customer.
+        every_form = orders.unmerged(until=batch).select("order_id", "customer_id")
+        touching = lookup_join(every_form, orders.changes(batch).select("order_id"), "order_id", "left_semi")
+        _recount(totals, batch, touching, countable_orders(orders.after(batch), as_of), keys_like=every_form)
 
 
 def totals_per_batch(totals: IncrementalTable) -> DataFrame:
@@ -89,10 +80,29 @@ def totals_per_batch(totals: IncrementalTable) -> DataFrame:
     return altered.select(F.col("batch").try_cast("int").alias("batch_no"), "customer_id", *TOTALS)
 
 
-def _recount(totals: IncrementalTable, batch: str, touching: DataFrame, countable: DataFrame) -> None:
-    """Store, as ``batch``, the changed totals of the customers that the ``touching`` rows name."""
+def _move_to(as_of: date, totals: IncrementalTable, orders: DataFrame) -> None:
+    """Start the totals of ``orders``, or take in those orders whose date has come since the totals were counted."""
+    batch, countable = f"{_UNTIL}{as_of}", countable_orders(orders, as_of)
+    if not totals.exists:
+        totals.apply(batch, order_totals(countable))
+        return
+    earlier = counted_until(totals)
+    if as_of < earlier:
+        raise ValueError(f"{totals.view} already counts the orders until {earlier}")
+    _recount(totals, batch, countable.where(F.col("order_date") > midnight(earlier)), countable)
+
+
+def _recount(
+    totals: IncrementalTable, batch: str, touching: DataFrame, countable: DataFrame, keys_like: DataFrame | None = None
+) -> None:
+    """Store, as ``batch``, the changed totals of the customers that the ``touching`` rows name.
+
+    A removed order can move a first or last date, which no running figure could undo. These customers are therefore
+    counted afresh; all others are neither grouped nor written.
+    """
     with staged(touching.select("customer_id").dropna().distinct(), "touched-customers") as touched:
-        fresh = order_totals(lookup_join(countable.select(*PURCHASE_COLUMNS), touched, "customer_id", "left_semi"))
+        orders = countable.select(*PURCHASE_COLUMNS)
+        fresh = order_totals(lookup_join(orders, touched, "customer_id", "left_semi", keys_like=keys_like))
         stored = totals.read().join(touched, "customer_id", "left_semi")
         totals.apply(batch, _differing(fresh, stored), removed=F.col("total_orders") == 0)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from custlake import storage
 from custlake.config import Layer, quoted
+from custlake.operators.skew import lookup_join
 from custlake.sinks import catalog
 from custlake.sinks.files import write_files
 
@@ -36,8 +37,9 @@ class IncrementalTable:
     only state: a new process, even with an empty catalog, picks up where the last one stopped. There must be one
     writer at a time.
 
-    Reading is an anti join of the stored rows with the keys changed since. Spark broadcasts those while they are few
-    and otherwise splits skewed partitions. A fresh snapshot every so many batches keeps them from piling up.
+    Reading looks each stored row up among the keys changed since the snapshot. Spark broadcasts those while they are
+    few. Beyond that, :meth:`read` salts hot keys, and the view leaves it to Spark to split skewed partitions. A fresh
+    snapshot every so many batches keeps the changes from piling up.
     """
 
     def __init__(
@@ -88,19 +90,26 @@ class IncrementalTable:
             return
         self._commit(str(batch), rows.withColumn(REMOVED, F.lit(False) if removed is None else removed))
         if self._key and len(self._needed(self._versions)) > self._batches_per_snapshot:
-            self._commit(SNAPSHOT, self.read(with_removed=True))
+            self._commit(SNAPSHOT, self._merged(self._versions))
 
-    def read(self, *, with_removed: bool = False) -> DataFrame:
-        """The current rows; if asked, also those that record a removal, flagged in the column ``REMOVED``."""
-        return self._spark.sql(self._merged(self._versions, with_removed))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._live(self._versions)
 
     def before(self, batch: object) -> DataFrame:
         """The table as it stood just before ``batch``."""
-        return self._spark.sql(self._merged(self._versions[: self._position(batch)]))
+        return self._live(self._versions[: self._position(batch)])
 
     def after(self, batch: object) -> DataFrame:
         """The table as ``batch`` left it."""
-        return self._spark.sql(self._merged(self._versions[: self._position(batch) + 1]))
+        return self._live(self._versions[: self._position(batch) + 1])
+
+    def unmerged(self, until: object | None = None) -> DataFrame:
+        """All rows stored since the last snapshot, even replaced and removed ones, which takes no join to read.
+
+        Given a batch, they are those that were stored when it had just been applied.
+        """
+        return self._unmerged(self._versions if until is None else self._versions[: self._position(until) + 1])
 
     def changes(self, batch: object | None = None) -> DataFrame:
         """The rows that one batch wrote, or all batches, with the further columns ``batch`` and ``REMOVED``."""
@@ -117,17 +126,35 @@ class IncrementalTable:
     def _folder(self, version: Version) -> str:
         return f"{self.path}/version={version.number}/batch={version.batch}"
 
-    @staticmethod
-    def _needed(versions: list[Version]) -> list[Version]:
+    def _needed(self, versions: list[Version]) -> list[Version]:
         """The last snapshot and everything after it."""
+        if not versions:
+            raise ValueError(f"nothing has been stored in {self.path} yet")
         snapshots = [position for position, version in enumerate(versions) if version.batch == SNAPSHOT]
         return versions[max(snapshots, default=0) :]
 
-    def _merged(self, versions: list[Version], with_removed: bool = False) -> str:
-        if not versions:
-            raise ValueError(f"nothing has been stored in {self.path} yet")
-        first, last = self._needed(versions)[0].number, versions[-1].number
-        columns = ", ".join(quoted(name) for name in self._schema.names if with_removed or name != REMOVED)
+    def _unmerged(self, versions: list[Version]) -> DataFrame:
+        needed = self._needed(versions)
+        return self._spark.table(self._stored).where(F.col("version").between(needed[0].number, needed[-1].number))
+
+    def _merged(self, versions: list[Version]) -> DataFrame:
+        """Each key's rows from the last version that mentions it, even if they record its removal."""
+        rows, (first, *later) = self._unmerged(versions), self._needed(versions)
+        if not (self._key and later):
+            return rows
+        version = F.col("version")
+        newest = rows.where(version > first.number).groupBy(self._key).agg(F.max(version).alias("_newest"))
+        return lookup_join(rows, newest, self._key, "left").where(version == F.coalesce("_newest", version))
+
+    def _live(self, versions: list[Version]) -> DataFrame:
+        return self._merged(versions).where(~F.col(REMOVED)).select(self._columns())
+
+    def _columns(self) -> list[str]:
+        return [quoted(name) for name in self._schema.names if name != REMOVED]
+
+    def _view_text(self) -> str:
+        """SQL for the rows that :meth:`read` gives."""
+        first, last = self._needed(self._versions)[0].number, self._versions[-1].number
         source = f"{self._stored} stored"
         if self._key and last > first:
             key = quoted(self._key)
@@ -136,8 +163,8 @@ class IncrementalTable:
                     SELECT {key}, max(version) AS version FROM {self._stored}
                     WHERE version BETWEEN {first + 1} AND {last} GROUP BY {key}
                 ) newer ON newer.{key} = stored.{key} AND newer.version > stored.version"""
-        live = "" if with_removed else f"AND NOT {REMOVED}"
-        return f"SELECT {columns} FROM {source} WHERE stored.version BETWEEN {first} AND {last} {live}"
+        columns = ", ".join(self._columns())
+        return f"SELECT {columns} FROM {source} WHERE stored.version BETWEEN {first} AND {last} AND NOT {REMOVED}"
 
     def _commit(self, batch: str, rows: DataFrame) -> None:
         version = Version(self._versions[-1].number + 1 if self._versions else 0, batch)
@@ -163,4 +190,4 @@ class IncrementalTable:
         self._spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {partitions}")
         # Altering a view is one catalog operation, whereas replacing it drops it first.
         verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE"
-        self._spark.sql(f"{verb} VIEW {self.view} AS {self._merged(self._versions)}")
+        self._spark.sql(f"{verb} VIEW {self.view} AS {self._view_text()}")

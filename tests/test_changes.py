@@ -9,6 +9,7 @@ from custlake.changes import customer_merge, erasure, order_merge
 from custlake.changes.late_orders import OrderGate
 from custlake.plans import gold, silver
 from custlake.sinks import catalog
+from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish
 from tests.helpers import AS_OF, bag, customer, file_states, moment, order, revision, stopping, table, values
 
@@ -77,6 +78,16 @@ def test_order_changes_and_totals_resume_after_stops(spark, env):
     assert set(altered) == {(1, 1, 1), (2, 2, 0), (2, 4, 1)}
 
 
+def test_totals_catch_up_across_a_snapshot_of_the_orders(spark, env):
+    orders = IncrementalTable(spark, env.bronze, "orders", "order_id", batches_per_snapshot=1)
+    totals = order_merge.totals_table(spark, env.gold)
+    moved = (1, 1, "update", moment("2025-07-01"), *order(1, customer_id=2))
+    order_merge.start_orders(orders, table(spark, schemas.ORDERS, [order(1, customer_id=1)]))
+    order_merge.merge_updates(orders, table(spark, schemas.ORDER_UPDATES, [moved]))
+    order_merge.update_totals(totals, orders, JULY_END)
+    assert orders.superseded_folders() and values(totals.read(), "customer_id") == [2]
+
+
 def test_totals_take_in_the_orders_that_a_later_date_makes_due(spark, env):
     orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
     extract = [order(1, 1), order(2, 1, "2025-06-30 10:00"), order(3, 2, "2025-06-30"), order(4, 3, "2025-07-31")]

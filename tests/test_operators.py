@@ -16,18 +16,11 @@ from custlake.operators.baskets import frequent_pairs
 from custlake.operators.graphs import ancestors, connected_components
 from custlake.operators.running import Frame, Running, running_overall, running_per_key
 from custlake.operators.similarity import similar_texts
-from tests.helpers import bag, setting, table, values
+from tests.helpers import bag, largest_share, setting, table
 
 START = datetime(1969, 12, 25)
 
 
-def largest_share(rows):
-    """The share of the rows that the busiest task of the last stage handles."""
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        sizes = values(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the key 1 and a tenth have none."""

@@ -13,7 +13,7 @@ from custlake.sinks import catalog
 from custlake.sinks.files import WRITE_OPTIONS, log_preview, write_files
 from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish, replace_partitions
-from tests.helpers import bag, file_states, moment, stopping, table, values
+from tests.helpers import bag, file_states, largest_share, moment, stopping, table, values
 
 # Made up to break naive writers.
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "#", "\t🌿"]
@@ -103,6 +103,13 @@ def test_batches_replace_all_rows_of_their_keys(spark, env, batches_per_snapshot
     assert len(stored.superseded_folders()) == (3 if batches_per_snapshot == 2 else 0)
 
 
+def test_merging_spreads_a_hot_key(spark, env, no_broadcasts):
+    stored = IncrementalTable(spark, env.silver, "t", "key")
+    stored.start(spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"))
+    stored.apply("a", spark.range(1, 2).selectExpr("id AS key", "id"))
+    assert largest_share(stored.read()) < 0.3
+
+
 def test_a_stopped_batch_is_invisible_and_a_new_process_resumes_from_the_files(spark, env):
     stored = IncrementalTable(spark, env.silver, "t")
     stored.apply(1, spark.range(0, 2))
