@@ -1,5 +1,6 @@
 -- needs: gold_customer_profile
-SELECT ['both', 'country', 'segment', 'all'][grouping(country, customer_segment) + 1] AS level, country, customer_segment,
+SELECT ['both', 'country', 'segment', 'all'][grouping(country, customer_segment) + 1] AS level,
+       country, customer_segment,
        count(*) AS profiles, count(DISTINCT customer_id) AS customer_ids,
        coalesce(sum(p.total_orders), 0)::BIGINT AS total_orders,
        coalesce(sum(p.total_spend), 0)::DECIMAL(22, 2) AS total_spend,

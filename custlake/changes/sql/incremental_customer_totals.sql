@@ -19,4 +19,5 @@ SELECT batch_no, customer_id, count(*) FILTER (is_after) AS total_orders,
 FROM counted
 GROUP BY batch_no, customer_id
 HAVING total_orders <> count(*) FILTER (NOT is_after) OR total_spend <> sum(total_amount) FILTER (NOT is_after)
-    OR first_order_date <> min(order_date) FILTER (NOT is_after) OR last_order_date <> max(order_date) FILTER (NOT is_after)
+    OR first_order_date <> min(order_date) FILTER (NOT is_after)
+    OR last_order_date <> max(order_date) FILTER (NOT is_after)

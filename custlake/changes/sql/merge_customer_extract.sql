@@ -1,6 +1,7 @@
 -- needs: customer_extract_diff
 SELECT * EXCLUDE (source_system),
-       if(customer_id IN (SELECT customer_id FROM customer_extract_diff), DATE '2025-06-30', DATE '2025-05-31') AS loaded_on,
+       if(customer_id IN (SELECT customer_id FROM customer_extract_diff), DATE '2025-06-30', DATE '2025-05-31')
+           AS loaded_on,
        false AS is_deleted
 FROM silver_customers
 UNION ALL

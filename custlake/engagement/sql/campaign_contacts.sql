@@ -4,7 +4,8 @@ SELECT contact_id, customer_id, count(path) > 0 AS parsed,
        max(lower(trim(text, ' '))) FILTER (path = '$.channel') AS channel,
        max(moment) FILTER (path = '$.sent_at') AS sent_at,
        max(try_cast(content ->> '$' AS DECIMAL(12, 2)))
-           FILTER (path = '$.cost' AND (number IS NOT NULL OR regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)'))) AS cost,
+           FILTER (path = '$.cost' AND (number IS NOT NULL OR regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)')))
+           AS cost,
        max(text) FILTER (path = '$.offer.code') AS offer_code,
        count(*) FILTER (path = '$.holdout' AND flag) > 0 AS holdout,
        count(*) FILTER (is_response AND text = 'open') > 0 AS opened,

@@ -1,6 +1,7 @@
 -- needs: addressed_contacts, purchases
 SELECT campaign, count(*) FILTER (NOT holdout) AS treated, count(*) FILTER (holdout) AS controls,
-       count(*) FILTER (NOT holdout AND bought) AS treated_buyers, count(*) FILTER (holdout AND bought) AS control_buyers,
+       count(*) FILTER (NOT holdout AND bought) AS treated_buyers,
+       count(*) FILTER (holdout AND bought) AS control_buyers,
        treated_buyers / nullif(treated, 0) AS treated_rate, control_buyers / nullif(controls, 0) AS control_rate,
        treated_rate / nullif(control_rate, 0) AS lift
 FROM (

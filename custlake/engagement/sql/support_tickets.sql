@@ -8,7 +8,8 @@ SELECT ticket_id, customer_id, count(path) > 0 AS parsed,
                 WHEN number = 3 OR text = 'low' THEN 3 END) FILTER (path = '$.priority') AS priority,
        max(number) FILTER (path = '$.rating') AS rating,
        max(flag) FILTER (path = '$.escalated') AS escalated,
-       coalesce(string_agg(text, ',' ORDER BY length(path), path) FILTER (regexp_full_match(path, '\$\.tags(\[\d+\])?')),
+       coalesce(string_agg(text, ',' ORDER BY length(path), path)
+                    FILTER (regexp_full_match(path, '\$\.tags(\[\d+\])?')),
                 max('') FILTER (path = '$.tags' AND kind = 'ARRAY')) AS tags,
        max(text) FILTER (path = '$.agent.team') AS agent_team,
        max(json_array_length(content)::INTEGER) FILTER (path = '$.messages' AND kind = 'ARRAY') AS message_count

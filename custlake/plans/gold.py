@@ -97,14 +97,23 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
     )
 
 
-def order_fact_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
-    """The order fact for orders that have not been through silver, joining them once instead of twice.
+def fact_details(customers: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
+    """What the order fact takes from each silver record, and the number of ``records`` of its id.
+
+    The result is stored, so that Spark chooses the join with the orders from its real size. ``keys_like`` is the
+    stored table that ``customers`` derive from, if they are not one themselves.
+    """
+    details = customers.select("customer_id", *FACT_DETAILS)
+    counted = lookup_join(details, record_counts(details), "customer_id", keys_like=keys_like)
+    return materialize(counted, "fact-details")
+
+
+def order_fact_from_bronze(raw_orders: DataFrame, details: DataFrame, as_of: AsOf) -> DataFrame:
+    """The order fact for orders that have not been through silver, from one join with the :func:`fact_details`.
 
     Silver would copy each order once per record of its customer. Here those copies are made after the join.
     """
-    details = lookup_join(customers.select("customer_id", *FACT_DETAILS), record_counts(customers), "customer_id")
-    orders = spread(countable_orders(raw_orders, as_of))
-    enriched = lookup_join(orders, materialize(details, "fact-details"), "customer_id", keys_like=raw_orders)
+    enriched = lookup_join(spread(countable_orders(raw_orders, as_of)), details, "customer_id", keys_like=raw_orders)
     return _as_fact(enriched.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records"))))
 
 

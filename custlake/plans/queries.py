@@ -103,7 +103,8 @@ def silver_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def gold_order_fact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every silver order with its customer's key, name, e-mail and country."""
     data = Extracts(spark, data_dir)
-    fact = gold.order_fact_from_bronze(data.orders, silver.standardise_customers(data.customers), as_of)
+    details = gold.fact_details(silver.standardise_customers(data.customers), keys_like=data.customers)
+    fact = gold.order_fact_from_bronze(data.orders, details, as_of)
     return published(fact, scratch_environment(spark).gold, "order_fact")
 
 

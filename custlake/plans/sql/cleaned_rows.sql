@@ -6,7 +6,8 @@ SELECT *,
        md5(concat_ws('||', customer_id::VARCHAR, first_name, last_name, email)) AS record_hash
 FROM (
     SELECT origin, revision_id, change_kind, changed_at,
-           customer_id IS NOT NULL AND regexp_full_match(email, '[^@]+@[^@]+[^\n\r\x{85}\x{2028}\x{2029}][^@]+') AS lenient,
+           customer_id IS NOT NULL
+               AND regexp_full_match(email, '[^@]+@[^@]+[^\n\r\x{85}\x{2028}\x{2029}][^@]+') AS lenient,
            customer_id IS NOT NULL AND regexp_full_match(email, '[^@]+@[^@]+[.][^@]+') AS strict,
            customer_id,
            trim(first_name, ' ') AS first_name,

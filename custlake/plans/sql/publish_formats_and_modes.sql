@@ -4,7 +4,8 @@ FROM (
            (10 * count(origin) - count(t.customer_id) - count(t.zip_code) - coalesce(sum(list_count(
                [t.first_name, t.last_name, t.email, t.phone, t.address, t.city, t.state, t.country])), 0))::BIGINT
                AS null_values,
-           sum(length(concat(t.first_name, t.last_name, t.email, t.phone, t.address, t.city, t.state, t.country)))::BIGINT
+           sum(length(concat(t.first_name, t.last_name, t.email, t.phone,
+                             t.address, t.city, t.state, t.country)))::BIGINT
                AS text_length
     FROM (VALUES (1, 'prior'), (2, 'current'), (3, 'current'), (3, 'prior')) AS writes(write_no, holds)
     LEFT JOIN (

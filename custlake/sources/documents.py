@@ -66,14 +66,15 @@ class Attribute:
 def parse_documents(items: DataFrame) -> DataFrame:
     """Add the variant column ``attributes``, which is null unless the document is one JSON object.
 
-    The parser stops after the first value it meets, so the text is parsed inside nested lists: whatever trails the
-    object is then a syntax error or a second element. Whether an object may name a member twice is decided by
-    ``spark.sql.variant.allowDuplicateKeys``.
+    The parser stops after the first value it meets, so the text is parsed in a list that ends with the text's own
+    hash. Whatever trails the object is then a syntax error, a further element, or an end of the list without that
+    hash. Whether an object may name a member twice is decided by ``spark.sql.variant.allowDuplicateKeys``.
     """
-    text = F.col(DOCUMENT)
-    enclosed = F.try_parse_json(F.concat(F.lit("[[["), text, F.lit("]]]")))
-    values = F.when(text.rlike(_OPENS_OBJECT), F.try_variant_get(enclosed, "$[0][0]", "array<variant>"))
-    alone = F.when(F.size(ATTRIBUTES) == 1, F.get(ATTRIBUTES, 0))
+    text, seal = F.col(DOCUMENT), F.xxhash64(DOCUMENT)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    values = F.when(text.rlike(_OPENS_OBJECT), enclosed.try_cast("array<variant>"))
+    is_sealed = (F.size(ATTRIBUTES) == 2) & (F.get(ATTRIBUTES, 1).try_cast("long") == seal)
+    alone = F.when(is_sealed, F.get(ATTRIBUTES, 0))
     return spread(items).withColumn(ATTRIBUTES, _once(values)).withColumn(ATTRIBUTES, _once(alone))
 
 

@@ -16,6 +16,7 @@ from custlake.config import Environment, Layer
 from custlake.functions import money
 from custlake.functions.dates import AsOf, calendar_days, day_of, is_among
 from custlake.functions.segments import ACTIVE_DAYS
+from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
 from custlake.quality.rejects import rejected_orders
@@ -29,16 +30,19 @@ def enrich_arriving_orders(
 ) -> StreamJob:
     """Append valid orders to the gold table ``live_order_fact``, and the others to ``live_orders`` in quarantine.
 
-    Each batch is checked against the silver customers as they are published at that moment.
+    Each batch is checked against the silver customers as they are published at that moment. Only those who
+    occur in the batch are taken from the scan, so a small batch shuffles no customer table.
     """
     fact = IncrementalTable(spark, env.gold, "live_order_fact")
     quarantine = IncrementalTable(spark, env.quarantine, "live_orders")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         customers, until = read_table(spark, env.silver.table("customers")), F.col("horizon")
-        verdicts = customers.select("customer_id", F.lit(True).alias("accepted")).distinct()
+        buyers = batch.select("customer_id").distinct()
+        details = gold.fact_details(lookup_join(customers, buyers, "customer_id", "left_semi"), keys_like=customers)
+        verdicts = details.select("customer_id", F.lit(True).alias("accepted")).distinct()
         quarantine.apply(batch_id, rejected_orders(batch, verdicts, until))
-        fact.apply(batch_id, gold.order_fact_from_bronze(batch, customers, until))
+        fact.apply(batch_id, gold.order_fact_from_bronze(batch, details, until))
 
     return start(inbox.stream(spark, schemas.ORDERS).withColumn("horizon", horizon(as_of)), fact, store, every)
 

@@ -29,6 +29,7 @@ def landed(spark, env, docs):
 def test_only_whole_json_objects_are_parsed(spark):
     good = ["{}", ' \n{"a": [1]}\t']
     bad = [None, "", "[]", "7", '"{}"', "null", '{"a":', '{"a":1} x', '{"a":1},{}', '{"a":1}]}', "{'a':1}", '{"a":NaN}']
+    bad += ["{}]", "{}]]]", "{}],[{}", "{},1]"]
     parsed = documents.parse_documents(items(spark, good + bad)).where("attributes IS NOT NULL")
     assert values(parsed, "ticket_id") == [0, 1]
 

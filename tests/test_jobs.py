@@ -140,8 +140,8 @@ def test_a_source_cut_short_does_not_replace_the_published_tables(spark, env):
 def test_an_id_with_very_many_records_but_no_orders_is_not_squared(spark, no_broadcasts):
     guests = table(spark, schemas.CUSTOMERS, [customer(99)]).withColumn("city", F.expr("explode(sequence(1, 100000))"))
     raw_customers = table(spark, schemas.CUSTOMERS, CUSTOMERS).union(guests.to(schemas.CUSTOMERS))
-    customers = silver.standardise_customers(raw_customers)
-    assert gold.order_fact_from_bronze(table(spark, schemas.ORDERS, ORDERS), customers, AS_OF).count() == 10
+    details = gold.fact_details(silver.standardise_customers(raw_customers))
+    assert gold.order_fact_from_bronze(table(spark, schemas.ORDERS, ORDERS), details, AS_OF).count() == 10
 
 
 def test_a_refresh_stops_at_a_failed_stage_and_keeps_to_its_environment(spark, env, odd_data):
