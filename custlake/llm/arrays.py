@@ -14,10 +14,11 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def from_flat_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray, binary: bool = False) -> pa.Array:
     """The reverse of :func:`flat_bytes`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind or pa.large_string(), len(offsets) - 1, buffers)
+    values = pa.Array.from_buffers(pa.large_binary() if binary else pa.large_string(), len(offsets) - 1, buffers)
+    return values.cast(pa.binary()) if binary else values
 
 
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +38,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, all in a row."""
+    offsets = offsets_of(stops - starts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of whole numbers or flags between each offset and the next; 0 for an empty run."""
     filled = np.diff(offsets) > 0

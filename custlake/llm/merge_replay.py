@@ -109,7 +109,7 @@ class Ranks:
         if tokens.null_count:
             raise ValueError("an id is not in the vocabulary")
         data, starts = flat_bytes(tokens)
-        return from_flat_bytes(data, starts[offsets], pa.large_binary())
+        return from_flat_bytes(data, starts[offsets], binary=True)
 
 
 @lru_cache(maxsize=1)

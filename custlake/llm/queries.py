@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlake.llm import merge_replay
+from custlake.llm import languages, merge_replay, quality, toxicity
 from custlake.llm.encoding import with_checksums
+from custlake.llm.near_duplicates import duplicate_groups
 from custlake.llm.packing import pack
+from custlake.llm.substrings import remove_repeats
 from custlake.llm.token_counts import count_tokens
 from custlake.llm.token_store import write_token_store
 from custlake.operators.sizing import spread
@@ -24,6 +26,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's bytes and tokens, and mark those that are too long for a short context."""
     return count_tokens(spread(read_documents(spark, data_dir)), TOKENIZER).select(
@@ -34,6 +40,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language. A quarter of the documents is held out from learning, to judge the result."""
+    docs = spread(read_documents(spark, data_dir)).withColumn("held_out", _in_fold(4, 2))
+    filters = languages.learn_languages(docs.where(~F.col("held_out")))
+    return languages.identify(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and list each document's place and checksum as read back from it."""
     folder = scratch_folder(spark, "token_store")
@@ -52,7 +65,36 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, as learned from ``labels.parquet``. A fifth of the documents is held out."""
+    docs, held_out = spread(read_documents(spark, data_dir)), _in_fold(5, 0)
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 ids, and list each piece with its place and checksum."""
     pieces = with_checksums(pack(read_documents(spark, data_dir), TOKENIZER, PACKING_END_ID))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by the quality rules, with the measures of its length and repetition."""
+    docs = spread(read_documents(spark, data_dir))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = quality.judge(docs, quality.order_rules(docs), report=measures)
+    base_failed = quality.too_short(judged) | quality.repeats_words(judged)
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85."""
+    return duplicate_groups(read_documents(spark, data_dir), width=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 13 words that an earlier document has, with a digest of the words that are left."""
+    cleaned = remove_repeats(read_documents(spark, data_dir), width=13)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

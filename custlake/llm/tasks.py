@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,9 +21,11 @@ from custlake import storage, workspace
 from custlake.llm.arrays import offsets_of
 from custlake.operators.sizing import fits_broadcast
 from custlake.operators.skew import find_hot_keys, is_hot, scatter
+from custlake.sinks.files import Written, write_files
 
 MEGABYTE = 1024 * 1024
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -88,6 +90,22 @@ def with_computed(
     return rows.withColumn(result, call(*inputs)).withColumns(added).drop(result)
 
 
+def counts_by_label(
+    docs: DataFrame, label: str, count: Callable[[pa.Array], pa.Table], columns: str, block_size: int = MEGABYTE
+) -> DataFrame:
+    """The partial counts that ``count`` makes from blocks of texts with the same ``label``, as ``columns`` and that."""
+    ship_library(docs.sparkSession)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch[label].unique().drop_null():
+                for _, texts in in_blocks(batch["text"].filter(pc.equal(batch[label], value)), block_size):
+                    counts = count(texts)
+                    yield from counts.append_column(label, pa.repeat(value, len(counts))).to_batches()
+
+    return docs.select(label, "text").mapInArrow(counted, StructType.fromDDL(columns).add(docs.schema[label]))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -101,15 +119,32 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def row_hash() -> Column:
+    """Tells apart the rows that have the same ``doc_id`` but different texts."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+
 def deal_into_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
-    """``doc_id``, ``text`` and a ``pool`` number such that each pool has about ``pool_bytes``; and the number of pools.
+    """``doc_id``, ``text``, ``row_hash`` and a ``pool`` of about ``pool_bytes``; and the number of pools.
 
-    The pool is a hash of the row, so copies of a text and the documents of one source are spread over all pools. The
+    The pool follows from the hash, so copies of a text and the documents of one source are spread over all pools. The
     rows of an id that is repeated very often are spread as well.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).withColumn("row_hash", row_hash())
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     pools = total_bytes // pool_bytes + 1
     ids = texts.select("doc_id")
     salt = F.when(is_hot("doc_id", {} if fits_broadcast(ids) else find_hot_keys("doc_id", ids)), scatter())
-    return texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text", salt), F.lit(pools))), pools
+    return texts.withColumn("pool", F.pmod(F.xxhash64("row_hash", salt), F.lit(pools))), pools
+
+
+def store(rows: DataFrame, label: str, folder: str | None = None, **metrics: Column) -> Written:
+    """Write a step's result to a shared scratch folder, which cuts its lineage, and free the step's shuffle files."""
+    spark = rows.sparkSession
+    earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, True)
+    try:
+        folder = folder or workspace.scratch_folder(spark, label)
+        return write_files(rows, folder, mode="error", metrics=metrics, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)

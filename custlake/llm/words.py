@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import sys
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import xxhash
 
 from custlake.llm.arrays import flat_bytes, from_flat_bytes, numbered, offsets_of, scramble
@@ -20,6 +23,26 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(False)), np.uint64)
 
 
+def letters_of(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-case code points of all words in a row, and the offsets of the words in them.
+
+    A 0 stands before and after each word, and for every character that is neither a letter nor a combining mark.
+    """
+    nothing, space = pa.scalar("", words.type), pa.scalar(" ", words.type)
+    padded = pc.binary_join_element_wise(space, pc.utf8_lower(words), space, nothing)
+    codes = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return codes * _spelling_characters()[codes], offsets_of(pc.utf8_length(padded).to_numpy())
+
+
+@cache
+def _spelling_characters() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    table = np.zeros(len(characters), bool)
+    for match in regex.finditer(r"[\p{L}\p{M}]+", characters):
+        table[match.start() : match.end()] = True
+    return table
+
+
 class Words:
     """All words of the block in a row. Those of text ``i`` are numbered from ``first[i]`` up to ``first[i + 1]``."""
 
