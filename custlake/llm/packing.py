@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from custlake.llm.arrays import from_flat_lists, offsets_of
 from custlake.llm.encoding import BLOCK_BYTES, encoder_for, read_vocabulary
-from custlake.llm.tasks import deal_into_pools, ship_library
+from custlake.llm.tasks import deal_into_pools
+from custlake.shipping import ship_library
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 

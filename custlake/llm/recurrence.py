@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from custlake.llm.arrays import flat_bytes, from_flat_bytes, offsets_of, run_starts, run_sums
-from custlake.llm.tasks import MEGABYTE, deal_into_pools, ship_library
+from custlake.llm.tasks import MEGABYTE, deal_into_pools
 from custlake.llm.words import Words
+from custlake.shipping import ship_library
 
 POOL_BYTES = 4 * MEGABYTE
 

@@ -2,46 +2,26 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from custlake import storage, workspace
 from custlake.llm.arrays import offsets_of
 from custlake.operators.sizing import fits_broadcast
 from custlake.operators.skew import find_hot_keys, is_hot, scatter
+from custlake.shipping import ship_library
 from custlake.sinks.files import Written, write_files
+from custlake.workspace import scratch_folder
 
 MEGABYTE = 1024 * 1024
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library though it is not installed on them. It is sent once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(workspace.__file__).parent, io.BytesIO()
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        path = f"{workspace.new_folder(workspace.shared_folder(spark), 'library')}/{package.name}.zip"
-        storage.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(storage.qualified(spark, path))
-    _supplied.add(spark.sparkContext)
 
 
 def in_blocks(values: pa.Array | pa.ChunkedArray, size: int) -> Iterator[tuple[slice, pa.Array]]:
@@ -144,7 +124,7 @@ def store(rows: DataFrame, label: str, folder: str | None = None, **metrics: Col
     earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, True)
     try:
-        folder = folder or workspace.scratch_folder(spark, label)
+        folder = folder or scratch_folder(spark, label)
         return write_files(rows, folder, mode="error", metrics=metrics, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, earlier)

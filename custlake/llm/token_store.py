@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from custlake.llm.arrays import from_flat_lists
 from custlake.llm.encoding import BLOCK_BYTES, encoder_for, read_vocabulary
-from custlake.llm.tasks import MEGABYTE, ids_and_texts, in_blocks, ship_library
+from custlake.llm.tasks import MEGABYTE, ids_and_texts, in_blocks
 from custlake.operators.sizing import estimated_bytes
 from custlake.operators.skew import scatter
+from custlake.shipping import ship_library
 
 TOKENS = "shard int, doc_id long, shard_start long, shard_stop long, n_tokens long, ids array<int>"
 SHARDS = "shard int, first_token long, shard_tokens long"
