@@ -11,18 +11,27 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.llm.arrays import numbered
-from custlake.llm.tasks import MEGABYTE, ship_library, store
+from custlake.llm.tasks import MEGABYTE, store
 from custlake.llm.words import Words
 from custlake.operators.skew import lookup_join
+from custlake.operators.stacking import stack
+from custlake.shipping import ship_library
 
 # The words in the suffixes of one group of subtrees, on average.
 GROUP_WORDS = MEGABYTE
 # A subtree may take up this share of a group, which keeps the groups about even.
 SUBTREE_SHARE = 0.25
+# The sizes of subtrees are estimated from so many of the suffixes that fill one.
+SAMPLED_PER_SUBTREE = 64
+# Prefixes are 8-byte hashes, so this bounds the size of the broadcast. More are joined by a salted shuffle.
+BROADCAST_PREFIXES = 1_000_000
+
+_LEAVES = "passage binary, start int, owner long, words string"
 
 
 def repeats(passages: DataFrame, width: int, group_words: int = GROUP_WORDS) -> DataFrame:
@@ -42,48 +51,59 @@ def repeats(passages: DataFrame, width: int, group_words: int = GROUP_WORDS) ->
     grouped = placed.withColumns(
         {"words": F.array_join("words", " "), "group": F.pmod("prefix", F.lit(total // group_size + 1))}
     )
-    repeated = grouped.drop("prefix").groupBy("group").applyInArrow(_later_leaves, "passage binary, start int")
-    return _joined_up(repeated, width)
+    leaves = store(grouped.drop("prefix").groupBy("group").applyInArrow(_later_leaves, _LEAVES), "leaves").read()
+
+    undecided = leaves.where(F.isnotnull("words"))
+    lowest = undecided.groupBy("words").agg(F.min("owner").alias("lowest"))
+    decided = lookup_join(undecided, lowest, "words").where(F.col("owner") > F.col("lowest"))
+    return _joined_up(stack([leaves.where(F.isnull("words")), decided]).select("passage", "start"), width)
 
 
 def under_prefixes(suffixes: DataFrame, width: int, capacity: int) -> DataFrame:
-    """Add ``prefix``: a hash of the fewest first words that no more than ``capacity`` suffixes share.
+    """Add ``prefix``: a hash of the fewest first words that no more than about ``capacity`` suffixes share.
 
-    Where even ``width`` words are shared by more, these suffixes lie under a single deep node. They are told its
-    ``lowest`` owner, and scattered.
+    Where even ``width`` words are shared by more, these suffixes lie under a single deep node, and are ``scattered``.
+    The sizes come from a sample, which decides how the tree is divided but not what is found in it.
     """
-    placed = suffixes.withColumns(
-        {"prefix": F.xxhash64(F.col("words")[0]), "depth": F.lit(1), "lowest": F.col("owner")}
-    )
-    for depth in range(1, width + 1):
-        sizes = placed.where(F.col("depth") == depth).groupBy(F.slice("words", 1, depth).alias("path"))
-        sizes = sizes.agg(F.count("*").alias("suffixes"), F.min("prefix").alias("prefix"), F.min("owner").alias("least"))
-        crowded = store(sizes.where(F.col("suffixes") > capacity).drop("suffixes"), "prefixes")
-        if not crowded.rows:
-            break
-        tried = placed.withColumn("path", F.slice("words", 1, depth))
-        is_crowded = F.isnotnull("least")
-        if depth < width:
-            changes = {"prefix": F.xxhash64("prefix", F.col("words")[depth]), "depth": F.lit(depth + 1)}
+
+    def prefix(length: Column) -> Column:
+        return F.xxhash64(F.slice("words", 1, length))
+
+    one_in, place = max(capacity // SAMPLED_PER_SUBTREE, 1), F.xxhash64("passage", "start")
+    sample = suffixes.where(place % one_in == 0).withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(width))))
+    sizes = sample.groupBy(prefix(F.col("length")).alias("prefix")).count()
+    stored = store(sizes.where(F.col("count") * one_in > capacity), "prefixes")
+    crowded = stored.read().select("prefix", F.lit(True).alias("is_crowded"))
+
+    # Every prefix of a crowded prefix is crowded, so a binary search finds each suffix's longest one.
+    placed, depth = suffixes.withColumn("depth", F.lit(0)), F.col("depth")
+    for power in reversed(range(width.bit_length() if stored.rows else 0)):
+        deeper = F.least(depth + 2**power, F.lit(width))
+        tried = placed.withColumn("prefix", prefix(deeper))
+        if stored.rows <= BROADCAST_PREFIXES:
+            tried = tried.join(F.broadcast(crowded), "prefix", "left")
         else:
-            changes = {"prefix": F.xxhash64("passage", "start"), "lowest": F.col("least")}
-        placed = (
-            lookup_join(tried, crowded.read(), "prefix", "left", also_on=["path"])
-            .withColumns({name: F.when(is_crowded, new).otherwise(F.col(name)) for name, new in changes.items()})
-            .drop("path", "least")
-        )
-    return placed.drop("depth")
+            tried = lookup_join(tried, crowded, "prefix", "left")
+        placed = tried.withColumn("depth", F.when(F.col("is_crowded"), deeper).otherwise(depth)).drop("is_crowded")
+    scattered = depth == width
+    final = {"prefix": F.when(scattered, place).otherwise(prefix(depth + 1)), "scattered": scattered}
+    return placed.withColumns(final).drop("depth")
 
 
 def _later_leaves(group: pa.Table) -> pa.Table:
-    """The suffixes under a deep internal node that also has a leaf of a lower owner."""
+    """The suffixes under a deep internal node that also has a leaf of a lower owner.
+
+    A scattered node may have such a leaf in another group. Its lowest leaves here come back too, with their ``words``.
+    """
     symbols, _ = Words(group["words"].combine_chunks()).numbered
     leaves, nodes = deep_nodes(symbols.reshape(len(group), -1))
-    lowest = group["lowest"].to_numpy().copy()
-    lowest_of_node = np.full(len(group), np.iinfo(np.int64).max)
-    np.minimum.at(lowest_of_node, nodes, lowest[leaves])
-    lowest[leaves] = lowest_of_node[nodes]
-    return group.select(["passage", "start"]).filter(lowest < group["owner"].to_numpy())
+    owners = group["owner"].to_numpy()[leaves]
+    lowest = np.full(len(group), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, nodes, owners)
+    is_later = np.zeros(len(group), bool)
+    is_later[leaves] = owners > lowest[nodes]
+    found = group.select(["passage", "start", "owner"]).append_column("words", pc.if_else(is_later, None, group["words"]))
+    return found.filter(is_later | group["scattered"].to_numpy())
 
 
 def deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,7 +52,9 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert dict(remove_repeats(docs, 3, counts=None).collect()) == expected
 
 
-def test_prefixes_grow_until_their_subtrees_fit(spark):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_prefixes_grow_until_their_subtrees_fit(spark, no_broadcasts, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(suffix_trees, "BROADCAST_PREFIXES", broadcast_limit)
     suffixes = [["the", "end", "now"]] * 300 + [["the", f"w{n % 40}", f"w{n}"] for n in range(400)]
     suffixes += [["rare", f"w{n}", "x"] for n in range(10)]
     rows = table(spark, "owner long, words array<string>", list(enumerate(suffixes)))
