@@ -27,7 +27,7 @@ SPANS_PER_CALL = 128
 
 
 def read_vocabulary(file: str) -> str:
-    """The content of a tokenizer's file, which Spark then sends to the tasks. A bare name is sought in TOKENIZER_DIR."""
+    """The content of a tokenizer's file, which Spark sends to the tasks. A bare name is sought in TOKENIZER_DIR."""
     folder = "" if os.path.dirname(file) else os.environ.get("TOKENIZER_DIR", "")
     return Path(folder, file).read_text(encoding="utf-8")
 

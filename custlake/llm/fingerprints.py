@@ -36,7 +36,7 @@ class Lexicon(NamedTuple):
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """The terms whose ln(rows / rows with the term) lies in the closed band. Null texts and repeated rows count as rows."""
+    """The terms whose ln(rows / rows with the term) lies in the closed band. Null texts and repeated rows count."""
     rows = docs.count()
     most, fewest = (round(rows * math.exp(-idf), 6) for idf in idf_band)
     frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
@@ -62,7 +62,9 @@ def fingerprint(
     # The null after a row's terms carries its kept columns through the join, so that its terms need not.
     is_carrier = F.isnull("term")
     terms = rows.withColumn("term", F.explode("terms")).drop("terms")
-    terms = terms.withColumns({"kept": F.when(is_carrier, F.col("kept")), "term": F.when(~is_carrier, F.xxhash64("term"))})
+    terms = terms.withColumns(
+        {"kept": F.when(is_carrier, F.col("kept")), "term": F.when(~is_carrier, F.xxhash64("term"))}
+    )
     known = lexicon.terms.withColumn("code", F.hash("term"))
     if lexicon.size <= BROADCAST_TERMS:
         matched = terms.join(F.broadcast(known), "term", "left")

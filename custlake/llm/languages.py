@@ -1,8 +1,9 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of its n-grams. The filters share their hash functions and are stored slot by slot, with
-one bit per language, so a few reads and an AND return all languages that contain an n-gram. Counting the set bits per
-language gives its hits in a text. A fuller filter also hits more by chance, which is taken out before they are compared.
+Each language has a Bloom filter of its n-grams. The filters share their hash functions and are stored slot by slot,
+with one bit per language, so a few reads and an AND return all languages that contain an n-gram. Counting the set bits
+per language gives its hits in a text. A fuller filter also hits more by chance, which is taken out before they are
+compared.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ class LanguageFilters:
             for language, found in enumerate(hits):
                 found += run_sums(_bits_of(masks, language), by_word)
         found = np.array([run_sums(of_word[places], words.first) for of_word in hits])
-        observed, chance = found / np.maximum(run_sums(totals[places], words.first), 1), self.false_positive_rates[:, None]
+        observed = found / np.maximum(run_sums(totals[places], words.first), 1)
+        chance = self.false_positive_rates[:, None]
         return np.clip((observed - chance) / np.maximum(1 - chance, 1e-9), 0, 1)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +100,8 @@ def learn_languages(
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, and as its ``score`` the share of the whole text's n-grams that this language contains.
 
-    A tie goes to the language with the most training text. A text that is null or has no letter is ``und`` with score 0,
-    and so is every text if no language was learned. Nothing is shuffled.
+    A tie goes to the language with the most training text. A text that is null or has no letter is ``und`` with score
+    0, and so is every text if no language was learned. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     return with_computed(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")

@@ -121,7 +121,8 @@ def _final_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None
     """The two tokens whose merge makes ``token``. A rank file leaves them out, but they are the same in every word."""
     parts = [token[at : at + 1] for at in range(len(token))]
     while len(parts) > 2:
-        merges = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        joined = map(b"".join, pairwise(parts))
+        merges = [(ranks[pair], at) for at, pair in enumerate(joined) if pair in ranks]
         if not merges:
             return None
         _, at = min(merges)

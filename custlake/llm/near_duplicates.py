@@ -46,9 +46,9 @@ def duplicate_groups(
 ) -> DataFrame:
     """For each row: ``doc_id``, the size ``n_shingles`` of its set, and ``component_id``, the lowest id linked to it.
 
-    A set holds the distinct runs of ``width`` words, with A to Z in lower case; a shorter text is one shingle. A null or
-    blank text has an empty set and no links. Rows with the same id count as one document that has the links of all of
-    them. A row without an id has no links and no component.
+    A set holds the distinct runs of ``width`` words, with A to Z in lower case; a shorter text is one shingle. A null
+    or blank text has an empty set and no links. Rows with the same id count as one document that has the links of all
+    of them. A row without an id has no links and no component.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")

@@ -1,9 +1,11 @@
 """Quality rules in a short-circuit cascade.
 
 A document is rejected by the first rule that it breaks, and what later rules would measure is never computed for it.
-The order changes the work, not the verdict. It is chosen from a sample, so that cheap rules that reject much come first.
+The order changes the work, not the verdict. It is chosen from a sample, so that cheap rules that reject much come
+first.
 
-A rule is a function from :class:`Measures` to a flag per text. Most limits follow Rae et al., "Scaling Language Models".
+A rule is a function from :class:`Measures` to a flag per text. Most limits follow Rae et al., "Scaling Language
+Models".
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ class Measures:
     """Numbers about each text of a block. Each is computed when it is first asked for."""
 
     def __init__(self, vocabulary: pa.Array, **per_text: np.ndarray | pa.Array):
-        """``per_text`` has the ``texts``, their ``words`` as places in the vocabulary, and any measures known so far."""
+        """``per_text`` has the ``texts``, their ``words`` as places in the vocabulary, and any known measures."""
         self.vocabulary = vocabulary
         vars(self).update(per_text)
 
@@ -203,8 +205,11 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, report: Sequence[str]
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The unchanged rows that break no rule, with the rules in their best order for these documents."""
     ordered, kept = order_rules(docs, rules), unused_name(docs, "kept")
-    judged = with_computed(docs, lambda texts: [_first_broken(Measures.of(texts), ordered).is_null()], f"{kept} boolean")
-    return judged.where(F.col(kept)).drop(kept)
+
+    def passes(texts: pa.Array) -> list[pa.Array]:
+        return [_first_broken(Measures.of(texts), ordered).is_null()]
+
+    return with_computed(docs, passes, f"{kept} boolean").where(F.col(kept)).drop(kept)
 
 
 def _first_broken(measures: Measures, rules: Sequence[Rule]) -> pa.Array:

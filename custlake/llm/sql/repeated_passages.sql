@@ -12,5 +12,6 @@ WITH windows AS (
            [word FOR word, place IN words IF places IS NULL OR NOT list_contains(places, place)] AS kept
     FROM document_words LEFT JOIN covered USING (doc_id)
 )
-SELECT doc_id, n_words, n_words - len(kept) AS n_removed, sha256(coalesce(array_to_string(kept, ' '), '')) AS kept_sha256
+SELECT doc_id, n_words, n_words - len(kept) AS n_removed,
+       sha256(coalesce(array_to_string(kept, ' '), '')) AS kept_sha256
 FROM remaining

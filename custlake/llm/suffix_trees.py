@@ -38,7 +38,8 @@ def repeats(passages: DataFrame, width: int, group_words: int = GROUP_WORDS) ->
     """The maximal stretches of each passage that are covered by ``width`` words which a lower owner has too.
 
     A passage has a unique ``passage`` key, an ``owner`` number and at least ``width`` ``words``, joined by single
-    spaces. Returns ``passage`` with the ``start`` and ``stop`` of a stretch, in words. The words themselves are compared.
+    spaces. Returns ``passage`` with the ``start`` and ``stop`` of a stretch, in words. The words themselves are
+    compared.
     """
     ship_library(passages.sparkSession)
     words = passages.withColumn("words", F.split("words", " "))
@@ -102,7 +103,8 @@ def _later_leaves(group: pa.Table) -> pa.Table:
     np.minimum.at(lowest, nodes, owners)
     is_later = np.zeros(len(group), bool)
     is_later[leaves] = owners > lowest[nodes]
-    found = group.select(["passage", "start", "owner"]).append_column("words", pc.if_else(is_later, None, group["words"]))
+    words = pc.if_else(is_later, None, group["words"])
+    found = group.select(["passage", "start", "owner"]).append_column("words", words)
     return found.filter(is_later | group["scattered"].to_numpy())
 
 

@@ -1,9 +1,9 @@
 """A tokenized corpus as Parquet, laid out so that a reader pays only for what it asks for.
 
-``tokens/`` has one file per shard and one row per document, ascending by ``doc_id`` within and across the files. The ids
-are a list column. Row groups and pages are small and carry indexes, so a filter on ``doc_id`` or on a position skips
-the other pages, and a read of the metadata touches no id. ``shards/`` tells where each shard starts in the stream of
-all ids. It is written last, and so marks the store as complete.
+``tokens/`` has one file per shard and one row per document, ascending by ``doc_id`` within and across the files. The
+ids are a list column. Row groups and pages are small and carry indexes, so a filter on ``doc_id`` or on a position
+skips the other pages, and a read of the metadata touches no id. ``shards/`` tells where each shard starts in the stream
+of all ids. It is written last, and so marks the store as complete.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Toxicity as the contest of two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
 Both are interpolated bigram models over pieces of up to four letters, so that the forms of a word share their evidence.
-Each backs off to its own continuation counts, and from there to continuation counts that the classes share. A class keeps
-its own count of an n-gram only where the numbers of documents show a real difference. The mass of all other n-grams goes
-to the shared counts, so a rare expression that happened to occur in one class does not sway a score.
+Each backs off to its own continuation counts, and from there to continuation counts that the classes share. A class
+keeps its own count of an n-gram only where the numbers of documents show a real difference. The mass of all other
+n-grams goes to the shared counts, so a rare expression that happened to occur in one class does not sway a score.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ NORMAL_LENGTH = 200
 # The label of a class is its place here.
 CLASSES = ("ordinary", "toxic")
 _START = 0
+_COUNTS = "context long, piece long, count long, docs long"
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def learn_toxicity(
     distinct = sketched.groupBy("toxic", "sketch").agg(F.min("text").alias("text"))
     examples = store(distinct, "examples", **_per_class(F.lit(1)))
 
-    partial = counts_by_label(spread(examples.read()), "toxic", _count, "context long, piece long, count long, docs long")
+    partial = counts_by_label(spread(examples.read()), "toxic", _count, _COUNTS)
     sums = {**_per_class(F.col("count")), **_per_class(F.col("docs"), "_docs")}
     counts = partial.groupBy("context", "piece").agg(*[total.alias(name) for name, total in sums.items()])
     # Chance passes this level about once in as many n-grams as the smaller class has examples.
@@ -94,7 +95,7 @@ def learn_toxicity(
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the whole text's ``ordinary_likelihood`` and ``toxic_likelihood``, as logarithms per piece, and its ``score``.
+    """Add the whole text's ``ordinary_likelihood`` and ``toxic_likelihood``, as logs per piece, and its ``score``.
 
     The score lies between 0 and 1; from 0.5 on, toxic is the likelier class. A text that is null or has no letter has
     likelihoods of 0 and the score of the prior odds. Nothing is shuffled.

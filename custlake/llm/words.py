@@ -1,4 +1,4 @@
-"""The words of a block of texts. A word is a run of anything but spaces, tabs and line breaks (ASCII 32 and 9 to 13)."""
+"""The words of a block of texts: runs of anything but spaces, tabs and line breaks (ASCII 32 and 9 to 13)."""
 
 from __future__ import annotations
 

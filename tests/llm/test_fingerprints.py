@@ -41,19 +41,21 @@ def test_likeness_falls_with_the_size_of_the_change(spark, lexicon):
     ]
     signed = fingerprint(documents(spark, list(enumerate(map(" ".join, variants)))), lexicon)
     original = F.lit(signed.where("doc_id = 0").first().signatures)
-    same, reworded, near, far, other = (row[0] for row in signed.sort("doc_id").select(likeness("signatures", original)).collect())
+    compared = signed.sort("doc_id").select(likeness("signatures", original))
+    same, reworded, near, far, other = (share for (share,) in compared.collect())
     assert same == reworded == 1
     assert 1 > near > far > other == 0
 
 
 def test_texts_with_few_known_terms_are_like_their_copies_only(spark, lexicon):
-    signed = fingerprint(documents(spark, ODD_ROWS, "term", "kept", "signatures"), lexicon, keep=("doc_id", "text", "term"))
+    docs = documents(spark, ODD_ROWS, "term", "kept", "signatures")
+    signed = fingerprint(docs, lexicon, keep=("doc_id", "text", "term"))
     assert bag(signed, "doc_id", "text") == Counter(ODD_ROWS)
     pairs = set(bag(signed, F.coalesce("text", F.lit("")), as_text("signatures")))
     assert len(pairs) == len({text for text, _ in pairs}) == len({printed for _, printed in pairs})
 
 
-def test_a_lexicon_too_large_to_broadcast_gives_the_same_without_python(corpus, lexicon, no_broadcasts, monkeypatch, capsys):
+def test_a_lexicon_too_large_to_broadcast_gives_the_same(corpus, lexicon, no_broadcasts, monkeypatch, capsys):
     expected = bag(fingerprint(corpus, lexicon), "doc_id", as_text("signatures"))
     monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", 10)
     joined = fingerprint(corpus, lexicon)

@@ -25,7 +25,8 @@ def vocabulary_of(tokens):
 @pytest.mark.parametrize("pattern", [BYTE_LEVEL_PATTERN, r"\p{L}+ ?|\p{N}"])
 def test_ids_equal_those_of_the_library(pattern):
     vocabulary, texts = read_vocabulary(MULTILINGUAL_RANKS), tricky_texts(2000)
-    assert Ranks(vocabulary).encode(pa.array(texts), pattern).to_pylist() == list(map(library(vocabulary, pattern), texts))
+    ids = Ranks(vocabulary).encode(pa.array(texts), pattern)
+    assert ids.to_pylist() == list(map(library(vocabulary, pattern), texts))
 
 
 @pytest.mark.parametrize("seed", range(10))

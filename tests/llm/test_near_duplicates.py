@@ -12,6 +12,7 @@ from custlake.llm.prefix_tree import similar_sets
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
+ODD_COPIES = [(9, ODD_ROWS[5][1]), (10, ODD_ROWS[6][1]), (11, ODD_ROWS[-1][1] + " x")]
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -34,8 +35,8 @@ def drifting_copies(seed, families, count):
     while len(texts) < count:
         words = list(generator.choice(texts))
         for _ in range(generator.randrange(4)):
-            at = generator.randrange(len(words))
-            words[at : at + generator.randrange(2)] = generator.choices(["w1", "W1", "é", "É"], k=generator.randrange(2))
+            at, removed, added = generator.randrange(len(words)), generator.randrange(2), generator.randrange(2)
+            words[at : at + removed] = generator.choices(["w1", "W1", "é", "É"], k=added)
         texts.append(words)
     return list(zip(generator.sample(range(-count, count), count), map(" ".join, texts)))
 
@@ -77,7 +78,7 @@ def test_masses_of_exact_and_near_copies(spark, no_broadcasts):
     assert bag(groups, "component_id") == {(0,): 3000, (1,): 3000}
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, ODD_ROWS[5][1]), (10, ODD_ROWS[6][1]), (11, ODD_ROWS[-1][1] + " x")], []])
+@pytest.mark.parametrize("rows", [ODD_ROWS + ODD_COPIES, []])
 def test_odd_and_empty_tables(spark, rows):
     docs = documents(spark, rows, "component_id", "row_hash", "pool")
     assert bag(duplicate_groups(docs)) == brute_force(rows, 5, 0.8)

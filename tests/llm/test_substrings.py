@@ -64,7 +64,8 @@ def test_prefixes_grow_until_their_subtrees_fit(spark, no_broadcasts, monkeypatc
 
 
 def test_only_shared_paths_reach_a_deep_node():
-    leaves, nodes = suffix_trees.deep_nodes(np.array([[1, 2, 3], [1, 2, 4], [5, 2, 3], [1, 2, 3], [5, 2, 3], [7, 7, 7]]))
+    suffixes = np.array([[1, 2, 3], [1, 2, 4], [5, 2, 3], [1, 2, 3], [5, 2, 3], [7, 7, 7]])
+    leaves, nodes = suffix_trees.deep_nodes(suffixes)
     assert (leaves.tolist(), (nodes == nodes[0]).tolist()) == ([0, 2, 3, 4], [True, False, True, False])
 
 
