@@ -68,6 +68,10 @@ class Environment:
     def quarantine(self) -> Layer:
         return self.layer("quarantine")
 
+    @property
+    def control(self) -> Layer:
+        return self.layer("control")
+
     @property
     def models(self) -> Layer:
         return self.layer("models")

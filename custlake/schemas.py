@@ -53,6 +53,7 @@ PRODUCTS = _schema(product_id=ID, product_name=TEXT, category_id=ID, list_price=
 CATEGORIES = _schema(category_id=ID, parent_id=ID, category_name=TEXT)
 SUPPORT_DOCS = _schema(ticket_id=ID, customer_id=ID, doc=TEXT)
 CAMPAIGN_DOCS = _schema(contact_id=ID, customer_id=ID, doc=TEXT)
+EXPORT_LINES = _schema(line_no=ID, line=TEXT)
 SOURCE_CATALOG = _schema(table_schema=TEXT, table_name=TEXT, table_type=TEXT)
 
 # Where a source keeps these as text they stay text: a number could hold neither letters nor leading zeros.

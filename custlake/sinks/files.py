@@ -36,6 +36,10 @@ WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": _EXACT_TIMES, "csv": _EXACT_C
 READ_OPTIONS = {**WRITE_OPTIONS, "csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "<custlake:csv:null>"}}
 
 
+class RowCountError(RuntimeError):
+    """A written copy has more or fewer rows than it should."""
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write produced: its place, its number of rows and any further metrics that were asked for."""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -48,6 +49,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def escaped(path: str) -> str:
+    """``path`` for Spark's readers, which take what they are given as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the visible files at any depth. None of them is opened."""
+    return spark.read.load(escaped(folder), "binaryFile", recursiveFileLookup=True).drop("content")
+
+
 def visible_entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
     """List a folder lazily, without the names that Spark hides. A missing folder is empty."""
     file_system, location = locate(spark, folder)

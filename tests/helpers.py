@@ -1,15 +1,17 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,6 +71,21 @@ def file_states(folder):
     return {path: path.stat().st_mtime_ns for path in local(folder).rglob("*") if path.is_file()}
 
 
+def data_files(folder):
+    return [path for path in file_states(folder) if not path.name.startswith(("_", "."))]
+
+
+def rows_read(spark, run):
+    """The rows that Spark's tasks read from files while ``run`` runs."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    run()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def setting(spark, name, value):
     earlier = spark.conf.get(name, None)
@@ -104,6 +121,32 @@ def stopping(owner, name, when, error=Stopped):
         yield
 
 
+def stopping_at_each_statement():
+    """Contexts in which a job dies at its first, second, ... change of the catalog, until it gets through."""
+    real, stopped = SparkSession.sql, True
+
+    @contextmanager
+    def stop_at(last):
+        changes = count()
+
+        def unreliable(spark, statement, *args, **kwargs):
+            nonlocal stopped
+            if statement.startswith(("ALTER", "DROP", "CREATE TABLE")) and next(changes) >= last:
+                stopped = True
+                raise Stopped
+            return real(spark, statement, *args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch, suppress(Stopped):
+            patch.setattr(SparkSession, "sql", unreliable)
+            yield
+
+    for last in count():
+        if not stopped:
+            return
+        stopped = False
+        yield stop_at(last)
+
+
 def duckdb_over(data_dir):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
