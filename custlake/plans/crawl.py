@@ -14,11 +14,14 @@ from custlake import storage
 from custlake.config import Layer
 from custlake.session import run_concurrently
 from custlake.sinks import catalog
+from custlake.sources.footers import merged_schema
 
 log = logging.getLogger(__name__)
 
 DEPRECATED_PROPERTY = "deprecated"
 
+_PARQUET_MARK = b"PAR1"
+
 
 class TableFolder(NamedTuple):
     path: str
@@ -56,7 +59,7 @@ class CrawledTable:
 def crawl(spark: SparkSession, folders: Sequence[str], layer: Layer) -> list[CrawledTable]:
     """Register an external table for each folder of data files at or below ``folders``.
 
-    A table has the columns of all its files, whose footers Spark merges in parallel, and every partition is read with
+    A table has the columns of all its files, each in the widest type that it has, and every partition is read with
     that schema. Changed schemas are updated. A table whose folder has vanished keeps its last schema and is marked
     as deprecated until the folder comes back. Tables that lie outside ``folders`` are left alone, unless a folder
     is found that has their name.
@@ -72,7 +75,7 @@ def crawl(spark: SparkSession, folders: Sequence[str], layer: Layer) -> list[Cra
         old_types = dict(entry.columns) if entry else {}
         if name in found:
             path, partition_by = found[name]
-            schema = spark.read.option("mergeSchema", True).parquet(path).schema
+            schema = merged_schema(spark, path)
             properties = {DEPRECATED_PROPERTY: "false"}
             catalog.register(spark, layer, name, path, schema, partition_by=partition_by, properties=properties)
             return CrawledTable(name, old_types, dict(spark.table(layer.table(name)).dtypes))
@@ -99,9 +102,9 @@ def _table_folders(spark: SparkSession, folder: str) -> Iterator[TableFolder]:
 
 
 def _partition_columns(spark: SparkSession, folder: str) -> tuple[str, ...] | None:
-    """The ``column=value`` levels above the first data file; ``None`` if the folder is no table."""
+    """The ``column=value`` levels above the first Parquet file, whatever its name; ``None`` without one."""
     for entry in storage.visible_entries(spark, folder):
-        if not entry.is_folder and entry.name.endswith(".parquet"):
+        if not entry.is_folder and storage.first_bytes(spark, entry.path, len(_PARQUET_MARK)) == _PARQUET_MARK:
             return ()
         if entry.is_folder and "=" in entry.name:
             deeper = _partition_columns(spark, entry.path)

@@ -1,9 +1,13 @@
+from decimal import Decimal
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from custlake import Layer
 from custlake.plans.crawl import DEPRECATED_PROPERTY, crawl
+from custlake.schemas import SchemaError
 from custlake.sinks import catalog
 from custlake.sinks.tables import publish
 from tests.helpers import bag, file_states, table, values
@@ -84,3 +88,25 @@ def test_partitions_inherit_the_schema_of_all_files(spark, zone):
     assert spark.sql(f"SHOW PARTITIONS {zone.table('t')}").count() == 3
     expected = {(1, None, 2023, "n"), (2, "paid", 2024, "n"), (3, None, 2025, "s")}
     assert set(bag(spark.table(zone.table("t")))) == expected
+
+
+def test_a_column_takes_the_widest_type_of_its_files(spark, zone):
+    land(spark, zone, "t/year=2023", "id int, price int, parts array<struct<n:int>>", [(1, 5, [{"n": 1}])])
+    land(spark, zone, "t/year=2024", "id bigint, price decimal(4,3)", [(2**40, Decimal("0.125"))])
+    land(spark, zone, "t/year=2025", "id int, parts array<struct<n:bigint>>", [(3, [{"n": 2**40}])])
+    [found] = crawl(spark, [zone.path], zone)
+    assert list(found.new_types.values()) == ["bigint", "decimal(13,3)", "array<struct<n:bigint>>", "int"]
+    stored = spark.table(zone.table("t")).selectExpr("id", "price", "parts[0].n")
+    assert set(bag(stored)) == {(1, 5, 1), (2**40, Decimal("0.125"), None), (3, None, 2**40)}
+
+    land(spark, zone, "t/year=2026", "id string", [("x",)])
+    with pytest.raises(SchemaError, match="id is (big)?int in some files and string in others"):
+        crawl(spark, [zone.path], zone)
+
+
+def test_files_count_by_their_content_whatever_their_name(spark, zone, tmp_path):
+    (tmp_path / "t").mkdir()
+    pq.write_table(pa.table({"id": [7]}), tmp_path / "t/000000_0")
+    (tmp_path / "notes.txt").write_text("no data")
+    assert [found.name for found in crawl(spark, [zone.path], zone)] == ["t"]
+    assert values(spark.table(zone.table("t")), "id") == [7]
