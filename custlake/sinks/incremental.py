@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,27 @@ from custlake.sinks.files import write_files
 REMOVED = "_removed"
 SNAPSHOT = "snapshot"
 BATCHES_PER_SNAPSHOT = 32
+# In a sorted table, a filter skips all pages of so many rows that hold none of its values.
+SORTED_PAGE_ROWS = 1000
 
 _MARKER = "_COMMITTED"
 _BATCH_NAME = r"[\w.-]+"
-_COMMITTED_FOLDER = re.compile(rf"/version=(\d+)/batch=({_BATCH_NAME})/{_MARKER}$")
 
 
 class Version(NamedTuple):
+    """A stored batch or snapshot. A snapshot takes the place of all versions before it; "snapshot.8", of the last 8."""
+
     number: int
     batch: str
 
+    @property
+    def is_snapshot(self) -> bool:
+        return self.batch.startswith(SNAPSHOT)
+
+    @property
+    def replaces(self) -> slice:
+        return slice(-int(self.batch.partition(".")[2] or 0), None)
+
 
 class IncrementalTable:
     """A snapshot plus one folder of changed rows per batch, published as a catalog view that merges them.
@@ -39,7 +51,10 @@ class IncrementalTable:
 
     Reading looks each stored row up among the keys changed since the snapshot. Spark broadcasts those while they are
     few. Beyond that, :meth:`read` salts hot keys, and the view leaves it to Spark to split skewed partitions. A fresh
-    snapshot every so many batches keeps the changes from piling up.
+    snapshot every so many batches keeps the changes from piling up. A table without a key merges only those batches,
+    and then every so many of such merges, so its folders and the rewrites of a row grow with the logarithm of time.
+
+    Files are sorted by the column ``sorted_by``, if given, so that a filter on it reads little else.
     """
 
     def __init__(
@@ -49,21 +64,22 @@ class IncrementalTable:
         name: str,
         key: str | None = None,
         batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        sorted_by: str | None = None,
     ):
         self.path = storage.qualified(spark, layer.folder(name))
         self.view = layer.table(name)
         self._spark = spark
         self._layer = layer
         self._key = key
+        self._sorted_by = sorted_by
         self._batches_per_snapshot = batches_per_snapshot
         self._stored = layer.table(f"{name}_versions")
         self._schema: StructType | None = None
 
-        markers = [_COMMITTED_FOLDER.search(path) for path in storage.glob(spark, f"{self.path}/*/*/{_MARKER}")]
-        self._versions = sorted(Version(int(found[1]), found[2]) for found in markers if found)
+        self._versions = sorted(map(_version_in, storage.glob(spark, f"{self.path}/version=*/batch=*/{_MARKER}")))
         if self._versions:
             self._create(spark.read.parquet(self._folder(self._versions[-1])).schema)
-            self._publish(self._versions)
+            self._publish()
 
     @property
     def exists(self) -> bool:
@@ -72,7 +88,7 @@ class IncrementalTable:
     @property
     def batches(self) -> list[str]:
         """The applied batches, oldest first."""
-        return [version.batch for version in self._versions if version.batch != SNAPSHOT]
+        return [version.batch for version in self._versions if not version.is_snapshot]
 
     def has(self, batch: object) -> bool:
         return str(batch) in self.batches
@@ -84,13 +100,15 @@ class IncrementalTable:
 
     def apply(self, batch: object, rows: DataFrame, removed: Column | None = None) -> None:
         """Store a batch unless it was applied before. A row that is ``removed`` only takes its key's rows away."""
-        if not re.fullmatch(_BATCH_NAME, str(batch)) or batch == SNAPSHOT:
+        if not re.fullmatch(_BATCH_NAME, str(batch)) or str(batch).startswith(SNAPSHOT):
             raise ValueError(f"{batch!r} cannot name a batch")
         if self.has(batch):
             return
         self._commit(str(batch), rows.withColumn(REMOVED, F.lit(False) if removed is None else removed))
         if self._key and len(self._needed(self._versions)) > self._batches_per_snapshot:
             self._commit(SNAPSHOT, self._merged(self._versions))
+        while not self._key and len(peers := self._newest_peers()) >= max(self._batches_per_snapshot, 2):
+            self._commit(f"{SNAPSHOT}.{len(peers)}", self._rows_of(peers))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -104,21 +122,19 @@ class IncrementalTable:
         """The table as ``batch`` left it."""
         return self._live(self._versions[: self._position(batch) + 1])
 
-    def unmerged(self, until: object | None = None) -> DataFrame:
-        """All rows stored since the last snapshot, even replaced and removed ones, which takes no join to read.
+    def unmerged(self) -> DataFrame:
+        """All rows stored since the last snapshot, even replaced and removed ones, which takes no join to read."""
+        return self._rows_of(self._needed(self._versions))
 
-        Given a batch, they are those that were stored when it had just been applied.
-        """
-        return self._unmerged(self._versions if until is None else self._versions[: self._position(until) + 1])
-
-    def changes(self, batch: object | None = None) -> DataFrame:
-        """The rows that one batch wrote, or all batches, with the further columns ``batch`` and ``REMOVED``."""
-        chosen = F.col("batch") != SNAPSHOT if batch is None else F.col("batch") == str(batch)
-        return self._spark.table(self._stored).where(chosen).drop("version")
+    def changes(self, *batches: object) -> DataFrame:
+        """The rows that some batches wrote, or all batches, with the further columns ``batch`` and ``REMOVED``."""
+        chosen = set(map(str, batches or self.batches))
+        return self._rows_of([version for version in self._versions if version.batch in chosen]).drop("version")
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files a retention policy may remove. Their markers record the batches and must stay."""
-        return [self._folder(version) for version in self._versions[: -len(self._needed(self._versions))]]
+        needed = self._needed(self._versions)
+        return [self._folder(version) for version in self._versions if version not in needed]
 
     def _position(self, batch: object) -> int:
         return [version.batch for version in self._versions].index(str(batch))
@@ -127,19 +143,31 @@ class IncrementalTable:
         return f"{self.path}/version={version.number}/batch={version.batch}"
 
     def _needed(self, versions: list[Version]) -> list[Version]:
-        """The last snapshot and everything after it."""
+        """The versions that no snapshot has replaced."""
         if not versions:
             raise ValueError(f"nothing has been stored in {self.path} yet")
-        snapshots = [position for position, version in enumerate(versions) if version.batch == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
-
-    def _unmerged(self, versions: list[Version]) -> DataFrame:
-        needed = self._needed(versions)
-        return self._spark.table(self._stored).where(F.col("version").between(needed[0].number, needed[-1].number))
+        needed: list[Version] = []
+        for version in versions:
+            if version.is_snapshot:
+                del needed[version.replaces]
+            needed.append(version)
+        return needed
+
+    def _newest_peers(self) -> list[Version]:
+        """The last needed versions that each stand for equally many, as the gaps between their numbers show."""
+        needed = self._needed(self._versions)
+        spans = [later - earlier for earlier, later in pairwise([-1, *(version.number for version in needed)])]
+        return needed[-len(list(takewhile(lambda span: span == spans[-1], reversed(spans)))) :]
+
+    def _rows_of(self, versions: list[Version]) -> DataFrame:
+        schema = StructType(self._schema.fields[:]).add("version", "integer").add("batch", "string")
+        folders = [storage.escaped(self._folder(version)) for version in versions]
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _merged(self, versions: list[Version]) -> DataFrame:
         """Each key's rows from the last version that mentions it, even if they record its removal."""
-        rows, (first, *later) = self._unmerged(versions), self._needed(versions)
+        first, *later = self._needed(versions)
+        rows = self._rows_of([first, *later])
         if not (self._key and later):
             return rows
         version = F.col("version")
@@ -154,28 +182,33 @@ class IncrementalTable:
 
     def _view_text(self) -> str:
         """SQL for the rows that :meth:`read` gives."""
-        first, last = self._needed(self._versions)[0].number, self._versions[-1].number
+        numbers = [str(version.number) for version in self._needed(self._versions)]
         source = f"{self._stored} stored"
-        if self._key and last > first:
+        if self._key and numbers[1:]:
             key = quoted(self._key)
             source += f"""
                 ANTI JOIN (
                     SELECT {key}, max(version) AS version FROM {self._stored}
-                    WHERE version BETWEEN {first + 1} AND {last} GROUP BY {key}
+                    WHERE version IN ({", ".join(numbers[1:])}) GROUP BY {key}
                 ) newer ON newer.{key} = stored.{key} AND newer.version > stored.version"""
         columns = ", ".join(self._columns())
-        return f"SELECT {columns} FROM {source} WHERE stored.version BETWEEN {first} AND {last} AND NOT {REMOVED}"
+        return f"SELECT {columns} FROM {source} WHERE stored.version IN ({', '.join(numbers)}) AND NOT {REMOVED}"
 
     def _commit(self, batch: str, rows: DataFrame) -> None:
-        version = Version(self._versions[-1].number + 1 if self._versions else 0, batch)
+        version, options = Version(self._versions[-1].number + 1 if self._versions else 0, batch), {}
         if self._schema is not None:
             rows = rows.select(*map(quoted, self._schema.names)).to(self._schema)
-        written = write_files(rows, self._folder(version))
+        if self._sorted_by:
+            if version.is_snapshot:
+                rows = rows.repartitionByRange(self._sorted_by, F.hash(*map(quoted, rows.columns)))
+            rows = rows.sortWithinPartitions(self._sorted_by)
+            options["parquet.page.row.count.limit"] = str(SORTED_PAGE_ROWS)
+        written = write_files(rows, self._folder(version), **options)
         storage.touch(self._spark, f"{written.path}/{_MARKER}")
         self._versions.append(version)
         if self._schema is None:
             self._create(written.schema)
-        self._publish([version])
+        self._publish()
 
     def _create(self, schema: StructType) -> None:
         self._schema = schema
@@ -185,9 +218,23 @@ class IncrementalTable:
                 PARTITIONED BY (version INT, batch STRING) LOCATION {catalog.literal(self.path)}"""
         )
 
-    def _publish(self, versions: list[Version]) -> None:
-        partitions = " ".join(f"PARTITION (version = {number}, batch = '{batch}')" for number, batch in versions)
-        self._spark.sql(f"ALTER TABLE {self._stored} ADD IF NOT EXISTS {partitions}")
+    def _publish(self) -> None:
+        """Make the needed versions the view's content, and the only partitions that the catalog keeps."""
+        listed = self._spark.sql(f"SHOW PARTITIONS {self._stored}").collect()
+        known, needed = {_version_in(partition) for (partition,) in listed}, set(self._needed(self._versions))
+        if needed - known:
+            self._spark.sql(f"ALTER TABLE {self._stored} ADD {' '.join(map(_partition, needed - known))}")
         # Altering a view is one catalog operation, whereas replacing it drops it first.
         verb = "ALTER" if self._spark.catalog.tableExists(self.view) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.view} AS {self._view_text()}")
+        if known - needed:
+            self._spark.sql(f"ALTER TABLE {self._stored} DROP {', '.join(map(_partition, known - needed))}")
+
+
+def _version_in(path: str) -> Version:
+    number, batch = re.findall(rf"version=(\d+)/batch=({_BATCH_NAME})", path)[-1]
+    return Version(int(number), batch)
+
+
+def _partition(version: Version) -> str:
+    return f"PARTITION (version = {version.number}, batch = '{version.batch}')"

@@ -37,7 +37,7 @@ def track_conversions(
     never drop its state. Both streams are appended to the table ``conversion_events`` instead, and each batch matches
     again only the contacts that its own events can affect.
     """
-    events = IncrementalTable(spark, layer, "conversion_events")
+    events = IncrementalTable(spark, layer, "conversion_events", sorted_by="week")
     conversions = IncrementalTable(spark, layer, "conversions", key="contact_id")
     contacts = typed_contacts(contact_inbox.stream(spark, schemas.CAMPAIGN_DOCS))
     sent = contacts.where(is_addressed() & ~F.col("holdout")).select(*CONTACT_COLUMNS)
@@ -46,7 +46,7 @@ def track_conversions(
     arriving = stack([sent, orders]).withColumns({"at": at, "week": response_week(at)})
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        events.apply(batch_id, batch.sortWithinPartitions("week"))
+        events.apply(batch_id, batch)
         new = events.changes(batch_id)
         nearby = _within_a_week(events.read(), new)
         affected = materialize(_affected_contacts(nearby, new), "affected-contacts")
@@ -57,7 +57,7 @@ def track_conversions(
 
 
 def _within_a_week(events: DataFrame, new_events: DataFrame) -> DataFrame:
-    # The calendar bounds this list. As a filter it lets the scan skip the row groups of all other weeks.
+    # The calendar bounds this list. As a filter it lets the scan skip the pages of all other weeks.
     weeks = {week + step for (week,) in new_events.select("week").distinct().collect() for step in (-1, 0, 1)}
     return events.where(F.col("week").isin(sorted(weeks)))
 

@@ -13,7 +13,7 @@ from custlake.sinks import catalog
 from custlake.sinks.files import WRITE_OPTIONS, log_preview, write_files
 from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish, replace_partitions
-from tests.helpers import bag, file_states, largest_share, moment, stopping, table, values
+from tests.helpers import bag, file_states, largest_share, moment, rows_read, stopping, table, values
 
 # Made up to break naive writers.
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "#", "\t🌿"]
@@ -103,6 +103,23 @@ def test_batches_replace_all_rows_of_their_keys(spark, env, batches_per_snapshot
     assert len(stored.superseded_folders()) == (3 if batches_per_snapshot == 2 else 0)
 
 
+def test_a_table_without_a_key_keeps_few_partitions(spark, env):
+    for batch in range(20):
+        stored = IncrementalTable(spark, env.silver, "t", batches_per_snapshot=3)
+        stored.apply(batch, spark.range(batch, batch + 1, numPartitions=1))
+    # Two merges of nine batches, and two single ones.
+    assert spark.sql(f"SHOW PARTITIONS {env.silver.table('t_versions')}").count() == 4
+    assert values(stored.read(), "id") == values(spark.table(stored.view), "id") == list(range(20))
+    assert values(stored.changes(4), "id") == [4]
+
+
+def test_a_filter_on_a_sorted_table_reads_little_else(spark, env):
+    stored = IncrementalTable(spark, env.silver, "t", batches_per_snapshot=2, sorted_by="day")
+    for batch in range(3):
+        stored.apply(batch, spark.range(100_000, numPartitions=2).selectExpr("id", "id % 500 AS day"))
+    assert rows_read(spark, stored.read().where("day = 77").collect) < 6000
+
+
 def test_merging_spreads_a_hot_key(spark, env, no_broadcasts):
     stored = IncrementalTable(spark, env.silver, "t", "key")
     stored.start(spark.range(20_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id"))
