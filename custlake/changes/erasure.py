@@ -15,14 +15,11 @@ from custlake.operators.ranking import first_per_key
 from custlake.operators.skew import lookup_join
 from custlake.session import run_concurrently
 from custlake.sinks import catalog
-from custlake.sinks.files import write_files
-from custlake.workspace import discard, new_folder, staged
+from custlake.sinks.standby import Rewriter
+from custlake.workspace import staged
 
 log = logging.getLogger(__name__)
 
-# While a table is served from a stand-in folder, this property holds the folder that it is to return to.
-HOME_PROPERTY = "custlake.erasure.home"
-
 _CLOSED = "_closed"
 
 
@@ -45,28 +42,30 @@ def erase_accounts(
     """Remove the rows of closed accounts from some tables, and in others keep them without their ``customer_id``.
 
     The ``change_log`` says which accounts are closed, so it is erased last: a run that stops before then finds the
-    same accounts when it is started again. Tables that hold none of them are not rewritten.
+    same accounts when it is started again. Only the partitions that hold one of them are rewritten.
     """
-    tables = {name: catalog.read_table(spark, layer.table(name)) for name in (change_log, *remove_from, *detach_in)}
-    with staged(closed_accounts(tables[change_log]), "closed-accounts") as closed:
+    tables = {name: Rewriter(spark, layer, name) for name in (change_log, *remove_from, *detach_in)}
+    accounts = closed_accounts(catalog.read_table(spark, layer.table(change_log))).withColumn(_CLOSED, F.lit(True))
+    with staged(accounts, "closed-accounts") as closed:
 
         def erase(name: str) -> Erased:
-            return _erase_table(tables[name], closed, layer, name, keep_rows=name in detach_in)
+            rows = catalog.read_table(spark, layer.table(name))
+            erased = Erased(name, *_erase_table(tables[name], rows, closed, keep_rows=name in detach_in))
+            log.info("%s: %d of %d rows belonged to closed accounts", name, erased.rows_affected, erased.rows_before)
+            return erased
 
         return [*run_concurrently(spark, erase, [*remove_from, *detach_in]), erase(change_log)]
 
 
-def _erase_table(rows: DataFrame, closed: DataFrame, layer: Layer, name: str, keep_rows: bool) -> Erased:
-    closed = closed.withColumn(_CLOSED, F.lit(True))
-    per_account = rows.groupBy("customer_id").count().join(closed, "customer_id", "left")
-    counts = per_account.agg(F.sum("count"), F.sum(F.when(F.col(_CLOSED), F.col("count")))).first()
-    erased = Erased(name, *[count or 0 for count in counts])
-
-    entry = catalog.describe(rows.sparkSession, layer.table(name))
-    if erased.rows_affected or entry.properties.get(HOME_PROPERTY):
-        _rewrite(_without_accounts(rows, closed, keep_rows), layer, name, entry)
-    log.info("%s: %d of %d rows belonged to closed accounts", name, erased.rows_affected, erased.rows_before)
-    return erased
+def _erase_table(table: Rewriter, rows: DataFrame, closed: DataFrame, keep_rows: bool) -> tuple[int, int]:
+    """Returns the rows before and those affected. One scan of the ids yields both, and the partitions to rewrite."""
+    ids = rows.select("customer_id", table.partition_of().alias("partition"))
+    marked = lookup_join(ids, closed, "customer_id", "left")
+    counts = marked.groupBy("partition").agg(F.count("*").alias("rows"), F.count(_CLOSED).alias("affected")).collect()
+    rows_after = {partition: rows if keep_rows else rows - affected for partition, rows, affected in counts if affected}
+    if rows_after:
+        table.replace(_without_accounts(table.read(rows_after), closed, keep_rows), rows_after)
+    return sum(count.rows for count in counts), sum(count.affected for count in counts)
 
 
 def _without_accounts(rows: DataFrame, closed: DataFrame, keep_rows: bool) -> DataFrame:
@@ -76,29 +75,3 @@ def _without_accounts(rows: DataFrame, closed: DataFrame, keep_rows: bool) -> Da
     else:
         kept = marked.where(is_open)
     return kept.select(*map(quoted, rows.columns))
-
-
-def _rewrite(rows: DataFrame, layer: Layer, name: str, entry: catalog.TableEntry) -> None:
-    """Overwrite a table's own folder with ``rows`` that are read from it.
-
-    The rows go to a stand-in folder first, and the catalog serves the table from there while its own folder is
-    overwritten. At every moment the catalog thus points at a complete copy.
-    """
-    spark, table = rows.sparkSession, layer.table(name)
-    home = entry.properties.get(HOME_PROPERTY) or entry.location
-    layout = {"file_format": entry.file_format, "partition_by": entry.partition_by}
-
-    def serve_from(folder: str, content: DataFrame) -> None:
-        written = write_files(content, folder, **layout)
-        catalog.register(spark, layer, name, folder, written.schema, **layout)
-
-    if entry.location == home:
-        stand_in = new_folder(layer.folder("_erasure"), name)
-        catalog.set_properties(spark, table, {HOME_PROPERTY: home})
-        serve_from(stand_in, rows)
-        serve_from(home, spark.table(table))
-        discard(spark, stand_in)
-    else:
-        serve_from(home, rows)
-        log.warning("%s, left by a stopped run, is no longer needed and should be removed", entry.location)
-    catalog.set_properties(spark, table, {HOME_PROPERTY: ""})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlake import schemas
@@ -16,8 +16,9 @@ from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
 from custlake.plans.gold import TOTALS, order_totals
 from custlake.plans.silver import PURCHASE_COLUMNS, countable_orders
-from custlake.sinks.incremental import IncrementalTable
-from custlake.workspace import staged
+from custlake.sinks.files import write_files
+from custlake.sinks.incremental import REMOVED, IncrementalTable
+from custlake.workspace import materialize, scratch_folder, scratch_scope
 
 # Batches of the totals that are named with this and a date record the as-of date.
 _UNTIL = "until-"
@@ -62,16 +63,21 @@ def counted_until(totals: IncrementalTable) -> date:
 
 
 def update_totals(totals: IncrementalTable, orders: IncrementalTable, as_of: date) -> None:
-    """Bring the totals forward to ``as_of``, and then up to the orders, one batch at a time."""
+    """Bring the totals forward to ``as_of``, and then store what each new batch of order changes makes of them.
+
+    However many batches are due, the stored orders are searched once for the earlier forms of the changed ones.
+    """
     pending = [batch for batch in orders.batches if not totals.has(batch)]
+    earlier = orders.before(pending[0]) if pending else orders.read()
     if not totals.exists or as_of != counted_until(totals):
-        _move_to(as_of, totals, orders.before(pending[0]) if pending else orders.read())
-
-    for batch in pending:
-        # Earlier forms of a changed order count too, since it may have left a customer.
-        every_form = orders.unmerged(until=batch).select("order_id", "customer_id")
-        touching = lookup_join(every_form, orders.changes(batch).select("order_id"), "order_id", "left_semi")
-        _recount(totals, batch, touching, countable_orders(orders.after(batch), as_of), keys_like=every_form)
+        _move_to(as_of, totals, earlier)
+    if not pending:
+        return
+    with scratch_scope(earlier.sparkSession):
+        changes = orders.changes(*pending).withColumn("step", F.array_position(F.lit(pending), F.col("batch")))
+        altered = materialize(_altered_totals(totals.read(), earlier, changes, len(pending), as_of), "altered-totals")
+        for step, batch in enumerate(pending, start=1):
+            totals.apply(batch, altered.where(F.col("step") == step), removed=F.col("total_orders") == 0)
 
 
 def totals_per_batch(totals: IncrementalTable) -> DataFrame:
@@ -89,27 +95,73 @@ def _move_to(as_of: date, totals: IncrementalTable, orders: DataFrame) -> None:
     earlier = counted_until(totals)
     if as_of < earlier:
         raise ValueError(f"{totals.view} already counts the orders until {earlier}")
-    _recount(totals, batch, countable.where(F.col("order_date") > midnight(earlier)), countable)
+    due = order_totals(countable.where(F.col("order_date") > midnight(earlier))).withColumn("is_due", F.lit(True))
+    summed = stack([due, totals.read()]).groupBy("customer_id").agg(*_sums(), F.bool_or("is_due").alias("is_due"))
+    totals.apply(batch, summed.where("is_due"))
+
+
+def _altered_totals(stored: DataFrame, earlier: DataFrame, changes: DataFrame, steps: int, as_of: date) -> DataFrame:
+    """For each ``step`` of the changes, the totals that differ from those of the step before.
+
+    A customer's totals are those of the orders that no step touches, plus the forms that the others have at the time.
+    """
+    step, countable = F.col("step"), countable_orders(earlier, as_of).select(*PURCHASE_COLUMNS)
+    changed = materialize(changes.groupBy("order_id").agg(F.collect_set(step).alias("changed_in")), "changed-orders")
+    new_forms = countable_orders(changes.where(~F.col(REMOVED)), as_of).select(*PURCHASE_COLUMNS, step)
+    forms = lookup_join(stack([countable.withColumn("step", F.lit(0)), new_forms]), changed, "order_id")
+    replaced_in = F.array_min(F.filter("changed_in", lambda later: later > step))
+    forms = materialize(forms.withColumn("last_step", F.coalesce(replaced_in - 1, F.lit(steps))), "order-forms")
+
+    untouched = _untouched_totals(stored, forms, countable, changed)
+    spans = stack(
+        [
+            untouched.withColumns({"step": F.lit(0), "last_step": F.lit(steps)}),
+            order_totals(forms, "step", "last_step"),
+        ]
+    )
+    by_step = spans.withColumn("step", F.explode(F.sequence(step, "last_step"))).groupBy("customer_id", "step")
+    previous = F.lag(F.struct(*TOTALS)).over(Window.partitionBy("customer_id").orderBy(step))
+    compared = by_step.agg(*_sums()).withColumn("previous", previous)
+    return compared.where((step > 0) & ~F.struct(*TOTALS).eqNullSafe(F.col("previous"))).drop("previous")
 
 
-def _recount(
-    totals: IncrementalTable, batch: str, touching: DataFrame, countable: DataFrame, keys_like: DataFrame | None = None
-) -> None:
-    """Store, as ``batch``, the changed totals of the customers that the ``touching`` rows name.
+def _untouched_totals(stored: DataFrame, forms: DataFrame, countable: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored totals of the customers in ``forms``, less the earlier forms of their changed orders.
 
-    A removed order can move a first or last date, which no running figure could undo. These customers are therefore
-    counted afresh; all others are neither grouped nor written.
+    Count and spend follow by subtraction. A date cannot, so the orders are read again for just those customers who
+    lose their first or last order and keep others.
     """
-    with staged(touching.select("customer_id").dropna().distinct(), "touched-customers") as touched:
-        orders = countable.select(*PURCHASE_COLUMNS)
-        fresh = order_totals(lookup_join(orders, touched, "customer_id", "left_semi", keys_like=keys_like))
-        stored = totals.read().join(touched, "customer_id", "left_semi")
-        totals.apply(batch, _differing(fresh, stored), removed=F.col("total_orders") == 0)
-
-
-def _differing(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fresh totals that are not the stored ones, with zeros for a customer who has no orders left."""
-    compared = fresh.join(stored.select("customer_id", F.struct(*TOTALS).alias("stored")), "customer_id", "full")
-    return compared.where(~F.struct(*TOTALS).eqNullSafe(F.col("stored"))).withColumns(
-        {"total_orders": F.zeroifnull("total_orders"), "total_spend": money.as_total("total_spend")}
+
+    def earlier(value: str) -> Column:
+        return F.when(F.col("step") == 0, F.col(value))
+
+    lost = forms.groupBy("customer_id").agg(
+        F.count(earlier("order_id")).alias("lost_orders"),
+        money.total(earlier("total_amount")).alias("lost_spend"),
+        F.min(earlier("order_date")).alias("lost_first"),
+        F.max(earlier("order_date")).alias("lost_last"),
+    )
+    left = lost.join(stored, "customer_id", "left").select(
+        "customer_id",
+        (F.zeroifnull("total_orders") - F.col("lost_orders")).alias("total_orders"),
+        money.as_total(money.as_total("total_spend") - F.col("lost_spend")).alias("total_spend"),
+        F.nullif("first_order_date", "lost_first").alias("first_order_date"),
+        F.nullif("last_order_date", "lost_last").alias("last_order_date"),
     )
+    lacks_date = (F.col("total_orders") > 0) & (F.isnull("first_order_date") | F.isnull("last_order_date"))
+    written = write_files(left, scratch_folder(left.sparkSession, "totals"), metrics={"open": F.count_if(lacks_date)})
+    if not written.metrics["open"]:
+        return written.read()
+    theirs = lookup_join(countable, written.read().where(lacks_date).select("customer_id"), "customer_id", "left_semi")
+    dates = order_totals(theirs.join(changed, "order_id", "left_anti")).drop("total_orders", "total_spend")
+    return stack([written.read(), dates])
+
+
+def _sums() -> list[Column]:
+    """Aggregates that combine several rows of totals."""
+    return [
+        F.sum("total_orders").alias("total_orders"),
+        money.total("total_spend").alias("total_spend"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    ]

@@ -8,10 +8,23 @@ from custlake import schemas, storage
 from custlake.changes import customer_merge, erasure, order_merge
 from custlake.changes.late_orders import OrderGate
 from custlake.plans import gold, silver
-from custlake.sinks import catalog
+from custlake.sinks import catalog, standby
 from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish
-from tests.helpers import AS_OF, bag, customer, file_states, moment, order, revision, stopping, table, values
+from tests.helpers import (
+    AS_OF,
+    bag,
+    customer,
+    data_files,
+    file_states,
+    moment,
+    order,
+    revision,
+    rows_read,
+    stopping,
+    table,
+    values,
+)
 
 MAY_END, JULY_END = date(2025, 5, 31), date(2025, 7, 31)
 
@@ -78,6 +91,48 @@ def test_order_changes_and_totals_resume_after_stops(spark, env):
     assert set(altered) == {(1, 1, 1), (2, 2, 0), (2, 4, 1)}
 
 
+def test_moved_and_deleted_orders_take_their_dates_along(spark, env, no_broadcasts):
+    january, february, march, june = (moment(f"2025-0{month}-01") for month in (1, 2, 3, 6))
+    extract = [order(n, 1, f"2025-0{n}-01", f"{n}.00") for n in (1, 2, 3)] + [order(4, 2), order(5, 2), order(6, 3)]
+    log = [
+        (1, "delete", order(1, None, None, None)),
+        (1, "delete", order(4, None, None, None)),
+        (1, "update", order(6, 3, status="shipped")),
+        (2, "update", order(3, 2, "2025-03-01", "3.00")),
+        (2, "update", order(6, 3, amount="0.00")),
+        (3, "insert", order(1, 3, "2025-01-01", "7.00")),
+    ]
+    entries = [(number, batch, kind, moment("2025-07-01"), *row) for number, (batch, kind, row) in enumerate(log)]
+    orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
+    order_merge.start_orders(orders, table(spark, schemas.ORDERS, extract))
+    order_merge.merge_updates(orders, table(spark, schemas.ORDER_UPDATES, entries))
+    order_merge.update_totals(totals, orders, JULY_END)
+    assert sorted(order_merge.totals_per_batch(totals).collect()) == [
+        (1, 1, 2, 5, february, march),
+        (1, 2, 1, 10, june, june),
+        (2, 1, 1, 2, february, february),
+        (2, 2, 2, 13, march, june),
+        (2, 3, 0, 0, None, None),
+        (3, 3, 1, 7, january, january),
+    ]
+
+
+def test_a_batch_that_moves_no_date_reads_the_stored_orders_once(spark, env):
+    placed = "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id))"
+    extract = spark.range(50_000).selectExpr("id", "id % 10", placed, "'paid'", "1").toDF(*schemas.ORDER_COLUMNS)
+    orders, totals = order_merge.order_table(spark, env.bronze), order_merge.totals_table(spark, env.gold)
+    order_merge.start_orders(orders, extract.to(schemas.ORDERS))
+    order_merge.update_totals(totals, orders, JULY_END)
+
+    def apply_batch():
+        deletion = (1, 1, "delete", moment("2025-07-01"), *order(777, None, None, None))
+        order_merge.merge_updates(orders, table(spark, schemas.ORDER_UPDATES, [deletion]))
+        order_merge.update_totals(totals, orders, JULY_END)
+
+    assert rows_read(spark, apply_batch) < 51_000
+    assert values(totals.read(), "total_orders") == [4999, *[5000] * 9]
+
+
 def test_totals_catch_up_across_a_snapshot_of_the_orders(spark, env):
     orders = IncrementalTable(spark, env.bronze, "orders", "order_id", batches_per_snapshot=1)
     totals = order_merge.totals_table(spark, env.gold)
@@ -117,7 +172,17 @@ def test_held_orders_are_released_exactly_once(spark, env):
     assert load("july", [2], [order(4, 3), order(5, 2)]) == ([1, 2, 2, 5], [3, 4])
 
 
-@pytest.mark.parametrize("stop", [None, "_erasure/orders", "bronze/orders", "bronze/log"])
+def at_write(folder):
+    return lambda: stopping(standby.Rewriter, "_write", lambda rewriter, rows, path: path.endswith(folder))
+
+
+def at_clearing():
+    return stopping(standby, "clear_standby", lambda spark, layer, name: data_files(layer.folder("_standby", name)))
+
+
+@pytest.mark.parametrize(
+    "stop", [None, at_clearing, *map(at_write, ["_standby/orders", "bronze/orders", "bronze/people", "bronze/log"])]
+)
 def test_erasure_finishes_wherever_it_was_stopped(spark, env, stop):
     log = [
         *[revision(1, 1, "insert", "2025-01-01"), revision(2, 1, "delete", "2025-02-01")],
@@ -126,16 +191,18 @@ def test_erasure_finishes_wherever_it_was_stopped(spark, env, stop):
     ]
     bronze = env.bronze
     publish(table(spark, schemas.CUSTOMER_REVISIONS, log), bronze, "log")
-    publish(customers(spark, customer(1), customer(2), customer(None)), bronze, "people", partition_by=["state"])
+    people = [customer(1), customer(2), customer(1, state=None), customer(None, state="far")]
+    publish(customers(spark, *people), bronze, "people", partition_by=["state"])
     publish(customers(spark, customer(3)), bronze, "others")
     publish(table(spark, schemas.ORDERS, [order(1, 1), order(2, 2)]), bronze, "orders")
-    untouched = file_states(bronze.folder("others"))
+    unaffected = [bronze.folder("others"), bronze.folder("people", "state=far")]
+    untouched = list(map(file_states, unaffected))
 
     def erase():
         erasure.erase_accounts(spark, bronze, change_log="log", remove_from=["people", "others"], detach_in=["orders"])
 
     if stop:
-        with stopping(erasure, "write_files", lambda rows, path: stop in path):
+        with stop():
             erase()
         assert catalog.read_table(spark, bronze.table("orders")).count() == 2
     erase()
@@ -143,5 +210,5 @@ def test_erasure_finishes_wherever_it_was_stopped(spark, env, stop):
     for name, left in {"log": [2, 2, None], "people": [2, None], "orders": [2, None]}.items():
         assert values(spark.table(bronze.table(name)), "customer_id") == left
         assert values(spark.read.parquet(bronze.folder(name)), "customer_id") == left
-    assert file_states(bronze.folder("others")) == untouched
-    assert stop or not file_states(bronze.folder("_erasure"))
+    assert list(map(file_states, unaffected)) == untouched
+    assert not data_files(bronze.folder("_standby"))
