@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from custlake.analytics.buyers import buyer_values
 from custlake.functions.dates import month_of
 from custlake.functions.segments import recency_segment
-from custlake.operators.running import Running, running_overall
+from custlake.operators.tiles import tiled_join
+from custlake.session import shuffle_partitions
 from custlake.workspace import materialize
 
 # Sizes as powers of two. They give a standard error of about 0.8% for distinct counts and 0.4% for audiences.
 DISTINCT_SKETCH_SIZE = 14
 AUDIENCE_SKETCH_SIZE = 16
 QUANTILE_ACCURACY = 2_000
-# Large sketches are merged in this many lanes first, so that no task receives one from every input partition.
-LANES = 64
+MIN_LANES = 64
+CAMPAIGNS_PER_TILE = 16
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("lane", F.spark_partition_id() % LANES)
+    """Large sketches are merged in lanes first, so a task receives about the square root of the partitions' number."""
+    lanes = max(math.isqrt(shuffle_partitions(rows.sparkSession)), MIN_LANES)
+    return rows.withColumn("lane", F.spark_partition_id() % lanes)
 
 
 def monthly_buyer_sketches(orders: DataFrame) -> DataFrame:
@@ -95,12 +98,11 @@ def audience_overlap(contacts: DataFrame) -> DataFrame:
         .groupBy("campaign")
         .agg(F.theta_union_agg("sketch", size).alias("sketch"))
     )
-    numbered = running_overall(audiences, ["campaign"], number=Running(F.sum, F.lit(1)))
-    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    firsts = numbered.toDF("campaign_a", "a", "number")
-    seconds = numbered.where(F.col("number") > 1).withColumn("number", earlier).toDF("campaign_b", "b", "number")
+    audiences = materialize(audiences.withColumn("everyone", F.lit(True)), "audiences")
+    firsts, seconds = (audiences.toDF(f"campaign_{side}", side, "everyone") for side in "ab")
+    pairs = tiled_join(firsts, seconds, "everyone", CAMPAIGNS_PER_TILE)
     either = F.theta_sketch_estimate(F.theta_union("a", "b", size))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return seconds.join(firsts, "number").select(
+    return pairs.where(F.col("campaign_a") < F.col("campaign_b")).select(
         "campaign_a", "campaign_b", either.alias("reached_either"), F.least(both, either).alias("reached_both")
     )

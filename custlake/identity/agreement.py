@@ -3,6 +3,8 @@
 Accounts that agree in a set of details fall into one group when they are grouped by that set, and a group of n holds
 n(n-1)/2 pairs. Grouping by every set gives the pairs that agree in at least those details; inclusion and exclusion
 then gives the pairs that agree in exactly those. Sets of details are held as bit masks.
+
+An account with several records takes part with each of them. Pairs of records of one account are not counted.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 
 from custlake.functions.text import folded, non_empty
 from custlake.identity.linking import MAX_HOLDERS, usable_email, usable_phone
-from custlake.operators.ranking import first_per_key
 from custlake.operators.skew import lookup_join
+from custlake.operators.stacking import stack
 from custlake.workspace import materialize, staged
 
 DETAILS = ("first_name", "last_name", "address", "zip_code", "email", "phone")
@@ -37,7 +39,7 @@ def includes(details: Column | str, bits: Column | int) -> Column:
 
 
 def normalised_accounts(raw_customers: DataFrame) -> DataFrame:
-    """The most complete record of each id, with its details normalised and null where they are unusable."""
+    """The distinct records of each id, with their details normalised and null where they are unusable."""
 
     def words(name: str) -> Column:
         return non_empty(folded(F.regexp_replace(name, r"[\s ]+", " "))).alias(name)
@@ -51,12 +53,11 @@ def normalised_accounts(raw_customers: DataFrame) -> DataFrame:
         usable_email().alias("email"),
         usable_phone().alias("phone"),
     )
-    gaps = sum(F.isnull(name).cast("int") for name in DETAILS)
-    return first_per_key(records, ["customer_id"], [gaps, *DETAILS])
+    return records.distinct()
 
 
 def fingerprints(accounts: DataFrame) -> DataFrame:
-    """Each account with a hash per detail, the details that are ``known``, and those ``shared`` with another account.
+    """Each record with a hash per detail, the details that are ``known``, and those ``shared`` with another account.
 
     An e-mail or phone that is a placeholder counts as unknown. The result is stored, since it is read several times.
     """
@@ -64,13 +65,15 @@ def fingerprints(accounts: DataFrame) -> DataFrame:
         F.struct(F.lit(bit).alias("bit"), F.when(F.isnotnull(name), F.xxhash64(F.lit(bit), name)).alias("value"))
         for name, bit in BITS.items()
     ]
-    bit, holders = F.col("bit"), F.col("count")
+    bit, holders = F.col("bit"), F.col("holders")
+    record = F.xxhash64(F.to_json(F.struct(*DETAILS))).alias("record")
     is_placeholder = includes(F.lit(CONTACT_BITS), bit) & (holders > MAX_HOLDERS)
-    with staged(accounts.select("customer_id", F.inline(F.array(*details))).dropna(), "details") as cells:
+    with staged(accounts.select("customer_id", record, F.inline(F.array(*details))).dropna(), "details") as cells:
+        held = cells.groupBy("value").agg(F.count_distinct("customer_id").alias("holders"))
         hashed = (
-            lookup_join(cells, cells.groupBy("value").count(), "value")
+            lookup_join(cells, held, "value")
             .where(~is_placeholder)
-            .groupBy("customer_id")
+            .groupBy("customer_id", "record")
             .agg(
                 *[F.max(F.when(bit == own, F.col("value"))).alias(name) for name, own in BITS.items()],
                 F.bit_or(bit).alias("known"),
@@ -81,7 +84,7 @@ def fingerprints(accounts: DataFrame) -> DataFrame:
 
 
 def memberships(prints: DataFrame, sets: list[int]) -> DataFrame:
-    """Each account once per set of details in which it may ``agree`` with another, and its ``group`` for that set."""
+    """Each record once per set of details in which it may ``agree`` with another, and its ``group`` for that set."""
     return (
         prints.withColumn("agree", F.explode(F.lit(sets).cast("array<int>")))
         .where(includes("shared", F.col("agree")))
@@ -106,15 +109,18 @@ def group_summaries(members: DataFrame) -> DataFrame:
 
 
 def pattern_counts(prints: DataFrame) -> dict[Pattern, int]:
-    """The number of pairs of accounts with each pattern that occurs. There are at most 3 ** 6 patterns."""
+    """The pairs of records of two accounts with each pattern that occurs. There are at most 3 ** 6 patterns."""
+    several = prints.groupBy("customer_id").count().where(F.col("count") > 1)
+    within = memberships(lookup_join(prints, several, "customer_id", "left_semi"), ALL_SETS)
+    signed = {1: memberships(prints, ALL_SETS), -1: within.withColumn("group", F.xxhash64("group", "customer_id"))}
     one, other = F.col("one"), F.col("other")
     partners = other.size - (one.known == other.known).cast("int")
     at_least = (
-        group_summaries(memberships(prints, ALL_SETS))
+        stack(group_summaries(members).withColumn("sign", F.lit(sign)) for sign, members in signed.items())
         .withColumn("one", F.explode("parts"))
         .withColumn("other", F.explode("parts"))
         .groupBy("agree", one.known.bitwiseAND(other.known))
-        .agg(F.sum(one.size.cast("decimal(18,0)") * partners))
+        .agg(F.sum((F.col("sign") * one.size).cast("decimal(18,0)") * partners))
     )
     # Every pair has been counted from both of its ends.
     counts = {Pattern(agree, compared): int(twice) // 2 for agree, compared, twice in at_least.collect()}

@@ -10,6 +10,7 @@ from custlake.operators.graphs import connected_components
 from custlake.operators.ranking import top_per_key
 from custlake.operators.similarity import similar_texts
 from custlake.operators.skew import lookup_join
+from custlake.operators.tiles import tiled_join
 from custlake.workspace import materialize
 
 MIN_PHONE_DIGITS = 7
@@ -70,7 +71,7 @@ def similar_accounts(raw_customers: DataFrame) -> DataFrame:
     same = bearers.groupBy("label").count().where(F.col("count") > 1).select("label", "label", F.lit(0))
     matches = near.union(same).toDF("label", "other_label", "edits")
     matched = materialize(lookup_join(bearers, matches, "label"), "matched-accounts")
-    pairs = lookup_join(matched, bearers.toDF("other_label", "other_id"), "other_label")
+    pairs = tiled_join(matched, bearers.toDF("other_label", "other_id"), "other_label")
     return (
         pairs.where(F.col("customer_id") != F.col("other_id"))
         .groupBy(

@@ -61,8 +61,9 @@ def learn_weights(patterns: Mapping[Pattern, int]) -> list[Weight]:
 def best_matches(prints: DataFrame, weights: Sequence[Weight], min_probability: float = 0.5) -> DataFrame:
     """Each account that probably repeats one with a lower id, and the ``matched_id`` that it most likely repeats.
 
-    Accounts that agree with it in the same details, and know the same ones, weigh the same. So it is enough to weigh
-    the lowest id of each part of each of its groups, however large the groups are. Ties go to the lowest id.
+    Two accounts weigh as much as their best pair of records. Records that agree with one in the same details, and know
+    the same ones, weigh the same. So it is enough to weigh the lowest id of each part of each of its groups, however
+    large the groups are. Ties go to the lowest id.
     """
     prior, min_weight = weights[0].prior_weight, float(np.log2(min_probability / (1 - min_probability)))
 

@@ -5,12 +5,14 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from custlake import schemas
 from custlake.identity import agreement, matching, queries
 from custlake.identity.agreement import BITS, Pattern
-from custlake.identity.linking import MAX_HOLDERS
-from tests.helpers import bag, customer, table, values
+from custlake.identity.linking import MAX_HOLDERS, similar_accounts
+from custlake.operators.tiles import tiled_join
+from tests.helpers import bag, customer, largest_share, table, values
 
 CHANGE = {"first_name": 0.1, "last_name": 0.1, "address": 0.3, "zip_code": 0.2, "email": 0.6, "phone": 0.4}
 SECOND_IDS = 10_000
@@ -81,6 +83,25 @@ def test_the_best_match_is_the_best_of_all_pairs(spark, crowded_accounts, no_bro
     assert {row.customer_id: (row.matched_id, row.match_weight) for row in found} == expected
 
 
+def test_every_record_of_an_account_takes_part(spark):
+    moved = {"address": "2 Oak Way", "zip_code": 7, "email": "new@shop.example", "phone": None}
+    records = table(spark, schemas.CUSTOMERS, [customer(1), customer(1), customer(1, **moved), customer(2, **moved)])
+    prints = agreement.fingerprints(agreement.normalised_accounts(records))
+    names, compared = BITS["first_name"] | BITS["last_name"], sum(BITS.values()) - BITS["phone"]
+    assert agreement.pattern_counts(prints) == {Pattern(names, compared): 1, Pattern(compared, compared): 1}
+    weights = [matching.Weight(name, 0.9, 0.1, 2.0, -1.0, -8.0) for name in BITS]
+    [match] = matching.best_matches(prints, weights).collect()
+    assert (match.customer_id, match.matched_id, match.match_weight) == (2, 1, 2.0)
+
+
+def test_the_pairs_of_one_common_name_are_shared_among_tasks(spark):
+    assert similar_accounts(table(spark, schemas.CUSTOMERS, list(map(customer, range(2000))))).count() == 1_999_000
+    namesakes = spark.range(2003).select("id", F.greatest("id", F.lit(1999)).alias("name"))
+    pairs = tiled_join(namesakes, namesakes.where("id <> 2002").withColumnRenamed("id", "other"), "name")
+    assert pairs.count() == 2000**2 + 2
+    assert largest_share(pairs) < 1 / 3
+
+
 def test_matching_finds_second_accounts_but_not_namesakes(spark):
     prints = fingerprints(spark, made_up_accounts(3_000, dict(zip(CHANGE, (60, 300, 10**5, 400, 10**9, 10**9)))))
     weights = matching.learn_weights(agreement.pattern_counts(prints))

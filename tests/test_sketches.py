@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from custlake.analytics import queries, sketches
 from custlake.definitions import definition
-from tests.helpers import AS_OF, duckdb_over
+from tests.helpers import AS_OF, duckdb_over, largest_share
 
 
 def test_buyers_of_longer_periods_count_once(spark):
@@ -72,6 +72,13 @@ def test_audience_overlap_of_large_and_tiny_campaigns(spark):
         assert both == pytest.approx(len(first & second), abs=0.02 * len(first | second))
 
 
+def test_the_pairs_of_many_campaigns_are_shared_among_tasks(spark):
+    contacts = spark.range(200).selectExpr("id AS customer_id", "string(id) AS campaign", "false AS holdout")
+    pairs = sketches.audience_overlap(contacts)
+    assert pairs.count() == pairs.distinct().count() == 19_900
+    assert largest_share(pairs) < 1 / 3
+
+
 def test_the_estimating_queries_on_odd_rows(spark, odd_data):
     def exact(select, name, rest=""):
         return duckdb_over(odd_data).sql(f"SELECT {select} FROM ({definition(name)}) {rest}").fetchall()
