@@ -17,8 +17,6 @@ from custlake.models.store import latest_version, report_quality, save_version
 
 log = logging.getLogger(__name__)
 
-# A year of quarters, so that no single season sets the level of the scores.
-TRAINING_PERIODS = 4
 SCORE_BINS = 1_000
 
 
@@ -29,16 +27,17 @@ class LapseQuality(NamedTuple):
 
 
 def predict_lapses(purchases: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
-    """Train on the time before ``cutoff``, save the model, and score with it everyone who bought in the last year."""
+    """Train on all the time before ``cutoff``, save the model, and score everyone who bought in the last year."""
+    histories = buyer_histories(purchases, cutoff, ACTIVE_DAYS)
     training, current = (
         rows.where(F.col("recency_days") <= CHURNED_DAYS).withColumn("lapsed", F.col("later_orders") == 0)
-        for rows in buyer_histories(purchases, cutoff, ACTIVE_DAYS, TRAINING_PERIODS)
+        for rows in (histories.training, histories.current)
     )
     if training.isEmpty():
-        log.warning("the history before %s is too short to learn from; every buyer gets even odds", cutoff)
+        log.warning("nobody has had a day on which to return before %s; every buyer gets even odds", cutoff)
         scored = current.withColumn("lapse_score", F.lit(0.5))
     else:
-        learner = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-5)
+        learner = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=30, tol=1e-5)
         model = learner.fit(training.withColumn("label", F.col("lapsed").cast("double")))
         save_version(purchases.sparkSession, model, model_folder)
         scored = score_lapses(current, model_folder)

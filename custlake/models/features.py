@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -14,25 +18,39 @@ from custlake.functions.dates import day_of
 from custlake.workspace import materialize
 
 RECENT_DAYS = (30, 90, 180, 365)
+# So small a share of the oldest purchases does not make a history longer: their dates may be mere placeholders.
+STRAY_SHARE = 0.02
+# The odds that a buyer returns grow with this power of the time allowed. It is below 1 since some have left for good.
+RETURN_EXPONENT = 0.75
 
 
-def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int, periods: int) -> tuple[DataFrame, DataFrame]:
-    """Rows to learn from and rows to score, each one per buyer and cutoff, from a single pass over the purchases.
+class Histories(NamedTuple):
+    """Rows to learn from, rows to score, and the odds of a return within the horizon over those within a period."""
+
+    training: DataFrame
+    current: DataFrame
+    stretch: float
+
+
+def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int) -> Histories:
+    """One row per buyer and cutoff, from a single pass over the purchases.
 
     The rows to score stand at ``cutoff``; their ``later_orders`` and ``later_spend`` cover everything from then on.
-    The rows to learn from stand at earlier cutoffs, one horizon apart, and look just one horizon ahead. Nothing in
-    them depends on a purchase at or after ``cutoff``.
+    The rows to learn from stand at the start of every earlier period in which there was trade, and look one period
+    ahead. Nothing in them depends on a purchase at or after ``cutoff``.
+
+    A period is as long as the horizon, or half the history if that is shorter. A buyer who returned within a shorter
+    period stands for several who would within the horizon, and gets that much more ``weight``.
 
     Purchases are first summed per customer and day. The calendar then bounds every customer's rows, so they can be
     brought together once, and their copies for each cutoff are never shuffled.
     """
-    cutoffs = [cutoff - timedelta(horizon_days * period) for period in range(periods + 1)]
-    buying_days = (
-        purchases.groupBy("customer_id", day_of("order_date").alias("day"))
-        .agg(F.count("*").alias("day_orders"), F.sum("total_amount").alias("day_spend"))
-        .repartition("customer_id")
-    )
-    stands_at, age = F.col("cutoff"), F.col("age")
+    by_day = purchases.groupBy("customer_id", F.datediff(F.lit(cutoff), day_of("order_date")).alias("days_ago"))
+    buying_days = by_day.agg(F.count("*").alias("day_orders"), F.sum("total_amount").alias("day_spend"))
+    buying_days = materialize(buying_days, "buying-days")
+    period_days, starts = _periods(buying_days, horizon_days)
+
+    stands_at, age = F.col("start"), F.col("age")
     is_known = age > 0
 
     def orders_where(condition: Column) -> Column:
@@ -42,10 +60,11 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int, perio
         return money.total(F.when(condition, F.col("day_spend")))
 
     histories = (
-        buying_days.withColumn("cutoff", F.explode(F.lit(cutoffs)))
-        .withColumn("age", F.datediff(stands_at, "day"))
-        .where((stands_at == cutoff) | (age > -horizon_days))
-        .groupBy("cutoff", "customer_id")
+        buying_days.repartition("customer_id")
+        .withColumn("start", F.explode(F.lit([0, *starts])))
+        .withColumn("age", F.col("days_ago") - stands_at)
+        .where((stands_at == 0) | (age > -period_days))
+        .groupBy("start", "customer_id")
         .agg(
             F.min(F.when(is_known, age)).alias("recency_days"),
             F.max(age).alias("tenure_days"),
@@ -59,7 +78,21 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int, perio
         .where(F.col("orders") > 0)
     )
     histories = materialize(histories, "buyer-histories").select("*", vector(_features()))
-    return histories.where(stands_at < cutoff), histories.where(stands_at == cutoff)
+    stretch = (horizon_days / period_days) ** RETURN_EXPONENT
+    weight = F.when(F.col("later_orders") > 0, stretch).otherwise(1.0)
+    training = histories.where(stands_at > 0).withColumn("weight", weight)
+    return Histories(training, histories.where(stands_at == 0), stretch)
+
+
+def _periods(buying_days: DataFrame, horizon_days: int) -> tuple[int, list[int]]:
+    """The length of the periods to learn from, and how many days before the cutoff each starts."""
+    # The calendar bounds this list.
+    orders = dict(buying_days.where(F.col("days_ago") > 0).groupBy("days_ago").sum("day_orders").collect())
+    days = sorted(orders)
+    so_far = list(accumulate(orders[day] for day in days))
+    history_days = days[bisect_left(so_far, (1 - STRAY_SHARE) * so_far[-1])] if days else 0
+    length = min(max(history_days // 2, 1), horizon_days)
+    return length, sorted({math.ceil(day / length) * length for day in days})
 
 
 def _features() -> list[Column]:

@@ -16,7 +16,6 @@ from custlake.models.store import latest_version, report_quality, save_version
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 180
-TRAINING_PERIODS = 2
 
 
 class ForecastErrors(NamedTuple):
@@ -28,17 +27,17 @@ class ForecastErrors(NamedTuple):
 
 
 def forecast_spend(purchases: DataFrame, cutoff: date, model_folder: str) -> DataFrame:
-    """Train on the time before ``cutoff``, save the model, and forecast with it for everyone who had bought by then.
+    """Train on all the time before ``cutoff``, save the model, and forecast for everyone who had bought by then.
 
     The model is linear in logarithms. It is solved from the normal equations, which takes one pass over the rows.
     """
-    training, current = buyer_histories(purchases, cutoff, HORIZON_DAYS, TRAINING_PERIODS)
+    training, current, stretch = buyer_histories(purchases, cutoff, HORIZON_DAYS)
     if training.isEmpty():
-        log.warning("the history before %s is too short to learn from; the past spend is repeated", cutoff)
+        log.warning("nobody has had a day on which to return before %s; the past spend is repeated", cutoff)
         forecast = current.withColumn("predicted_spend", F.col("recent_spend").cast("double"))
     else:
-        learner = LinearRegression(solver="normal", regParam=0.001)
-        model = learner.fit(training.withColumn("label", F.log1p("later_spend")))
+        learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.001)
+        model = learner.fit(training.withColumn("label", F.log1p(F.col("later_spend") * _growth(training, stretch))))
         save_version(purchases.sparkSession, model, model_folder)
         forecast = score_spend(current, model_folder)
     result = forecast.select(
@@ -51,6 +50,14 @@ def forecast_spend(purchases: DataFrame, cutoff: date, model_folder: str) -> Dat
     return result
 
 
+def _growth(training: DataFrame, stretch: float) -> float:
+    """How much more a returning buyer spends over the horizon: all spend is stretched, but more buyers share it."""
+    if stretch == 1:
+        return 1.0
+    returning = training.agg(F.avg((F.col("later_orders") > 0).cast("int"))).first()[0]
+    return 1 + (stretch - 1) * returning
+
+
 def score_spend(histories: DataFrame, model_folder: str) -> DataFrame:
     """Add the saved model's ``predicted_spend`` to rows of :func:`custlake.models.features.buyer_histories`."""
     scored = LinearRegressionModel.load(latest_version(histories.sparkSession, model_folder)).transform(histories)

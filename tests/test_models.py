@@ -69,6 +69,22 @@ def test_the_spend_forecast_beats_the_past_and_any_constant(spark, data_dir):
     assert spend.forecast_errors(result)[:2] == pytest.approx((error, naive))
 
 
+def test_both_models_learn_from_a_history_shorter_than_their_horizon(spark, sample_data, tmp_path):
+    bought = purchases(Extracts(spark, str(sample_data / "sf0.1")).orders, AS_OF)
+    recent = bought.where(F.col("order_date") >= date(2025, 1, 2))
+    last = recent.where(F.col("order_date") < APRIL).groupBy("customer_id").agg(F.max("order_date").alias("last"))
+    scored = churn.predict_lapses(recent, APRIL, str(tmp_path / "churn")).join(last, "customer_id")
+    scored = scored.withColumn("days", F.datediff(F.lit(APRIL), "last")).toPandas()
+    assert len(scored) >= 1000 and store.latest_version(spark, str(tmp_path / "churn"))
+    assert area_under_roc(scored.lapse_score, scored.lapsed) >= area_under_roc(scored.days, scored.lapsed) - 0.01
+    assert scored.lapse_score.mean() == pytest.approx(scored.lapsed.mean(), abs=0.08)
+
+    recent = bought.where(F.col("order_date") >= date(2024, 10, 10))
+    errors = spend.forecast_errors(spend.forecast_spend(recent, JANUARY, str(tmp_path / "spend")))
+    assert errors.model < min(0.95 * errors.past_spend, errors.constant)
+    assert store.latest_version(spark, str(tmp_path / "spend"))
+
+
 @pytest.mark.parametrize("predict, cutoff", [(churn.predict_lapses, APRIL), (spend.forecast_spend, JANUARY)])
 def test_later_purchases_change_no_prediction(spark, odd_data, tmp_path, predict, cutoff):
     def predictions(bought):
