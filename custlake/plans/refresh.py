@@ -37,6 +37,7 @@ def refresh(
     as_of: date,
     databases: Sequence[str] = SOURCE_DATABASES,
     *,
+    exports: Mapping[str, DataFrame] | None = None,
     count_tolerance: float = 0.0,
     on_conflict: str = "string",
     max_shrink: float | None = None,
@@ -45,10 +46,12 @@ def refresh(
 
     Each stage reads only what the one before it stored, and none starts after another has failed.
     """
+    exports = exports or {}
     landings = [
         partial(ingest.ingest_databases, spark, source, env.bronze, databases, count_tolerance=count_tolerance),
         partial(ingest.ingest_collections, spark, collections, env.bronze, on_conflict=on_conflict),
+        *[partial(ingest.ingest_export, export, name, env.bronze) for name, export in exports.items()],
     ]
     run_concurrently(spark, lambda land: land(), landings)
-    crawl(spark, ingest.landing_folders(env.bronze, databases, list(collections)), env.bronze)
+    crawl(spark, ingest.landing_folders(env.bronze, databases, [*collections, *exports]), env.bronze)
     publish_layers(spark, env, as_of, max_shrink=max_shrink)

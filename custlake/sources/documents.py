@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,18 +23,24 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from custlake.config import quoted
 from custlake.operators.sizing import spread
+from custlake.schemas import SchemaError
+
+log = logging.getLogger(__name__)
 
 DOCUMENT = "doc"
 ATTRIBUTES = "attributes"
-MAX_ATTRIBUTES = 10_000
-KINDS = ("array", "boolean", "double", "long", "string", "struct")
+COLLECTION_FORMATS = ("parquet", "json")
 # How an attribute with values of different kinds can land.
 CONFLICT_RULES = ("string", "struct")
 
-# Digits from which a whole number no longer fits 64 bits, and is parsed as a decimal without a fraction.
-_WIDE_INTEGER_DIGITS = 19
+# From so many attributes on, their names are probably values, which is worth a warning.
+_SUSPICIOUS_ATTRIBUTES = 1_000
+_AS_WRITTEN = "_as_written"
 _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_BEYOND_DECIMAL = r"-?[1-9]\d{38,}+(?=\s*[,\]}])"
 
 
 @dataclass(frozen=True)
@@ -63,19 +71,43 @@ class Attribute:
         return self.types.get(self.landed_kind, StringType())
 
 
+def read_collection(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """One row per item, with its document as JSON text in the column ``doc``.
+
+    ``parquet`` holds that column already, beside any key columns. ``json`` is text with one object per line, and may
+    be compressed.
+    """
+    if file_format not in COLLECTION_FORMATS:
+        raise ValueError(f"unknown collection format {file_format!r}; expected one of {', '.join(COLLECTION_FORMATS)}")
+    if file_format == "json":
+        return spark.read.text(path).where(F.trim("value") != "").select(F.col("value").alias(DOCUMENT))
+    items = spark.read.parquet(path)
+    if (DOCUMENT, "string") not in items.dtypes:
+        raise SchemaError(f"{path} lacks the text column {DOCUMENT}")
+    return items
+
+
 def parse_documents(items: DataFrame) -> DataFrame:
     """Add the variant column ``attributes``, which is null unless the document is one JSON object.
 
     The parser stops after the first value it meets, so the text is parsed in a list that ends with the text's own
     hash. Whatever trails the object is then a syntax error, a further element, or an end of the list without that
-    hash. Whether an object may name a member twice is decided by ``spark.sql.variant.allowDuplicateKeys``.
+    hash.
+
+    An object may name a member twice, and the last one counts. The parser takes that rule from the session alone, and
+    only when the plan runs, so it is set there for good.
     """
+    return _with_attributes(spread(items))
+
+
+def _with_attributes(items: DataFrame) -> DataFrame:
+    items.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     text, seal = F.col(DOCUMENT), F.xxhash64(DOCUMENT)
     enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     values = F.when(text.rlike(_OPENS_OBJECT), enclosed.try_cast("array<variant>"))
     is_sealed = (F.size(ATTRIBUTES) == 2) & (F.get(ATTRIBUTES, 1).try_cast("long") == seal)
     alone = F.when(is_sealed, F.get(ATTRIBUTES, 0))
-    return spread(items).withColumn(ATTRIBUTES, _once(values)).withColumn(ATTRIBUTES, _once(alone))
+    return items.withColumn(ATTRIBUTES, _once(values)).withColumn(ATTRIBUTES, _once(alone))
 
 
 def _once(value: Column) -> Column:
@@ -93,22 +125,27 @@ def discover_attributes(items: DataFrame) -> list[Attribute]:
 
     Documents with the same names and types throughout are counted together, and only one of them is taken apart.
     """
+    both = (ATTRIBUTES, _AS_WRITTEN)
     shapes = (
-        parse_documents(items)
-        .groupBy(F.md5(F.schema_of_variant(ATTRIBUTES)))
-        .agg(F.count("*").alias("docs"), F.any_value(ATTRIBUTES).alias(ATTRIBUTES))
+        _parsed_exactly(items)
+        .where(F.isnotnull(ATTRIBUTES))
+        .groupBy(*[F.md5(F.schema_of_variant(parsed)) for parsed in both])
+        .agg(F.count("*").alias("docs"), F.any_value(F.struct(*both)).alias("example"))
+        .select("docs", "example.*")
     )
-    members = F.explode(F.try_variant_get(ATTRIBUTES, "$", "map<string,variant>")).alias("name", "value")
+    values, as_written = _members(F.col(ATTRIBUTES)), _members(F.coalesce(_AS_WRITTEN, ATTRIBUTES))
+    members = F.inline(F.arrays_zip(F.map_keys(values), F.map_values(values), F.map_values(as_written)))
     found = (
-        shapes.select("docs", members)
-        .groupBy("name", _kind(F.schema_of_variant("value")).alias("kind"))
+        shapes.select("docs", members.alias("name", "value", _AS_WRITTEN))
+        .groupBy("name", _kind(F.col(_AS_WRITTEN)).alias("kind"))
         .agg(F.sum("docs").alias("docs"), F.schema_of_variant_agg("value").alias("merged_type"))
-        .orderBy("name")
-        .take(MAX_ATTRIBUTES * (len(KINDS) + 1) + 1)
+        .collect()
     )
-    if len({row.name for row in found}) > MAX_ATTRIBUTES:
-        raise ValueError(f"the documents have more than {MAX_ATTRIBUTES} attribute names, too many to become columns")
-    return [_attribute(name, [row for row in rows if row.kind]) for name, rows in groupby(found, lambda row: row.name)]
+    by_name = groupby(sorted(found, key=lambda row: row.name), lambda row: row.name)
+    attributes = [_attribute(name, [row for row in rows if row.kind]) for name, rows in by_name]
+    if len(attributes) >= _SUSPICIOUS_ATTRIBUTES:
+        log.warning("the documents have %d attribute names, and each becomes a column", len(attributes))
+    return attributes
 
 
 def to_columns(items: DataFrame, attributes: Sequence[Attribute], on_conflict: str = "string") -> DataFrame:
@@ -129,33 +166,74 @@ def to_columns(items: DataFrame, attributes: Sequence[Attribute], on_conflict: s
         [StructField(found.name, VariantType() if found.name in split else found.data_type) for found in attributes]
     )
     renamed = _with_distinct_names(exact, keys)
-    columns = []
-    for found, name in zip(attributes, renamed.names):
-        value = F.col(ATTRIBUTES)[name]
-        columns.append((_field_per_kind(value, found) if found.name in split else value).alias(name))
-    return read_attributes(items, {ATTRIBUTES: F.col(ATTRIBUTES).cast(exact).cast(renamed)}).select(*keys, *columns)
+    parsed = _parsed_exactly(items)
+    as_written = [_members(F.coalesce(_AS_WRITTEN, ATTRIBUTES)).alias(_AS_WRITTEN)] if split else []
+    typed = parsed.select(*keys, *as_written, _once(F.col(ATTRIBUTES).cast(exact).cast(renamed)).alias(ATTRIBUTES))
+    rows = typed.select(*typed.columns[:-1], f"{ATTRIBUTES}.*")
+    by_kind = {
+        name: _field_per_kind(F.col(quoted(name)), _kind(F.col(_AS_WRITTEN)[found.name]), found)
+        for found, name in zip(attributes, renamed.names)
+        if found.name in split
+    }
+    return rows.withColumns(by_kind).drop(_AS_WRITTEN) if split else rows
+
+
+def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """The names as columns. One that is empty, reserved, or like an earlier one but for case gets a numbered suffix."""
+    taken, columns = {"", *(name.lower() for name in reserved)}, []
+    for name in names:
+        column, copy = name, 1
+        while column.lower() in taken:
+            copy += 1
+            column = f"{name}_{copy}"
+        taken.add(column.lower())
+        columns.append(column)
+    return columns
 
 
 def _keys(items: DataFrame) -> list[str]:
     return [name for name in items.columns if name != DOCUMENT]
 
 
-def _field_per_kind(value: Column, attribute: Attribute) -> Column:
-    own_kind, fields = _kind(F.schema_of_variant(value)), []
+def _parsed_exactly(items: DataFrame) -> DataFrame:
+    """Like :func:`parse_documents`, but with care for numbers of 19 digits or more.
+
+    The parser's type for such a number does not tell whether it was written with a fraction. A document that has one is
+    therefore parsed a second time, as ``_AS_WRITTEN``, with its runs of digits cut short. And a whole number too long
+    for any decimal is read as a string, which keeps its digits.
+    """
+    text = F.col(DOCUMENT)
+    has_wide_number = text.rlike(r"\d{19}")
+    all_before = rf"""\G((?:{_STRING}|[^"\d-]++|(?!{_BEYOND_DECIMAL})[\d.eE+-]++)*+)"""
+    quoting = F.regexp_replace(text, f"{all_before}({_BEYOND_DECIMAL})", '$1"$2"')
+    shortened = F.try_parse_json(F.regexp_replace(text, rf"({_STRING})|(\d)\d++", "$1$2"))
+    prepared = {
+        _AS_WRITTEN: F.when(has_wide_number, shortened),
+        DOCUMENT: F.when(has_wide_number, quoting).otherwise(text),
+    }
+    return _with_attributes(spread(items).withColumns(prepared))
+
+
+def _members(document: Column) -> Column:
+    return F.try_variant_get(document, "$", "map<string,variant>")
+
+
+def _field_per_kind(value: Column, own_kind: Column, attribute: Attribute) -> Column:
+    fields = []
     for kind in attribute.kinds:
         data_type = attribute.types[kind]
         fields.append(F.when(own_kind == kind, value.cast(data_type).cast(_with_distinct_names(data_type))).alias(kind))
-    return F.when(own_kind.isNotNull(), F.struct(*fields))
+    return F.when(value.isNotNull() & own_kind.isNotNull(), F.struct(*fields))
 
 
-def _kind(variant_type: Column) -> Column:
-    """The JSON kind behind a variant's type; null for JSON null. A number is long if written without a fraction."""
-    whole_digits = F.regexp_extract(variant_type, r"^DECIMAL\((\d+),0\)", 1).try_cast("int")
+def _kind(value: Column) -> Column:
+    """The JSON kind of a variant whose numbers are short; null for JSON null."""
+    variant_type = F.schema_of_variant(value)
     return (
         F.when(variant_type.isin("STRING", "BOOLEAN"), F.lower(variant_type))
         .when(variant_type.startswith("ARRAY"), "array")
         .when(variant_type.startswith("OBJECT"), "struct")
-        .when((variant_type == "BIGINT") | (whole_digits >= _WIDE_INTEGER_DIGITS), "long")
+        .when(variant_type == "BIGINT", "long")
         .when(variant_type != "VOID", "double")
     )
 
@@ -163,10 +241,14 @@ def _kind(variant_type: Column) -> Column:
 def _attribute(name: str, per_kind: Sequence[Row]) -> Attribute:
     types = {row.kind: _parse_type(row.merged_type) for row in per_kind}
     # Whole numbers beyond 64 bits keep their decimal type, and so all their digits.
-    storable = {kind: data_type if kind == "long" else _storable(data_type) for kind, data_type in types.items()}
+    storable = {
+        kind: data_type if kind == "long" and isinstance(data_type, DecimalType) else _storable(data_type)
+        for kind, data_type in types.items()
+    }
     return Attribute(name, sum(row.docs for row in per_kind), storable)
 
 
+@lru_cache
 def _parse_type(variant_type: str) -> DataType:
     """Variants call a struct an OBJECT. Quoted attribute names are matched too, so as to leave them alone."""
     return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", variant_type))
@@ -188,12 +270,5 @@ def _with_distinct_names(data_type: DataType, reserved: Iterable[str] = ()) -> D
         return ArrayType(_with_distinct_names(data_type.elementType))
     if not isinstance(data_type, StructType):
         return data_type
-    taken, fields = {"", *(name.lower() for name in reserved)}, []
-    for field in data_type:
-        name, copy = field.name, 1
-        while name.lower() in taken:
-            copy += 1
-            name = f"{field.name}_{copy}"
-        taken.add(name.lower())
-        fields.append(StructField(name, _with_distinct_names(field.dataType)))
-    return StructType(fields)
+    types = [_with_distinct_names(field.dataType) for field in data_type]
+    return StructType(list(map(StructField, distinct_names(data_type.names, reserved), types)))

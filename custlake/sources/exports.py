@@ -1,55 +1,244 @@
-"""Reading the scan of a document collection, in each of the forms in which a document store hands it out."""
+"""A collection in the document store's own export format: one item per line, with a type tag on every value.
+
+``{"Item": {"id": {"N": "7"}, "tags": {"SS": ["vip"]}}}`` becomes a row with the number 7 and a list of one string. Tags
+nest to any depth and numbers may have more digits than Spark's JSON readers keep, so lines are read in Python tasks.
+
+A place in the items, such as the ``text`` of the elements of ``messages``, lands with the plain type of its values. If
+they differ in kind, it lands as a struct with a field per kind, of which each value fills one. So do numbers that no
+numeric type holds, as text. Fields record in their metadata which kind or which exact attribute name they stand for.
+"""
 
 from __future__ import annotations
 
+import base64
 import json
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import cached_property
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from custlake.config import quoted
+from custlake.operators.sizing import spread
+from custlake.shipping import ship_library
+from custlake.sources.documents import distinct_names
+from custlake.workspace import materialize
+
+KEY = "line_no"
+KINDS = {str: "string", Decimal: "number", bytes: "binary", bool: "boolean", dict: "object", list: "list"}
+
+_PLAIN_TYPES = {"string": StringType(), "binary": BinaryType(), "boolean": BooleanType()}
+_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?0*\d{1,4})?", re.ASCII)
+_FINDINGS = f"{KEY} long, line string, place string, kind string, digits int, scale int, fits_long boolean"
+_SCALARS = "array<struct<path:string,kind:string,value:string>>"
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line``s of export files, which may be compressed, under unique but not consecutive numbers."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias(KEY), F.col("value").alias("line"))
+
+
+@dataclass
+class Shape:
+    """The kinds of value found in one place of the items, and the shapes of the places below it."""
+
+    kinds: set[str] = field(default_factory=set)
+    number_type: DataType = LongType()
+    members: dict[str, Shape] = field(default_factory=lambda: defaultdict(Shape))
+
+    @cached_property
+    def element(self) -> Shape:
+        return Shape()
+
+    @cached_property
+    def has_field_per_kind(self) -> bool:
+        return len(self.kinds) > 1 or self.number_type == StringType()
+
+    def fields(self, reserved: Iterable[str] = ()) -> list[StructField]:
+        names = sorted(self.members, key=str.swapcase)
+        return [
+            StructField(column, self.members[name].data_type(), metadata={"name": name})
+            for name, column in zip(names, distinct_names(names, reserved))
+        ]
+
+    def data_type(self) -> DataType:
+        fields = [StructField(kind, self._type_of(kind), metadata={"kind": kind}) for kind in sorted(self.kinds)]
+        return StructType(fields) if self.has_field_per_kind else fields[0].dataType if fields else StringType()
+
+    def _type_of(self, kind: str) -> DataType:
+        if kind == "object":
+            # Parquet cannot store a struct without fields.
+            return StructType(self.fields() or [StructField("_empty", BooleanType())])
+        return ArrayType(self.element.data_type()) if kind == "list" else _PLAIN_TYPES.get(kind, self.number_type)
+
+
+def examine(export: DataFrame) -> tuple[StructType, DataFrame]:
+    """One pass over all lines: the schema that holds every accepted item, and the rejected lines."""
+    ship_library(export.sparkSession)
+    columns = to_arrow_schema(StructType.fromDDL(_FINDINGS))
+
+    def findings_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rejected, seen = [], set()
+            for row in batch.to_pylist():
+                item = parse_item(row["line"])
+                if item is None:
+                    rejected.append(row)
+                else:
+                    seen.update(_values_in(item))
+            places = [dict(zip(columns.names[2:], (json.dumps(place), *rest))) for place, *rest in seen]
+            yield pa.RecordBatch.from_pylist(rejected + places, columns)
+
+    findings = materialize(spread(export.select(KEY, "line")).mapInArrow(findings_of, _FINDINGS), "export-findings")
+    places = findings.where(F.isnotnull("place")).groupBy("place", "kind")
+    root, needs = Shape(), places.agg(F.max("digits"), F.max("scale"), F.min("fits_long"))
+    for place, kind, digits, scale, fits_long in needs.collect():
+        shape = root
+        for name in json.loads(place):
+            shape = shape.element if name is None else shape.members[name]
+        if kind:
+            shape.kinds.add(kind)
+        if kind == "number" and not fits_long:
+            shape.number_type = DecimalType(digits + scale, scale) if digits + scale <= 38 else StringType()
+    schema = StructType([StructField(KEY, LongType()), *root.fields(reserved=[KEY])])
+    return schema, findings.where(F.isnull("place")).select(KEY, "line")
+
+
+def to_rows(export: DataFrame, schema: StructType) -> DataFrame:
+    """One row per accepted line, under the schema from :func:`examine`."""
+    ship_library(export.sparkSession)
+    columns = to_arrow_schema(schema)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = zip(batch[KEY].to_pylist(), map(parse_item, batch["line"].to_pylist()))
+            rows = [{**_stored(item, schema), KEY: key} for key, item in items if item is not None]
+            yield pa.RecordBatch.from_pylist(rows, columns)
+
+    return spread(export.select(KEY, "line")).mapInArrow(rows_of, schema)
+
+
+def scalars(landed: DataFrame) -> DataFrame:
+    """Every non-null scalar of landed items: its ``path`` as a JSON Pointer, its ``kind`` and its exact ``value``."""
+    names = [name for name in landed.columns if name != KEY]
+    items = landed.select(KEY, F.struct(*map(quoted, names)).alias("item"))
+    found = _scalars_in(F.col("item"), StructType([landed.schema[name] for name in names]), F.lit(""))
+    return items.select(KEY, F.inline(found))
+
+
+def parse_item(line: str | None) -> dict | None:
+    """A line's attributes without their tags; ``None`` if it is no exported item, or names a member twice."""
+    try:
+        [(name, attributes)] = json.loads(line, object_pairs_hook=_unique_members).items()
+        return _untagged({"M": attributes}) if name == "Item" else None
+    except (ValueError, TypeError, AttributeError, RecursionError):
+        return None
+
+
+def _unique_members(pairs: list[tuple[str, Any]]) -> dict:
+    if len({name.encode() for name, _ in pairs}) < len(pairs):
+        raise ValueError("a member is named twice")
+    return dict(pairs)
+
+
+def _untagged(tagged: dict) -> Any:
+    [(tag, content)] = tagged.items()
+    match tag, content:
+        case "S", str() if content.isascii() or content.encode():
+            return content
+        case "N", str() if _NUMBER.fullmatch(content):
+            return Decimal(content)
+        case "B", str():
+            return base64.b64decode(content, validate=True)
+        case "BOOL", bool():
+            return content
+        case "NULL", True:
+            return None
+        case "M", dict():
+            return {name: _untagged(value) for name, value in content.items()}
+        case "L", list():
+            return list(map(_untagged, content))
+        case (("SS" | "NS" | "BS"), list()):
+            return [_untagged({tag[0]: member}) for member in content]
+    raise ValueError(f"no valid value has the tag {tag!r} and this content")
+
+
+def _plain(number: Decimal) -> str:
+    """Without an exponent or needless zeros. Unlike ``normalize``, this never rounds."""
+    text = f"{number:f}" if number else "0"
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def _values_in(value: Any, place: tuple[str | None, ...] = ()) -> Iterator[tuple]:
+    """The place and kind of a value and of all within it; for a number, also what it takes to store it."""
+    if isinstance(value, Decimal):
+        whole, _, fraction = _plain(value).partition(".")
+        yield place, "number", len(whole.lstrip("-0")), len(fraction), not fraction and -(2**63) <= value < 2**63
+    else:
+        yield place, KINDS.get(type(value))
+    if isinstance(value, dict):
+        for name, member in value.items():
+            yield from _values_in(member, (*place, name))
+    elif isinstance(value, list):
+        for element in value:
+            yield from _values_in(element, (*place, None))
+
+
+def _stored(value: Any, data_type: DataType) -> Any:
+    match value, data_type:
+        case None, _:
+            return None
+        case _, StructType() if "kind" in data_type[0].metadata:
+            kind = KINDS[type(value)]
+            return {kind: _stored(value, data_type[kind].dataType)}
+        case dict(), _:
+            return {each.name: _stored(value.get(each.metadata.get("name")), each.dataType) for each in data_type}
+        case list(), _:
+            return [_stored(element, data_type.elementType) for element in value]
+        case Decimal(), LongType():
+            return int(value)
+        case Decimal(), _:
+            return _plain(value) if data_type == StringType() else Decimal(_plain(value))
+    return value
+
+
+def _scalars_in(value: Column, data_type: DataType, path: Column, kind: str | None = None) -> Column:
+    nothing = F.array().cast(_SCALARS)
+    if isinstance(data_type, ArrayType):
+        inner = data_type.elementType
+        found = F.flatten(F.transform(value, lambda each, at: _scalars_in(each, inner, F.concat_ws("/", path, at))))
+    elif isinstance(data_type, StructType):
+        parts = []
+        for each in data_type:
+            name = each.metadata.get("name")
+            below = path if name is None else F.concat(path, F.lit("/" + name.replace("~", "~0").replace("/", "~1")))
+            parts.append(_scalars_in(value[each.name], each.dataType, below, each.metadata.get("kind")))
+        found = F.concat(nothing, *parts)
+    else:
+        kind = kind or next((name for name, plain in _PLAIN_TYPES.items() if plain == data_type), "number")
+        found = F.array(F.struct(path, F.lit(kind), _as_text(value, data_type))).cast(_SCALARS)
+    return F.when(value.isNotNull(), found).otherwise(nothing)
+
 
-from custlake.schemas import SchemaError
-from custlake.sources.documents import DOCUMENT
-
-COLLECTION_FORMATS = ("parquet", "json", "dynamodb-json")
-
-
-def read_collection(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """One row per item, with its document as JSON text in the column ``doc``.
-
-    ``parquet`` holds that column already, beside any key columns. ``json`` is text with one object per line, and
-    ``dynamodb-json`` is DynamoDB's table export, whose lines tag every value with its type. Text may be compressed.
-    """
-    if file_format not in COLLECTION_FORMATS:
-        raise ValueError(f"unknown collection format {file_format!r}; expected one of {', '.join(COLLECTION_FORMATS)}")
-    if file_format == "parquet":
-        items = spark.read.parquet(path)
-        if (DOCUMENT, "string") not in items.dtypes:
-            raise SchemaError(f"{path} lacks the text column {DOCUMENT}")
-        return items
-    line = F.col("value")
-    lines = spark.read.text(path).where(F.trim(line) != "")
-    return lines.select((line if file_format == "json" else _without_type_tags(line)).alias(DOCUMENT))
-
-
-def _without_type_tags(line: Column) -> Column:
-    """Turn ``{"Item": {"id": {"N": "7"}}}`` into ``{"id":7}``. Tags nest to any depth, which takes Python.
-
-    A line that is no exported item fails the job, since the export that it is part of cannot be trusted.
-    """
-
-    def plain(tagged: dict) -> str:
-        [(tag, content)] = tagged.items()
-        match tag:
-            case "M":
-                return "{" + ",".join(f"{json.dumps(name)}:{plain(value)}" for name, value in content.items()) + "}"
-            case "L":
-                return "[" + ",".join(map(plain, content)) + "]"
-            case "NS":
-                return "[" + ",".join(content) + "]"
-            case "N":
-                return content
-            case "NULL":
-                return "null"
-        return json.dumps(content)
-
-    return F.udf(lambda text: plain({"M": json.loads(text)["Item"]}), "string", useArrow=True)(line)
+def _as_text(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, DecimalType) and data_type.scale:
+        return F.regexp_replace(F.format_number(value, data_type.scale), r",|\.?0*$", "")
+    return F.lower(F.hex(value)) if data_type == BinaryType() else value.cast("string")

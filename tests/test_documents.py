@@ -1,18 +1,14 @@
 """Finding schemas in, and reading typed values from, documents. All documents are made up, some broken on purpose."""
 
-import gzip
 import json
 from decimal import Decimal
 
-import pytest
-
 from custlake import schemas
 from custlake.engagement.campaigns import typed_contacts
 from custlake.engagement.publishing import publish_typed
 from custlake.engagement.support import ticket_columns, typed_tickets
 from custlake.plans.ingest import ingest_collections
 from custlake.sources import documents
-from custlake.sources.exports import read_collection
 from tests.helpers import bag, moment, table, values
 
 
@@ -78,41 +74,38 @@ def test_a_collection_without_attributes_still_lands_its_items(spark, env):
     assert (collection.attributes, rows.columns, rows.count()) == ([], ["ticket_id", "customer_id"], 2)
 
 
-def test_values_used_as_attribute_names_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(documents, "MAX_ATTRIBUTES", 3)
-    with pytest.raises(ValueError, match="too many to become columns"):
-        documents.discover_attributes(items(spark, [f'{{"user{n}": 1}}' for n in range(4)]))
+def test_any_number_of_attribute_names_lands(spark, env):
+    docs = items(spark, [json.dumps({f"user{n}": n for n in range(start, 10_001, 4)}) for start in range(4)])
+    [(_, attributes, written)] = ingest_collections(spark, {"Things": docs.coalesce(1)}, env.bronze)
+    assert len(attributes) == len(written.schema) - 2 == 10_001
+    assert values(written.read(), "user10000") == [10_000, None, None, None]
+
+
+def test_a_number_has_the_kind_that_it_is_written_in(spark, env):
+    wide, text = "1234567890" * 4, '\\": 12345678901234567890123456789012345678901,'
+    docs = [f'{{"round": 1000000000000000000.0, "wide": -{wide}, "text": "{text}", "{wide}": 0.{wide}}}', '{"wide": 1}']
+    collection, rows = landed(spark, env, docs)
+    kinds = {"round": ["double"], "wide": ["long"], "text": ["string"], wide: ["double"]}
+    assert {each.name: each.kinds for each in collection.attributes} == kinds
+    assert list(bag(rows, "round", "wide", "text")) == [(1e18, f"-{wide}", text[1:]), (None, "1", None)]
+
+
+def test_the_last_of_two_members_of_one_name_counts_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    doc = '{"channel": "post", "responses": [{"type": "unsubscribe"}], "channel": "sms"}'
+    for session in (spark, plain):
+        contacts = typed_contacts(items(session, [doc], schemas.CAMPAIGN_DOCS))
+        assert list(bag(contacts, "parsed", "channel", "unsubscribed")) == [(True, "sms", True)]
 
 
 def test_json_lines_can_be_landed(spark, env, tmp_path):
     (tmp_path / "scan.json").write_text('{"id": 1, "tags": ["a"]}\n{"id": 2}\n')
-    collection = read_collection(spark, str(tmp_path), "json")
+    collection = documents.read_collection(spark, str(tmp_path), "json")
     [(_, _, written)] = ingest_collections(spark, {"Things": collection}, env.bronze)
     assert sorted(map(tuple, written.read().collect())) == [(1, ["a"]), (2, None)]
 
 
-def test_a_tagged_export_lands_as_plain_values(spark, env, tmp_path):
-    item = {
-        "id": {"N": "12345678901234567890123"},
-        "text": {"S": 'a "quoted" {"N": "1"} 😕'},
-        "M": {"M": {"S": {"BOOL": True}, "gone": {"NULL": True}}},
-        "lines": {"L": [{"M": {"price": {"N": "0.5"}}}]},
-        "sizes": {"NS": ["1", "2"]},
-        "tags": {"SS": ["a"]},
-    }
-    (tmp_path / "part.json.gz").write_bytes(gzip.compress(json.dumps({"Item": item}).encode()))
-    collection = read_collection(spark, str(tmp_path), "dynamodb-json")
-    [(_, _, written)] = ingest_collections(spark, {"Things": collection}, env.bronze)
-    assert written.read().first().asDict(True) == {
-        "id": Decimal(12345678901234567890123),
-        "text": item["text"]["S"],
-        "M": {"S": True, "gone": None},
-        "lines": [{"price": 0.5}],
-        "sizes": [1, 2],
-        "tags": ["a"],
-    }
-
-
 def test_mixed_kinds_can_land_in_a_field_each(spark, env):
     docs = items(spark, ['{"mixed": 1}', '{"mixed": "1"}', '{"mixed": ["a"]}', '{"mixed": null}', "{}"])
     [(_, _, written)] = ingest_collections(spark, {"Things": docs}, env.bronze, on_conflict="struct")
