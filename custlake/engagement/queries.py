@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from custlake.config import Environment
-from custlake.engagement import campaigns, profile, support
+from custlake.engagement import campaigns, profile, support, timeline
 from custlake.engagement.publishing import publish_typed
 from custlake.plans.unique import unique_profile
 from custlake.sinks.files import write_files
@@ -82,6 +82,16 @@ def winback_audience(
     return write_files(audience, export, file_format="csv").read()
 
 
+def customer_timeline(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, env: Environment | None = None
+) -> DataFrame:
+    """Publish each customer's orders, tickets, contacts and account changes in time order, with the segment at each."""
+    env = env or scratch_environment(spark)
+    data = Extracts(spark, data_dir)
+    sources = (data.customers, data.orders, data.support_docs, data.campaign_docs, data.customer_revisions)
+    return published(timeline.timelines(*sources, as_of), env.gold, "customer_timeline")
+
+
 def _engaged_profiles(data: Extracts, as_of: date) -> DataFrame:
     return profile.with_engagement(
         unique_profile(data.customers, data.orders, as_of),
