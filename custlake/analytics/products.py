@@ -72,7 +72,7 @@ def bought_together(order_lines: DataFrame, min_baskets: int = 3) -> DataFrame:
 def tree_revenue(order_lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each category's own revenue, and the size, revenue and distinct orders of its whole subtree."""
     above = ancestors(categories, "category_id", "parent_id").withColumnRenamed("node", "category_id")
-    sales = lookup_join(category_sales(order_lines, products), above, "category_id")
+    sales = lookup_join(materialize(category_sales(order_lines, products), "category-sales"), above, "category_id")
     # Each category of a subtree adds one row without sales, which is what its size counts.
     return (
         stack([sales, above])

@@ -10,11 +10,12 @@ from datetime import date
 from custlake import commands, config
 from custlake.functions.dates import today
 from custlake.functions.text import EMAIL_PATTERNS
+from custlake.plans.guard import MIN_SHARE
 from custlake.queries import named_queries
 from custlake.session import build_session
+from custlake.sinks.compaction import TARGET_FILE_BYTES
 from custlake.sinks.files import WRITE_OPTIONS
-from custlake.sources.documents import CONFLICT_RULES
-from custlake.sources.exports import COLLECTION_FORMATS
+from custlake.sources.documents import COLLECTION_FORMATS, CONFLICT_RULES
 from custlake.sources.jdbc import CREDENTIAL_VARIABLES, JdbcSource
 from custlake.workspace import discard_scratch
 
@@ -52,6 +53,11 @@ def build_parser() -> ArgumentParser:
 
     command("refresh", commands.refresh_environment, _source_options, _collection_options, _date_option, _shrink_option)
 
+    options = command("guarded-refresh", commands.refresh_from_deliveries, _date_option)
+    options.add_argument("--customers", required=True, help="a full customer extract as Parquet")
+    options.add_argument("--orders", required=True, help="a full order extract as Parquet")
+    options.add_argument("--min-share", type=float, default=MIN_SHARE, help="of the rows in the last published run")
+
     options = command("ingest-databases", commands.ingest_databases, _source_options)
     options.add_argument("--table-types", nargs="+", help='such as "BASE TABLE"; default: tables and views alike')
 
@@ -86,6 +92,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--remove-from", nargs="+", default=[], help="bronze tables that lose those accounts' rows")
     options.add_argument("--detach-in", nargs="+", default=[], help="bronze tables that keep them without the id")
 
+    options = command("compact", commands.compact_table)
+    options.add_argument("layer", help="such as bronze or silver")
+    options.add_argument("table")
+    options.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="the size of file to aim at")
+
     options = command("stream", commands.run_stream)
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--as-of", type=date.fromisoformat, help="replay as of this date; default: run live")
@@ -148,6 +159,14 @@ def _collection_options(options: ArgumentParser) -> None:
         help="a scan of a document collection; may be repeated",
     )
     options.add_argument("--collection-format", choices=COLLECTION_FORMATS, default="parquet")
+    options.add_argument(
+        "--export",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="NAME=PATH",
+        help="a collection in its store's type-tagged export format; may be repeated",
+    )
     options.add_argument("--on-conflict", choices=CONFLICT_RULES, default="string", help="how mixed attributes land")
 
 

@@ -17,14 +17,16 @@ from custlake.changes.late_orders import OrderGate
 from custlake.changes.profile import publish_merged_profile
 from custlake.config import DOCUMENT_FOLDER, RELATIONAL_FOLDER, Environment, JobConfig
 from custlake.functions.dates import today
-from custlake.plans import gold, ingest, silver
+from custlake.plans import gold, guard, ingest, silver
 from custlake.plans.crawl import crawl
 from custlake.plans.refresh import refresh
 from custlake.quality.reconciliation import check_layers
 from custlake.queries import named_queries
 from custlake.sinks.catalog import read_table
+from custlake.sinks.compaction import compact
 from custlake.sinks.files import write_files
-from custlake.sources.exports import read_collection
+from custlake.sources.documents import read_collection
+from custlake.sources.exports import read_export
 from custlake.sources.extracts import Extracts
 from custlake.sources.jdbc import JdbcSource, credentials_from_environment
 from custlake.sources.relational import RelationalSource
@@ -41,12 +43,22 @@ def refresh_environment(spark: SparkSession, args: Namespace) -> None:
         _collections(spark, args),
         args.as_of,
         args.databases,
+        exports={name: read_export(spark, path) for name, path in args.export},
         count_tolerance=args.count_tolerance,
         on_conflict=args.on_conflict,
         max_shrink=args.max_shrink,
     )
 
 
+def refresh_from_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Refresh bronze, silver and gold from two extracts, unless one is empty or cut short."""
+    sources = {"customers": spark.read.parquet(args.customers), "orders": spark.read.parquet(args.orders)}
+    try:
+        guard.refresh_if_complete(spark, sources, _environment(args), args.as_of, args.min_share)
+    except guard.RefusedError as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
 def ingest_databases(spark: SparkSession, args: Namespace) -> None:
     """Land every table of the source databases as Parquet."""
     source, zone = _source(spark, args), _environment(args).bronze
@@ -57,9 +69,12 @@ def ingest_databases(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_collections(spark: SparkSession, args: Namespace) -> None:
     """Land document collections as Parquet, with a column per attribute."""
-    if not args.collection:
-        raise SystemExit("name at least one --collection")
-    ingest.ingest_collections(spark, _collections(spark, args), _environment(args).bronze, on_conflict=args.on_conflict)
+    if not (args.collection or args.export):
+        raise SystemExit("name at least one --collection or --export")
+    zone = _environment(args).bronze
+    ingest.ingest_collections(spark, _collections(spark, args), zone, on_conflict=args.on_conflict)
+    for name, path in args.export:
+        ingest.ingest_export(read_export(spark, path), name, zone)
 
 
 def crawl_folders(spark: SparkSession, args: Namespace) -> None:
@@ -132,6 +147,11 @@ def erase_accounts(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def compact_table(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a table's partitions, keeping it readable."""
+    compact(spark, _environment(args).layer(args.layer), args.table, args.target_bytes)
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving files. It resumes where the last run stopped."""
     env, inbox, timing = _environment(args), Inbox(args.inbox), (args.as_of, args.every)

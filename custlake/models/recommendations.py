@@ -21,6 +21,7 @@ from custlake.operators.ranking import top_per_key
 from custlake.operators.running import Frame, Running, running_overall, running_per_key
 from custlake.operators.skew import find_hot_keys, lookup_join
 from custlake.operators.stacking import stack
+from custlake.workspace import materialize
 
 # The taste of the whole shop weighs as much as this many products of the customer's own.
 PRIOR_PRODUCTS = 10
@@ -62,10 +63,11 @@ def offers(bought: DataFrame, popularity: DataFrame, count: int = 10) -> DataFra
     The ``score`` is proportional to the chance that the customer buys the product next.
     """
     weight = F.col("weight")
-    tastes = bought.dropna(subset="category_id").groupBy("customer_id", "category_id").agg(F.count("*").alias("weight"))
+    tastes = materialize(bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("weight")), "tastes")
+    owned = materialize(tastes.groupBy("customer_id").agg(F.sum(weight).alias("products")), "owned-products")
     # A customer who owns n products of a ranking finds its best new ones within the first n + count places.
-    in_own_categories = tastes.select("customer_id", "category_id", "weight", _places_until(weight + count))
-    in_shop = bought.groupBy("customer_id").count().select("customer_id", _places_until(F.col("count") + count))
+    in_own_categories = tastes.dropna(subset="category_id").select("*", _places_until(weight + count))
+    in_shop = owned.select("customer_id", _places_until(F.col("products") + count))
     wanted = stack([in_own_categories, in_shop]).select("customer_id", "weight", _slot("category_id", "place"))
 
     shop_score = (F.col("shop_share") * PRIOR_PRODUCTS).alias("shop_score")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ MIN_HOT_ROWS_SETTING = "spark.custlake.minHotKeyRows"
 PIECES_PER_PARTITION = 16
 
 _SALT = "_salt"
+_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, float]]] = WeakKeyDictionary()
 
 
 def find_hot_keys(key: str, *tables: DataFrame) -> dict[Any, float]:
@@ -80,13 +82,21 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys_like = facts if keys_like is None else keys_like
-    hot_keys = {} if fits_broadcast(dimension) or fits_broadcast(keys_like) else find_hot_keys(key, keys_like)
+    hot_keys = {} if fits_broadcast(dimension) or fits_broadcast(keys_like) else _hot_keys_of(keys_like, key)
     if how in ("inner", "left_semi"):
         # Spark drops facts without a key before it shuffles them.
         hot_keys.pop(None, None)
     return salted_join(facts, dimension, key, how, hot_keys, also_on)
 
 
+def _hot_keys_of(rows: DataFrame, key: str) -> dict[Any, float]:
+    """Joins that are given the same DataFrame share one sample of it."""
+    known = _sampled.setdefault(rows, {})
+    if key not in known:
+        known[key] = find_hot_keys(key, rows)
+    return dict(known[key])
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

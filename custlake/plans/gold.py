@@ -13,14 +13,12 @@ from custlake.functions import money
 from custlake.functions.dates import AsOf, calendar_days
 from custlake.functions.segments import recency_segment
 from custlake.functions.text import full_name
-from custlake.operators.sizing import spread
 from custlake.operators.skew import lookup_join
-from custlake.plans.silver import countable_orders, record_counts, run_time
+from custlake.plans.silver import record_counts, run_time, validate_orders
 from custlake.session import run_concurrently
 from custlake.sinks.catalog import read_table
 from custlake.sinks.files import Report, Written, log_preview
 from custlake.sinks.release import Release, require_one_release
-from custlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +36,21 @@ ACTIVITY = (
 )
 
 
-def order_fact(orders: DataFrame, customers: DataFrame, *, at: datetime | None = None) -> DataFrame:
-    """Every silver order with the key, name, e-mail and country of each record of its customer."""
-    details = customers.select("customer_id", *FACT_DETAILS)
-    return _as_fact(lookup_join(spread(orders), details, "customer_id", keys_like=orders), at)
+def order_fact(
+    orders: DataFrame, customers: DataFrame, *, at: datetime | None = None, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Every silver order with the key, name, e-mail and country of each record of its customer.
 
-
-def _as_fact(enriched: DataFrame, at: datetime | None = None) -> DataFrame:
+    ``keys_like`` is the stored table that ``orders`` derive from, if they are not one themselves.
+    """
+    enriched = lookup_join(orders, customers.select("customer_id", *FACT_DETAILS), "customer_id", keys_like=keys_like)
     stamp = run_time(at).alias("ingestion_date")
     return enriched.select("order_id", "customer_id", *FACT_DETAILS, "order_date", "status", "total_amount", stamp)
 
 
-def order_totals(orders: DataFrame) -> DataFrame:
+def order_totals(orders: DataFrame, *also_by: str) -> DataFrame:
     """Each customer's number of orders, spend, and first and last order date."""
-    return orders.groupBy("customer_id").agg(
+    return orders.groupBy("customer_id", *also_by).agg(
         F.count("order_id").alias("total_orders"),
         money.total("total_amount").alias("total_spend"),
         F.min("order_date").alias("first_order_date"),
@@ -82,7 +81,8 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
     """
     identity = ("customer_id", "customer_sk", "first_name", "last_name", *CONTACT_DETAILS, "source_system")
     profiles = (
-        lookup_join(customers.select(*identity), totals, "customer_id", "left")
+        customers.select(*identity)
+        .join(totals, "customer_id", "left")
         .groupBy(*identity, *TOTALS)
         .agg(F.count("*").alias("records"))
     )
@@ -97,24 +97,9 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
     )
 
 
-def fact_details(customers: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
-    """What the order fact takes from each silver record, and the number of ``records`` of its id.
-
-    The result is stored, so that Spark chooses the join with the orders from its real size. ``keys_like`` is the
-    stored table that ``customers`` derive from, if they are not one themselves.
-    """
-    details = customers.select("customer_id", *FACT_DETAILS)
-    counted = lookup_join(details, record_counts(details), "customer_id", keys_like=keys_like)
-    return materialize(counted, "fact-details")
-
-
-def order_fact_from_bronze(raw_orders: DataFrame, details: DataFrame, as_of: AsOf) -> DataFrame:
-    """The order fact for orders that have not been through silver, from one join with the :func:`fact_details`.
-
-    Silver would copy each order once per record of its customer. Here those copies are made after the join.
-    """
-    enriched = lookup_join(spread(countable_orders(raw_orders, as_of)), details, "customer_id", keys_like=raw_orders)
-    return _as_fact(enriched.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "records"))))
+def order_fact_from_bronze(raw_orders: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:
+    """The order fact for orders that have not been through silver."""
+    return order_fact(validate_orders(raw_orders, customers, as_of), customers, keys_like=raw_orders)
 
 
 def profile_from_totals(totals: DataFrame, customers: DataFrame, as_of: AsOf) -> DataFrame:

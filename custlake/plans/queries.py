@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlake import schemas
 from custlake.config import RELATIONAL_FOLDER, Environment
 from custlake.functions import money
 from custlake.operators.stacking import listing, stack
@@ -21,6 +22,7 @@ from custlake.quality.figures import content_figures, labelled, layer_figures
 from custlake.session import run_concurrently
 from custlake.sinks.files import WRITE_OPTIONS, write_files
 from custlake.sinks.tables import publish, published
+from custlake.sources import exports
 from custlake.sources.extracts import AS_OF, LANDING_PLACES, PRIOR_AS_OF, Extracts
 from custlake.workspace import scratch_environment
 
@@ -57,6 +59,13 @@ def ingest_document_collections(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def ingest_document_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the type-tagged export of the support archive, and list every scalar of the landed items."""
+    export = Extracts(spark, data_dir).read("support_export", schemas.EXPORT_LINES)
+    landed = ingest.ingest_export(export, "SupportArchive", scratch_environment(spark).bronze)
+    return exports.scalars(spark.read.parquet(landed.items.path))
+
+
 def crawl_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the extracts as they are, crawl the landing zone, and list the columns of the bronze tables."""
     data, bronze = Extracts(spark, data_dir), scratch_environment(spark).bronze
@@ -103,8 +112,7 @@ def silver_orders(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 def gold_order_fact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Publish every silver order with its customer's key, name, e-mail and country."""
     data = Extracts(spark, data_dir)
-    details = gold.fact_details(silver.standardise_customers(data.customers), keys_like=data.customers)
-    fact = gold.order_fact_from_bronze(data.orders, details, as_of)
+    fact = gold.order_fact_from_bronze(data.orders, silver.standardise_customers(data.customers), as_of)
     return published(fact, scratch_environment(spark).gold, "order_fact")
 
 

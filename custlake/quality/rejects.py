@@ -14,6 +14,8 @@ from custlake.schemas import ORDER_COLUMNS
 from custlake.sinks.files import Written
 from custlake.sinks.tables import publish
 
+UNKNOWN_CUSTOMER = "unknown_customer"
+
 
 def _customer_faults() -> dict[str, Column]:
     return {
@@ -23,11 +25,11 @@ def _customer_faults() -> dict[str, Column]:
     }
 
 
-def _order_faults(as_of: AsOf) -> dict[str, Column]:
+def _order_faults(as_of: AsOf, unlisted: str = UNKNOWN_CUSTOMER) -> dict[str, Column]:
     return {
         "null_order_id": F.isnull("order_id"),
         "null_customer_id": F.isnull("customer_id"),
-        "unknown_customer": F.isnotnull("customer_id") & F.isnull("accepted"),
+        unlisted: F.isnotnull("customer_id") & F.isnull("accepted"),
         "rejected_customer": ~F.col("accepted"),
         "null_amount": F.isnull("total_amount"),
         "amount_not_positive": F.col("total_amount") <= 0,
@@ -53,10 +55,15 @@ def rejected_customers(raw_customers: DataFrame) -> DataFrame:
     return judged.select(*dropped.columns, F.coalesce("accepted", F.lit(False)).alias("id_survives"))
 
 
-def rejected_orders(raw_orders: DataFrame, verdicts: DataFrame, as_of: AsOf) -> DataFrame:
-    """The dropped rows, unchanged, with all the ``reasons`` that apply, given the :func:`customer_verdicts`."""
+def rejected_orders(
+    raw_orders: DataFrame, verdicts: DataFrame, as_of: AsOf, unlisted: str = UNKNOWN_CUSTOMER
+) -> DataFrame:
+    """The dropped rows, unchanged, with all the ``reasons`` that apply, given the :func:`customer_verdicts`.
+
+    ``unlisted`` is the reason for a customer who has no verdict.
+    """
     judged = lookup_join(raw_orders, verdicts, "customer_id", "left")
-    reasons = F.concat_ws(",", *_named(_order_faults(as_of)))
+    reasons = F.concat_ws(",", *_named(_order_faults(as_of, unlisted)))
     return judged.select(*ORDER_COLUMNS, reasons.alias("reasons")).where(F.col("reasons") != "")
 
 

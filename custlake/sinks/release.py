@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlake import storage
 from custlake.config import Layer
+from custlake.session import run_concurrently
 from custlake.sinks import catalog
 from custlake.sinks.files import Report, Written, log_preview, write_files
+from custlake.sinks.standby import clear_standby, standby_folder
 
 RELEASE_PROPERTY = "custlake.release"
 ROWS_PROPERTY = "custlake.rows"
-SLOTS = ("blue", "green")
 
 
 class MixedReleaseError(RuntimeError):
@@ -28,10 +29,10 @@ class ShrunkTableError(RuntimeError):
 class Release:
     """Write several tables first and register them all afterwards.
 
-    By default a table is overwritten in place, in ``<layer path>/<table>``. An ``atomic`` release takes turns between
-    two subfolders there and always writes the one that the catalog does not point at. A run that stops then leaves
-    the earlier tables whole, and the next run simply overwrites what it left behind. No file is copied or renamed,
-    which matters on object stores. A table that has been released atomically once stays that way.
+    Every table ends up in ``<layer path>/<table>``, and by default it is overwritten there. An ``atomic`` release does
+    not touch a folder that the catalog points at. It writes such a table to its standby folder, switches the catalog
+    once all tables are written, and only then copies the table home and switches back. A run that stops thus leaves
+    every table whole, and the next run overwrites what it left behind.
 
     A source that arrives empty or cut short would wipe out every table after it. Given ``max_shrink``, the release is
     atomic and fails, with the earlier tables still in place, if a table has lost more than that share of its rows.
@@ -56,17 +57,13 @@ class Release:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one table and return the stored rows, from which the next table can be built."""
-        table, home = self._layer.table(name), self._layer.folder(name)
+        table, path = self._layer.table(name), self._layer.folder(name)
         entry = catalog.describe(self._spark, table)
-        live = entry.location if entry else None
-        slots = [storage.qualified(self._spark, f"{home}/{slot}") for slot in SLOTS]
-
-        if self._atomic or live in slots:
-            path = next(slot for slot in slots if slot != live)
-        else:
-            path = home
-            if entry and entry.is_external:
-                catalog.set_properties(self._spark, table, {RELEASE_PROPERTY: f"{name} is being overwritten"})
+        if entry and entry.location == storage.qualified(self._spark, path):
+            if self._atomic:
+                path = standby_folder(self._layer, name)
+            else:
+                self._mark_as_changing(name)
         written = write_files(rows, path)
         earlier_rows = int(entry.properties.get(ROWS_PROPERTY, 0)) if entry else 0
         if self._max_shrink is not None and earlier_rows - written.rows > earlier_rows * self._max_shrink:
@@ -76,11 +73,28 @@ class Release:
         return written.read()
 
     def commit(self) -> dict[str, Written]:
-        """Point the catalog at everything written. This changes metadata only."""
+        """Point the catalog at everything written, and then bring home what is in a standby folder."""
         for name, written in self._written.items():
-            properties = {RELEASE_PROPERTY: self._id, ROWS_PROPERTY: str(written.rows)}
-            catalog.register(self._spark, self._layer, name, written.path, written.schema, properties=properties)
-        return dict(self._written)
+            # The catalog takes a table's folder and its release in separate calls, and the run may stop between them.
+            if self._spark.catalog.tableExists(self._layer.table(name)):
+                self._mark_as_changing(name)
+            self._register(name, written)
+        return dict(zip(self._written, run_concurrently(self._spark, self._bring_home, self._written)))
+
+    def _bring_home(self, name: str) -> Written:
+        written, home = self._written[name], self._layer.folder(name)
+        if written.path != home:
+            written = write_files(written.read(), home)
+            self._register(name, written)
+        clear_standby(self._spark, self._layer, name)
+        return written
+
+    def _mark_as_changing(self, name: str) -> None:
+        catalog.set_properties(self._spark, self._layer.table(name), {RELEASE_PROPERTY: f"{name} is being replaced"})
+
+    def _register(self, name: str, written: Written) -> None:
+        properties = {RELEASE_PROPERTY: self._id, ROWS_PROPERTY: str(written.rows)}
+        catalog.register(self._spark, self._layer, name, written.path, written.schema, properties=properties)
 
 
 def require_one_release(spark: SparkSession, tables: Sequence[str]) -> None:

@@ -23,6 +23,7 @@ from custlake.quality.rejects import rejected_orders
 from custlake.sinks.catalog import read_table
 from custlake.sinks.incremental import IncrementalTable
 from custlake.streaming.runner import Inbox, StreamJob, horizon, start
+from custlake.workspace import materialize
 
 
 def enrich_arriving_orders(
@@ -31,7 +32,8 @@ def enrich_arriving_orders(
     """Append valid orders to the gold table ``live_order_fact``, and the others to ``live_orders`` in quarantine.
 
     Each batch is checked against the silver customers as they are published at that moment. Only those who
-    occur in the batch are taken from the scan, so a small batch shuffles no customer table.
+    occur in the batch are taken from the scan, so a small batch shuffles no customer table. Silver does not tell an
+    unknown customer from a rejected one, so the orders of both have the reason ``customer_not_in_silver``.
     """
     fact = IncrementalTable(spark, env.gold, "live_order_fact")
     quarantine = IncrementalTable(spark, env.quarantine, "live_orders")
@@ -39,10 +41,10 @@ def enrich_arriving_orders(
     def store(batch: DataFrame, batch_id: int) -> None:
         customers, until = read_table(spark, env.silver.table("customers")), F.col("horizon")
         buyers = batch.select("customer_id").distinct()
-        details = gold.fact_details(lookup_join(customers, buyers, "customer_id", "left_semi"), keys_like=customers)
-        verdicts = details.select("customer_id", F.lit(True).alias("accepted")).distinct()
-        quarantine.apply(batch_id, rejected_orders(batch, verdicts, until))
-        fact.apply(batch_id, gold.order_fact_from_bronze(batch, details, until))
+        known = materialize(lookup_join(customers, buyers, "customer_id", "left_semi"), "buyers")
+        verdicts = known.select("customer_id", F.lit(True).alias("accepted")).distinct()
+        quarantine.apply(batch_id, rejected_orders(batch, verdicts, until, unlisted="customer_not_in_silver"))
+        fact.apply(batch_id, gold.order_fact_from_bronze(batch, known, until))
 
     return start(inbox.stream(spark, schemas.ORDERS).withColumn("horizon", horizon(as_of)), fact, store, every)
 
@@ -52,7 +54,7 @@ def track_daily_revenue(
 ) -> StreamJob:
     """Add each new purchase to its day in the table ``daily_revenue``. Only the days that change are written."""
     table = IncrementalTable(spark, layer, "daily_revenue", key="order_day")
-    counted = IncrementalTable(spark, layer, "daily_revenue_purchases")
+    counted = IncrementalTable(spark, layer, "daily_revenue_purchases", sorted_by="order_day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         added = _new_purchases(counted, batch, batch_id).select(
@@ -102,7 +104,7 @@ def track_activity_spells(
     any spell that a late purchase has moved or united with another.
     """
     table = IncrementalTable(spark, layer, "activity_spells", key="customer_id")
-    counted = IncrementalTable(spark, layer, "activity_spell_purchases")
+    counted = IncrementalTable(spark, layer, "activity_spell_purchases", sorted_by="order_day")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new = _new_purchases(counted, batch, batch_id)
@@ -157,7 +159,7 @@ def _new_purchases(counted: IncrementalTable, batch: DataFrame, batch_id: int) -
     """Record in ``counted`` the purchases of a batch that no earlier one brought, and return them.
 
     Purchases must be remembered for good. As Parquet they take a fraction of the space and time that a state store
-    would, and a batch looks only at the days that it touches, which the calendar keeps few enough to list.
+    would. They are sorted by day, and a batch reads only the pages of its own days, which are few enough to list.
     """
     new = batch.distinct().withColumn("order_day", day_of("order_date"))
     if counted.exists and not counted.has(batch_id):

@@ -9,12 +9,24 @@ from pyspark.sql import functions as F
 
 from custlake import schemas
 from custlake.analytics.segment_history import backfill
-from custlake.plans import gold, ingest, refresh, silver
+from custlake.plans import gold, guard, ingest, refresh, silver
 from custlake.quality import reconciliation, rejects
 from custlake.sinks import catalog, release
 from custlake.sinks.tables import publish
 from custlake.sources.extracts import Extracts
-from tests.helpers import AS_OF, bag, customer, file_states, order, stopping, table, values
+from tests.helpers import (
+    AS_OF,
+    bag,
+    customer,
+    data_files,
+    file_states,
+    order,
+    setting,
+    stopping,
+    stopping_at_each_statement,
+    table,
+    values,
+)
 
 CUSTOMERS = [
     *[customer(1)] * 2,
@@ -66,7 +78,8 @@ def test_the_audit_stamp_can_be_fixed(spark):
     assert {stamp.astimezone(timezone.utc) for stamp in values(customers, "ingestion_date")} == {at}
 
 
-def test_a_job_takes_one_spark_action_per_table(spark, env):
+@pytest.mark.parametrize(("broadcast_limit", "samples"), [("10m", 0), ("-1", 1)])
+def test_a_job_takes_one_action_per_table_and_at_most_one_sample(spark, env, broadcast_limit, samples):
     load_bronze(spark, env)
     history = spark._jsparkSession.sharedState().statusStore()
 
@@ -77,8 +90,9 @@ def test_a_job_takes_one_spark_action_per_table(spark, env):
 
     for run, config in ((silver.run_silver, env.silver_job(AS_OF)), (gold.run_gold, env.gold_job(AS_OF))):
         before = actions()
-        run(spark, config)
-        assert len(actions() - before) == 2
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+            run(spark, config)
+        assert len(actions() - before) == 2 + samples
 
 
 def test_order_rules_reach_the_scan_and_customers_are_pruned(spark, odd_data, capsys):
@@ -105,7 +119,7 @@ def test_a_stopped_refresh_leaves_the_earlier_tables_and_can_be_restarted(spark,
     for current in (2, 3):
         earlier = customer_ids(spark, env)
         load_bronze(spark, env, [customer(current)])
-        with stopping(release, "write_files", lambda rows, path: "/orders/" in path):
+        with stopping(release, "write_files", lambda rows, path: path.endswith("/orders")):
             refresh.publish_layers(spark, env, AS_OF)
         assert customer_ids(spark, env) == earlier
         refresh.publish_layers(spark, env, AS_OF)
@@ -125,6 +139,25 @@ def test_gold_refuses_half_a_silver_layer(spark, env, atomic):
     assert gold.run_gold(spark, env.gold_job(AS_OF))["order_fact"].rows == 10
 
 
+def test_gold_reads_one_whole_release_or_refuses_wherever_silver_stops(spark, env):
+    load_bronze(spark, env, [customer(1)])
+    silver.run_silver(spark, env.silver_job(AS_OF))
+    config, refusals = env.silver_job(AS_OF, atomic=True), 0
+    for current, stop in enumerate(stopping_at_each_statement(), start=10):
+        load_bronze(spark, env, [customer(current)], [order(1, current)])
+        with stop:
+            silver.run_silver(spark, config)
+        try:
+            assert gold.run_gold(spark, env.gold_job(AS_OF))["order_fact"].rows
+        except release.MixedReleaseError:
+            refusals += 1
+        silver.run_silver(spark, config)
+        for name in ("customers", "orders"):
+            assert values(spark.read.parquet(env.silver.folder(name)), "customer_id") == [current]
+        assert not data_files(env.silver.folder("_standby"))
+    assert refusals
+
+
 def test_a_source_cut_short_does_not_replace_the_published_tables(spark, env):
     load_bronze(spark, env)
     refresh.publish_layers(spark, env, AS_OF, max_shrink=0.2)
@@ -137,11 +170,38 @@ def test_a_source_cut_short_does_not_replace_the_published_tables(spark, env):
     assert silver.run_silver(spark, env.silver_job(AS_OF, max_shrink=0.5))["orders"].rows == 3
 
 
+def test_a_refused_delivery_changes_nothing_but_the_record_of_runs(spark, env):
+    def run(customers, orders):
+        sources = {
+            "customers": table(spark, schemas.CUSTOMERS, [customer(n) for n in range(customers)]),
+            "orders": table(spark, schemas.ORDERS, [order(n, n) for n in range(orders)]),
+        }
+        guard.refresh_if_complete(spark, sources, env, AS_OF)
+
+    run(10, 10)
+    files = [file_states(layer.path) for layer in (env.bronze, env.silver, env.gold)]
+    with pytest.raises(guard.RefusedError, match="as empty: customers has 0 rows, and had 10$"):
+        run(0, 8)
+    with pytest.raises(guard.RefusedError, match="as short: orders has 8 rows, and had 10$"):
+        run(10, 8)
+    assert [file_states(layer.path) for layer in (env.bronze, env.silver, env.gold)] == files
+
+    run(9, 9)
+    assert customer_ids(spark, env) == [list(range(9))] * 4
+    runs = guard.recorded_runs(spark, env).where("source = 'orders'")
+    assert sorted(bag(runs, "run_no", "verdict", "delivered_rows", "earlier_rows")) == [
+        (1, "published", 10, None),
+        (2, "empty", 8, 10),
+        (3, "short", 8, 10),
+        (4, "published", 9, 10),
+    ]
+
+
 def test_an_id_with_very_many_records_but_no_orders_is_not_squared(spark, no_broadcasts):
     guests = table(spark, schemas.CUSTOMERS, [customer(99)]).withColumn("city", F.expr("explode(sequence(1, 100000))"))
     raw_customers = table(spark, schemas.CUSTOMERS, CUSTOMERS).union(guests.to(schemas.CUSTOMERS))
-    details = gold.fact_details(silver.standardise_customers(raw_customers))
-    assert gold.order_fact_from_bronze(table(spark, schemas.ORDERS, ORDERS), details, AS_OF).count() == 10
+    customers = silver.standardise_customers(raw_customers)
+    assert gold.order_fact_from_bronze(table(spark, schemas.ORDERS, ORDERS), customers, AS_OF).count() == 10
 
 
 def test_a_refresh_stops_at_a_failed_stage_and_keeps_to_its_environment(spark, env, odd_data):

@@ -70,8 +70,9 @@ def test_every_order_reaches_the_fact_or_the_quarantine(spark, env, odd_data, or
         "live_order_fact",
     )
     assert_matches_sql(fact, definition("gold_order_fact"), odd_data)
-    rejected = spark.table(env.quarantine.table("live_orders")).drop("reasons")
-    assert_matches_sql(rejected, f"SELECT * EXCLUDE (reasons) FROM ({definition('order_rejects')})", odd_data)
+    reasons = "regexp_replace(reasons, '(unknown|rejected)_customer', 'customer_not_in_silver') AS reasons"
+    rejected = spark.table(env.quarantine.table("live_orders"))
+    assert_matches_sql(rejected, f"SELECT * REPLACE ({reasons}) FROM ({definition('order_rejects')})", odd_data)
 
 
 def test_daily_revenue_counts_each_purchase_once(spark, env, odd_data, order_files):
