@@ -29,9 +29,11 @@ from custlake.llm.tasks import row_hash, store, unused_name
 from custlake.operators.graphs import connected_components
 from custlake.operators.skew import lookup_join
 
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 128_000
 # A set weighs at least so many shingles, which bounds the number of sets in a block.
 LEAST_WEIGHT = 1000
+# Where blocks are set against each other, they are so many times larger, which saves copies of the sets.
+CROSS_BLOCK_FACTOR = 4
 
 _SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>"
 _LINKS = "one long, other long"
@@ -128,16 +130,18 @@ def _components(members: DataFrame, copies: DataFrame, threshold: Fraction, bloc
     met = lookup_join(members, anchors.read(), "anchor")
     dealt = met.withColumn("deal", F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))))
     tiles = _tiles(dealt, F.col("deal"), _block("blocks", F.col("deal")), stored=True, probing=True)
-    roots = connected_components(copies.union(_links(tiles, threshold)))
+    roots = connected_components(copies.union(store(_links(tiles, threshold), "links").read()))
     if (anchors.metrics["most_blocks"] or 0) <= 1:
         return roots
 
-    crowded = lookup_join(members, anchors.read().where(F.col("blocks") > 1), "anchor")
+    crowded = lookup_join(members, anchors.read().where(F.col("blocks") > 1), "anchor", "left_semi")
     crowded = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     weights = crowded.groupBy("anchor", "root").agg(F.sum("weight").alias("weight"))
+    capacity = CROSS_BLOCK_FACTOR * block_shingles
     divided = weights.groupBy("anchor").agg(
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer_blocks"),
+        F.ceil(F.sum("weight") / capacity).alias("blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("outer_blocks"),
     )
     divided = store(divided.where(F.col("outer_blocks") > 0), "divided_anchors")
     if not divided.rows:
