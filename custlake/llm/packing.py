@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from custlake.llm.arrays import from_flat_lists, offsets_of
 from custlake.llm.encoding import BLOCK_BYTES, encoder_for, read_vocabulary
-from custlake.llm.tasks import deal_into_pools
+from custlake.llm.tasks import deal_into_pools, in_even_groups
 from custlake.shipping import ship_library
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
@@ -87,7 +87,7 @@ def pack(
             }
         )
 
-    return pooled.groupBy("pool").applyInArrow(pack_pool, PIECES)
+    return in_even_groups(pooled, "pool", pools).applyInArrow(pack_pool, PIECES)
 
 
 def assign(sizes: Sequence[int], capacity: int, cost: AttentionCost) -> list[Piece]:

@@ -19,13 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from custlake.llm.arrays import flat_bytes, from_flat_bytes, offsets_of, run_starts, run_sums
-from custlake.llm.tasks import MEGABYTE, deal_into_pools
+from custlake.llm.tasks import MEGABYTE, deal_into_pools, in_even_groups
 from custlake.llm.words import Words
 from custlake.shipping import ship_library
 
 POOL_BYTES = 4 * MEGABYTE
 
-_KEYS = "pool long, bucket long, keys binary"
+_KEYS = "pool int, bucket int, keys binary"
 
 
 class Windows(NamedTuple):
@@ -52,6 +52,7 @@ def map_recurring_windows(
     Shingles ignore the case of A to Z, and a text that is shorter than a window is one shingle.
     """
     ship_library(docs.sparkSession)
+    # With as many buckets as pools, a bucket receives about as many keys as a pool sends.
     pooled, buckets = deal_into_pools(docs, pool_bytes)
 
     def windows_of(pool: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,25 +72,27 @@ def map_recurring_windows(
     def mark(pool: pa.Table, answers: pa.Table) -> pa.Table:
         words, starts, hashes, keys = windows_of(pool)
         halves, offsets = _unpack(answers)
-        elsewhere = np.repeat(answers["bucket"].to_numpy(), np.diff(offsets)) << 32 | halves
+        elsewhere = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | halves
         rows = words.rows[starts]
         recurs = _is_in(keys, np.append(elsewhere, _in_several_rows(keys, rows)))
         return handle(pool, Windows(words, rows, starts, hashes, recurs))
 
-    pools = pooled.groupBy("pool")
-    answers = pools.applyInArrow(ask, _KEYS).groupBy("bucket").applyInArrow(_answer, _KEYS)
-    return pools.cogroup(answers.groupBy("pool")).applyInArrow(mark, schema)
+    pools = in_even_groups(pooled, "pool", buckets)
+    answers = in_even_groups(pools.applyInArrow(ask, _KEYS), "bucket", buckets).applyInArrow(_answer, _KEYS)
+    return pools.cogroup(in_even_groups(answers, "pool", buckets)).applyInArrow(mark, schema)
 
 
 def _answer(packets: pa.Table) -> pa.Table:
     keys, offsets = _unpack(packets)
     shared = _is_in(keys, _repeated(keys))
     counts = run_sums(shared, offsets)
-    return _packets(packets["pool"], packets["bucket"], keys[shared], offsets_of(counts)).filter(counts > 0)
+    pools, buckets = (packets[name].to_numpy() for name in ("pool", "bucket"))
+    return _packets(pools, buckets, keys[shared], offsets_of(counts)).filter(counts > 0)
 
 
 def _packets(pools: np.ndarray, buckets: np.ndarray, keys: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    return pa.table({"pool": pools, "bucket": buckets, "keys": from_flat_bytes(keys, 4 * offsets, binary=True)})
+    numbers = {"pool": pa.array(pools, pa.int32()), "bucket": pa.array(buckets, pa.int32())}
+    return pa.table({**numbers, "keys": from_flat_bytes(keys, 4 * offsets, binary=True)})
 
 
 def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from custlake.llm.arrays import numbered
-from custlake.llm.tasks import MEGABYTE, store
+from custlake.llm.tasks import MEGABYTE, in_even_groups, store
 from custlake.llm.words import Words
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
@@ -49,10 +49,10 @@ def repeats(passages: DataFrame, width: int, group_words: int = GROUP_WORDS) ->
 
     group_size = max(group_words // width, 1)
     placed = under_prefixes(suffixes, width, max(int(group_size * SUBTREE_SHARE), 1))
-    grouped = placed.withColumns(
-        {"words": F.array_join("words", " "), "group": F.pmod("prefix", F.lit(total // group_size + 1))}
-    )
-    leaves = store(grouped.drop("prefix").groupBy("group").applyInArrow(_later_leaves, _LEAVES), "leaves").read()
+    groups = total // group_size + 1
+    group = F.pmod("prefix", F.lit(groups)).cast("int")
+    grouped = placed.withColumns({"words": F.array_join("words", " "), "group": group}).drop("prefix")
+    leaves = store(in_even_groups(grouped, "group", groups).applyInArrow(_later_leaves, _LEAVES), "leaves").read()
 
     undecided = leaves.where(F.isnotnull("words"))
     lowest = undecided.groupBy("words").agg(F.min("owner").alias("lowest"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from custlake.llm.arrays import offsets_of
 from custlake.operators.sizing import fits_broadcast
 from custlake.operators.skew import find_hot_keys, is_hot, scatter
+from custlake.session import shuffle_partitions
 from custlake.shipping import ship_library
 from custlake.sinks.files import Written, write_files
 from custlake.workspace import scratch_folder
@@ -115,7 +116,12 @@ def deal_into_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
     pools = total_bytes // pool_bytes + 1
     ids = texts.select("doc_id")
     salt = F.when(is_hot("doc_id", {} if fits_broadcast(ids) else find_hot_keys("doc_id", ids)), scatter())
-    return texts.withColumn("pool", F.pmod(F.xxhash64("row_hash", salt), F.lit(pools))), pools
+    return texts.withColumn("pool", F.pmod(F.xxhash64("row_hash", salt), F.lit(pools)).cast("int")), pools
+
+
+def in_even_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a whole ``number`` below ``groups``. Dealt out in turn, groups fill tasks more evenly than hashed."""
+    return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 
 def store(rows: DataFrame, label: str, folder: str | None = None, **metrics: Column) -> Written:
