@@ -1,20 +1,22 @@
-"""Groups of documents that are linked by the Jaccard similarity of their sets of word shingles.
+"""A join of all documents on the Jaccard similarity of their sets of word shingles, and the groups that it links.
 
 1. A document with too many shingles of its own can have no partner, and is set aside. Equal sets become one.
 2. The shingles get one global order, the rarest first. Two similar sets then share a shingle of their prefixes.
 3. A shingle's *anchor* is the lowest id that holds it. A set goes to the anchors of its prefix, so similar sets meet at
    one of them. Near copies have the same few anchors however long they are, so a set travels only a few times.
-4. The sets of an anchor are joined through a prefix tree, in blocks of bounded size. Different blocks of an anchor are
-   joined afterwards, and only for the sets that the links so far leave outside its largest group.
+4. The sets of an anchor are joined through a prefix tree, in tiles of bounded size.
 
-No link is lost, but of the links within a group only enough to connect it are kept. Shingles are told apart by 64-bit
-hashes, of which 56 bits are left in the trees.
+No pair leaves a task: a tile returns the number of links of each set, or just enough links to connect its groups.
+Shingles are told apart by 64-bit hashes, of which 56 bits are left in the trees.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custlake.config import quoted
 from custlake.llm.arrays import flat_lists, from_flat_lists, offsets_of
-from custlake.llm.prefix_tree import similar_sets
+from custlake.llm.prefix_tree import Sets, similar_sets
 from custlake.llm.recurrence import POOL_BYTES, Windows, map_recurring_windows
 from custlake.llm.tasks import row_hash, store, unused_name
 from custlake.operators.graphs import connected_components
 from custlake.operators.skew import lookup_join
+from custlake.sinks.files import Written
 
 BLOCK_SHINGLES = 128_000
 # A set weighs at least so many shingles, which bounds the number of sets in a block.
@@ -36,7 +40,15 @@ LEAST_WEIGHT = 1000
 CROSS_BLOCK_FACTOR = 4
 
 _SETS = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-_LINKS = "one long, other long"
+
+
+class _Prepared(NamedTuple):
+    """A row per document, per distinct set that may have a link, and per such set and anchor."""
+
+    documents: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    threshold: Fraction
 
 
 def duplicate_groups(
@@ -52,23 +64,36 @@ def duplicate_groups(
     or blank text has an empty set and no links. Rows with the same id count as one document that has the links of all
     of them. A row without an id has no links and no component.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    prepared = _prepare(docs, width, threshold, pool_bytes)
+    roots = _components(prepared, block_shingles).toDF("doc_id", "root")
+    labelled = lookup_join(prepared.documents.select("doc_id", "n_shingles"), roots, "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
-    def sets_of(pool: pa.Table, windows: Windows) -> pa.Table:
-        return _shingle_sets(pool, windows, exact)
 
-    found = map_recurring_windows(docs, width, sets_of, _SETS, as_shingles=True, pool_bytes=pool_bytes)
-    sets = store(found, "shingle_sets").read()
-    candidates = sets.where(F.isnotnull("digest") & F.isnotnull("doc_id"))
-    classes = candidates.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("shingles").alias("shingles"))
-    classes = store(classes, "distinct_sets").read()
-    copies = lookup_join(candidates.select("digest", "doc_id"), classes.select("digest", "node"), "digest")
+def link_counts(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    pool_bytes: int = POOL_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """For each row: ``doc_id`` and ``n_links``, the number of other rows that :func:`duplicate_groups` links it with.
 
-    roots = _components(_ordered_sets(classes, exact), copies.drop("digest"), exact, block_shingles)
-    labelled = lookup_join(sets.select("doc_id", "n_shingles"), roots.toDF("doc_id", "root"), "doc_id", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    Unlike the groups, this takes a comparison of every two near copies, whose tiles are spread over the cluster.
+    """
+    documents, classes, members, exact = _prepare(docs, width, threshold, pool_bytes)
+    identity, blocks = ["node", "set_id"], F.ceil(F.sum("weight") / (CROSS_BLOCK_FACTOR * block_shingles))
+    anchors = members.groupBy("anchor").agg(blocks.alias("stored_blocks"), blocks.alias("blocks"))
+    own = F.filter("shingles", lambda _, place: F.get("anchors", place) == F.col("anchor"))
+    met = lookup_join(members, anchors, "anchor").withColumn("own", own)
+    tiles = _tiles_across_blocks(met, met, also=["set_id", "copies", "own"])
+    counted = _join_tiles(tiles, partial(_count_partners, exact), "node long, set_id int, partners long")
+
+    partners = counted.groupBy(identity).agg(F.sum("partners").alias("partners"))
+    n_links = F.zeroifnull("partners") + F.col("copies") - 1
+    by_set = classes.join(partners, identity, "left").select("digest", n_links.alias("n_links"))
+    linked = lookup_join(documents.select("doc_id", "digest"), by_set, "digest", "left")
+    return linked.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -80,16 +105,32 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     later = store(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct(), "duplicates")
     hashed = unused_name(docs, "row_hash")
     kept = lookup_join(docs, later.read(), "doc_id", "left_anti").withColumn(hashed, row_hash())
-    return kept.dropDuplicates(["doc_id", hashed]).drop(hashed)
+    return kept.dropDuplicates(["doc_id", hashed]).select(*map(quoted, docs.columns))
 
 
-def _shingle_sets(pool: pa.Table, windows: Windows, threshold: Fraction) -> pa.Table:
+def _prepare(docs: DataFrame, width: int, threshold: float, pool_bytes: int) -> _Prepared:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("a shingle needs at least one word, and the threshold must be above 0 and at most 1")
+    exact = Fraction(threshold).limit_denominator(1_000_000)
+    sets_of = partial(_shingle_sets, exact)
+    found = map_recurring_windows(docs, width, sets_of, _SETS, as_shingles=True, pool_bytes=pool_bytes)
+    documents = store(found, "shingle_sets").read()
+    equal_sets = documents.where(F.isnotnull("digest")).groupBy("digest", F.hash("digest").alias("set_id"))
+    classes = equal_sets.agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("shingles").alias("shingles")
+    )
+    classes = store(classes, "distinct_sets").read()
+    return _Prepared(documents, classes, _ordered_sets(classes, exact), exact)
+
+
+def _shingle_sets(threshold: Fraction, pool: pa.Table, windows: Windows) -> pa.Table:
     """The size of each document's set; and, if enough of it may recur for a link, the set and its digest."""
     sizes, digests, kept = [], [], []
-    for start, stop in pairwise(np.searchsorted(windows.rows, np.arange(len(pool) + 1))):
+    bounds = pairwise(np.searchsorted(windows.rows, np.arange(len(pool) + 1)))
+    for has_id, (start, stop) in zip(pool["doc_id"].is_valid().to_pylist(), bounds):
         shingles, places = np.unique(windows.hashes[start:stop].view(np.int64), return_index=True)
         shared = np.count_nonzero(windows.recurs[start + places])
-        may_link = shared and shared * threshold.denominator >= len(shingles) * threshold.numerator
+        may_link = has_id and shared and shared * threshold.denominator >= len(shingles) * threshold.numerator
         sizes.append(len(shingles))
         digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if may_link else None)
         kept.append(shingles if may_link else shingles[:0])
@@ -100,28 +141,41 @@ def _shingle_sets(pool: pa.Table, windows: Windows, threshold: Fraction) -> pa.T
 
 
 def _ordered_sets(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """A row for each set and each ``anchor`` of its prefix: its ``node``, ``set_id``, ``weight`` and ``shingles``.
+    """A row for each set and each distinct ``anchor`` among the ``anchors`` of the shingles of its prefix.
 
     A shingle's top byte is now the logarithm of the number of sets that hold it, so that ascending is rarest first.
     """
-    members = classes.select("node", F.hash("digest").alias("set_id"), F.explode("shingles").alias("shingle"))
+    identity = ["node", "set_id", "copies"]
+    members = classes.select(*identity, F.explode("shingles").alias("shingle"))
     holders = members.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("node").alias("anchor"))
     counted = lookup_join(members, holders.where(F.col("sets") > 1), "shingle", "left")
     rarity = F.coalesce(F.floor(2 * F.log2("sets")), F.lit(0))
     rank = F.shiftleft(rarity, 56) + F.shiftrightunsigned("shingle", 8)
     entries = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "anchor")))
-    ordered = counted.groupBy("node", "set_id").agg(entries.alias("entries"), F.count("*").alias("size"))
+    ordered = counted.groupBy(identity).agg(entries.alias("entries"), F.count("*").alias("size"))
 
     may_lack = F.expr(f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator}")
-    anchors = F.array_distinct(F.array_compact(F.slice("entries.anchor", 1, (may_lack + 1).cast("int"))))
-    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
-    routed = ordered.select("node", "set_id", weight, "entries.rank", anchors)
-    stored = store(routed.toDF("node", "set_id", "weight", "shingles", "anchors"), "ordered_sets").read()
-    return stored.withColumn("anchor", F.explode("anchors")).drop("anchors")
+    routed = ordered.select(
+        *identity,
+        F.greatest("size", F.lit(LEAST_WEIGHT)).alias("weight"),
+        F.col("entries.rank").alias("shingles"),
+        F.slice("entries.anchor", 1, (may_lack + 1).cast("int")).alias("anchors"),
+    )
+    stored = store(routed, "ordered_sets").read()
+    return stored.withColumn("anchor", F.explode(F.array_distinct(F.array_compact("anchors"))))
 
 
-def _components(members: DataFrame, copies: DataFrame, threshold: Fraction, block_shingles: int) -> DataFrame:
-    """Each linked ``node`` with its ``root``, from the links between copies and those found at the anchors."""
+def _components(prepared: _Prepared, block_shingles: int) -> DataFrame:
+    """Each linked ``node`` with its ``root``.
+
+    Sets are first joined within their blocks. Different blocks of an anchor are joined afterwards, and only for the
+    sets that the links so far leave outside its largest group, so a mass of near copies takes linear time.
+    """
+    documents, classes, members, threshold = prepared
+
+    def links_in(tiles: DataFrame) -> Written:
+        return store(_join_tiles(tiles, partial(_connecting_links, threshold), "one long, other long"), "links")
+
     blocks = F.ceil(F.sum("weight") / block_shingles)
     anchors = members.groupBy("anchor").agg(blocks.alias("blocks"), F.count("*").alias("sets"))
     anchors = store(anchors.where(F.col("sets") > 1).drop("sets"), "anchors", most_blocks=F.max("blocks"))
@@ -129,62 +183,76 @@ def _components(members: DataFrame, copies: DataFrame, threshold: Fraction, bloc
     # The sets of a crowded anchor are dealt into blocks twice, in different ways, which ties the blocks together.
     met = lookup_join(members, anchors.read(), "anchor")
     dealt = met.withColumn("deal", F.explode(F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))))
-    tiles = _tiles(dealt, F.col("deal"), _block("blocks", F.col("deal")), stored=True, probing=True)
-    roots = connected_components(copies.union(store(_links(tiles, threshold), "links").read()))
+    links = links_in(_tiles(dealt, F.col("deal"), _block("blocks", F.col("deal")), stored=True, probing=True))
+    copies = lookup_join(documents.select("digest", "doc_id"), classes.select("digest", "node"), "digest")
+    roots = connected_components(copies.drop("digest").union(links.read()))
     if (anchors.metrics["most_blocks"] or 0) <= 1:
         return roots
 
     crowded = lookup_join(members, anchors.read().where(F.col("blocks") > 1), "anchor", "left_semi")
-    crowded = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    weights = crowded.groupBy("anchor", "root").agg(F.sum("weight").alias("weight"))
+    crowded = crowded.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    weights = crowded.groupBy("anchor", "node").agg(F.sum("weight").alias("weight"))
     capacity = CROSS_BLOCK_FACTOR * block_shingles
     divided = weights.groupBy("anchor").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("largest"),
+        F.max(F.struct("weight", "node"))["node"].alias("largest"),
         F.ceil(F.sum("weight") / capacity).alias("blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("outer_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("stored_blocks"),
     )
-    divided = store(divided.where(F.col("outer_blocks") > 0), "divided_anchors")
+    divided = store(divided.where(F.col("stored_blocks") > 0), "divided_anchors")
     if not divided.rows:
         return roots
     open_sets = store(lookup_join(crowded, divided.read(), "anchor", keys_like=members), "open_sets").read()
-    links = store(_links(_tiles_across_blocks(open_sets), threshold), "links")
+    links = links_in(_tiles_across_blocks(open_sets.where(F.col("node") != F.col("largest")), open_sets))
     return connected_components(roots.union(links.read())) if links.rows else roots
 
 
-def _tiles_across_blocks(members: DataFrame) -> DataFrame:
-    """Set each block of the sets outside an anchor's largest group against each block of all its sets."""
-    members = members.withColumn("node", F.col("root"))
+def _tiles_across_blocks(stored: DataFrame, probing: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Set each of an anchor's ``stored_blocks`` against each of its ``blocks`` of probing sets."""
 
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    outer = members.where(F.col("root") != F.col("largest"))
-    stored = _tiles(outer, _block("outer_blocks", F.lit(0)), every("blocks"), stored=True, probing=False)
-    return stored.union(_tiles(members, every("outer_blocks"), _block("blocks", F.lit(0)), stored=False, probing=True))
+    rows = _tiles(stored, _block("stored_blocks"), every("blocks"), *also, stored=True, probing=False)
+    return rows.union(_tiles(probing, every("stored_blocks"), _block("blocks"), *also, stored=False, probing=True))
+
+
+def _block(blocks: str, *salt: Column) -> Column:
+    return F.pmod(F.xxhash64("anchor", "set_id", *salt), F.col(blocks))
+
+
+def _tiles(members: DataFrame, row: Column, column: Column, *also: str, stored: bool, probing: bool) -> DataFrame:
+    roles = [F.lit(stored).alias("stored"), F.lit(probing).alias("probing")]
+    return members.select("anchor", row.alias("row"), column.alias("column"), "node", "shingles", *roles, *also)
 
 
-def _block(blocks: str, deal: Column) -> Column:
-    return F.pmod(F.xxhash64("anchor", "set_id", deal), F.col(blocks))
+def _join_tiles(tiles: DataFrame, join: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return tiles.groupBy("anchor", "row", "column").applyInArrow(lambda tile: join(tile), schema)
 
 
-def _tiles(members: DataFrame, row: Column, column: Column, stored: bool, probing: bool) -> DataFrame:
-    placed = members.select("anchor", row, column, "node", "shingles", F.lit(stored), F.lit(probing))
-    return placed.toDF("anchor", "row", "column", "node", "shingles", "stored", "probing")
+def _matches(tile: pa.Table, threshold: Fraction) -> tuple[Sets, Iterator[tuple[int, np.ndarray]]]:
+    sets = Sets(*flat_lists(tile["shingles"].combine_chunks()))
+    stored, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("stored", "probing"))
+    return sets, similar_sets(sets, stored, probing, threshold)
 
 
-def _links(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join the sets of each tile, and link each node to the lowest one that it is connected with there."""
+def _connecting_links(threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """Link each node to the lowest one that it is connected with in the tile."""
+    nodes, (_, matches) = tile["node"].to_numpy(), _matches(tile, threshold)
+    lowest = nodes.copy()
+    for number, partners in matches:
+        if (lowest[partners] != lowest[number]).any():
+            joined = np.append(lowest[partners], lowest[number])
+            lowest[np.isin(lowest, joined)] = joined.min()
+    return pa.table({"one": nodes, "other": lowest}).filter(nodes != lowest)
 
-    def join(tile: pa.Table) -> pa.Table:
-        shingles, offsets = flat_lists(tile["shingles"].combine_chunks())
-        sets = np.split(np.unique(shingles, return_inverse=True)[1], offsets[1:-1])
-        stored, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("stored", "probing"))
-        nodes = tile["node"].to_numpy()
-        lowest = nodes.copy()
-        for number, partners in similar_sets(sets, stored, probing, threshold):
-            if (lowest[partners] != lowest[number]).any():
-                joined = np.append(lowest[partners], lowest[number])
-                lowest[np.isin(lowest, joined)] = joined.min()
-        return pa.table({"one": nodes, "other": lowest}).filter(nodes != lowest)
 
-    return tiles.groupBy("anchor", "row", "column").applyInArrow(join, _LINKS)
+def _count_partners(threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """Two sets may meet at several anchors. They count at the one whose ``own`` is their first common shingle."""
+    sets, matches = _matches(tile, threshold)
+    is_own = np.isin(sets.values, flat_lists(tile["own"].combine_chunks())[0])
+    nodes, set_ids, copies = (tile[name].to_numpy() for name in ("node", "set_id", "copies"))
+    counts = np.zeros(len(tile), np.int64)
+    for number, partners in matches:
+        others = partners[(nodes[partners] != nodes[number]) | (set_ids[partners] != set_ids[number])]
+        counts[number] = copies[others[is_own[sets.first_common(others, number)]]].sum()
+    return tile.select(["node", "set_id"]).append_column("partners", pa.array(counts)).filter(counts > 0)

@@ -7,7 +7,7 @@ once for all sets below it. A probe leaves a subtree as soon as the elements tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -38,15 +38,16 @@ class Node:
         node.ending.append(number)
 
 
-class Probes:
-    """Sets in a form that answers a question for many of them at once."""
+class Sets:
+    """Sets in a form that answers a question for many of them at once. A set is named by its place among them."""
 
-    def __init__(self, sets: Sequence[np.ndarray]):
-        self.sizes = np.array([len(elements) for elements in sets])
-        self._ends = np.cumsum(self.sizes)
-        self._members = np.concatenate([number << 32 | elements for number, elements in enumerate(sets)])
-        self._bits = np.zeros((len(sets), max(elements[-1] for elements in sets) // 64 + 1), np.uint64)
-        for number, elements in enumerate(sets):
+    def __init__(self, values: np.ndarray, offsets: np.ndarray):
+        """Each set is the ascending, non-empty run of ``values`` up to the next offset. Elements are their ranks."""
+        self.values, ranks = np.unique(values, return_inverse=True)
+        self.elements, self.sizes, self._ends = np.split(ranks, offsets[1:-1]), np.diff(offsets), offsets[1:]
+        self._members = np.repeat(np.arange(len(self.sizes)), self.sizes) << 32 | ranks
+        self._bits = np.zeros((len(self.sizes), len(self.values) // 64 + 1), np.uint64)
+        for number, elements in enumerate(self.elements):
             columns, bits = _as_bits(elements)
             self._bits[number, columns] = bits
 
@@ -54,6 +55,14 @@ class Probes:
         columns, bits = _as_bits(elements)
         return np.bitwise_count(self._bits[probes[:, None], columns] & bits).sum(axis=1, dtype=np.int64)
 
+    def first_common(self, probes: np.ndarray, number: int) -> np.ndarray:
+        """The lowest element that each probe shares with one set, given that it shares any."""
+        columns, bits = _as_bits(self.elements[number])
+        common = self._bits[probes[:, None], columns] & bits
+        places = np.argmax(common != 0, axis=1)
+        words = common[np.arange(len(probes)), places]
+        return 64 * columns[places] + np.bitwise_count(~words & (words - 1))
+
     def remaining(self, probes: np.ndarray, element: int) -> np.ndarray:
         """How many elements each probe has from ``element`` on."""
         return self._ends[probes] - np.searchsorted(self._members, probes << 32 | element)
@@ -66,18 +75,15 @@ def _as_bits(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def similar_sets(
-    sets: Sequence[np.ndarray], stored: np.ndarray, probing: np.ndarray, threshold: Fraction
+    sets: Sets, stored: np.ndarray, probing: np.ndarray, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of the ``stored`` sets with those of the ``probing`` sets whose Jaccard similarity reaches ``threshold``.
-
-    Sets are named by their place in ``sets``. Each is an ascending, non-empty array of small whole numbers.
-    """
-    root, index = Node(np.empty(0), 0, 0), Probes(sets)
+    """Each of the ``stored`` sets with those of the ``probing`` sets whose Jaccard similarity reaches ``threshold``."""
+    root = Node(np.empty(0), 0, 0)
     for number in stored.tolist():
-        root.insert(number, sets[number])
+        root.insert(number, sets.elements[number])
 
     def reaches(overlaps: np.ndarray, probes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
-        return overlaps * threshold.denominator >= (index.sizes[probes] + size - overlaps) * threshold.numerator
+        return overlaps * threshold.denominator >= (sets.sizes[probes] + size - overlaps) * threshold.numerator
 
     walks = [(root, 0, probing, np.zeros(len(probing), np.int64))]
     while walks:
@@ -85,9 +91,9 @@ def similar_sets(
         for number in node.ending:
             yield number, probes[reaches(overlaps, probes, depth)]
         for element, child in node.children.items():
-            gain = np.minimum(index.remaining(probes, element), child.largest - depth)
+            gain = np.minimum(sets.remaining(probes, element), child.largest - depth)
             hopeful = reaches(overlaps + gain, probes, np.maximum(depth + gain, child.smallest))
             if hopeful.any():
                 going = probes[hopeful]
-                shared = overlaps[hopeful] + index.overlap(going, child.label)
+                shared = overlaps[hopeful] + sets.overlap(going, child.label)
                 walks.append((child, depth + len(child.label), going, shared))

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custlake.config import quoted
 from custlake.llm import suffix_trees
 from custlake.llm.arrays import flat_lists, from_flat_bytes, offsets_of, ranges, run_sums
 from custlake.llm.recurrence import POOL_BYTES, Windows, map_recurring_windows
@@ -64,6 +65,7 @@ def remove_repeats(
     by_row = spans.agg(F.flatten(F.collect_list(F.array("start", "stop")))).toDF("doc_id", hashed, bounds)
     keyed = docs.withColumn(hashed, row_hash())
     marked = lookup_join(keyed, store(by_row, "spans").read(), "doc_id", "left", also_on=[hashed], keys_like=docs)
+    marked = marked.select(*map(quoted, docs.columns), bounds)
     result = with_computed(marked, _cut, f"{cut} string, {before} long, {removed} long", ["text", bounds])
     added = dict(zip(counts or (), map(F.col, (before, removed))))
     return result.withColumns({"text": F.coalesce(cut, "text"), **added}).drop(*working)

@@ -7,8 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from custlake.llm.near_duplicates import drop_near_duplicates, duplicate_groups
-from custlake.llm.prefix_tree import similar_sets
+from custlake.llm.near_duplicates import drop_near_duplicates, duplicate_groups, link_counts
+from custlake.llm.prefix_tree import Sets, similar_sets
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -16,17 +16,24 @@ ODD_COPIES = [(9, ODD_ROWS[5][1]), (10, ODD_ROWS[6][1]), (11, ODD_ROWS[-1][1] +
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+def shingle_sets(rows, width):
+    texts = [words_of((text or "").translate(ASCII_LOWER)) for _, text in rows]
+    return [set(zip(*[words[step:] for step in range(min(width, len(words)))])) for words in texts]
+
+
+def all_links(rows, width, threshold):
+    """The places of every two linked rows."""
+    sets = [(place, own) for place, own in enumerate(shingle_sets(rows, width)) if own and rows[place][0] is not None]
+    least = Fraction(str(threshold))
+    return [(one, other) for (one, a), (other, b) in combinations(sets, 2) if len(a & b) >= least * len(a | b)]
+
+
 def brute_force(rows, width, threshold):
-    sets = []
-    for doc_id, text in rows:
-        words = words_of((text or "").translate(ASCII_LOWER))
-        sets.append((doc_id, {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}))
     component = {doc_id: doc_id for doc_id, _ in rows}
-    for (one, a), (other, b) in combinations([entry for entry in sets if entry[0] is not None and entry[1]], 2):
-        if (shared := len(a & b)) >= Fraction(str(threshold)) * (len(a) + len(b) - shared):
-            low, high = sorted((component[one], component[other]))
-            component = {doc_id: low if root == high else root for doc_id, root in component.items()}
-    return Counter((doc_id, len(shingles), component[doc_id]) for doc_id, shingles in sets)
+    for link in all_links(rows, width, threshold):
+        low, high = sorted(component[rows[place][0]] for place in link)
+        component = {doc_id: low if root == high else root for doc_id, root in component.items()}
+    return Counter((doc_id, len(own), component[doc_id]) for (doc_id, _), own in zip(rows, shingle_sets(rows, width)))
 
 
 def drifting_copies(seed, families, count):
@@ -45,8 +52,8 @@ def drifting_copies(seed, families, count):
 def test_the_tree_finds_exactly_the_similar_pairs(threshold):
     generator = random.Random(1)
     sets = [set(generator.sample(range(0, 200, 17), generator.randint(1, 11))) for _ in range(300)]
-    arrays = [np.array(sorted(elements)) for elements in sets]
-    found = similar_sets(arrays, np.arange(200), np.arange(100, 300), threshold)
+    flat = Sets(np.concatenate(list(map(sorted, sets))), np.cumsum([0, *map(len, sets)]))
+    found = similar_sets(flat, np.arange(200), np.arange(100, 300), threshold)
     assert sorted((one, other) for one, partners in found for other in partners) == [
         (one, other)
         for one in range(200)
@@ -62,6 +69,13 @@ def test_groups_equal_brute_force(spark, no_broadcasts, width, threshold, block_
     assert bag(groups) == brute_force(rows, width, threshold)
 
 
+def test_every_link_is_counted_once(spark):
+    rows = drifting_copies(1, families=3, count=200) + ODD_ROWS[:-1] + ODD_COPIES[:-1]
+    degrees = Counter(place for link in all_links(rows, 2, 0.7) for place in link)
+    counted = link_counts(documents(spark, rows), 2, 0.7, block_shingles=4000)
+    assert bag(counted) == Counter((doc_id, degrees[place]) for place, (doc_id, _) in enumerate(rows))
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     words = prose(1, 23)
     texts = [" ".join(words), "\n".join(words[:20]), " ".join(words[4:]), "A b", " a\tB ", "a b c", "É", "é", "", ""]
