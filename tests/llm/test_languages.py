@@ -3,7 +3,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from custlake.llm.languages import identify, keep_known_languages, learn_languages
 from tests.helpers import bag, table, values
