@@ -39,6 +39,8 @@ def in_blocks(values: pa.Array | pa.ChunkedArray, size: int) -> Iterator[tuple[s
         block = values[start:stop]
         yield slice(start, stop), block.fill_null("") if is_text else block
         start = stop
+    # Arrow's allocator would keep the blocks' working memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(
