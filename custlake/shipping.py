@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from custlake import storage
-from custlake.workspace import new_folder, shared_folder
+from custlake.workspace import shared_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -26,7 +27,7 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
-        path = f"{new_folder(shared_folder(spark), 'library')}/{package.name}.zip"
+        path = f"{shared_folder(spark)}/{package.name}-{uuid4().hex}.zip"
         storage.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(storage.qualified(spark, path))
     _supplied.add(spark.sparkContext)
