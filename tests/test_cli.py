@@ -124,3 +124,23 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_exports_guarded_refreshes_and_compaction(spark, lake, tmp_path):
+    (tmp_path / "export.json").write_text('{"Item": {"id": {"N": "7"}}}\nno item\n')
+    run(lake, "ingest-collections", "--export", f"Archive={tmp_path}/export.json")
+    run(lake, "crawl")
+    assert values(spark.table(lake.bronze.table("archive")), "id") == [7]
+
+    table(spark, schemas.CUSTOMERS, [customer(1)]).write.parquet(f"{tmp_path}/customers")
+    for name, orders in {"whole": [order(1), order(2)], "short": [order(1)]}.items():
+        table(spark, schemas.ORDERS, orders).write.parquet(f"{tmp_path}/{name}")
+    refresh = ("guarded-refresh", *DATE, "--customers", f"{tmp_path}/customers", "--orders")
+    run(lake, *refresh, f"{tmp_path}/whole")
+    with pytest.raises(SystemExit, match="refused as short: orders"):
+        run(lake, *refresh, f"{tmp_path}/short")
+
+    publish(table(spark, schemas.ORDERS, [order(3)]), lake.bronze, "orders", mode="append")
+    run(lake, "compact", "bronze", "orders")
+    compacted = spark.table(lake.bronze.table("orders"))
+    assert (len(compacted.inputFiles()), values(compacted, "order_id")) == (1, [1, 2, 3])
