@@ -34,12 +34,13 @@ from custlake.llm.tasks import MEGABYTE, with_computed
 
 # The usual split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SHARE_BYTES = 8 * MEGABYTE
 
 _NONE = -1
 
 
 def encode(
-    docs: DataFrame, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN, share_bytes: int = 8 * MEGABYTE
+    docs: DataFrame, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN, share_bytes: int = SHARE_BYTES
 ) -> DataFrame:
     """Add ``ids``: each match of ``pattern`` in the whole text, encoded by the ranks of a ``.tiktoken`` file.
 
@@ -58,6 +59,17 @@ def decode(rows: DataFrame, ranks_file: str) -> DataFrame:
     return with_computed(rows, lambda ids: [_ranks(vocabulary).decode(ids)], "decoded binary", ["ids"])
 
 
+def round_trip(docs: DataFrame, ranks_file: str, pattern: str = BYTE_LEVEL_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task where the two calls would take two."""
+    vocabulary = read_vocabulary(ranks_file)
+
+    def both_ways(texts: pa.Array) -> list[pa.Array]:
+        ids = _ranks(vocabulary).encode(texts, pattern)
+        return [ids, _ranks(vocabulary).decode(ids)]
+
+    return with_computed(docs, both_ways, "ids array<int>, decoded binary", block_size=SHARE_BYTES)
+
+
 class Ranks:
     """A vocabulary in which a token's id is the rank of the merge that makes it."""
 

@@ -56,8 +56,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the bytes that come back."""
-    encoded = merge_replay.encode(spread(read_documents(spark, data_dir)), MULTILINGUAL_RANKS)
-    return merge_replay.decode(encoded, MULTILINGUAL_RANKS).select(
+    return merge_replay.round_trip(spread(read_documents(spark, data_dir)), MULTILINGUAL_RANKS).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
