@@ -125,12 +125,13 @@ def encoder_for(vocabulary: str) -> Encoder:
     return Encoder(vocabulary)
 
 
-def with_checksums(rows: DataFrame) -> DataFrame:
-    """Add ``ids_crc32``: the unsigned CRC-32 of ``ids`` as little-endian 32-bit integers; 0 for none."""
+def checksums(lists: pa.Array) -> list[int]:
+    """The unsigned CRC-32 of each list of ids as little-endian 32-bit integers; 0 for none."""
+    ids, offsets = flat_lists(lists)
+    ids = ids.astype("<u4")
+    return [zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets.tolist())]
 
-    def checksums(lists: pa.Array) -> list[list[int]]:
-        ids, offsets = flat_lists(lists)
-        ids = ids.astype("<u4")
-        return [[zlib.crc32(ids[start:stop]) for start, stop in pairwise(offsets.tolist())]]
 
-    return with_computed(rows, checksums, "ids_crc32 long", ["ids"])
+def with_checksums(rows: DataFrame) -> DataFrame:
+    """Add the :func:`checksums` of ``ids`` as ``ids_crc32``."""
+    return with_computed(rows, lambda lists: [checksums(lists)], "ids_crc32 long", ["ids"])

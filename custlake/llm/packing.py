@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from custlake.llm.arrays import from_flat_lists, offsets_of
-from custlake.llm.encoding import BLOCK_BYTES, encoder_for, read_vocabulary
+from custlake.llm.encoding import BLOCK_BYTES, checksums, encoder_for, read_vocabulary
 from custlake.llm.tasks import deal_into_pools, in_even_groups
 from custlake.shipping import ship_library
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+PIECES = (
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+    "sequence_id long, offset long, ids array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,9 @@ def pack(
     """Encode every whole text, append ``end_id``, and place each id in one sequence of at most ``capacity`` ids.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens`` ids, its
-    ``sequence_id``, its ``offset`` there, and the ``ids``. Sequence ids are unique, not consecutive. A null or empty
-    text is just the end id. Every row is a document, also where its id is null or repeated. No documents, no pieces.
+    ``sequence_id``, its ``offset`` there, and the ``ids`` with their checksum ``ids_crc32``. Sequence ids are unique,
+    not consecutive. A null or empty text is just the end id. Every row is a document, also where its id is null or
+    repeated. No documents, no pieces.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
@@ -75,15 +79,17 @@ def pack(
         ids, offsets = encoder_for(vocabulary).encode(pool["text"].combine_chunks(), end_id)
         sizes = np.diff(offsets)
         document, start, length, sequence, offset = np.array(assign(sizes.tolist(), capacity, cost)).T
+        lists = from_flat_lists(ids, offsets_of(length))
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(document),
                 "start": start,
                 "length": length,
+                "ids_crc32": checksums(lists),
                 "doc_tokens": sizes[document],
                 "sequence_id": sequence * pools + pool["pool"][0].as_py(),
                 "offset": offset,
-                "ids": from_flat_lists(ids, offsets_of(length)),
+                "ids": lists,
             }
         )
 

@@ -74,8 +74,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 2,048 ids, and list each piece with its place and checksum."""
-    pieces = with_checksums(pack(read_documents(spark, data_dir), TOKENIZER, PACKING_END_ID))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack(read_documents(spark, data_dir), TOKENIZER, PACKING_END_ID).drop("ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
