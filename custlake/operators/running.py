@@ -99,5 +99,5 @@ def _in_even_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The partitioner samples to choose them, so its choice is stored before anything depends on it.
     """
-    ranged = rows.withColumn(_TIE_BREAKER, scatter()).repartitionByRange(*order, _TIE_BREAKER)
+    ranged = rows.withColumn(_TIE_BREAKER, scatter(rows)).repartitionByRange(*order, _TIE_BREAKER)
     return materialize(ranged.drop(_TIE_BREAKER).withColumn(_BLOCK, F.spark_partition_id()), "blocks")

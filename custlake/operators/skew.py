@@ -10,7 +10,10 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
+from custlake.config import quoted
+from custlake.operators.naming import unused_name
 from custlake.operators.sizing import fits_broadcast
 from custlake.session import shuffle_partitions
 
@@ -23,7 +26,6 @@ MIN_HOT_ROWS_SETTING = "spark.custlake.minHotKeyRows"
 # A hot key is cut into pieces so small that it takes at least this many to fill an average shuffle partition.
 PIECES_PER_PARTITION = 16
 
-_SALT = "_salt"
 _sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, float]]] = WeakKeyDictionary()
 
 
@@ -56,12 +58,24 @@ def is_hot(key: str, hot_keys: Collection) -> Column:
     return listed | F.isnull(key) if None in hot_keys else listed
 
 
-def scatter() -> Column:
+def scatter(rows: DataFrame | None = None) -> Column:
     """A number that spreads the rows of one key: a hash of the row and of the input partition that it lies in.
 
-    Exact copies spread too. Unlike a random number, it is the same when a lost task is run again.
+    Exact copies spread too. Unlike a random number, it is the same when a lost task is run again. Pass the ``rows``
+    if their columns can have any type: maps and variants, which Spark does not hash, are then left out.
     """
-    return F.hash(F.spark_partition_id(), "*")
+    if rows is None or _is_hashable(rows.schema):
+        return F.hash(F.spark_partition_id(), "*")
+    hashable = [quoted(field.name) for field in rows.schema if _is_hashable(field.dataType)]
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
 
 
 def lookup_join(
@@ -112,9 +126,10 @@ def salted_join(
     if not hot_keys:
         return facts.join(dimension, [key, *also_on], how)
     pieces = _pieces(key, hot_keys, shuffle_partitions(facts.sparkSession))
-    salted = facts.withColumn(_SALT, F.when(is_hot(key, hot_keys), F.pmod(scatter(), pieces)).otherwise(0))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [key, *also_on, _SALT], how).drop(_SALT)
+    salt = unused_name(facts, "_salt", dimension)
+    salted = facts.withColumn(salt, F.when(is_hot(key, hot_keys), F.pmod(scatter(facts), pieces)).otherwise(0))
+    copies = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [key, *also_on, salt], how).drop(salt)
 
 
 def _pieces(key: str, hot_keys: Mapping[Any, float], partitions: int) -> Column:

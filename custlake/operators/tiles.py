@@ -26,7 +26,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 256) ->
 
     def in_tiles(own: str, other: str) -> DataFrame:
         sized = lookup_join(sides[own], grids, key, "left").fillna(1, _SIDES).where(F.col(other) > 0)
-        placed = sized.withColumn(own, F.pmod(scatter(), F.col(own)))
+        placed = sized.withColumn(own, F.pmod(scatter(sized), F.col(own)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         return copied.repartition(shuffle_partitions(left.sparkSession), key, *_SIDES)
 

@@ -51,7 +51,7 @@ def compact(spark: SparkSession, layer: Layer, name: str, target_bytes: int = TA
         # This has one row per partition, and has been held in this process already.
         allowed = F.broadcast(listing(spark, plan, "_partition string, _files int, _first_file int"))
         sized = rows.withColumn("_partition", table.partition_of()).join(allowed, "_partition")
-        dealt = sized.withColumn("_file", F.col("_first_file") + F.pmod(scatter(), F.col("_files")))
+        dealt = sized.withColumn("_file", F.col("_first_file") + F.pmod(scatter(sized), F.col("_files")))
         return dealt.repartitionById(sum(crowded.values()), "_file").drop(*allowed.columns, "_file")
 
     if crowded:

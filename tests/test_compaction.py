@@ -50,6 +50,15 @@ def test_the_table_stays_whole_wherever_a_compaction_stops(spark, env, partition
         assert len(data_files(env.bronze.path)) == (2 if partition_by else 1)
 
 
+def test_a_table_with_a_map_column(spark, env):
+    for _ in range(2):
+        publish(spark.range(20).selectExpr("id", "map('twice', 2 * id) AS tags"), env.bronze, "t", mode="append")
+    [outcome] = compact(spark, env.bronze, "t")
+    assert outcome.after.count == 1
+    merged = catalog.read_table(spark, env.bronze.table("t"))
+    assert bag(merged, "id", "tags.twice") == {(n, 2 * n): 2 for n in range(20)}
+
+
 def test_a_copy_with_the_wrong_count_replaces_nothing(spark, env):
     append(spark, env.bronze, PLACES, ())
     files, rewriter = file_states(env.bronze.folder("t")), Rewriter(spark, env.bronze, "t")

@@ -49,6 +49,14 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how, also_on):
     assert bag(salted) == bag(facts.join(dimension, ["key", *also_on], how))
 
 
+@pytest.mark.parametrize("extra", ["map('id', id)", "array(named_struct('m', map(id, 1)))", "parse_json(string(id))"])
+def test_a_salted_join_keeps_columns_of_any_name_and_type(spark, no_broadcasts, extra):
+    facts = spark.range(20).selectExpr("id % 2 AS key", "id AS _SALT", "id AS `a.b`", f"{extra} AS extra")
+    dimension = spark.range(2).selectExpr("id AS key", "'mine' AS _salt_")
+    salted, plain = skew.salted_join(facts, dimension, "key", "left", {1: 0.5}), facts.join(dimension, "key", "left")
+    assert bag(salted, F.to_json(F.struct("*"))) == bag(plain, F.to_json(F.struct("*")))
+
+
 def test_a_lookup_without_hot_keys_shuffles_each_side_once(spark, no_broadcasts, skewed, capsys):
     sizes = skewed.groupBy("id").agg(F.count("key").alias("size"))
     skew.lookup_join(skewed, sizes, "id").groupBy("id", "size").count().explain()
