@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers
 
 from custlake.llm.arrays import (
     flat_bytes,
@@ -37,6 +38,7 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 SHARE_BYTES = 8 * MEGABYTE
 
 _NONE = -1
+_mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "\uffff").normalize_str
 
 
 def encode(
@@ -94,13 +96,13 @@ class Ranks:
         return np.where(self._pairs[at] == pairs, self._merged[at], _NONE)
 
     def encode(self, texts: pa.Array, pattern: str) -> pa.ListArray:
-        find_words = regex.compile(pattern).findall
+        compiled = regex.compile(pattern)
 
         def encode_strings(strings: pa.Array) -> pa.ListArray:
             counts = []
 
             def words_of(string: str) -> list[str]:
-                counts.append(len(words := find_words(string)))
+                counts.append(len(words := _split(compiled, string)))
                 return words
 
             matches = chain.from_iterable(map(words_of, strings.to_numpy(zero_copy_only=False)))
@@ -129,6 +131,17 @@ def _ranks(vocabulary: str) -> Ranks:
     return Ranks(vocabulary)
 
 
+def _split(pattern: regex.Pattern, text: str) -> list[str]:
+    """The matches in a text, by the version of Unicode that the tokenizer libraries know.
+
+    To them a letter of a later version is no letter. The pattern is therefore shown a noncharacter in its place.
+    """
+    masked = text if text.isascii() else _mask_unassigned(text)
+    if masked == text and not pattern.groups:
+        return pattern.findall(text)
+    return [text[match.start() : match.end()] for match in pattern.finditer(masked)]
+
+
 def _final_pair(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None:
     """The two tokens whose merge makes ``token``. A rank file leaves them out, but they are the same in every word."""
     parts = [token[at : at + 1] for at in range(len(token))]

@@ -1,9 +1,11 @@
 import base64
 import random
+import sys
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from custlake.llm.encoding import read_vocabulary
@@ -29,6 +31,15 @@ def test_ids_equal_those_of_the_library(pattern):
     assert ids.to_pylist() == list(map(library(vocabulary, pattern), texts))
 
 
+@pytest.mark.parametrize("pattern", [BYTE_LEVEL_PATTERN, r"(\p{L})+|('s)|\P{L}"])
+def test_letters_and_digits_of_every_unicode_version_are_split_as_by_the_library(pattern):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    vocabulary, texts = read_vocabulary(MULTILINGUAL_RANKS), [f"{character}'s" for character in characters]
+    ids = Ranks(vocabulary).encode(pa.array(texts), pattern).to_pylist()
+    expected = library(vocabulary, pattern)
+    assert sum(found != expected(text) for text, found in zip(texts, ids)) == 0
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_vocabularies_whose_ranks_are_in_no_order(seed):
     generator = random.Random(seed)
