@@ -28,8 +28,9 @@ from custlake.config import quoted
 from custlake.llm.arrays import flat_lists, from_flat_lists, offsets_of
 from custlake.llm.prefix_tree import Sets, similar_sets
 from custlake.llm.recurrence import POOL_BYTES, Windows, map_recurring_windows
-from custlake.llm.tasks import row_hash, store, unused_name
+from custlake.llm.tasks import row_hash, store
 from custlake.operators.graphs import connected_components
+from custlake.operators.naming import unused_name
 from custlake.operators.skew import lookup_join
 from custlake.sinks.files import Written
 

@@ -17,8 +17,9 @@ from custlake.config import quoted
 from custlake.llm import suffix_trees
 from custlake.llm.arrays import flat_lists, from_flat_bytes, offsets_of, ranges, run_sums
 from custlake.llm.recurrence import POOL_BYTES, Windows, map_recurring_windows
-from custlake.llm.tasks import row_hash, store, unused_name, with_computed
+from custlake.llm.tasks import row_hash, store, with_computed
 from custlake.llm.words import Words
+from custlake.operators.naming import unused_name
 from custlake.operators.skew import lookup_join
 
 _PASSAGES = "doc_id long, row_hash long, start long, stop long, words string"

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from custlake.llm.arrays import offsets_of
+from custlake.operators.naming import unused_name
 from custlake.operators.sizing import fits_broadcast
 from custlake.operators.skew import find_hot_keys, is_hot, scatter
 from custlake.session import shuffle_partitions
@@ -21,6 +22,8 @@ from custlake.sinks.files import Written, write_files
 from custlake.workspace import scratch_folder
 
 MEGABYTE = 1024 * 1024
+# Groups have a few megabytes, so a task sorts a few hundred, and a lost one is soon made up for.
+GROUPS_PER_TASK = 64
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -89,14 +92,6 @@ def counts_by_label(
     return docs.select(label, "text").mapInArrow(counted, StructType.fromDDL(columns).add(docs.schema[label]))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, the latter never null."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -122,8 +117,12 @@ def deal_into_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
 
 
 def in_even_groups(rows: DataFrame, number: str, groups: int) -> GroupedData:
-    """Group by a whole ``number`` below ``groups``. Dealt out in turn, groups fill tasks more evenly than hashed."""
-    return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
+    """Group by a whole ``number`` below ``groups``. Dealt out in turn, groups fill tasks more evenly than hashed.
+
+    Spark does not resize such partitions, so there are more of them where the session's number would overfill them.
+    """
+    tasks = max(min(groups, shuffle_partitions(rows.sparkSession)), -(-groups // GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, number).groupBy(number)
 
 
 def store(rows: DataFrame, label: str, folder: str | None = None, **metrics: Column) -> Written:
