@@ -102,11 +102,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of rows that agree in id and text, one stays. Otherwise, rows without an id or without words all stay.
     """
-    groups = duplicate_groups(docs, width, threshold)
-    later = store(groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct(), "duplicates")
-    hashed = unused_name(docs, "row_hash")
-    kept = lookup_join(docs, later.read(), "doc_id", "left_anti").withColumn(hashed, row_hash())
-    return kept.dropDuplicates(["doc_id", hashed]).select(*map(quoted, docs.columns))
+    ids = duplicate_groups(docs, width, threshold).groupBy("doc_id", "component_id").count()
+    is_later, is_repeated = F.col("component_id") < F.col("doc_id"), F.col("count") > 1
+    surplus = store(ids.where(is_later | is_repeated), "duplicates", repeated_ids=F.count_if(is_repeated))
+    kept = lookup_join(docs, surplus.read().where(is_later).select("doc_id"), "doc_id", "left_anti")
+    # Comparing rows sorts and shuffles their texts, which unique ids make needless.
+    if surplus.metrics["repeated_ids"]:
+        hashed = unused_name(docs, "row_hash")
+        kept = kept.withColumn(hashed, row_hash()).dropDuplicates(["doc_id", hashed])
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _prepare(docs: DataFrame, width: int, threshold: float, pool_bytes: int) -> _Prepared:
