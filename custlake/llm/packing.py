@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from custlake.llm.arrays import from_flat_lists, offsets_of
 from custlake.llm.encoding import BLOCK_BYTES, checksums, encoder_for, read_vocabulary
-from custlake.llm.tasks import deal_into_pools, in_even_groups
+from custlake.llm.tasks import MEGABYTE, deal_into_pools, in_blocks, in_even_groups
 from custlake.shipping import ship_library
 
 PIECES = (
@@ -76,10 +76,11 @@ def pack(
     def pack_pool(pool: pa.Table) -> pa.Table:
         # A task that is run again must break ties in the same way, in whatever order its rows arrive.
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids, offsets = encoder_for(vocabulary).encode(pool["text"].combine_chunks(), end_id)
-        sizes = np.diff(offsets)
+        # Encoding takes many times the memory of the text, so it goes through the pool in smaller blocks.
+        blocks = [encoder_for(vocabulary).encode(texts, end_id) for _, texts in in_blocks(pool["text"], MEGABYTE)]
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in blocks])
         document, start, length, sequence, offset = np.array(assign(sizes.tolist(), capacity, cost)).T
-        lists = from_flat_lists(ids, offsets_of(length))
+        lists = from_flat_lists(np.concatenate([ids for ids, _ in blocks]), offsets_of(length))
         return pa.table(
             {
                 "doc_id": pool["doc_id"].take(document),
