@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -38,12 +37,6 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def is_among(day_column: str, days: Iterable[date]) -> Column:
-    """Like ``isin``, but handed to Spark in one piece, which is much faster for a few years of days."""
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{day_column} IN ({listed or 'NULL'})")
-
-
 def calendar_days(start: Column | str, end: AsOf) -> Column:
     """The difference between two dates, whatever the time of day."""
     return F.datediff(day_of(F.lit(end)), day_of(start))

@@ -12,6 +12,7 @@ from custlake.config import Layer
 from custlake.engagement.campaigns import RESPONSE_HOURS, is_addressed, response_week, typed_contacts
 from custlake.functions.dates import hours
 from custlake.operators.asof import asof_join
+from custlake.operators.pruning import may_be_among
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
 from custlake.plans.silver import PURCHASE_COLUMNS
@@ -59,7 +60,7 @@ def track_conversions(
 def _within_a_week(events: DataFrame, new_events: DataFrame) -> DataFrame:
     # The calendar bounds this list. As a filter it lets the scan skip the pages of all other weeks.
     weeks = {week + step for (week,) in new_events.select("week").distinct().collect() for step in (-1, 0, 1)}
-    return events.where(F.col("week").isin(sorted(weeks)))
+    return events.where(may_be_among("week", weeks))
 
 
 def _affected_contacts(events: DataFrame, new_events: DataFrame) -> DataFrame:

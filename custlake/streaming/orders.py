@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from custlake import schemas
 from custlake.config import Environment, Layer
 from custlake.functions import money
-from custlake.functions.dates import AsOf, calendar_days, day_of, is_among
+from custlake.functions.dates import AsOf, calendar_days, day_of
 from custlake.functions.segments import ACTIVE_DAYS
+from custlake.operators.pruning import may_be_among
 from custlake.operators.skew import lookup_join
 from custlake.operators.stacking import stack
 from custlake.plans import gold, silver
@@ -164,7 +165,7 @@ def _new_purchases(counted: IncrementalTable, batch: DataFrame, batch_id: int) -
     new = batch.distinct().withColumn("order_day", day_of("order_date"))
     if counted.exists and not counted.has(batch_id):
         days = [day for (day,) in batch.select(day_of("order_date")).distinct().collect()]
-        same_days = counted.read().where(is_among("order_day", days))
+        same_days = counted.read().where(may_be_among("order_day", days))
         new = new.join(same_days, list(silver.PURCHASE_COLUMNS), "left_anti")
     counted.apply(batch_id, new)
     return counted.changes(batch_id)
