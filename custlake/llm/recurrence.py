@@ -2,8 +2,8 @@
 
 Most windows of a corpus occur in one document only, and sending each with its place to a common task would shuffle many
 times the size of the text. So the documents are dealt into pools, and each pool sends just a short key for each of its
-distinct windows, packed by bucket. A bucket answers with the keys that came from more than one pool. A window that a
-third of the corpus holds is sent once per pool like any other, so no key is hot.
+distinct windows, packed by bucket, and sends it twice if several of its documents have it. A bucket answers with the
+keys that came more than once. Even a window that a third of the corpus holds comes only twice per pool.
 
 Different windows can have the same key. The filter thus passes a few windows too many, and never too few.
 """
@@ -19,17 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from custlake.llm.arrays import flat_bytes, from_flat_bytes, offsets_of, run_starts, run_sums
-from custlake.llm.tasks import MEGABYTE, deal_into_pools, in_even_groups
+from custlake.llm.tasks import MEGABYTE, deal_into_pools, in_blocks, in_even_groups
 from custlake.llm.words import Words
 from custlake.shipping import ship_library
 
 POOL_BYTES = 4 * MEGABYTE
+# Hashing windows takes many times the memory of their text, so it goes through a pool in blocks of this size.
+BLOCK_BYTES = MEGABYTE
 
 _KEYS = "pool int, bucket int, keys binary"
 
 
 class Windows(NamedTuple):
-    """The windows of a pool in text order: the row and the first word of each, its hash, and whether it may recur."""
+    """The windows of a block in text order: the row and first word of each, its hash, and whether it may recur."""
 
     words: Words
     rows: np.ndarray
@@ -47,7 +49,7 @@ def map_recurring_windows(
     as_shingles: bool = False,
     pool_bytes: int = POOL_BYTES,
 ) -> DataFrame:
-    """The rows that ``handle`` makes from each pool of documents and its windows of ``width`` words.
+    """The rows that ``handle`` makes from each block of documents and its windows of ``width`` words.
 
     Shingles ignore the case of A to Z, and a text that is shorter than a window is one shingle.
     """
@@ -55,27 +57,31 @@ def map_recurring_windows(
     # With as many buckets as pools, a bucket receives about as many keys as a pool sends.
     pooled, buckets = deal_into_pools(docs, pool_bytes)
 
-    def windows_of(pool: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        texts = pool["text"].combine_chunks()
+    def windows_of(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
         words = Words(pc.ascii_lower(texts) if as_shingles else texts)
         starts, hashes = words.hashed_windows(width, whole_if_short=as_shingles)
         # The upper half of a key is its bucket, which a packet states once for all of its keys.
         return words, starts, hashes, ((hashes >> 32) % buckets << 32 | hashes.astype(np.uint32)).view(np.int64)
 
+    def keys_of(texts: pa.Array) -> np.ndarray:
+        words, starts, _, keys = windows_of(texts)
+        return np.append(_at_most(1, keys), _at_most(1, _in_several_rows(keys, words.rows[starts])))
+
     def ask(pool: pa.Table) -> pa.Table:
-        keys = np.sort(windows_of(pool)[-1])
-        keys = keys[run_starts(keys)]
+        keys = _at_most(2, np.concatenate([keys_of(texts) for _, texts in in_blocks(pool["text"], BLOCK_BYTES)]))
         firsts = run_starts(keys >> 32)
         senders = np.full(len(firsts), pool["pool"][0].as_py())
         return _packets(senders, keys[firsts] >> 32, keys.astype(np.uint32), np.append(firsts, len(keys)))
 
+    def marked(texts: pa.Array, recurring: np.ndarray) -> Windows:
+        words, starts, hashes, keys = windows_of(texts)
+        return Windows(words, words.rows[starts], starts, hashes, _is_in(keys, recurring))
+
     def mark(pool: pa.Table, answers: pa.Table) -> pa.Table:
-        words, starts, hashes, keys = windows_of(pool)
         halves, offsets = _unpack(answers)
-        elsewhere = np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | halves
-        rows = words.rows[starts]
-        recurs = _is_in(keys, np.append(elsewhere, _in_several_rows(keys, rows)))
-        return handle(pool, Windows(words, rows, starts, hashes, recurs))
+        recurring = np.sort(np.repeat(answers["bucket"].to_numpy().astype(np.int64), np.diff(offsets)) << 32 | halves)
+        blocks = in_blocks(pool["text"], BLOCK_BYTES)
+        return pa.concat_tables([handle(pool[rows], marked(texts, recurring)) for rows, texts in blocks])
 
     pools = in_even_groups(pooled, "pool", buckets)
     answers = in_even_groups(pools.applyInArrow(ask, _KEYS), "bucket", buckets).applyInArrow(_answer, _KEYS)
@@ -105,8 +111,19 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
     return ordered[1:][ordered[1:] == ordered[:-1]]
 
 
-def _is_in(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return pc.is_in(keys, pa.array(others)).to_numpy(zero_copy_only=False)
+def _at_most(times: int, keys: np.ndarray) -> np.ndarray:
+    """The keys in ascending order, none of them more than so many ``times``."""
+    ordered = np.sort(keys)
+    return np.append(ordered[:times], ordered[times:][ordered[times:] != ordered[:-times]])
+
+
+def _is_in(keys: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(keys), bool)
+    if len(ascending):
+        # Searches in ascending order stay within the processor's cache.
+        order = np.argsort(keys)
+        found[order] = ascending.take(np.searchsorted(ascending, keys[order]), mode="clip") == keys[order]
+    return found
 
 
 def _in_several_rows(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
