@@ -4,6 +4,9 @@ A document is reduced to its distinct terms of middling inverse document frequen
 ones are often typing errors or serial numbers. A signature is a hash of those terms in sorted order. One changed term
 changes it, so further signatures are taken over random subsets of the lexicon, some of which miss the change (Kolcz,
 Chowdhury and Alspector, "Improved Robustness of Signature-Based Near-Replica Detection via Lexicon Randomization").
+
+A mass of copies does not make its terms common, or its members would be left with only the terms in which they differ.
+A document with too few terms of the lexicon is signed with the secondary lexicon as well: the terms outside the band.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from custlake.llm.tasks import store
 from custlake.operators.skew import lookup_join
+from custlake.sinks.files import Written
 
 # From terms that one document in 20 has, to those of one in 2,000.
 IDF_BAND = (math.log(20), math.log(2000))
@@ -26,6 +30,9 @@ SUBSETS = (1, *[2] * 3, *[8] * 4, *[32] * 8, *[128] * 16)
 MIN_TERMS = 5
 # Terms are 8-byte hashes, so this bounds the size of the broadcast. A larger lexicon is joined by a salted shuffle.
 BROADCAST_TERMS = 1_000_000
+# A text's sketch is the lowest hashes of its pairs of neighbouring terms. The text belongs to a mass of copies if half
+# of them are also in the sketches of more than this share of the rows. So at most 800 hashes mark all masses.
+SKETCH_SIZE, MASS_SHARE = 8, 0.01
 
 
 class Lexicon(NamedTuple):
@@ -36,11 +43,21 @@ class Lexicon(NamedTuple):
 
 
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """The terms whose ln(rows / rows with the term) lies in the closed band. Null texts and repeated rows count."""
-    rows = docs.count()
-    most, fewest = (round(rows * math.exp(-idf), 6) for idf in idf_band)
-    frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-    stored = store(frequencies.where(F.col("count").between(fewest, most)).select("term"), "lexicon")
+    """The terms whose ln(rows / rows with the term) lies in the closed band. Null texts and repeated rows count.
+
+    In judging whether a term is too common, though, the rows of a mass of exact or near copies count as one.
+    """
+    texts = docs.select(_terms().alias("terms")).withColumn("sketch", _sketch(F.col("terms")))
+    sketches = store(texts.select("sketch"), "sketches")
+    mass = _mass(sketches)
+    voices = F.sum(F.when(F.isnull("mass"), F.col("count")).otherwise(1))
+    all_voices = sketches.read().select(mass).groupBy("mass").count().agg(voices).first()[0] or 0
+    most, fewest = (round(rows * math.exp(-idf), 6) for rows, idf in zip((all_voices, sketches.rows), idf_band))
+
+    terms = texts.select(mass, "terms").select("mass", F.explode_outer("terms").alias("term")).dropna(subset="term")
+    by_mass = terms.groupBy(F.xxhash64("term").alias("term"), "mass").count()
+    frequencies = by_mass.groupBy("term").agg(F.sum("count").alias("rows"), voices.alias("voices"))
+    stored = store(frequencies.where((F.col("rows") >= fewest) & (F.col("voices") <= most)).select("term"), "lexicon")
     return Lexicon(stored.read(), stored.rows)
 
 
@@ -49,27 +66,25 @@ def fingerprint(
 ) -> DataFrame:
     """For each row, the columns in ``keep`` and the ``signatures`` of its whole text, one per subset of the lexicon.
 
-    A signature is null where the text has no term of the subset. A text with too few terms of the lexicon, such as a
+    A signature is null where the text has no term of the subset. A text with too few terms of the lexicon is signed by
+    all its terms, through the same subsets; to find those, ``docs`` is read again. A text without any term, such as a
     null or empty one, has a hash of itself for every signature, and so is like its exact copies only.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        F.xxhash64(text).alias("text_hash"),
-        F.xxhash64(F.to_json(F.struct(*keep))).alias("kept_hash"),
-        F.struct(*keep).alias("kept"),
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.select(text_hash.alias("text_hash"), F.struct(*keep).alias("kept"), "text")
+    rows = texts.select(
+        "text_hash",
+        F.xxhash64(F.to_json("kept")).alias("kept_hash"),
+        "kept",
         F.array_append(_terms(), None).alias("terms"),
     )
     # The null after a row's terms carries its kept columns through the join, so that its terms need not.
     is_carrier = F.isnull("term")
-    terms = rows.withColumn("term", F.explode("terms")).drop("terms")
+    terms = rows.withColumn("term", F.explode_outer("terms")).drop("terms")
     terms = terms.withColumns(
         {"kept": F.when(is_carrier, F.col("kept")), "term": F.when(~is_carrier, F.xxhash64("term"))}
     )
-    known = lexicon.terms.withColumn("code", F.hash("term"))
-    if lexicon.size <= BROADCAST_TERMS:
-        matched = terms.join(F.broadcast(known), "term", "left")
-    else:
-        matched = lookup_join(terms, known, "term", "left")
+    matched = _look_up(terms, lexicon.terms.withColumn("code", F.hash("term")), lexicon.size, "term", "left")
 
     by_row = matched.where(is_carrier | F.isnotnull("code")).groupBy("text_hash", "kept_hash")
     reduced = by_row.agg(
@@ -77,10 +92,17 @@ def fingerprint(
         F.count("kept").alias("copies"),
         F.sort_array(F.collect_set("code")).alias("codes"),
     )
-    exact = F.array_repeat("text_hash", len(subsets))
-    signatures = F.when(F.size("codes") >= MIN_TERMS, _signatures(F.col("codes"), subsets)).otherwise(exact)
-    signed = reduced.select("kept", signatures.alias("signatures"), "copies")
-    return signed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("kept.*", "signatures")
+    signatures = F.when(F.size("codes") >= MIN_TERMS, _signatures(F.col("codes"), subsets)).alias("signatures")
+    is_open = F.isnull("signatures")
+    stored = store(reduced.select("text_hash", "kept", signatures, "copies"), "signatures", open=F.count_if(is_open))
+    signed = stored.read().where(~is_open).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    signed = signed.select("kept.*", "signatures")
+    if not stored.metrics["open"]:
+        return signed
+
+    open_hashes = stored.read().where(is_open).select("text_hash").distinct()
+    unsigned = _look_up(texts, open_hashes, stored.metrics["open"], "text_hash", "left_semi")
+    return signed.union(_sign_all_terms(unsigned, subsets))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -101,6 +123,35 @@ def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
+def _sketch(terms: Column) -> Column:
+    pairs = F.zip_with(terms, F.slice(terms, 2, F.size(terms)), lambda one, other: F.xxhash64(one, other))
+    return F.slice(F.sort_array(pairs), 1, SKETCH_SIZE)
+
+
+def _mass(sketches: Written) -> Column:
+    """Names the ``mass`` of copies that a ``sketch`` belongs to by the lowest of its frequent hashes; null if none."""
+    holders = sketches.read().select(F.explode("sketch").alias("pair")).groupBy("pair").count()
+    frequent = [row.pair for row in holders.where(F.col("count") > max(MASS_SHARE * sketches.rows, 1)).collect()]
+    if not frequent:
+        return F.lit(None).cast("long").alias("mass")
+    marks = F.filter("sketch", lambda pair: pair.isin(frequent))
+    return F.when(2 * F.size(marks) >= F.size("sketch"), F.array_min(marks)).alias("mass")
+
+
+def _look_up(rows: DataFrame, hashes: DataFrame, size: int, key: str, how: str) -> DataFrame:
+    if size <= BROADCAST_TERMS:
+        return rows.join(F.broadcast(hashes), key, how)
+    return lookup_join(rows, hashes, key, how)
+
+
+def _sign_all_terms(texts: DataFrame, subsets: Sequence[int]) -> DataFrame:
+    codes = F.transform(_terms(), lambda term: F.hash(F.xxhash64(term)))
+    coded = texts.withColumn("codes", F.sort_array(F.array_distinct(codes)))
+    exact = F.array_repeat("text_hash", len(subsets))
+    signatures = F.when(F.size("codes") > 0, _signatures(F.col("codes"), subsets)).otherwise(exact)
+    return coded.select("kept.*", signatures.alias("signatures"))
+
+
 def _signatures(codes: Column, subsets: Sequence[int]) -> Column:
     def members(one_in: Column, seed: Column) -> Column:
         return F.filter(codes, lambda code: F.hash(code, seed) % one_in == 0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from custlake.llm import fingerprints
 from custlake.llm.fingerprints import as_text, build_lexicon, fingerprint, likeness
+from custlake.llm.tasks import store
 from tests.helpers import bag, table, values
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -55,9 +56,36 @@ def test_texts_with_few_known_terms_are_like_their_copies_only(spark, lexicon):
     assert len(pairs) == len({text for text, _ in pairs}) == len({printed for _, printed in pairs})
 
 
+def likeness_to_first(spark, texts, lexicon=None):
+    docs = documents(spark, list(enumerate(texts)))
+    signed = fingerprint(docs, lexicon or build_lexicon(docs))
+    first = F.lit(signed.where("doc_id = 0").first().signatures)
+    return [share for (share,) in signed.sort("doc_id").select(likeness("signatures", first)).collect()]
+
+
+def test_near_copies_that_make_up_a_third_of_the_rows_are_alike(spark):
+    words = prose(1000, 200)
+    near = [words[:at] + TEXTS[at][2 : 3 + at % 10] + words[at + 1 + at % 10 :] for at in range(98)]
+    texts = [" ".join(words), "\n ".join(words).upper(), *map(" ".join, [*near, words[:100] + TEXTS[0][100:], *TEXTS])]
+    shares = likeness_to_first(spark, texts)
+    assert shares[:2] == [1, 1]
+    assert min(shares[2:100]) > 0.3
+    assert shares[100] > 0
+    assert sum(shares[101:]) < 0.01 * len(TEXTS)
+
+
+def test_texts_outside_the_lexicon_are_like_their_near_copies(spark, lexicon):
+    words, others = ([f"x{word}" for word in prose(seed, 100)] for seed in (1, 2))
+    texts = [" ".join(words), "  ".join(words).upper(), " ".join([*words[1:], "unheardof"]), " ".join(others), "?!"]
+    same, respaced, near, other, termless = likeness_to_first(spark, texts, lexicon)
+    assert same == respaced == 1 > near > 0.5
+    assert other == termless == 0
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(corpus, lexicon, no_broadcasts, monkeypatch, capsys):
     expected = bag(fingerprint(corpus, lexicon), "doc_id", as_text("signatures"))
     monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", 10)
+    monkeypatch.setattr(fingerprints, "store", lambda rows, *args, **more: rows.explain() or store(rows, *args, **more))
     joined = fingerprint(corpus, lexicon)
     assert bag(joined, "doc_id", as_text("signatures")) == expected
     joined.explain()
