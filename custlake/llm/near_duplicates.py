@@ -58,17 +58,22 @@ def duplicate_groups(
     threshold: float = 0.8,
     pool_bytes: int = POOL_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row: ``doc_id``, the size ``n_shingles`` of its set, and ``component_id``, the lowest id linked to it.
 
     A set holds the distinct runs of ``width`` words, with A to Z in lower case; a shorter text is one shingle. A null
     or blank text has an empty set and no links. Rows with the same id count as one document that has the links of all
     of them. A row without an id has no links and no component.
+
+    ``count_links`` adds the ``n_links`` of :func:`link_counts`, from the same sets.
     """
     prepared = _prepare(docs, width, threshold, pool_bytes)
     roots = _components(prepared, block_shingles).toDF("doc_id", "root")
-    labelled = lookup_join(prepared.documents.select("doc_id", "n_shingles"), roots, "doc_id", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    rows = _with_link_counts(prepared, block_shingles) if count_links else prepared.documents
+    counts = ["n_links"] if count_links else []
+    labelled = lookup_join(rows.select("doc_id", "n_shingles", *counts), roots, "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), *counts)
 
 
 def link_counts(
@@ -82,19 +87,7 @@ def link_counts(
 
     Unlike the groups, this takes a comparison of every two near copies, whose tiles are spread over the cluster.
     """
-    documents, classes, members, exact = _prepare(docs, width, threshold, pool_bytes)
-    identity, blocks = ["node", "set_id"], F.ceil(F.sum("weight") / (CROSS_BLOCK_FACTOR * block_shingles))
-    anchors = members.groupBy("anchor").agg(blocks.alias("stored_blocks"), blocks.alias("blocks"))
-    own = F.filter("shingles", lambda _, place: F.get("anchors", place) == F.col("anchor"))
-    met = lookup_join(members, anchors, "anchor").withColumn("own", own)
-    tiles = _tiles_across_blocks(met, met, also=["set_id", "copies", "own"])
-    counted = _join_tiles(tiles, partial(_count_partners, exact), "node long, set_id int, partners long")
-
-    partners = counted.groupBy(identity).agg(F.sum("partners").alias("partners"))
-    n_links = F.zeroifnull("partners") + F.col("copies") - 1
-    by_set = classes.join(partners, identity, "left").select("digest", n_links.alias("n_links"))
-    linked = lookup_join(documents.select("doc_id", "digest"), by_set, "digest", "left")
-    return linked.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+    return _with_link_counts(_prepare(docs, width, threshold, pool_bytes), block_shingles).select("doc_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -211,6 +204,24 @@ def _components(prepared: _Prepared, block_shingles: int) -> DataFrame:
     return connected_components(roots.union(links.read())) if links.rows else roots
 
 
+def _with_link_counts(prepared: _Prepared, block_shingles: int) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``n_links``."""
+    documents, classes, members, exact = prepared
+    identity, blocks = ["node", "set_id"], F.ceil(F.sum("weight") / (CROSS_BLOCK_FACTOR * block_shingles))
+    anchors = members.groupBy("anchor").agg(blocks.alias("stored_blocks"), blocks.alias("blocks"))
+    own = F.filter("shingles", lambda _, place: F.get("anchors", place) == F.col("anchor"))
+    met = lookup_join(members, anchors, "anchor").withColumn("own", own)
+    tiles = _tiles_across_blocks(met, met, also=["set_id", "copies", "own"])
+    counted = _join_tiles(tiles, partial(_count_partners, exact), "node long, set_id int, partners long")
+
+    partners = counted.groupBy(identity).agg(F.sum("partners").alias("partners"))
+    n_links = F.zeroifnull("partners") + F.col("copies") - 1
+    by_set = classes.join(partners, identity, "left").select("digest", n_links.alias("n_links"))
+    by_set = store(by_set, "link_counts").read()
+    linked = lookup_join(documents.select("doc_id", "n_shingles", "digest"), by_set, "digest", "left")
+    return linked.select("doc_id", "n_shingles", F.zeroifnull("n_links").alias("n_links"))
+
+
 def _tiles_across_blocks(stored: DataFrame, probing: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Set each of an anchor's ``stored_blocks`` against each of its ``blocks`` of probing sets."""
 

@@ -87,8 +87,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85."""
-    return duplicate_groups(read_documents(spark, data_dir), width=4, threshold=0.85)
+    """Group the documents whose sets of four-word shingles have a Jaccard similarity of at least 0.85.
+
+    Each document also gets its number of such links.
+    """
+    return duplicate_groups(read_documents(spark, data_dir), width=4, threshold=0.85, count_links=True)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

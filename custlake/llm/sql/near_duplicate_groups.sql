@@ -19,5 +19,8 @@ WITH RECURSIVE lowered AS (
     SELECT doc_id, doc_id FROM documents
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other
+), degrees AS (
+    SELECT one AS doc_id, count(*) AS partners FROM links WHERE one <> other GROUP BY one
 )
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(partners, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL

@@ -9,6 +9,7 @@ import pytest
 
 from custlake.llm.near_duplicates import drop_near_duplicates, duplicate_groups, link_counts
 from custlake.llm.prefix_tree import Sets, similar_sets
+from custlake.llm.queries import near_duplicate_groups
 from tests.helpers import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -76,6 +77,15 @@ def test_every_link_is_counted_once(spark):
     assert bag(counted) == Counter((doc_id, degrees[place]) for place, (doc_id, _) in enumerate(rows))
 
 
+def test_the_query_gives_each_row_its_group_and_its_number_of_links(spark, tmp_path):
+    rows = drifting_copies(2, families=3, count=60) + ODD_ROWS[:-1] + ODD_COPIES[:-1]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = near_duplicate_groups(spark, str(tmp_path))
+    degrees = Counter(place for link in all_links(rows, 4, 0.85) for place in link)
+    assert bag(result, "doc_id", "n_links") == Counter((row[0], degrees[place]) for place, row in enumerate(rows))
+    assert bag(result.drop("n_links")) == brute_force(rows, 4, 0.85)
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     words = prose(1, 23)
     texts = [" ".join(words), "\n".join(words[:20]), " ".join(words[4:]), "A b", " a\tB ", "a b c", "É", "é", "", ""]
