@@ -23,11 +23,14 @@ from custlake.llm.encoding import join_lists
 from custlake.llm.tasks import counts_by_label, store, with_computed
 from custlake.llm.words import Words, letters_of
 from custlake.operators.sizing import spread
+from custlake.operators.skew import lookup_join
 
 PIECE_LETTERS = 4
 DISCOUNT = 0.75
 # Every text weighs against the prior odds like one of so many pieces.
 NORMAL_LENGTH = 200
+# Examples are near copies from this Jaccard similarity of their windows of so many words on.
+COPY_SIMILARITY, WINDOW_WORDS = 0.8, 5
 
 # The label of a class is its place here.
 CLASSES = ("ordinary", "toxic")
@@ -68,21 +71,21 @@ class ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_ngrams: int = 100_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_ngrams: int | None = None
 ) -> ToxicityModel:
     """Fit the models to the documents that ``labels`` marks, by ``doc_id``, with a ``toxic`` of 0 or 1.
 
-    Of each class, at most ``max_examples`` ids are drawn, by a hash. Copies and most near copies count once. Null
-    labels are ignored, and an id with both labels is toxic. The model is broadcast, so it holds at most ``max_ngrams``
-    bigrams and as many further pieces, the most telling ones. Without examples of both classes, the models are equal.
+    Of each class, at most ``max_examples`` ids are drawn, by a hash. Copies count once, and a different text is left
+    out only if it was compared with a kept one and is its near copy. Null labels are ignored, and an id with both
+    labels is toxic. The model is broadcast, and holds all telling bigrams and all pieces of the examples; or, if that
+    is given, the ``max_ngrams`` most telling of each. Without examples of both classes, the models are equal.
     """
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.isnotnull("doc_id"))
     marked = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     marked = store(marked, "labels", **_per_class(F.lit(1)))
     drawn = [marked.read().where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1)]
     sample = F.broadcast(reduce(DataFrame.union, [ids.limit(max_examples) for ids in drawn]))
-    sketched = with_computed(docs.select("doc_id", "text").join(sample, "doc_id"), _sketches, "sketch long")
-    distinct = sketched.groupBy("toxic", "sketch").agg(F.min("text").alias("text"))
+    distinct = _without_copies(docs.select("doc_id", "text").join(sample, "doc_id"))
     examples = store(distinct, "examples", **_per_class(F.lit(1)))
 
     partial = counts_by_label(spread(examples.read()), "toxic", _count, _COUNTS)
@@ -110,19 +113,36 @@ def _per_class(value: Column, suffix: str = "") -> dict[str, Column]:
     return {name + suffix: F.coalesce(total, F.lit(0)) for name, total in zip(CLASSES, sums)}
 
 
-def _estimate(counts: DataFrame, min_evidence: float, max_ngrams: int, prior_log_odds: float) -> ToxicityModel:
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The distinct ``toxic`` and ``text``, less the near copies of the first text with the same class and sketch."""
+    texts = examples.select("toxic", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    sketched = with_computed(texts, _sketches, "sketch long")
+    sketched = store(sketched, "sketched_examples").read()
+    firsts = sketched.groupBy("toxic", "sketch").agg(F.min("text").alias("first"))
+    firsts = store(firsts, "first_examples").read()
+    others = lookup_join(sketched, firsts, "sketch", also_on=["toxic"]).where(F.col("text") != F.col("first"))
+    compared = with_computed(others, _similarities, "similarity double", inputs=("text", "first"))
+    different = compared.where(F.col("similarity") < COPY_SIMILARITY)
+    return different.select("toxic", "text").union(firsts.select("toxic", "first"))
+
+
+def _at_most(rows: DataFrame, limit: int | None) -> DataFrame:
+    return rows if limit is None else rows.limit(limit)
+
+
+def _estimate(counts: DataFrame, min_evidence: float, max_ngrams: int | None, prior_log_odds: float) -> ToxicityModel:
     """The model for the counts of all bigrams. A row without a context has the documents of a single piece."""
     bigrams = _with_evidence(counts.where(F.isnotnull("context")))
     contexts = bigrams.groupBy("context").agg(*[F.sum(name).alias(f"{name}_total") for name in CLASSES])
     telling = bigrams.where(F.col("evidence") > min_evidence).orderBy(F.desc("evidence"), "context", "piece")
-    telling = contexts.join(F.broadcast(telling.limit(max_ngrams)), "context").toArrow()
+    telling = contexts.join(F.broadcast(_at_most(telling, max_ngrams)), "context").toArrow()
 
     continuations = [*[F.count_if(F.col(name) > 0).alias(name) for name in CLASSES], F.count("*").alias("shared")]
     totals = bigrams.agg(*continuations).first()
     singles = _with_evidence(counts.where(F.isnull("context")))
     singles = singles.select("piece", (F.col("evidence") > min_evidence).alias("tells"))
     unigrams = bigrams.groupBy("piece").agg(*continuations).join(singles, "piece")
-    unigrams = unigrams.orderBy(F.desc("tells"), F.desc("shared"), "piece").limit(max_ngrams).toArrow()
+    unigrams = _at_most(unigrams.orderBy(F.desc("tells"), F.desc("shared"), "piece"), max_ngrams).toArrow()
 
     listed = [unigrams["piece"].to_numpy(), telling["context"].to_numpy(), telling["piece"].to_numpy()]
     _, pieces = numbered(np.concatenate(listed))
@@ -204,7 +224,19 @@ def _count(texts: pa.Array) -> pa.Table:
 def _sketches(texts: pa.Array) -> list[np.ndarray]:
     """The least hash of a text's windows. Two texts agree in it as often as their sets of windows overlap."""
     words = Words(texts)
-    starts, hashes = words.hashed_windows(5, whole_if_short=True)
+    starts, hashes = words.hashed_windows(WINDOW_WORDS, whole_if_short=True)
     least = np.full(len(texts), np.iinfo(np.int64).max)
     np.minimum.at(least, words.rows[starts], hashes.view(np.int64))
     return [least]
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> list[np.ndarray]:
+    """The Jaccard similarity of each text's windows and those of its counterpart; 1 if neither has a word."""
+    similarities = np.ones(len(texts))
+    for row, pair in enumerate(zip(texts, others)):
+        words = Words(pa.array([text.as_py() for text in pair]))
+        starts, hashes = words.hashed_windows(WINDOW_WORDS, whole_if_short=True)
+        if len(hashes):
+            is_own = words.rows[starts] == 0
+            similarities[row] = len(np.intersect1d(hashes[is_own], hashes[~is_own])) / len(np.unique(hashes))
+    return [similarities]

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +73,30 @@ def test_a_bounded_model_keeps_what_tells_most(training):
     assert toxic > 0.5 > ordinary
 
 
+def learn_from(spark, toxic, ordinary):
+    rows = list(enumerate([*toxic, *ordinary]))
+    labels = [(number, int(number < len(toxic))) for number, _ in rows]
+    return learn_toxicity(documents(spark, rows), table(spark, LABELS, labels))
+
+
+def test_examples_that_only_share_a_passage_all_count(spark):
+    words = ["".join(letters) for letters in product("abcdefgh", repeat=4)]
+    texts = [" ".join(words[:50] + words[start : start + 30]) for start in range(50, 1250, 30)]
+    # Each word is a piece, and one more stands for the start of a text.
+    assert len(learn_from(spark, texts[:20], texts[20:]).pieces) in (1250, 1251)
+
+
+def test_every_telling_ngram_is_kept(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=4)][:120_000]
+
+    def shuffled(own, seed):
+        runs = [" ".join(own[start : start + 10]) for start in range(0, len(own), 10)]
+        return " ".join(random.Random(seed).sample(runs, len(runs)))
+
+    large = learn_from(spark, *[[shuffled(own, seed) for seed in range(3)] for own in (words[::2], words[1::2])])
+    assert len(large.pieces) >= 120_000 and len(large.bigrams) >= 108_000
+
+
 def test_odd_rows(spark, model):
     result = values(score(documents(spark, ODD_ROWS, "score", "toxic_likelihood"), model), "score")
     assert len(result) == len(ODD_ROWS)
