@@ -8,6 +8,7 @@ compared.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,12 +22,14 @@ from custlake.llm.arrays import numbered, run_sums, scramble
 from custlake.llm.tasks import MEGABYTE, counts_by_label, store, with_computed
 from custlake.llm.words import Words, letters_of
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 NGRAM_LENGTHS = range(2, 5)
 PROBES = 3
-MAX_SLOTS = 1 << 21
-# The filters are broadcast. With more than 128 languages, they get fewer slots to stay within this size.
+# The filters grow with the language that has the most n-grams. They are broadcast, so all stay within this size.
 MAX_FILTER_BYTES = 32 * MEGABYTE
+MIN_SLOTS, SLOTS_PER_NGRAM = 1 << 21, 16
 
 
 @dataclass(frozen=True)
@@ -65,23 +68,29 @@ class LanguageFilters:
 
 
 def learn_languages(
-    docs: DataFrame, min_frequency: float = 1e-6, min_ratio: float = 0.3, max_slots: int = MAX_SLOTS
+    docs: DataFrame, min_frequency: float = 1e-6, min_ratio: float = 0.3, max_slots: int = MAX_FILTER_BYTES
 ) -> LanguageFilters:
     """Build the filters from all texts that have a ``lang``. Repeated rows count again; null texts add nothing.
 
-    A language contains an n-gram that makes up ``min_frequency`` of its n-grams, if that is also ``min_ratio`` of the
-    n-gram's frequency in any other language. Else quotations and wrong labels would put every n-gram in every language.
+    A language contains an n-gram, however rare, whose frequency there is ``min_ratio`` of that in any other language.
+    Else quotations and wrong labels would put every n-gram in every language. A full filter would match everything,
+    so a language with too many n-grams for the largest one takes only those of ``min_frequency``, with a warning.
     """
     partial = counts_by_label(docs, "lang", _count_ngrams, "ngram long, count long")
     counts = store(partial.groupBy("lang", "ngram").agg(F.sum("count").alias("count")), "ngrams").read()
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).collect()
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.count("*").alias("ngrams")).collect()
     ranked = [(*row, bit) for bit, row in enumerate(sorted(totals, key=lambda row: (-row.total, row.lang)))]
     planes = max(-(-len(ranked) // 8), 1)
-    slots = 1 << (min(max(max_slots, 8), MAX_FILTER_BYTES // planes).bit_length() - 1)
+    wanted = max([MIN_SLOTS, *[1 << (SLOTS_PER_NGRAM * row.ngrams - 1).bit_length() for row in totals]])
+    slots = 1 << (min(wanted, max(max_slots, 8), MAX_FILTER_BYTES // planes).bit_length() - 1)
+    overfull = sorted(row.lang for row in totals if row.ngrams * PROBES > slots)
+    if overfull:
+        log.warning("%d slots are too few for %s: n-grams rarer than %g are left out", slots, overfull, min_frequency)
 
-    known = docs.sparkSession.createDataFrame(ranked, "lang string, total long, bit long")
+    known = docs.sparkSession.createDataFrame(ranked, "lang string, total long, ngrams long, bit long")
     frequency = F.col("count") / F.col("total")
-    needed = F.greatest(F.max(frequency).over(Window.partitionBy("ngram")) * min_ratio, F.lit(min_frequency))
+    floor = F.when(F.col("lang").isin(overfull), min_frequency)
+    needed = F.greatest(F.max(frequency).over(Window.partitionBy("ngram")) * min_ratio, floor)
     members = counts.join(F.broadcast(known), "lang").withColumn("needed", needed).where(frequency >= F.col("needed"))
     probes = _slots(F.shiftright("ngram", 32), F.col("ngram") % (1 << 32), slots)
     positions = members.withColumn("slot", F.explode(F.array(probes))).select(

@@ -45,6 +45,14 @@ def test_hits_by_chance_are_taken_out(examples):
     assert crowded.predict(pa.array([speak(language, 1000) for language in LANGUAGES]))[0].tolist() == LANGUAGES
 
 
+def test_rare_ngrams_of_a_large_alphabet_are_learned(spark):
+    # Both texts are made up for the test. The rare n-grams are too many for the smallest filter.
+    rare = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9FA0), k=300_000)))
+    learned = learn_languages(table(spark, SCHEMA, [(1, "common " * 50_000, "large"), (2, rare, "large")]))
+    assert learned.predict(pa.array([rare]))[1].tolist() == [1]
+    assert learned.false_positive_rates.max() < 0.01
+
+
 def test_odd_rows(spark, filters):
     result = identify(documents(spark, [*ODD_ROWS, (9, "12 + 3 ́")], "lang_pred", "score"), filters).collect()
     assert len(result) == len(ODD_ROWS) + 1
