@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 
 from custlake.functions import money
 from custlake.functions.dates import day_of
-from custlake.workspace import materialize
+from custlake.operators.sizing import grouping_tasks
+from custlake.operators.skew import scatter
+from custlake.sinks.files import Written, write_files
+from custlake.workspace import materialize, scratch_folder
 
 RECENT_DAYS = (30, 90, 180, 365)
 # So small a share of the oldest purchases does not make a history longer: their dates may be mere placeholders.
 STRAY_SHARE = 0.02
 # The odds that a buyer returns grow with this power of the time allowed. It is below 1 since some have left for good.
 RETURN_EXPONENT = 0.75
+# The purchases of one customer on one day are summed in up to this many pieces, in case they are a flood.
+DAY_PIECES = 32
+# About what one buyer's history at one cutoff takes in a file.
+HISTORY_BYTES = 16
 
 
 class Histories(NamedTuple):
@@ -43,12 +50,13 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int) -> Hi
     period stands for several who would within the horizon, and gets that much more ``weight``.
 
     Purchases are first summed per customer and day. The calendar then bounds every customer's rows, so they can be
-    brought together once, and their copies for each cutoff are never shuffled.
+    brought together once, and their copies for each cutoff are never shuffled. Spark cannot see those copies coming,
+    so the number of tasks is set here, from the buyers and cutoffs.
     """
-    by_day = purchases.groupBy("customer_id", F.datediff(F.lit(cutoff), day_of("order_date")).alias("days_ago"))
-    buying_days = by_day.agg(F.count("*").alias("day_orders"), F.sum("total_amount").alias("day_spend"))
-    buying_days = materialize(buying_days, "buying-days")
+    stored = _store_buying_days(purchases, cutoff)
+    buying_days = stored.read()
     period_days, starts = _periods(buying_days, horizon_days)
+    tasks = grouping_tasks(buying_days, stored.metrics["buyers"] * (len(starts) + 1) * HISTORY_BYTES)
 
     stands_at, age = F.col("start"), F.col("age")
     is_known = age > 0
@@ -60,7 +68,7 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int) -> Hi
         return money.total(F.when(condition, F.col("day_spend")))
 
     histories = (
-        buying_days.repartition("customer_id")
+        buying_days.repartition(tasks, "customer_id")
         .withColumn("start", F.explode(F.lit([0, *starts])))
         .withColumn("age", F.col("days_ago") - stands_at)
         .where((stands_at == 0) | (age > -period_days))
@@ -84,6 +92,21 @@ def buyer_histories(purchases: DataFrame, cutoff: date, horizon_days: int) -> Hi
     return Histories(training, histories.where(stands_at == 0), stretch)
 
 
+def _store_buying_days(purchases: DataFrame, cutoff: date) -> Written:
+    """Orders and spend in at most ``DAY_PIECES`` rows per customer and day, and about how many ``buyers`` there are."""
+    days_ago, piece = F.datediff(F.lit(cutoff), day_of("order_date")), F.pmod(scatter(purchases), F.lit(DAY_PIECES))
+    keys = ("customer_id", "days_ago", "piece")
+    buying_days = (
+        purchases.select("customer_id", days_ago.alias("days_ago"), piece.alias("piece"), "total_amount")
+        .repartition(grouping_tasks(purchases), *keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("day_orders"), F.sum("total_amount").alias("day_spend"))
+        .drop("piece")
+    )
+    folder = scratch_folder(purchases.sparkSession, "buying-days")
+    return write_files(buying_days, folder, metrics={"buyers": F.approx_count_distinct("customer_id")})
+
+
 def _periods(buying_days: DataFrame, horizon_days: int) -> tuple[int, list[int]]:
     """The length of the periods to learn from, and how many days before the cutoff each starts."""
     # The calendar bounds this list.

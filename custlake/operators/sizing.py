@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from custlake.session import shuffle_partitions
+
 # The smallest part into which Spark cuts a file, and the smallest that is worth a task when rows are costly.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_TASK_BYTES = 64 * 1024
+# The stored bytes that one task groups. Its hash tables take many times as much. The session setting overrides this.
+GROUPING_BYTES = 8 * 1024 * 1024
+GROUPING_BYTES_SETTING = "spark.custlake.groupingBytesPerTask"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +34,19 @@ def spread(rows: DataFrame) -> DataFrame:
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // MIN_TASK_BYTES, cores)
     return rows.repartition(tasks) if tasks > 2 * (size // MIN_SPLIT_BYTES) + 1 else rows
+
+
+def grouping_tasks(rows: DataFrame, size: int | None = None) -> int:
+    """The number of tasks for a grouping with very many groups, such that a larger input makes no task larger.
+
+    ``size`` is what the groups would take in files, by default as much as the tables that ``rows`` are read from.
+    A source of unknown size, such as a database, gets the session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    if size is None:
+        tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(tables.apply(no).stats().sizeInBytes() for no in range(tables.size()))
+        if size >= spark._jconf.defaultSizeInBytes():
+            return shuffle_partitions(spark)
+    per_task = int(spark.conf.get(GROUPING_BYTES_SETTING, str(GROUPING_BYTES)))
+    return max(size // per_task + 1, min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))

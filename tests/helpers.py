@@ -75,15 +75,25 @@ def data_files(folder):
     return [path for path in file_states(folder) if not path.name.startswith(("_", "."))]
 
 
-def rows_read(spark, run):
-    """The rows that Spark's tasks read from files while ``run`` runs."""
+def stages_of(spark, run):
+    """Spark's figures for each stage that ``run`` starts."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     earlier = set(tracker.getJobIdsForGroup())
     run()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark, run):
+    """The rows that Spark's tasks read from files while ``run`` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, run))
+
+
+def shuffled_rows_per_task(spark, run):
+    """The rows that an average task gets from a shuffle, in the stage of ``run`` where that is most."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages_of(spark, run))
 
 
 @contextmanager

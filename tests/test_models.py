@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from custlake import schemas, storage
 from custlake.definitions import definition
 from custlake.engagement.support import tickets_with_text
-from custlake.models import churn, clusters, queries, recommendations, spend, store, topics
+from custlake.models import churn, clusters, features, queries, recommendations, spend, store, topics
+from custlake.operators.sizing import GROUPING_BYTES_SETTING
 from custlake.plans.silver import purchases
 from custlake.sources.extracts import Extracts
-from tests.helpers import AS_OF, bag, duckdb_over, order, stopping, table, values
+from custlake.workspace import materialize
+from tests.helpers import AS_OF, bag, duckdb_over, order, setting, shuffled_rows_per_task, stopping, table, values
 
 APRIL, JANUARY = date(2025, 4, 1), date(2025, 1, 1)
 BOUGHT = "customer_id long, product_id long, category_id long"
@@ -94,6 +96,19 @@ def test_later_purchases_change_no_prediction(spark, odd_data, tmp_path, predict
     assert predictions(bought) == pytest.approx(predictions(bought.where(F.col("order_date") < cutoff)), rel=1e-8)
 
 
+def test_more_buyers_make_no_task_of_their_histories_larger(spark):
+    def rows_per_task(buyers):
+        days = ["2024-06-01", "2025-03-01", "2025-03-01", "2025-05-01"]
+        orders = [order(4 * n + no, n, day) for n in range(buyers) for no, day in enumerate(days)]
+        bought, made = materialize(table(spark, schemas.ORDERS, orders).coalesce(1), "bought"), []
+        rows = shuffled_rows_per_task(spark, lambda: made.append(features.buyer_histories(bought, APRIL, 90)))
+        assert bag(made[0].current, "recency_days", "orders", "spend", "later_orders") == {(31, 3, 30, 1): buyers}
+        return rows
+
+    with setting(spark, GROUPING_BYTES_SETTING, "8000"):
+        assert rows_per_task(4000) < 1.5 * rows_per_task(1000)
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir):
     buyers = queries.behaviour_clusters(spark, data_dir).toPandas()
     logs = np.log1p(buyers[list(clusters.MEASURES)].astype(float))
