@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from custlake.config import quoted
 from custlake.functions.dates import day_of, midnight
 from custlake.functions.text import country_code, folded, listed_country_code
-from custlake.operators.skew import lookup_join
+from custlake.operators.naming import unused_name
+from custlake.operators.sizing import grouping_tasks
+from custlake.operators.skew import lookup_join, scatter
 from custlake.operators.stacking import calendar, listing, stack
 
 USUAL_DAYS = 28
@@ -19,14 +21,8 @@ ANOMALY_FACTOR = 2
 
 
 def audit_columns(table: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values, the most frequent value's rows, and blanks and lengths, for every column.
-
-    The table is scanned once. Its cells are counted per column and value before they are shuffled, so a value
-    that fills most of a column is no burden.
-    """
-    names = table.columns
-    cells = table.select(F.posexplode(F.array(*[F.col(quoted(name)).cast("string") for name in names])))
-    counted = cells.toDF("position", "value").groupBy("position", "value").agg(F.count("*").alias("rows"))
+    """Nulls, exact distinct values, the most frequent value's rows, and blanks and lengths, for every column."""
+    names, counted = table.columns, _value_counts(table)
     # A value without rows gives every column its line, even in an empty table.
     no_rows = listing(table.sparkSession, [(no, 0) for no in range(len(names))], "position int, rows bigint")
 
@@ -53,6 +49,28 @@ def audit_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(table: DataFrame) -> DataFrame:
+    """How many ``rows`` hold each ``value``, as text, in the column at each ``position``.
+
+    The table is scanned once and dealt into pieces so small that a task can hold all values of one. Each piece is
+    counted before the counts are brought together by value, so a value that fills most of a column is no burden.
+    """
+    tasks, piece = grouping_tasks(table), unused_name(table, "_piece")
+    texts = F.array(*[F.col(quoted(name)).cast("string") for name in table.columns])
+    return (
+        table.withColumn(piece, F.pmod(scatter(table), F.lit(tasks)))
+        .repartitionById(tasks, piece)
+        .select(piece, F.posexplode(texts))
+        .withColumnsRenamed({"pos": "position", "col": "value"})
+        .groupBy(piece, "position", "value")
+        .count()
+        .drop(piece)
+        .repartition(tasks, "position", "value")
+        .groupBy("position", "value")
+        .agg(F.sum("count").alias("rows"))
+    )
+
+
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     """The key values on more than one row, and the columns in which those rows disagree; null equals only null.
 
