@@ -30,7 +30,8 @@ _EXACT_CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {"parquet": {}, "orc": {}, "json": _EXACT_TIMES, "csv": _EXACT_CSV}
+# Snappy, Spark's default, barely shrinks the hex keys and hashes that make up much of a published table.
+WRITE_OPTIONS = {"parquet": {"compression": "zstd"}, "orc": {}, "json": _EXACT_TIMES, "csv": _EXACT_CSV}
 # CSV holds null as an empty field and the empty string as "". The reader takes both for null unless its null
 # marker is some other text, so it is given one that is never written.
 READ_OPTIONS = {**WRITE_OPTIONS, "csv": {**_EXACT_CSV, "multiLine": "true", "nullValue": "<custlake:csv:null>"}}
@@ -95,7 +96,7 @@ def write_files(
     observation = Observation()
     measures = [measure.alias(name) for name, measure in (metrics or {}).items()]
     observed = rows.observe(observation, F.count("*").alias("_rows"), *measures)
-    observed.write.save(path, file_format, mode, list(partition_by), **WRITE_OPTIONS[file_format], **options)
+    observed.write.save(path, file_format, mode, list(partition_by), **(WRITE_OPTIONS[file_format] | options))
 
     measured = dict(observation.get)
     written = Written(spark, path, schema, file_format, measured.pop("_rows"), measured)

@@ -13,7 +13,7 @@ from custlake.sinks import catalog
 from custlake.sinks.files import WRITE_OPTIONS, log_preview, write_files
 from custlake.sinks.incremental import IncrementalTable
 from custlake.sinks.tables import publish, replace_partitions
-from tests.helpers import bag, file_states, largest_share, moment, rows_read, stopping, table, values
+from tests.helpers import bag, data_files, file_states, largest_share, moment, rows_read, stopping, table, values
 
 # Made up to break naive writers.
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "\\", '\\"', "\\N", "null", "a\nb", "a\r\nb", "\r", "#", "\t🌿"]
@@ -145,3 +145,13 @@ def test_a_stopped_batch_is_invisible_and_a_new_process_resumes_from_the_files(s
 def test_batch_names_are_checked(spark, env, batch):
     with pytest.raises(ValueError, match="cannot name a batch"):
         IncrementalTable(spark, env.silver, "t").apply(batch, spark.range(1))
+
+
+def test_hex_keys_are_stored_in_little_more_than_half_their_length(spark, env):
+    def bytes_per_row(written):
+        return sum(path.stat().st_size for path in data_files(written.path)) / written.rows
+
+    keys = spark.range(20_000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("customer_sk"))
+    assert bytes_per_row(publish(keys, env.silver, "keys")) < 20
+    assert bag(spark.table(env.silver.table("keys"))) == bag(keys)
+    assert bytes_per_row(write_files(keys, env.silver.folder("plain"), compression="none")) > 32
