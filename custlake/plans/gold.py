@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from custlake.config import JobConfig
 from custlake.functions import money
 from custlake.functions.dates import AsOf, calendar_days
+from custlake.functions.keys import surrogate_key
 from custlake.functions.segments import recency_segment
 from custlake.functions.text import full_name
 from custlake.operators.skew import lookup_join
@@ -36,6 +37,21 @@ ACTIVITY = (
 )
 
 
+def _without_usual_keys(customers: DataFrame) -> DataFrame:
+    """Leave out each surrogate key that follows from its id, because hex digits do not compress in a shuffle.
+
+    Any other key, even a null one, is kept in a struct.
+    """
+    is_usual = F.col("customer_sk").cast("string").eqNullSafe(surrogate_key())
+    return customers.withColumn("customer_sk", F.when(~is_usual, F.struct("customer_sk")))
+
+
+def _with_usual_keys(rows: DataFrame) -> DataFrame:
+    """Put back what :func:`_without_usual_keys` left out."""
+    kept, usual = F.col("customer_sk"), surrogate_key().cast(rows.schema["customer_sk"].dataType[0].dataType)
+    return rows.withColumn("customer_sk", F.when(kept.isNull(), usual).otherwise(kept["customer_sk"]))
+
+
 def order_fact(
     orders: DataFrame, customers: DataFrame, *, at: datetime | None = None, keys_like: DataFrame | None = None
 ) -> DataFrame:
@@ -43,7 +59,8 @@ def order_fact(
 
     ``keys_like`` is the stored table that ``orders`` derive from, if they are not one themselves.
     """
-    enriched = lookup_join(orders, customers.select("customer_id", *FACT_DETAILS), "customer_id", keys_like=keys_like)
+    details = _without_usual_keys(customers.select("customer_id", *FACT_DETAILS))
+    enriched = _with_usual_keys(lookup_join(orders, details, "customer_id", keys_like=keys_like))
     stamp = run_time(at).alias("ingestion_date")
     return enriched.select("order_id", "customer_id", *FACT_DETAILS, "order_date", "status", "total_amount", stamp)
 
@@ -81,12 +98,12 @@ def customer_profile(customers: DataFrame, totals: DataFrame, as_of: AsOf, *, at
     """
     identity = ("customer_id", "customer_sk", "first_name", "last_name", *CONTACT_DETAILS, "source_system")
     profiles = (
-        customers.select(*identity)
+        _without_usual_keys(customers.select(*identity))
         .join(totals, "customer_id", "left")
         .groupBy(*identity, *TOTALS)
         .agg(F.count("*").alias("records"))
     )
-    return with_activity(_once_per_record(profiles), as_of).select(
+    return with_activity(_once_per_record(_with_usual_keys(profiles)), as_of).select(
         "customer_id",
         "customer_sk",
         full_name().alias("full_name"),

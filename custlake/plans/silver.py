@@ -13,6 +13,8 @@ from custlake.config import JobConfig, Layer
 from custlake.functions.dates import AsOf, midnight, month_of
 from custlake.functions.keys import record_hash, surrogate_key
 from custlake.functions.text import country_code, digits, folded, is_email
+from custlake.operators.repeats import split_by_repeats
+from custlake.operators.sizing import fits_broadcast
 from custlake.operators.skew import lookup_join
 from custlake.schemas import CUSTOMER_DETAILS, ORDER_COLUMNS
 from custlake.sinks.catalog import read_table
@@ -72,13 +74,17 @@ def with_audit_columns(records: DataFrame, at: datetime | Column | None = None)
 
 
 def standardise_customers(
-    raw_customers: DataFrame, *, email_policy: str = "lenient", at: datetime | None = None
+    raw_customers: DataFrame, *, email_policy: str = "lenient", at: datetime | None = None, stored: bool = False
 ) -> DataFrame:
     """One row per distinct cleaned record, so an id with conflicting records has several.
 
     The hashes and audit columns follow from the record, and are added after the shuffle that removes repeats.
+    A large table that is ``stored``, and so cheap to read again, sends only its repeated ids through that shuffle.
     """
-    return with_audit_columns(cleaned_customers(raw_customers, email_policy).distinct(), at)
+    if not stored or fits_broadcast(raw_customers):
+        return with_audit_columns(cleaned_customers(raw_customers, email_policy).distinct(), at)
+    single, rest = (cleaned_customers(part, email_policy) for part in split_by_repeats(raw_customers, "customer_id"))
+    return with_audit_columns(single.union(rest.distinct()), at)
 
 
 def record_counts(customers: DataFrame) -> DataFrame:
@@ -133,7 +139,7 @@ def run_silver(
     raw_customers = read_table(spark, config.input_table("customers"), schemas.CUSTOMERS)
     raw_orders = read_table(spark, config.input_table("orders"), schemas.ORDERS)
     release = Release(spark, config.output, atomic=config.atomic, max_shrink=config.max_shrink, report=report)
-    customers = release.write("customers", standardise_customers(raw_customers, email_policy=email_policy))
+    customers = release.write("customers", standardise_customers(raw_customers, email_policy=email_policy, stored=True))
     release.write("orders", validate_orders(raw_orders, customers, config.as_of))
     return release.commit()
 
