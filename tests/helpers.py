@@ -82,8 +82,12 @@ def stages_of(spark, run):
     earlier = set(tracker.getJobIdsForGroup())
     run()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
-    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+    jobs, store = set(tracker.getJobIdsForGroup()) - earlier, context._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Once its history is full, Spark forgets skipped stages first, however recent. Those did no work.
+    known = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    assert len(stages) - len(known) <= sum(store.job(job).numSkippedStages() for job in jobs)
+    return known
 
 
 def rows_read(spark, run):
