compact_appended_table: count rows from Parquet footers

Symptom: Compaction went over every row five times, three of them only to count the rows of each partition.
Evidence: On 3.06 million orders the query read 42,802,937 rows; the three counts, which decoded the file path for every row, took 28.6 of 123.9 CPU seconds.
Fix: Count by the partition columns with Spark's Parquet aggregate pushdown, which reads one footer per file. Every count is still compared as before, and erasure shares the cheaper counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1320 -> 523 s, shuffle 2.67 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.39 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4675 -> 2054 s, shuffle 15.88 -> 15.88 GB, spill 6.52 -> 6.52 GB, read 26.16 -> 26.16 GB, longest task 65 -> 39 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 626 -> 519 s, shuffle 2.65 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -29,6 +29,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that takes the row counts of Parquet folders, whole or by partition, from the footers.
+
+    Only Spark's second Parquet reader can do that. Choosing it in a copy leaves the jobs of other threads as they are.
+    ``newSession`` would lose the settings made since the start, such as a store's credentials.
+    """
+    counting = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    first_readers = spark.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    counting.conf.set("spark.sql.sources.useV1SourceList", ",".join(set(first_readers) - {"parquet"}))
+    counting.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return counting
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -55,8 +55,7 @@ def compact(spark: SparkSession, layer: Layer, name: str, target_bytes: int = TA
         return dealt.repartitionById(sum(crowded.values()), "_file").drop(*allowed.columns, "_file")
 
     if crowded:
-        rows = table.read(crowded)
-        table.replace(rows, dict(rows.groupBy(table.partition_of()).count().collect()), into_files)
+        table.replace(table.read(crowded), table.row_counts(crowded), into_files)
     after = _files(spark, table) if crowded else before
     log.info("%s: compacted %d of %d partitions", name, len(crowded), len(before))
     return [Compacted(partition, files, after[partition]) for partition, files in sorted(before.items())]

@@ -12,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from custlake import storage
 from custlake.config import Layer, quoted
 from custlake.schemas import SchemaError
+from custlake.session import counting_session
 from custlake.sinks import catalog
 from custlake.sinks.files import READ_OPTIONS, WRITE_OPTIONS, RowCountError
 
@@ -40,6 +42,12 @@ def clear_standby(spark: SparkSession, layer: Layer, name: str) -> None:
         no_rows.write.parquet(standby_folder(layer, name), "overwrite", "partition")
 
 
+def _values(partition: str) -> tuple[str | None, ...]:
+    """The values in a partition's name, as text."""
+    texts = [unquote(level.partition("=")[2]) for level in partition.split("/") if level]
+    return tuple(None if text == _NULL_PARTITION else text for text in texts)
+
+
 class Rewriter:
     """Replaces partitions of a registered table. Making one first completes a replacement that was stopped."""
 
@@ -51,9 +59,10 @@ class Rewriter:
         if not entry.is_external:
             raise SchemaError(f"{self._table} is no external table")
         self._format, self._partition_by = entry.file_format, list(entry.partition_by)
+        self._counting = counting_session(spark)
         self.home = entry.properties.get(HOME_PROPERTY) or entry.location
         if entry.properties.get(HOME_PROPERTY):
-            self._bring_home(self._row_counts(self._read(self._standby)), arrange=None)
+            self._bring_home(self._standby_counts(), arrange=None)
         else:
             clear_standby(spark, layer, name)
 
@@ -68,6 +77,10 @@ class Rewriter:
         """The stored rows of some partitions."""
         return self._read(self.home, partitions)
 
+    def row_counts(self, partitions: Collection[str]) -> dict[str, int]:
+        """The number of stored rows in each of some partitions. Those without rows are left out."""
+        return self._row_counts(self.home, partitions)
+
     def replace(self, rows: DataFrame, row_counts: Mapping[str, int], arrange: Arrange | None = None) -> None:
         """Make ``rows`` the content of the partitions in ``row_counts``, provided that each gets that many.
 
@@ -75,7 +88,7 @@ class Rewriter:
         """
         filled = {partition: count for partition, count in row_counts.items() if count}
         self._write(rows, self._standby)
-        self._check(self._read(self._standby), filled)
+        self._check(self._standby_counts(), filled)
         no_rows = self._spark.createDataFrame([], self._schema).drop(*self._partition_by).limit(0)
         for partition in row_counts.keys() - filled:
             no_rows.write.save(f"{self.home}/{partition}", self._format, "overwrite", **WRITE_OPTIONS[self._format])
@@ -87,7 +100,7 @@ class Rewriter:
             self._serve_from(self._standby, row_counts)
             rows = self._read(self._standby)
             self._write(arrange(rows) if arrange else rows, self.home, overwrite_mode="dynamic")
-            self._check(self.read(row_counts), row_counts)
+            self._check(self.row_counts(row_counts), row_counts)
             self._serve_from(self.home, row_counts)
         catalog.set_properties(self._spark, self._table, {HOME_PROPERTY: ""})
         clear_standby(self._spark, self._layer, self._name)
@@ -100,23 +113,36 @@ class Rewriter:
             self._spark.sql(f"ALTER TABLE {self._table} {place} SET LOCATION {location}")
 
     def _specification(self, partition: str) -> str:
-        texts = [unquote(level.split("=")[1]) for level in partition.split("/")]
-        values = ["NULL" if text == _NULL_PARTITION else catalog.literal(text) for text in texts]
+        values = ["NULL" if text is None else catalog.literal(text) for text in _values(partition)]
         return ", ".join(f"{quoted(column)} = {value}" for column, value in zip(self._partition_by, values))
 
     def _read(self, folder: str, partitions: Collection[str] = ("",)) -> DataFrame:
+        return self._load(self._spark.read.schema(self._schema), folder, partitions)
+
+    def _load(self, reader: DataFrameReader, folder: str, partitions: Collection[str]) -> DataFrame:
         paths = [storage.escaped(f"{folder}/{partition}") for partition in partitions]
-        return self._spark.read.load(paths, self._format, self._schema, basePath=folder, **READ_OPTIONS[self._format])
+        return reader.load(paths, self._format, basePath=folder, **READ_OPTIONS[self._format])
 
     def _write(self, rows: DataFrame, folder: str, overwrite_mode: str = "static") -> None:
         options = {**WRITE_OPTIONS[self._format], "partitionOverwriteMode": overwrite_mode, "maxRecordsPerFile": 0}
         rows.write.save(folder, self._format, "overwrite", self._partition_by, **options)
 
-    def _row_counts(self, stored: DataFrame) -> dict[str, int]:
-        return dict(stored.groupBy(self.partition_of()).count().collect())
-
-    def _check(self, stored: DataFrame, expected: Mapping[str, int]) -> None:
-        found = self._row_counts(stored)
+    def _row_counts(self, folder: str, partitions: Collection[str]) -> dict[str, int]:
+        """Of Parquet files, this reads only the footers."""
+        if not partitions:
+            return {}
+        # As text, the partition columns still tell the folder month=01 from month=1.
+        fields = [StructField(f.name, StringType()) if f.name in self._partition_by else f for f in self._schema]
+        stored = self._load(self._counting.read.schema(StructType(fields)), folder, partitions)
+        counted = stored.groupBy(*map(quoted, self._partition_by)).count().collect()
+        counts = {tuple(values): count for *values, count in counted}
+        return {partition: count for partition in partitions if (count := counts.get(_values(partition)))}
+
+    def _standby_counts(self) -> dict[str, int]:
+        folders = storage.glob(self._spark, storage.escaped(self._standby) + "/*=*" * len(self._partition_by))
+        return self._row_counts(self._standby, [folder.removeprefix(self._standby).lstrip("/") for folder in folders])
+
+    def _check(self, found: Mapping[str, int], expected: Mapping[str, int]) -> None:
         if found != expected:
             wrong = sorted({partition for partition, _ in found.items() ^ expected.items()})
             raise RowCountError(f"the new copy of {self._table} has the wrong number of rows in {wrong}")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from custlake.sinks import catalog
 from custlake.sinks.compaction import compact
-from custlake.sinks.files import RowCountError
+from custlake.sinks.files import RowCountError, write_files
 from custlake.sinks.standby import Rewriter
 from custlake.sinks.tables import publish
-from tests.helpers import bag, data_files, file_states, stopping_at_each_statement, table
+from tests.helpers import bag, data_files, file_states, rows_read, stopping_at_each_statement, table
 
 PLACES = [(date(2025, 1, 1), "a+b c/[d]%"), (None, None)]
 SETTLED = "day=2025-02-01/shop=quiet"
@@ -65,3 +65,35 @@ def test_a_copy_with_the_wrong_count_replaces_nothing(spark, env):
     with pytest.raises(RowCountError):
         rewriter.replace(rewriter.read([""]).where(F.col("n") > 0), {"": 100})
     assert file_states(env.bronze.folder("t")) == files
+
+
+@pytest.mark.parametrize("partition_by", [("shop",), ()])
+def test_rows_are_read_to_copy_them_but_not_to_count_them(spark, env, partition_by):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) AS shop")
+    for _ in range(2):
+        publish(rows, env.bronze, "t", mode="append", partition_by=partition_by)
+    stored, settings = rows_of(spark, env.bronze), spark.conf.getAll
+    assert rows_read(spark, lambda: compact(spark, env.bronze, "t")) < 2.1 * stored.total()
+    assert rows_of(spark, env.bronze) == stored
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_counts_cover_repeated_rows_odd_partitions_and_empty_files(spark, env, file_format):
+    places = [*PLACES, (None, ""), (None, "e=1")]
+    rows = table(spark, "n int, day date, shop string", [(1, *place) for place in places] * 2)
+    publish(rows, env.bronze, "t", file_format=file_format, partition_by=["shop", "day"])
+    write_files(rows.select("n").limit(0), env.bronze.folder("t", "shop=x", "day=2025-02-01"), file_format=file_format)
+    null = "__HIVE_DEFAULT_PARTITION__"
+    counts = {"shop=a+b c%2F%5Bd%5D%25/day=2025-01-01": 2, f"shop={null}/day={null}": 4, f"shop=e%3D1/day={null}": 2}
+    assert Rewriter(spark, env.bronze, "t").row_counts([*counts, "shop=x/day=2025-02-01"]) == counts
+
+
+def test_a_folder_that_spark_would_name_otherwise_is_not_doubled(spark, env):
+    folder, rows = env.bronze.folder("t"), spark.range(4, numPartitions=2)
+    write_files(rows, f"{folder}/month=01")
+    catalog.register(spark, env.bronze, "t", folder, rows.withColumn("month", F.lit(1)).schema, partition_by=["month"])
+    files = file_states(folder)
+    with pytest.raises(RowCountError):
+        compact(spark, env.bronze, "t")
+    assert file_states(folder) == files
