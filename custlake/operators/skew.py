@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -51,6 +51,22 @@ def find_hot_keys(key: str, *tables: DataFrame) -> dict[Any, float]:
     return {value: rows / total.rows for value, rows, _ in frequent if rows >= threshold}
 
 
+def counted_hot_keys(spark: SparkSession, key: str, count: str, total_rows: int) -> Column:
+    """Aggregate over rows that hold the ``count`` of their key: the hot keys, each with its share of ``total_rows``.
+
+    The limits are those of :func:`find_hot_keys`. Observed on counts that are made anyway, it needs no scan of its own.
+    """
+    min_share = min(max(0.5 / shuffle_partitions(spark), MIN_HOT_SHARE), MAX_HOT_SHARE)
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    share = F.least(F.col(count) / total_rows, F.lit(1.0))
+    return F.collect_set(F.when(F.col(count) >= max(total_rows * min_share, min_rows), F.struct(key, share)))
+
+
+def declare_hot_keys(rows: DataFrame, key: str, shares: Iterable[tuple[Any, float]]) -> None:
+    """Have the lookups of ``rows`` spread these keys instead of taking a sample. A key's largest share counts."""
+    _sampled.setdefault(rows, {})[key] = dict(sorted(shares, key=lambda pair: pair[1]))
+
+
 def is_hot(key: str, hot_keys: Collection) -> Column:
     """Whether a row's key is one of ``hot_keys``; never null."""
     values = [value for value in hot_keys if value is not None]

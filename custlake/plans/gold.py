@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from custlake.config import JobConfig
@@ -14,7 +14,7 @@ from custlake.functions.dates import AsOf, calendar_days
 from custlake.functions.keys import surrogate_key
 from custlake.functions.segments import recency_segment
 from custlake.functions.text import full_name
-from custlake.operators.skew import lookup_join
+from custlake.operators.skew import counted_hot_keys, declare_hot_keys, lookup_join
 from custlake.plans.silver import record_counts, run_time, validate_orders
 from custlake.session import run_concurrently
 from custlake.sinks.catalog import read_table
@@ -133,17 +133,27 @@ def _once_per_record(totals: DataFrame) -> DataFrame:
     return totals.withColumns({"total_orders": orders, "total_spend": money.as_total(spend)}).drop("records")
 
 
-def run_gold(spark: SparkSession, config: JobConfig, report: Report = log_preview) -> dict[str, Written]:
-    """Publish the gold tables from the silver ones, side by side and with one write for each."""
+def run_gold(
+    spark: SparkSession, config: JobConfig, report: Report = log_preview, *, order_rows: int | None = None
+) -> dict[str, Written]:
+    """Publish the gold tables from the silver ones, with one write for each.
+
+    Given ``order_rows``, the number of silver orders, the profile goes first and its order counts name the hot
+    customers of the fact. Otherwise the orders are scanned for a sample, and the tables are written side by side.
+    """
     log.info("%s: %s to %s as of %s", config.job_name, config.input_database, config.output_database, config.as_of)
     inputs = [config.input_table("customers"), config.input_table("orders")]
     customers, orders = (read_table(spark, table) for table in inputs)
     require_one_release(spark, inputs)
 
-    tables = {
-        "order_fact": order_fact(orders, customers),
-        "customer_profile": customer_profile(customers, order_totals(orders), config.as_of),
-    }
+    profile = customer_profile(customers, order_totals(orders), config.as_of)
     release = Release(spark, config.output, atomic=config.atomic, max_shrink=config.max_shrink, report=report)
-    run_concurrently(spark, lambda name: release.write(name, tables[name]), tables)
+    if order_rows:
+        observation, hot = Observation(), counted_hot_keys(spark, "customer_id", "total_orders", order_rows)
+        release.write("customer_profile", profile.observe(observation, hot.alias("hot")))
+        declare_hot_keys(orders, "customer_id", observation.get["hot"])
+        release.write("order_fact", order_fact(orders, customers))
+    else:
+        tables = {"order_fact": order_fact(orders, customers), "customer_profile": profile}
+        run_concurrently(spark, lambda name: release.write(name, tables[name]), tables)
     return release.commit()

@@ -25,8 +25,8 @@ def publish_layers(
 
     If it stops at any point, the earlier tables stay readable and calling it again completes the refresh.
     """
-    run_silver(spark, env.silver_job(as_of, atomic=True, max_shrink=max_shrink), report)
-    run_gold(spark, env.gold_job(as_of, atomic=True, max_shrink=max_shrink), report)
+    silver = run_silver(spark, env.silver_job(as_of, atomic=True, max_shrink=max_shrink), report)
+    run_gold(spark, env.gold_job(as_of, atomic=True, max_shrink=max_shrink), report, order_rows=silver["orders"].rows)
 
 
 def refresh(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from custlake import schemas
 from custlake.analytics.segment_history import backfill
+from custlake.operators import skew
 from custlake.plans import gold, guard, ingest, refresh, silver
 from custlake.quality import reconciliation, rejects
 from custlake.sinks import catalog, release
@@ -21,6 +22,7 @@ from tests.helpers import (
     data_files,
     file_states,
     order,
+    rows_read,
     setting,
     stopping,
     stopping_at_each_statement,
@@ -95,6 +97,41 @@ def test_a_job_takes_one_action_per_table_and_at_most_one_sample(spark, env, bro
         assert len(actions() - before) == 2 + samples
 
 
+def test_a_refresh_spreads_the_hot_customers_of_the_fact_without_a_scan(spark, env, no_broadcasts, monkeypatch):
+    customers = [*map(customer, range(100)), customer(0, city="Esk")]
+    orders = [*[order(n, 0) for n in range(600)], *[order(n, n % 99 + 1) for n in range(3600)]]
+    load_bronze(spark, env, customers, orders)
+    apart = rows_read(spark, lambda: silver.run_silver(spark, env.silver_job(AS_OF)))
+    apart += rows_read(spark, lambda: gold.run_gold(spark, env.gold_job(AS_OF)))
+
+    qa, salted_join, spread = replace(env, name="qa"), skew.salted_join, []
+
+    def recording(facts, dimension, key, how, hot_keys, also_on):
+        spread.append(hot_keys)
+        return salted_join(facts, dimension, key, how, hot_keys, also_on)
+
+    load_bronze(spark, qa, customers, orders)
+    monkeypatch.setattr(skew, "salted_join", recording)
+    assert rows_read(spark, lambda: refresh.publish_layers(spark, qa, AS_OF)) == apart - 4800
+    # This customer is hot only once silver has copied each order for both records.
+    assert spread[-1] == {0: 0.25}
+    assert customer_ids(spark, qa) == customer_ids(spark, env)
+
+
+@pytest.mark.parametrize("orders", [[*ORDERS, *ORDERS, order(9, None, status=None)], []], ids=["odd", "none"])
+def test_a_refresh_publishes_the_rows_of_the_gold_job(spark, env, no_broadcasts, orders):
+    def gold_rows():
+        tables = [catalog.read_table(spark, env.gold.table(name)) for name in ("order_fact", "customer_profile")]
+        return [bag(rows.drop("ingestion_date")) for rows in tables]
+
+    load_bronze(spark, env, [*CUSTOMERS, customer(None)], orders)
+    with setting(spark, skew.MIN_HOT_ROWS_SETTING, "1"):
+        refresh.publish_layers(spark, env, AS_OF)
+    refreshed = gold_rows()
+    gold.run_gold(spark, env.gold_job(AS_OF))
+    assert gold_rows() == refreshed
+
+
 def test_order_rules_reach_the_scan_and_customers_are_pruned(spark, odd_data, capsys):
     data = Extracts(spark, odd_data)
     silver.validate_orders(data.orders, silver.accepted_ids(data.customers), AS_OF).explain("formatted")
