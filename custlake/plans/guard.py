@@ -49,9 +49,7 @@ def refresh_if_complete(
     A run is refused if a source has no rows, or under ``min_share`` of its rows in the last published run. A run is
     recorded as published only once all tables are, so one that stopped sets no standard for the next.
     """
-    runs = recorded_runs(spark, env)
-    published = runs.where(F.col("verdict") == PUBLISHED)
-    earlier = dict(published.groupBy("source").agg(F.max_by("delivered_rows", "run_no")).collect())
+    last_run_no, earlier = _history(recorded_runs(spark, env))
     deliveries = run_concurrently(spark, lambda name: Delivery(name, sources[name].count(), earlier.get(name)), sources)
     faults = {
         EMPTY: [each for each in deliveries if not each.rows],
@@ -62,14 +60,20 @@ def refresh_if_complete(
         run_concurrently(spark, lambda name: publish(sources[name], env.bronze, name), sources)
         publish_layers(spark, env, as_of)
 
-    run_no = (runs.agg(F.max("run_no")).first()[0] or 0) + 1
-    record = listing(spark, [(run_no, as_of, verdict, *each) for each in deliveries], _RUN_COLUMNS)
+    record = listing(spark, [(last_run_no + 1, as_of, verdict, *each) for each in deliveries], _RUN_COLUMNS)
     publish(record, env.control, RUNS, mode="append")
     if verdict != PUBLISHED:
         raise RefusedError(verdict, faults[verdict])
     return deliveries
 
 
+def _history(runs: DataFrame) -> tuple[int, dict[str, int | None]]:
+    """The number of the last run, and each source's rows when it was last published, from one read of the record."""
+    published_no = F.when(F.col("verdict") == PUBLISHED, F.col("run_no"))
+    sources = runs.groupBy("source").agg(F.max("run_no"), F.max_by("delivered_rows", published_no)).collect()
+    return max((run_no or 0 for _, run_no, _ in sources), default=0), {source: rows for source, _, rows in sources}
+
+
 def recorded_runs(spark: SparkSession, env: Environment) -> DataFrame:
     """The record of all runs, read from its files so that it outlasts the catalog."""
     folder = env.control.folder(RUNS)

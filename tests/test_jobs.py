@@ -234,6 +234,22 @@ def test_a_refused_delivery_changes_nothing_but_the_record_of_runs(spark, env):
     ]
 
 
+def test_the_record_of_runs_is_read_once_and_a_refused_run_sets_no_standard(spark, env):
+    earlier = [(run_no, AS_OF, guard.PUBLISHED, "orders", run_no, None) for run_no in range(1, 101)]
+    publish(table(spark, guard.recorded_runs(spark, env).schema, earlier), env.control, guard.RUNS)
+    orders = table(spark, schemas.ORDERS, [order(None, None)] * 2)
+    sources = {"customers": table(spark, schemas.CUSTOMERS, []), "orders": orders}
+
+    def refused():
+        with pytest.raises(guard.RefusedError, match="as empty: customers has 0 rows, and had None$"):
+            guard.refresh_if_complete(spark, sources, env, AS_OF)
+
+    for _ in range(2):
+        assert rows_read(spark, refused) < 2 * len(earlier)
+    runs = guard.recorded_runs(spark, env).where("source = 'orders' AND verdict = 'empty'")
+    assert bag(runs, "run_no", "delivered_rows", "earlier_rows") == {(101, 2, 100): 1, (102, 2, 100): 1}
+
+
 def test_an_id_with_very_many_records_but_no_orders_is_not_squared(spark, no_broadcasts):
     guests = table(spark, schemas.CUSTOMERS, [customer(99)]).withColumn("city", F.expr("explode(sequence(1, 100000))"))
     raw_customers = table(spark, schemas.CUSTOMERS, CUSTOMERS).union(guests.to(schemas.CUSTOMERS))
